@@ -74,6 +74,19 @@ def conform(value, data_type: T.DataType):
     return value if kind == "boolean" and isinstance(data_type, T.BooleanType) else None
 
 
+def spelled_out_at(value, path: tuple):
+    """Replace a fraction or a nested value at ``path`` by a string that spells it."""
+    if not path:
+        fragile = kind_of(value) in ("double", "struct", "array") or value == "-0"
+        return conform(value, T.StringType()) if fragile else value
+    step, rest = path[0], path[1:]
+    if step is ELEMENT and isinstance(value, list):
+        return [spelled_out_at(item, rest) for item in value]
+    if isinstance(value, dict) and step in value:
+        return {**value, step: spelled_out_at(value[step], rest)}
+    return value
+
+
 def path_kinds(record: dict) -> Iterator[tuple[tuple, str | None]]:
     """Yield the path and kind of every value in a record, at any depth."""
     pending = [((), record)]

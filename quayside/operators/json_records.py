@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.barriers import once
-from quayside.functions.json_text import compact, conform, record_decoder
+from quayside.functions.json_text import ELEMENT, compact, conform, record_decoder, spelled_out_at
+from quayside.functions.nested import Nested
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,52 +25,58 @@ _STRICT = {
 # ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
 # element of an array, and it is exactly one value if this unguessable field comes second.
 _END = f"end_{uuid.uuid4().hex[:16]}"
+_SUCCEEDED = f"_attempt.error IS NULL AND get(_attempt.pair, 1).{_END} IS NOT NULL"
+
+# A cheap test that spares the parser most text that is not an object.
+_IN_BRACES = r"contains(text, '{') AND btrim(text, ' \t\r\n') LIKE '{%}'"
 
 # What Spark makes of a nested value, a fraction or ``-0`` when it is asked for a string.
 _MAYBE_RESPELLED = r'\A(?:[\[{"]|-?[0-9]++\.[0-9]|0\z)'
 
 
-def _in_braces(text: str) -> Column:
-    trimmed = rf"btrim({text}, ' \t\r\n')"
-    return F.expr(rf"contains({text}, '{{') AND {trimmed} LIKE '{{%}}'")
-
-
-def _attempt(text: str, schema: T.StructType) -> Column:
+def _attempt(schema: T.StructType) -> Column:
     element = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
     wrapper = T.StructType().add("pair", T.ArrayType(element)).add("error", T.StringType())
-    wrapped = F.expr(f"""concat('{{"pair":[', {text}, ',{{"{_END}":true}}]}}')""")
-    return F.when(_in_braces(text), F.from_json(wrapped, wrapper, _STRICT))
+    wrapped = F.expr(f"""concat('{{"pair":[', text, ',{{"{_END}":true}}]}}')""")
+    return F.when(F.expr(_IN_BRACES), F.from_json(wrapped, wrapper, _STRICT))
 
 
-def _succeeded(attempt: str) -> Column:
-    return F.expr(f"{attempt}.error IS NULL AND get({attempt}.pair, 1).{_END} IS NOT NULL")
+def _maybe_respelled(node: Nested) -> Column:
+    """Whether a string somewhere in a parsed value may differ from its source."""
+    if isinstance(node.data_type, T.StringType):
+        return node.value.rlike(_MAYBE_RESPELLED)
+    if isinstance(node.data_type, T.ArrayType):
+        return node.any(_maybe_respelled)
+    names = node.data_type.names if isinstance(node.data_type, T.StructType) else ()
+    return reduce(or_, (_maybe_respelled(node.field(name)) for name in names), F.lit(False))
 
 
-def _maybe_respelled(value: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.StringType):
-        return value.rlike(_MAYBE_RESPELLED)
-    if isinstance(data_type, T.ArrayType):
-        return F.exists(value, lambda item: _maybe_respelled(item, data_type.elementType))
-    doubt = F.lit(False)
-    if isinstance(data_type, T.StructType):
-        for field in data_type:
-            doubt |= _maybe_respelled(value[field.name], field.dataType)
-    return doubt
+def _lost_spelling(node: Nested, path: tuple) -> Column:
+    """Whether ``path`` leads, inside a variant, to a value whose spelling variants do not keep."""
+    if path and path[0] is ELEMENT:
+        return node.any(lambda item: _lost_spelling(item, path[1:]))
+    if path:
+        return _lost_spelling(node.field(path[0]), path[1:])
+    if not isinstance(node.data_type, T.VariantType):
+        return F.lit(False)
+    plain = F.schema_of_variant(node.value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
+    return ~plain | (node.text() == "0")
 
 
-def with_is_object(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``is_object``: whether ``text`` is exactly one JSON object, by strict syntax."""
-    attempted = df.withColumn("_attempt", _attempt(text, T.StructType()))
-    return attempted.withColumn("is_object", _succeeded("_attempt")).drop("_attempt")
+def with_is_object(df: DataFrame) -> DataFrame:
+    """Add ``is_object``: whether column ``text`` is exactly one JSON object, by strict syntax."""
+    attempted = df.withColumn("_attempt", _attempt(T.StructType()))
+    return attempted.withColumn("is_object", F.expr(_SUCCEEDED)).drop("_attempt")
 
 
 def with_record(
-    df: DataFrame, schema: T.StructType | str, text: str = "text", name: str = "record"
+    df: DataFrame, schema: T.StructType | str, as_text: Collection[tuple] = ()
 ) -> DataFrame:
-    """Add the JSON object in ``text`` as a struct; null if the text is anything else.
+    """Add ``record``: the JSON object in column ``text``; null if the text is anything else.
 
-    A string field takes any value, numbers spelled as in the source. Other fields are null
-    where the value is of another kind. Of a repeated name the last counts.
+    A string field takes any value, with numbers spelled as in the source, and so do the paths
+    in ``as_text`` where they lead into a variant. Other fields are null if their value is of
+    another kind. Of a repeated name the last counts.
 
     ``from_json`` does the work. It would turn ``1.50`` into ``1.5`` and give up on a whole array
     for one odd element, so the rows where that can have happened, and only those, are first
@@ -75,27 +85,28 @@ def with_record(
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
 
-    @F.arrow_udf(T.StringType(), F.ArrowUDFType.SCALAR)
-    def rewrite(texts):
+    @F.arrow_udf(T.StringType())
+    def rewritten(texts: pa.Array) -> pa.Array:
         if texts.null_count == len(texts):
             return texts
         decode = record_decoder()
-        records = (text and decode(text) for text in texts.to_pylist())
-        return pa.array(
-            [None if record is None else compact(conform(record, schema)) for record in records],
-            pa.string(),
-        )
-
-    first = F.expr("get(_attempt.pair, 0)")
-    faithful = _succeeded("_attempt") & ~_maybe_respelled(first, schema).eqNullSafe(True)
-    doubtful_text = F.when(~F.col("_faithful") & _in_braces(text), F.col(text))
-    parsed = F.struct(*(first[field].alias(field) for field in schema.names))
-    record = F.when(F.col("_faithful"), parsed).otherwise(
-        F.from_json(rewrite(doubtful_text), schema)
-    )
+
+        def rewrite(text: str | None) -> str | None:
+            if text is None or (record := decode(text)) is None:
+                return None
+            return compact(conform(reduce(spelled_out_at, as_text, record), schema))
+
+        return pa.array(map(rewrite, texts.to_pylist()), pa.string())
+
+    parsed = Nested(F.expr("get(_attempt.pair, 0)"), schema)
+    doubt = reduce(or_, (_lost_spelling(parsed, path) for path in as_text), _maybe_respelled(parsed))
+    first_reading = F.struct(*(parsed.value[name].alias(name) for name in schema.names))
+    doubtful_text = F.expr(f"IF(NOT _faithful AND {_IN_BRACES}, text, NULL)")
+    second_reading = F.from_json(rewritten(doubtful_text), schema)
+    record = F.when(F.col("_faithful"), first_reading).otherwise(second_reading)
     return (
-        df.withColumn("_attempt", _attempt(text, schema))
-        .withColumn("_faithful", faithful)
-        .withColumn(name, once(record))
+        df.withColumn("_attempt", _attempt(schema))
+        .withColumn("_faithful", F.expr(_SUCCEEDED) & ~doubt.eqNullSafe(True))
+        .withColumn("record", once(record))
         .drop("_attempt", "_faithful")
     )

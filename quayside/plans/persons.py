@@ -13,7 +13,12 @@ from quayside.operators.ordering import last_per
 from quayside.session import work_dir
 from quayside.sinks.datasets import rewrite_dataset, write_parquet
 from quayside.sources.files import read_parquet
-from quayside.sources.persons import N_TERMS, PERSON_SCHEMA, person_records, read_person_lines
+from quayside.sources.persons import (
+    PERSON_SCHEMA,
+    PERSON_SUMMARY,
+    person_records,
+    read_person_lines,
+)
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +101,4 @@ def persons_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, table = read_person_lines(spark, tables_dir), work_dir(spark, "current-persons")
     for half in ("<", ">="):
         upsert_persons(lines.where(f"delivered_at {half} TIMESTAMP_NTZ '2024-07-01'"), table)
-    return read_parquet(spark, table, PERSON_SCHEMA).selectExpr(
-        "id", "name", "birthday", N_TERMS, *DELIVERY_ORDER
-    )
+    return read_parquet(spark, table, PERSON_SCHEMA).selectExpr(*PERSON_SUMMARY, *DELIVERY_ORDER)

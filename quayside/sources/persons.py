@@ -13,11 +13,16 @@ from quayside.sources.tables import read_table
 PERSONS_DATASET = "persons.json"
 PERSON_FIELDS = ("id", "name", "bio", "terms")
 
-PERSON_SCHEMA = (
-    "id string, name string, birthday string, bio variant, terms variant,"
-    " delivered_at timestamp_ntz, file_path string, line_no bigint"
+_KEPT = "id string, name string, bio variant, terms variant"
+PERSON_SCHEMA = f"{_KEPT}, delivered_at timestamp_ntz, file_path string, line_no bigint"
+
+# The main values of a stored person, as SQL.
+PERSON_SUMMARY = (
+    "id",
+    "name",
+    "try_variant_get(bio, '$.birthday', 'string') AS birthday",
+    "array_size(try_variant_get(terms, '$', 'array<variant>')) AS n_terms",
 )
-N_TERMS = "array_size(try_variant_get(terms, '$', 'array<variant>')) AS n_terms"
 
 
 def dataset_lines(lines: DataFrame, dataset: str = PERSONS_DATASET) -> DataFrame:
@@ -34,21 +39,6 @@ def person_records(lines: DataFrame) -> DataFrame:
     """The well-formed records among some lines, in a schema that fits every delivery.
 
     ``bio`` and ``terms`` are variants, which stay nested whatever types a delivery uses in them.
-    A variant keeps a number's value but not its spelling, so ``birthday`` is also kept as text.
     """
-    persons = (
-        with_record(lines, "id string, name string, bio variant, terms variant")
-        .where("record IS NOT NULL")
-        .selectExpr("*", "try_variant_get(record.bio, '$.birthday') AS born")
-        .selectExpr("*", "IF(schema_of_variant(born) NOT IN ('STRING', 'VOID'), text, NULL) AS odd")
-    )
-    return with_record(persons, "bio struct<birthday: string>", "odd", "spelled").selectExpr(
-        "record.id",
-        "record.name",
-        "coalesce(spelled.bio.birthday, CAST(born AS STRING)) AS birthday",
-        "record.bio",
-        "record.terms",
-        "delivered_at",
-        "file_path",
-        "line_no",
-    )
+    persons = with_record(lines, _KEPT, [("bio", "birthday")]).where("record IS NOT NULL")
+    return persons.select("record.*", "delivered_at", "file_path", "line_no")

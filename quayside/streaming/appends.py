@@ -14,7 +14,7 @@ from quayside.session import work_dir
 from quayside.sinks.datasets import read_or_empty, write_parquet
 from quayside.sources.csv_scan import DeclaredScan
 from quayside.sources.landing import Landing, with_routing
-from quayside.sources.persons import N_TERMS, PERSON_SCHEMA, dataset_lines, person_records
+from quayside.sources.persons import PERSON_SCHEMA, PERSON_SUMMARY, dataset_lines, person_records
 from quayside.sources.tables import stream_table
 from quayside.streaming.batches import for_each_batch, triggered
 
@@ -86,7 +86,7 @@ def append_persons(
 def read_appended_persons(spark: SparkSession, output: str) -> DataFrame:
     """Where each appended record came from, and its main values."""
     persons = read_or_empty(spark, output, PERSON_SCHEMA)
-    return persons.selectExpr("file_path", "line_no", "id", "name", "birthday", N_TERMS)
+    return persons.selectExpr("file_path", "line_no", *PERSON_SUMMARY)
 
 
 def persons_append_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
