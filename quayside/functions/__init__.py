@@ -1 +1,6 @@
-"""Column expressions. Each takes column names or SQL snippets and returns a Column."""
+"""Expressions over single values.
+
+Most take a column name or another SQL expression and return a Column that runs in the JVM. They
+are written in SQL because a whole expression then crosses from Python to the JVM in one call.
+``arrow_columns`` and ``json_text`` hold the few helpers that run inside Python tasks.
+"""

@@ -38,10 +38,12 @@ def _has_offset(cell: str) -> str:
 
 
 def fitting_types(cell: str) -> Column:
-    """The bit mask of the types, other than string, that a non-null cell fits."""
+    """The bit mask of the types, other than string, that a cell fits; null for a null cell."""
     as_bigint = f"try_cast({cell} AS BIGINT)"
+    # Numbers and dates sort before the letters, so most text is settled by one comparison.
     return F.expr(
         f"""CASE
+            WHEN {cell} IS NULL THEN NULL
             WHEN {cell} >= 'A' THEN IF(
                 octet_length({cell}) <= 5 AND {_matches(cell, _BOOLEAN)}, {_bits("boolean")}, 0)
             WHEN {_matches(cell, _INTEGER)} THEN CASE

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_DIGITS = 15
-_WORDS = 3
+# Sums of words this short stay within 64 bits for a trillion rows.
+_WORD_BITS = 24
+_WORDS = 6
 
 
-def row_text(columns: str) -> str:
-    """SQL for a text that differs whenever one of the comma-separated ``columns`` does."""
-    micros = "'yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]'"
-    options = f"map('timestampFormat', {micros}, 'timestampNTZFormat', {micros})"
-    return f"to_json(struct({columns}), {options})"
+def row_digest(columns: Iterable[str]) -> Column:
+    """The SHA-256 of some scalar columns. It tells null from empty, and where each value ends."""
+    texts = (f"CAST({column} AS STRING)" for column in columns)
+    framed = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    return F.expr(f"sha2(concat_ws(':', {framed}), 256)")
 
 
-def bag_digest(item: str) -> Column:
-    """An aggregate that is equal for groups holding the same items equally often.
+def bag_digest(digest: str) -> Column:
+    """An aggregate that is equal for groups holding the same :func:`row_digest` equally often.
 
-    It adds up 180 bits of each item's SHA-256. Sums do not depend on order and combine before
-    the shuffle, so a group of any size is compared without being brought together.
+    It adds up 144 bits drawn from each digest. Sums do not depend on order and combine before
+    the shuffle, so groups of any size are compared without being brought together.
     """
-    words = (
-        f"conv(substr(sha2({item}, 256), {1 + word * _WORD_DIGITS}, {_WORD_DIGITS}), 16, 10)"
-        for word in range(_WORDS)
-    )
-    sums = ", ".join(f"sum(CAST(CAST({word} AS BIGINT) AS DECIMAL(28, 0)))" for word in words)
+    words = (f"shiftright(xxhash64({i}, {digest}), {64 - _WORD_BITS})" for i in range(_WORDS))
+    sums = ", ".join(f"sum({word})" for word in words)
     return F.expr(f"concat_ws(':', count(*), {sums})")

@@ -1,100 +1,126 @@
-"""Exact decoding of one JSON record, for the rows that Spark's own parser would alter."""
+"""Exact decoding of one JSON record, for what Spark's JSON functions cannot do.
+
+They respell numbers, reorder or reject repeated names, and do not descend to unknown depths.
+"""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-
-from pyspark.sql import types as T
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
-# In a path, which is a tuple of field names, this step stands for the elements of an array.
+# A path is a tuple of field names, in which ELEMENT stands for the elements of an array.
+Path = tuple[str | None, ...]
 ELEMENT = None
 
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
-class Number(str):
-    """A JSON number, spelled as in its source."""
+class Integer(str):
+    """A whole number within 64 bits, spelled as in its source."""
+
+
+class Fraction(str):
+    """Any other number, spelled as in its source."""
+
+
+# The kind of each decoded value. Null has none.
+KINDS = {
+    Integer: "bigint",
+    Fraction: "double",
+    bool: "boolean",
+    str: "string",
+    dict: "struct",
+    list: "array",
+    type(None): None,
+}
+
 
+def record_decoder() -> Callable[[str], dict | None]:
+    """Return a function from text to the one JSON object that it holds, or to None."""
 
-def _reject(constant: str):
-    raise ValueError(f"{constant} is not JSON")
+    def whole_number(text: str) -> str:
+        fits = len(text) <= 20 and -(2**63) <= int(text) < 2**63
+        return Integer(text) if fits else Fraction(text)
 
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
 
-def record_decoder():
-    """Return a function from text to the one JSON object it holds, or to None."""
-    decode = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_reject).decode
+    decoder = json.JSONDecoder(parse_int=whole_number, parse_float=Fraction, parse_constant=reject)
 
-    def decode_record(text: str) -> dict | None:
+    def decode(text: str) -> dict | None:
         try:
-            value = decode(text)
+            value = decoder.decode(text)
             if _SURROGATE_ESCAPE.search(text):
                 # Half of a surrogate pair has no UTF-8 form; like Spark, store a "?" for it.
-                value = decode(compact(value).encode(errors="replace").decode())
+                value = decoder.decode(_compact(value).encode(errors="replace").decode())
         except (ValueError, RecursionError):
             return None
         return value if isinstance(value, dict) else None
 
-    return decode_record
+    return decode
 
 
-def compact(value) -> str:
-    """Write JSON without optional white space or needless escapes."""
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{compact(k)}:{compact(v)}" for k, v in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([compact(item) for item in value]) + "]"
-    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+def record_rewriter(as_text: Iterable[Path]) -> Callable[[str | None], str | None]:
+    """Return a function that rewrites a JSON object so that any parser reads it faithfully.
 
+    Of a repeated name only the last is left, and each value at one of the paths ``as_text``
+    becomes a string that spells it. The function returns None for any other text.
+    """
+    decode, paths = record_decoder(), sorted(as_text, key=len)
 
-def kind_of(value) -> str | None:
-    """Name the type of a decoded value; null has none."""
-    if isinstance(value, Number):
-        whole = len(value) <= 20 and value.lstrip("-").isdigit()
-        return "bigint" if whole and -(2**63) <= int(value) < 2**63 else "double"
-    return {str: "string", bool: "boolean", dict: "struct", list: "array"}.get(type(value))
+    def rewrite(text: str | None) -> str | None:
+        record = None if text is None else decode(text)
+        return None if record is None else _compact(reduce(_spelled_out, paths, record))
 
+    return rewrite
 
-def conform(value, data_type: T.DataType):
-    """Fit a decoded value to a type. Anything fits a string; another mismatch becomes null."""
-    if value is None or isinstance(data_type, T.VariantType):
+
+def _compact(value) -> str:
+    """Write a decoded value as JSON without optional white space or needless escapes."""
+    if isinstance(value, dict):
+        return "{" + ",".join([f"{_compact(k)}:{_compact(v)}" for k, v in value.items()]) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join([_compact(item) for item in value]) + "]"
+    if isinstance(value, (Integer, Fraction)):
         return value
-    if isinstance(data_type, T.StringType):
-        return str(value) if isinstance(value, str) else compact(value)
-    kind = kind_of(value)
-    if kind == "struct" and isinstance(data_type, T.StructType):
-        return {field.name: conform(value.get(field.name), field.dataType) for field in data_type}
-    if kind == "array" and isinstance(data_type, T.ArrayType):
-        return [conform(item, data_type.elementType) for item in value]
-    if kind == "bigint" and isinstance(data_type, T.LongType):
-        return int(value)
-    if kind in ("bigint", "double") and isinstance(data_type, T.DoubleType):
-        return float(value)
-    return value if kind == "boolean" and isinstance(data_type, T.BooleanType) else None
-
-
-def spelled_out_at(value, path: tuple):
-    """Replace a fraction or a nested value at ``path`` by a string that spells it."""
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _spelled_out(value, path: Path = ()):
+    """Replace what a decoded value holds at ``path`` by a string that spells it; null stays."""
     if not path:
-        fragile = kind_of(value) in ("double", "struct", "array") or value == "-0"
-        return conform(value, T.StringType()) if fragile else value
+        return value if value is None else str(value if isinstance(value, str) else _compact(value))
     step, rest = path[0], path[1:]
     if step is ELEMENT and isinstance(value, list):
-        return [spelled_out_at(item, rest) for item in value]
+        return [_spelled_out(item, rest) for item in value]
     if isinstance(value, dict) and step in value:
-        return {**value, step: spelled_out_at(value[step], rest)}
+        return {**value, step: _spelled_out(value[step], rest)}
     return value
 
 
-def path_kinds(record: dict) -> Iterator[tuple[tuple, str | None]]:
-    """Yield the path and kind of every value in a record, at any depth."""
-    pending = [((), record)]
-    while pending:
-        parent, node = pending.pop()
-        members = node.items() if isinstance(node, dict) else ((ELEMENT, item) for item in node)
-        for step, value in members:
-            path = (*parent, step)
-            yield path, kind_of(value)
-            if isinstance(value, (dict, list)):
-                pending.append((path, value))
+class KindCounts:
+    """How often each kind of value occurs at one path, and the same for the paths below it."""
+
+    def __init__(self):
+        self._counts = defaultdict(int)
+        self._below = defaultdict(KindCounts)
+
+    def add(self, value) -> None:
+        kind = KINDS[type(value)]
+        self._counts[kind] += 1
+        if kind == "struct":
+            for name, item in value.items():
+                self._below[name].add(item)
+        elif kind == "array":
+            for item in value:
+                self._below[ELEMENT].add(item)
+
+    def rows(self, path: Path = ()) -> Iterator[tuple[Path, str | None, int]]:
+        """Yield the path, kind and count of everything below this path."""
+        for step, node in self._below.items():
+            below = (*path, step)
+            yield from ((below, kind, n) for kind, n in node._counts.items())
+            yield from node.rows(below)

@@ -25,7 +25,7 @@ def logged_job(job_name: str, source: str, destination: str) -> Iterator[None]:
     log.info("Job %s succeeded", job_name)
 
 
-def log_rows(title: str, df: DataFrame, rows: int) -> None:
+def log_rows(title: str, df: DataFrame, rows: int = 20) -> None:
     """Log a few rows, untruncated. Nothing is computed if no one listens."""
     if log.isEnabledFor(logging.INFO):
         lines = [f"  {row.asDict(recursive=True)}" for row in preview(df, rows).collect()]

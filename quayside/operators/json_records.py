@@ -1,11 +1,9 @@
-"""Parsing JSON records strictly and without respelling their values."""
+"""Parsing JSON records strictly, and without respelling the values that are read as text."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from functools import reduce
-from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,100 +11,86 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.barriers import once
-from quayside.functions.json_text import ELEMENT, compact, conform, record_decoder, spelled_out_at
-from quayside.functions.nested import Nested
+from quayside.functions.json_text import ELEMENT, Path, record_rewriter
+from quayside.operators.json_schema import string_paths
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+# A cheap test that spares the parsers most text that is not an object.
+_IN_BRACES = r"""(text LIKE '{%}' OR contains(text, '{') AND contains(text, '}')
+    AND text RLIKE r'(?s)\A\s*+\{.*\}\s*+\z')"""
 
-# ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
+# Spark's parsers ignore whatever follows the first value. So the text is parsed as the first
 # element of an array, and it is exactly one value if this unguessable field comes second.
 _END = f"end_{uuid.uuid4().hex[:16]}"
-_SUCCEEDED = f"_attempt.error IS NULL AND get(_attempt.pair, 1).{_END} IS NOT NULL"
+_PAIR = f"""concat('{{"pair":[', text, ',{{"{_END}":true}}]}}')"""
 
-# A cheap test that spares the parser most text that is not an object.
-_IN_BRACES = r"contains(text, '{') AND btrim(text, ' \t\r\n') LIKE '{%}'"
+# The start of a value that a variant may spell differently: an object, an array of anything but
+# plain strings, a number with a point or an exponent, a very long one, or minus zero.
+_FRAGILE_VALUE = r'\{|\[(?!(?:[\s,]|"[^"\\]*+")*+\])|-?[0-9]++[.eE]|-?[0-9]{39}|-0'
+_ESCAPED_NAME = r"""contains(text, '\\') AND text RLIKE r'\\[^"\\]*+"{1,2}\s*+:'"""
 
-# What Spark makes of a nested value, a fraction or ``-0`` when it is asked for a string.
-_MAYBE_RESPELLED = r'\A(?:[\[{"]|-?[0-9]++\.[0-9]|0\z)'
 
-
-def _attempt(schema: T.StructType) -> Column:
-    element = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
-    wrapper = T.StructType().add("pair", T.ArrayType(element)).add("error", T.StringType())
-    wrapped = F.expr(f"""concat('{{"pair":[', text, ',{{"{_END}":true}}]}}')""")
-    return F.when(F.expr(_IN_BRACES), F.from_json(wrapped, wrapper, _STRICT))
-
-
-def _maybe_respelled(node: Nested) -> Column:
-    """Whether a string somewhere in a parsed value may differ from its source."""
-    if isinstance(node.data_type, T.StringType):
-        return node.value.rlike(_MAYBE_RESPELLED)
-    if isinstance(node.data_type, T.ArrayType):
-        return node.any(_maybe_respelled)
-    names = node.data_type.names if isinstance(node.data_type, T.StructType) else ()
-    return reduce(or_, (_maybe_respelled(node.field(name)) for name in names), F.lit(False))
+def with_is_object(df: DataFrame) -> DataFrame:
+    """Add ``is_object``: whether column ``text`` is exactly one JSON object, by strict syntax."""
+    parsed = f"""from_json({_PAIR}, 'pair array<struct<{_END}: boolean>>, error string', map(
+        'allowSingleQuotes', 'false',
+        'allowNonNumericNumbers', 'false',
+        'columnNameOfCorruptRecord', 'error'))"""
+    return df.selectExpr("*", f"IF({_IN_BRACES}, {parsed}, NULL) AS _parsed").selectExpr(
+        "* EXCEPT (_parsed)",
+        f"_parsed.error IS NULL AND get(_parsed.pair, 1).{_END} IS NOT NULL AS is_object",
+    )
 
 
-def _lost_spelling(node: Nested, path: tuple) -> Column:
-    """Whether ``path`` leads, inside a variant, to a value whose spelling variants do not keep."""
-    if path and path[0] is ELEMENT:
-        return node.any(lambda item: _lost_spelling(item, path[1:]))
-    if path:
-        return _lost_spelling(node.field(path[0]), path[1:])
-    if not isinstance(node.data_type, T.VariantType):
-        return F.lit(False)
-    plain = F.schema_of_variant(node.value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
-    return ~plain | (node.text() == "0")
+def with_record(df: DataFrame, as_text: Collection[Path] = ()) -> DataFrame:
+    """Add ``record``: the JSON object in column ``text`` as a variant; null for any other text.
 
+    Of a repeated name the last counts. Cast to string, the values at the paths ``as_text`` read
+    as they were written: ``1.50`` stays ``1.50`` and an object keeps the order of its fields.
 
-def with_is_object(df: DataFrame) -> DataFrame:
-    """Add ``is_object``: whether column ``text`` is exactly one JSON object, by strict syntax."""
-    attempted = df.withColumn("_attempt", _attempt(T.StructType()))
-    return attempted.withColumn("is_object", F.expr(_SUCCEEDED)).drop("_attempt")
+    Spark parses the records. It rejects repeated names and keeps neither spelling nor order, so
+    the few rows to which that matters are first rewritten in Python.
+    """
+    parsed = F.when(F.expr(_IN_BRACES) & ~_is_fragile(as_text), F.expr(f"try_parse_json({_PAIR})"))
+    whole = f"variant_get(_parsed, '$.pair[1].{_END}', 'boolean')"
+    left_over = F.expr(f"IF(_record IS NULL AND {_IN_BRACES}, text, NULL)")
+    record = F.coalesce("_record", F.try_parse_json(_rewritten(left_over, as_text)))
+    return (
+        df.withColumn("_parsed", parsed)
+        .selectExpr("*", f"IF({whole}, variant_get(_parsed, '$.pair[0]'), NULL) AS _record")
+        .withColumn("record", once(record))
+        .drop("_parsed", "_record")
+    )
 
 
-def with_record(
-    df: DataFrame, schema: T.StructType | str, as_text: Collection[tuple] = ()
+def with_typed_record(
+    df: DataFrame, schema: T.StructType | str, as_text: Collection[Path] = ()
 ) -> DataFrame:
-    """Add ``record``: the JSON object in column ``text``; null if the text is anything else.
-
-    A string field takes any value, with numbers spelled as in the source, and so do the paths
-    in ``as_text`` where they lead into a variant. Other fields are null if their value is of
-    another kind. Of a repeated name the last counts.
+    """Like :func:`with_record`, but ``record`` is a struct of ``schema``.
 
-    ``from_json`` does the work. It would turn ``1.50`` into ``1.5`` and give up on a whole array
-    for one odd element, so the rows where that can have happened, and only those, are first
-    rewritten in Python into JSON that it reads faithfully.
+    A string field takes any value as it was written. Other fields are null if theirs does not fit.
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
+    parsed = with_record(df, {*as_text, *string_paths(schema)})
+    return parsed.withColumn("record", once(F.col("record").try_cast(schema)))
+
+
+def _is_fragile(paths: Collection[Path]) -> Column:
+    """Whether the text may hold, at one of ``paths``, a value whose spelling a variant loses."""
+    if not paths:
+        return F.lit(False)
+    names = sorted({[step for step in path if step is not ELEMENT][-1] for path in paths})
+    any_name = "|".join("".join(rf"\x{{{ord(char):x}}}" for char in name) for name in names)
+    # Most colons are followed by a string, so the name before one is looked at last.
+    pattern = rf':(?!")(?=\s*+(?:{_FRAGILE_VALUE}))(?<="(?:{any_name})":|\s:)'
+    return F.expr(f"text RLIKE r'{pattern}' OR {_ESCAPED_NAME}")
+
 
+def _rewritten(text: Column, as_text: Collection[Path]) -> Column:
     @F.arrow_udf(T.StringType())
-    def rewritten(texts: pa.Array) -> pa.Array:
+    def rewrite(texts: pa.Array) -> pa.Array:
         if texts.null_count == len(texts):
             return texts
-        decode = record_decoder()
+        return pa.array(map(record_rewriter(as_text), texts.to_pylist()), pa.string())
 
-        def rewrite(text: str | None) -> str | None:
-            if text is None or (record := decode(text)) is None:
-                return None
-            return compact(conform(reduce(spelled_out_at, as_text, record), schema))
-
-        return pa.array(map(rewrite, texts.to_pylist()), pa.string())
-
-    parsed = Nested(F.expr("get(_attempt.pair, 0)"), schema)
-    doubt = reduce(or_, (_lost_spelling(parsed, path) for path in as_text), _maybe_respelled(parsed))
-    first_reading = F.struct(*(parsed.value[name].alias(name) for name in schema.names))
-    doubtful_text = F.expr(f"IF(NOT _faithful AND {_IN_BRACES}, text, NULL)")
-    second_reading = F.from_json(rewritten(doubtful_text), schema)
-    record = F.when(F.col("_faithful"), first_reading).otherwise(second_reading)
-    return (
-        df.withColumn("_attempt", _attempt(schema))
-        .withColumn("_faithful", F.expr(_SUCCEEDED) & ~doubt.eqNullSafe(True))
-        .withColumn("record", once(record))
-        .drop("_attempt", "_faithful")
-    )
+    return rewrite(text)

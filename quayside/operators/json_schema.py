@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.functions.json_text import ELEMENT, path_kinds, record_decoder
+from quayside.functions.json_text import ELEMENT, KindCounts, Path, record_decoder
 
 # Beyond these sizes, nested values are stored whole instead of as a column per path.
 MAX_PATHS = 2_000
@@ -30,26 +30,26 @@ def count_paths(
 ) -> DataFrame:
     """Count the values in the objects of column ``text`` by ``keys``, ``path`` and ``kind``.
 
-    Counts are per batch of rows and still to be added up. ``fields`` limits them to some
-    top-level fields. The walk is in Python because no built-in descends to any depth.
+    The counts ``n`` are per batch of rows and still to be added up. ``fields`` limits them to
+    some top-level fields. The walk is in Python because no built-in descends to any depth.
     """
     schema = T.StructType([records.schema[key] for key in keys])
     schema.add("path", T.ArrayType(T.StringType())).add("kind", "string").add("n", "long")
     arrow_schema = to_arrow_schema(schema)
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = record_decoder()
         for batch in batches:
-            counts = defaultdict(Counter)
+            counts = defaultdict(KindCounts)
             for *key, text in zip(*(column.to_pylist() for column in batch.columns)):
                 record = decode(text) or {}
                 if fields is not None:
                     record = {name: record[name] for name in fields if name in record}
-                counts[tuple(key)].update(path_kinds(record))
+                counts[tuple(key)].add(record)
             rows = [
-                dict(zip(schema.names, (*key, path, kind, n)))
+                dict(zip(schema.names, (*key, *row)))
                 for key, found in counts.items()
-                for (path, kind), n in found.items()
+                for row in found.rows()
             ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
@@ -65,7 +65,7 @@ def find_paths(
 
 
 def schema_from_paths(
-    paths: Iterable[Mapping], irregular: T.DataType, as_text: Collection[tuple] = ()
+    paths: Iterable[Mapping], irregular: T.DataType, as_text: Collection[Path] = ()
 ) -> T.StructType:
     """Build the schema that holds all rows of :func:`find_paths`, with fields in name order.
 
@@ -79,12 +79,12 @@ def schema_from_paths(
         kinds[path] = frozenset(row["kinds"])
         steps[path[:-1]].append(path[-1])
 
-    def struct_at(path: tuple) -> T.StructType:
+    def struct_at(path: Path) -> T.StructType:
         return T.StructType(
             [T.StructField(name, type_at((*path, name))) for name in sorted(steps[path])]
         )
 
-    def type_at(path: tuple) -> T.DataType:
+    def type_at(path: Path) -> T.DataType:
         found = kinds.get(path, frozenset())
         if path in as_text and found != {"bigint"}:
             return T.StringType()
@@ -102,11 +102,26 @@ def schema_from_paths(
 
 
 def infer_schema(
-    records: DataFrame, fields: Collection[str], as_text: Collection[tuple] = ()
+    records: DataFrame, fields: Collection[str], as_text: Collection[Path] = ()
 ) -> T.StructType:
-    """The schema of some top-level fields over all objects in column ``text``."""
+    """The schema of some top-level fields over all objects in column ``text``.
+
+    If they have more than ``MAX_PATHS`` paths, as when names are data, the nested ones among
+    them become variants, which hold everything without naming it.
+    """
     paths = find_paths(records, fields=fields)
     found = paths.orderBy(F.size("path")).limit(MAX_PATHS + 1).collect()
     if len(found) > MAX_PATHS:
         found = [row for row in found if len(row.path) == 1]
     return schema_from_paths(found, T.VariantType(), as_text)
+
+
+def string_paths(data_type: T.DataType, path: Path = ()) -> Iterator[Path]:
+    """The paths at which a schema has a string."""
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from string_paths(field.dataType, (*path, field.name))
+    elif isinstance(data_type, T.ArrayType):
+        yield from string_paths(data_type.elementType, (*path, ELEMENT))
+    elif isinstance(data_type, T.StringType):
+        yield path

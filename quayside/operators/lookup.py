@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Sequence
 
@@ -11,10 +12,13 @@ from pyspark.sql import types as T
 
 from quayside.operators.checkpoints import measured
 
+# Spark's own threshold allows for poor estimates. A measured table can safely be this large.
+MEASURED_BROADCAST_BYTES = 64 << 20
+
 _SALTS = 4096
 _ROW_PLACE = ("_metadata.file_name", "_metadata.row_index")
-_ROW_OVERHEAD_BYTES = 24
-_FIELD_BYTES = 8
+_ROW_OVERHEAD_BYTES = 40
+_FIELD_BYTES = 16
 
 
 def hash_salt(*columns: str) -> Column:
@@ -33,54 +37,59 @@ def row_salt() -> Column:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    """How many measured bytes may be broadcast; negative if the session forbids broadcasts."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    threshold = int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return max(threshold, MEASURED_BROADCAST_BYTES) if threshold > 0 else -1
 
 
 class Lookup:
     """A table with one row per key, computed once and measured so that it can be joined safely.
 
-    If the columns that a join needs are within the session's broadcast threshold, the large
-    side is not shuffled at all. Otherwise each row of this table is copied once per salt that
-    occurs with its key, and the join runs on key and salt, which spreads a hot key over many
-    tasks. Adaptive execution does neither here: it shuffles the large side before it learns
-    the size of the small one, and it does not split a join whose other side is an aggregate.
+    If the columns that a join needs are within :func:`broadcast_limit`, the large side is not
+    shuffled at all. Otherwise each row of this table is copied once per salt that occurs with
+    its key, and the join runs on key and salt, which spreads a hot key over many tasks.
+    Adaptive execution does neither here: it shuffles the large side before it learns the size
+    of the small one, and it does not split a join whose other side is an aggregate.
 
     ``totals`` are SQL aggregates over the table. They cost no extra pass and are available
-    under their names in :attr:`totals`, beside ``n_rows``.
+    under their names in :attr:`totals`, beside ``n_rows``. A sum of nothing is 0.
     """
 
     def __init__(self, table: DataFrame, *keys: str, **totals: str):
         self.keys = list(keys)
-        sizes = {
-            f"bytes_of_{field.name}": f"coalesce(sum({size}), 0)"
-            for field in table.schema
-            if (size := _variable_size(field))
-        }
-        self.table, self.totals = measured(table, n_rows="count(*)", **sizes, **totals)
+        for field in table.schema:
+            if size := _variable_size(field):
+                totals[f"bytes_of_{field.name}"] = f"sum({size})"
+        self.table, found = measured(table, n_rows="count(*)", **totals)
+        self.totals = {name: 0 if total is None else total for name, total in found.items()}
+
+    def where(self, condition: str) -> Lookup:
+        """The part of the table that satisfies ``condition``. It keeps the totals of the whole."""
+        part = copy.copy(self)
+        part.table = self.table.where(condition)
+        return part
 
     def attach(
         self,
         rows: DataFrame,
         salt: Column,
         columns: Sequence[str] | None = None,
-        where: str | None = None,
         how: str = "inner",
     ) -> DataFrame:
-        """Join ``rows`` to this table, or to its part that satisfies ``where``.
+        """Join ``rows`` to this table.
 
         ``columns`` are those to add, all by default. ``salt`` must be a deterministic
         expression over ``rows`` that takes many values within a large key.
         """
         wanted = self.table.columns if columns is None else columns
         names = list(dict.fromkeys([*self.keys, *wanted]))
-        side = (self.table.where(where) if where else self.table).selectExpr(*names)
+        side = self.table.selectExpr(*names)
         if self._size(names) <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(side), self.keys, how)
         salted = rows.withColumn("_salt", salt)
-        copies = salted.select(*self.keys, "_salt").distinct().join(side, self.keys)
+        copies = salted.select(*self.keys, "_salt").distinct().join(side.hint("merge"), self.keys)
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _size(self, names: Sequence[str]) -> int:
@@ -92,6 +101,6 @@ def _variable_size(field: T.StructField) -> str | None:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):
         return f"octet_length({field.name})"
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        # Short elements take up to four times as much room in a row as in JSON.
-        return f"4L * octet_length(to_json({field.name}))"
+        # Short elements take up to six times as much room in a row as in text.
+        return f"6L * octet_length(CAST({field.name} AS STRING))"
     return None

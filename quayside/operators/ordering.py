@@ -1,19 +1,13 @@
-"""Order-dependent results per key, without ever sorting a whole key in one task."""
+"""Order-dependent results per key, without ever sorting a large key in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MERGES = {
-    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
-
 
 def last_per(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the last row of each key. Each task reduces its own rows before the shuffle."""
@@ -44,43 +38,51 @@ class Running:
     exclusive: bool = False
     backward: bool = False
 
-    def over(self, value: str, keys: Sequence[str], order: Sequence[str], exclusive: bool) -> str:
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        """SQL for this aggregate as a window function. A sum over no rows is 0."""
         direction = " DESC" if self.backward else ""
-        return f"""{self.function}({value}) OVER (
+        end = "1 PRECEDING" if self.exclusive else "CURRENT ROW"
+        window = f"""{self.function}({self.value}) OVER (
             PARTITION BY {", ".join(keys)}
             ORDER BY {", ".join(column + direction for column in order)}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND {"1 PRECEDING" if exclusive else "CURRENT ROW"})"""
+            ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"""
+        return f"coalesce({window}, 0)" if self.function == "sum" else window
+
+    def merged(self, one: str, other: str) -> str:
+        """SQL that combines the results for two stretches of rows."""
+        forms = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
+        return forms[self.function].format(one, other)
+
+
+def with_window(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+) -> DataFrame:
+    """Add running aggregates per key, for keys that are known to have few rows."""
+    return df.selectExpr("*", *(f"{m.over(keys, order)} AS {name}" for name, m in measures.items()))
 
 
 def with_running(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, **measures: Running
 ) -> DataFrame:
-    """Add running aggregates per key, as a window would, but with each key split into buckets.
+    """Add running aggregates per key, for keys of any size. It reads ``df`` twice.
 
     ``bucket`` must never decrease along ``order``, and ``keys`` must not be null. A window runs
     within each bucket; a second one, over just one total per bucket, supplies what the earlier
     buckets contribute. Row numbers, the previous row and as-of joins are all of this form.
     """
-    within = [*keys, "_bucket"]
-    bucketed = df.withColumn("_bucket", bucket)
-    totals = bucketed.groupBy(*within).agg(
+    bucketed, bucket_keys = df.withColumn("_bucket", bucket), [*keys, "_bucket"]
+    totals = bucketed.groupBy(*bucket_keys).agg(
         *(F.expr(f"{m.function}({m.value}) AS {name}") for name, m in measures.items())
     )
-    carried = totals.selectExpr(
-        *within,
-        *(f"{m.over(name, keys, ['_bucket'], True)} AS _to_{name}" for name, m in measures.items()),
-    )
-    local = bucketed.selectExpr(
-        "*",
-        *(
-            f"{m.over(m.value, within, order, m.exclusive)} AS _in_{name}"
-            for name, m in measures.items()
-        ),
-    )
-    return local.join(carried, within, "left").selectExpr(
-        *df.columns,
-        *(
-            f"{_MERGES[m.function].format(f'_to_{name}', f'_in_{name}')} AS {name}"
-            for name, m in measures.items()
-        ),
+    carries = {
+        f"_carried_{name}": replace(m, value=name, exclusive=True) for name, m in measures.items()
+    }
+    carried = with_window(totals, keys, ["_bucket"], **carries).drop(*measures)
+    return (
+        with_window(bucketed, bucket_keys, order, **measures)
+        .join(carried, bucket_keys, "left")
+        .selectExpr(
+            *df.columns,
+            *(f"{m.merged(f'_carried_{name}', name)} AS {name}" for name, m in measures.items()),
+        )
     )

@@ -28,10 +28,8 @@ def backfill(landing: Landing, objects: DataFrame, output_root: str, run: Run) -
         .selectExpr(*newest.columns, reason)
         .where("reason IS NOT NULL")
     )
-    written = convert_csv_uploads(landing.with_uploads(due), output_root, run)
-    return written.folders.select(
-        "output_dir", "upload_id", "source_file", "reason", "rows_written"
-    )
+    done = convert_csv_uploads(landing.with_uploads(due), output_root, run)
+    return done.files().select("output_dir", "upload_id", "source_file", "reason", "rows_written")
 
 
 def backfill_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:

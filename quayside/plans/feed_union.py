@@ -13,14 +13,17 @@ from quayside.functions.arrow_columns import as_text
 from quayside.operators.lineage import Run
 from quayside.operators.lookup import Lookup, hash_salt
 from quayside.session import work_dir
-from quayside.sinks.converters import convert_feed_cells, input_columns
-from quayside.sinks.folders import FolderSink, WrittenFolders, part_count, part_number
+from quayside.sinks.converters import convert_feed, input_fields
+from quayside.sinks.folders import FolderSink, Spread, WrittenFolders
 from quayside.sources.csv_scan import CsvScan
 from quayside.sources.landing import Landing
 
 # A feed's folder is this prefix and its name, which is empty for files outside of any folder.
 FEED_PREFIX = "feed_"
 
+# Files are cut into shares of an eighth of a part and dealt out, so that parts fill evenly.
+_SHARE_WEIGHT = "8 * n_bytes"
+
 
 def unite_feeds(landing: Landing, output_root: str, run: Run) -> WrittenFolders:
     """Overwrite one folder per feed with the records of its current CSV files.
@@ -30,44 +33,46 @@ def unite_feeds(landing: Landing, output_root: str, run: Run) -> WrittenFolders:
     """
     spark = landing.uploads.sparkSession
     scan = CsvScan(landing.of_format("csv").current())
-    columns = scan.feed_columns().groupBy("feed").agg(
-        F.expr("sort_array(collect_list(struct(column_name AS name, data_type AS type))) AS found")
-    )
-    numbered = "transform(found, (c, i) -> named_struct('ordinal', i, 'name', c.name, 'type', c.type))"
-    feeds = Lookup(
-        scan.files.groupBy("feed")
-        .agg(F.expr("sum(n_records) AS n_records"), F.expr("sum(n_bytes) AS n_bytes"))
-        .join(columns, "feed", "left")
-        .select(
-            "feed",
-            "n_records",
-            F.expr(f"concat('{FEED_PREFIX}', feed, '/') AS output_dir"),
-            F.expr(f"coalesce({numbered}, array()) AS columns"),
-            part_count(spark, scan.n_bytes).alias("n_parts"),
-        ),
-        "feed",
+    feeds = Lookup(_feeds(scan), "feed")
+    spread = Spread.of(spark, scan.n_bytes, feeds.totals["n_rows"])
+    part = f"int(pmod(hash(upload_id) + bigint(share), {spread.n_parts('feed_bytes')})) AS part"
+
+    shares = scan.files.selectExpr(
+        "upload_id", "feed", "source_file", "lowered", f"{spread.every_part(_SHARE_WEIGHT)} AS share"
     )
-    # For each of a file's columns, its place among the feed's; -1 if the file repeats the name.
-    ordinals = """transform(lowered, (name, i) -> IF(
-        array_position(lowered, name) = i + 1, int(array_position(columns.name, name)) - 1, -1))"""
-    files = feeds.attach(scan.files, hash_salt("upload_id"), ["columns", "n_parts"]).selectExpr(
-        "upload_id", "header_line", "feed", "source_file", "n_parts", f"{ordinals} AS ordinals"
+    files = feeds.attach(shares, hash_salt("upload_id", "share")).selectExpr("*", part)
+    records = scan.records("feed", "n_bytes").selectExpr(
+        "upload_id", "feed", "text", f"{spread.part_of('line_no', _SHARE_WEIGHT)} AS share"
     )
-    kept = ["feed", "source_file", "ordinals"]
-    records = scan.records(*kept, "n_parts", of=Lookup(files, "upload_id")).select(
-        *kept, part_number("line_no").alias("part"), "text"
+    records = feeds.attach(records, hash_salt("upload_id", "share"), ["feed_bytes"]).selectExpr(
+        "feed", part, "upload_id", "text"
     )
-    payload = ["source_file", "ordinals", scan.split.alias("cells")]
+    payload, convert = ["upload_id", scan.split.alias("cells")], partial(convert_feed, run)
     with FolderSink(spark, output_root) as sink:
-        convert = partial(convert_feed_cells, run)
-        return sink.publish(sink.stage(feeds.table, records, payload, convert, key="feed"))
+        return sink.publish(sink.stage(files, records, payload, convert, spread.n_tasks, "feed"))
+
+
+def _feeds(scan: CsvScan) -> DataFrame:
+    """Each feed's folder, its size and its ``columns`` in the order of their names."""
+    column = "struct(column_name AS name, data_type AS type)"
+    schemas = scan.feed_columns().groupBy("feed").agg(F.expr(f"collect_list({column}) AS columns"))
+    return (
+        scan.files.groupBy("feed")
+        .agg(F.expr("sum(n_records) AS n_records"), F.expr("sum(n_bytes) AS feed_bytes"))
+        .join(schemas, "feed", "left")
+        .selectExpr(
+            "* EXCEPT (columns)",
+            "coalesce(sort_array(columns), array()) AS columns",
+            f"concat('{FEED_PREFIX}', feed, '/') AS output_dir",
+        )
+    )
 
 
 def _spell_out(output_dir: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     pairs = [
-        pc.binary_join_element_wise(f"|{name}=", as_text(values), "")
-        for name, values in input_columns(batch)
-        if values.null_count < len(values)
+        pc.binary_join_element_wise(f"|{name}=", as_text(batch[field.name]), "")
+        for name, field in input_fields(batch.schema)
+        if batch[field.name].null_count < len(batch)
     ]
     joined = pc.binary_join_element_wise(
         pa.repeat("", len(batch)), *pairs, "", null_handling="replace"

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.barriers import once
 from quayside.operators.lineage import PINNED_RUN, Run, with_lineage
-from quayside.operators.lookup import Lookup, row_salt
 from quayside.session import work_dir
-from quayside.sinks.datasets import finish_rewrite, read_or_empty, rewrite_dataset, write_parquet
+from quayside.sinks.datasets import write_parquet
+from quayside.sinks.keyed import KeyedDataset
 from quayside.sources.csv_scan import DeclaredScan
 from quayside.sources.files import read_parquet
 from quayside.sources.landing import Landing
@@ -77,28 +77,17 @@ def load_checked_feed(
     return _reported(FeedLoad(scan.n_records, rows_written, rows_rejected))
 
 
-def merge_feed(files: Landing, schema: Mapping[str, str], target: str, run: Run) -> FeedLoad:
+def merge_feed(
+    files: Landing, schema: Mapping[str, str], target: KeyedDataset, run: Run
+) -> FeedLoad:
     """Add the newest file of each base name to ``target``, in place of its earlier rows.
 
-    If none of the files was loaded before, their records are just appended. Otherwise the
-    dataset is rewritten. Either way a rerun, also after a stop, ends in the same rows.
+    ``target`` must be keyed by ``source_file``. A rerun, also after a stop, ends in the same rows.
     """
-    spark = files.uploads.sparkSession
     scan = DeclaredScan(files.newest_per("source_file"), schema)
-    incoming = _dataset_rows(scan.typed_records("source_file"), run)
-    names = Lookup(scan.files.select("source_file"), "source_file")
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return incoming.unionByName(names.attach(rows, row_salt(), how="left_anti"))
-
-    finish_rewrite(spark, target)
-    loaded = read_or_empty(spark, target, incoming.schema).groupBy("source_file").count()
-    rows_removed = loaded.join(names.table, "source_file").agg(F.sum("count")).first()[0] or 0
-    if rows_removed:
-        rewrite_dataset(spark, target, incoming.schema, merged)
-    else:
-        write_parquet(incoming, target, "append")
-    return _reported(FeedLoad(scan.n_records, scan.n_records, rows_removed=rows_removed))
+    rows_removed = target.remove(scan.files)
+    rows_added = target.append(_dataset_rows(scan.typed_records("source_file"), run))
+    return _reported(FeedLoad(scan.n_records, rows_added, rows_removed=rows_removed))
 
 
 def _dataset_rows(typed_records: DataFrame, run: Run) -> DataFrame:
@@ -132,7 +121,8 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_merge_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed staff files into a working copy of the staff dataset, and return it."""
-    target = work_dir(spark, "merged-staff")
-    read_table(spark, tables_dir, "staff_loaded").write.parquet(target)
+    loaded = read_table(spark, tables_dir, "staff_loaded")
+    target = KeyedDataset(spark, work_dir(spark, "merged-staff"), loaded.schema, "source_file")
+    target.append(loaded)
     merge_feed(_staff_files(spark, tables_dir), STAFF_SCHEMA, target, PINNED_RUN)
-    return read_parquet(spark, target, SCHEMAS["staff_loaded"])
+    return target.read()

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import has_extension
-from quayside.operators.checkpoints import checkpointed
-from quayside.operators.lineage import Run
 from quayside.logs import log_rows
+from quayside.operators.lineage import Run
+from quayside.operators.lookup import Lookup
 from quayside.plans.staging import stage_csv, with_status
 from quayside.session import work_dir
 from quayside.sinks.folders import FolderSink
@@ -22,18 +22,19 @@ def convert_archives(landing: Landing, output_root: str, run: Run) -> DataFrame:
 
     A damaged archive fails as a whole: none of its records is written, and no other file waits.
     """
-    scan = CsvScan(unpacked(landing.where(has_extension("object_key", ".csv.gz"))))
-    schemas = scan.schemas().withColumn("n_records", F.expr("IF(readable, n_records, NULL)"))
-    files = with_status(checkpointed(schemas))
-    with FolderSink(files.sparkSession, output_root) as sink:
-        sink.publish(stage_csv(sink, scan, files.where("status = 'written'"), run))
-    log_rows("Damaged archives", files.where("NOT readable").select("object_key"), 20)
-    return files.select(
+    archives = unpacked(landing.where(has_extension("object_key", ".csv.gz")))
+    scan = CsvScan(archives.with_uploads(with_status(archives.uploads, "readable")))
+    files = Lookup(scan.schemas(), "upload_id")
+    due = files.where("status = 'written'")
+    with FolderSink(landing.uploads.sparkSession, output_root) as sink:
+        sink.publish(stage_csv(sink, scan.with_files(due), due.table, run))
+    log_rows("Damaged archives", files.table.where("NOT readable").select("object_key"), 20)
+    return files.table.select(
         "upload_id",
         "output_dir",
         "status",
         F.when(F.col("readable"), schema_text()).alias("schema_text"),
-        F.expr("n_records AS rows_read"),
+        F.expr("IF(readable, n_records, NULL) AS rows_read"),
     )
 
 

@@ -10,14 +10,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.functions.json_text import ELEMENT
+from quayside import storage
+from quayside.functions.json_text import ELEMENT, Path
 from quayside.functions.nested import Nested
+from quayside.logs import logged_job
 from quayside.operators.checkpoints import observed
 from quayside.operators.fields import keep_fields
-from quayside.operators.json_records import with_record
+from quayside.operators.json_records import with_typed_record
 from quayside.operators.json_schema import infer_schema
 from quayside.operators.lineage import PINNED_RUN, Run, with_processed_at
-from quayside.logs import logged_job
 from quayside.session import work_dir
 from quayside.sinks.datasets import write_parquet
 from quayside.sources.directory import read_lines
@@ -52,12 +53,18 @@ def run_json_job(
     input_location: str,
     output_location: str,
     processed_at: datetime | None = None,
+    dataset: str = PERSONS_DATASET,
+    **settings,
 ) -> JsonLoad:
-    """Load the file ``persons.json`` in ``input_location``, or all files below that folder."""
-    source = f"{input_location.rstrip('/')}/{PERSONS_DATASET}"
+    """Load the file ``dataset`` in ``input_location``, or all files at any depth below it.
+
+    ``settings`` go to :func:`load_records`.
+    """
+    source = f"{input_location.rstrip('/')}/{dataset}"
     with logged_job(job_name, source, output_location):
         run = Run.starting(job_name, processed_at)
-        return load_records(read_lines(spark, source), output_location, run)
+        storage.require_apart(spark, source, output_location)
+        return load_records(read_lines(spark, source), output_location, run, **settings)
 
 
 def load_records(
@@ -65,16 +72,18 @@ def load_records(
     output_location: str,
     run: Run,
     fields: Sequence[str] = PERSON_FIELDS,
-    as_text: Collection[tuple] = PERSON_TEXT_PATHS,
+    as_text: Collection[Path] = PERSON_TEXT_PATHS,
+    schema: StructType | str | None = None,
     partition_by: Sequence[str] = (),
 ) -> JsonLoad:
     """Append the ``fields`` of the JSON records in column ``text``, and ``processed_at``.
 
     One pass finds the schema that fits all records and a second writes them, with no shuffle of
     the records. A field that no record has is skipped. Malformed lines are counted and left out.
+    Giving a ``schema`` saves the first pass, and keeps the types the same from run to run.
     """
     parsed, counts = observed(
-        with_record(lines, infer_schema(lines, fields, as_text)),
+        with_typed_record(lines, schema or infer_schema(lines, fields, as_text), as_text),
         n_records="count(record)",
         n_malformed="count_if(record IS NULL)",
     )

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
+from quayside.logs import log_rows, logged_job
 from quayside.operators.checkpoints import checkpointed
 from quayside.operators.lineage import Run
-from quayside.plans import staging
-from quayside.logs import log_rows, logged_job
+from quayside.operators.lookup import Lookup
+from quayside.plans.file_job import (
+    REPORT_COLUMNS,
+    convert_csv_file,
+    convert_parquet_file,
+    destination_of,
+)
+from quayside.plans.staging import stage_csv, stage_json, stage_parquet, with_status
 from quayside.session import work_dir
-from quayside.sinks.datasets import write_parquet
-from quayside.sinks.folders import FolderSink
+from quayside.sinks.folders import FolderSink, Spread
 from quayside.sources.csv_scan import CsvScan
-from quayside.sources.directory import read_landing
-from quayside.sources.files import read_parquet
+from quayside.sources.directory import read_file, read_landing
 from quayside.sources.json_scan import JsonScan
 from quayside.sources.landing import Landing
 from quayside.sources.parquet_scan import parquet_files
 
+_OUTCOME = ("upload_id", "object_key", "source_file", "format", "output_dir", "status")
+
 
 def run_mixed_job(
     spark: SparkSession,
@@ -30,54 +36,74 @@ def run_mixed_job(
     output_root: str,
     processed_at: datetime | None = None,
 ) -> DataFrame:
-    """Convert every file below the folder ``landing_area`` and return what became of each."""
+    """Convert one file of any format, or each of those below a folder, and say how it went.
+
+    In a folder an unreadable file is reported and stops no other. On its own it fails the run.
+    """
+    run = Run.starting(job_name, processed_at)
     with logged_job(job_name, landing_area, output_root):
+        if storage.is_file(spark, landing_area):
+            return _convert_file(spark, landing_area, output_root, run)
         storage.require_apart(spark, landing_area, output_root)
-        run = Run.starting(job_name, processed_at)
-        return convert_landing(read_landing(spark, landing_area), output_root, run)
+        report = convert_landing(read_landing(spark, landing_area), output_root, run)
+        return report.select(*REPORT_COLUMNS)
+
+
+def _convert_file(spark: SparkSession, path: str, output_root: str, run: Run) -> DataFrame:
+    if path.lower().endswith(".csv"):
+        return convert_csv_file(spark, path, output_root, run).report(spark)
+    if path.lower().endswith(".parquet"):
+        return convert_parquet_file(spark, path, output_root, run).report(spark)
+    storage.require_apart(spark, path, destination_of(path, output_root))
+    report = convert_landing(read_file(spark, path), output_root, run)
+    if report.first().status == "failed":
+        raise ValueError(f"{path} is neither JSON Lines nor one object or array of objects")
+    return report.select(*REPORT_COLUMNS)
 
 
 def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
     """Convert all uploads. The returned report, a row per upload, is also kept with the output."""
     spark = landing.uploads.sparkSession
-    csv = CsvScan(landing.of_format("csv"))
-    json = JsonScan(landing.of_format("json"))
-    parquet = parquet_files(landing.of_format("parquet")).selectExpr("*", "size_bytes AS n_bytes")
-    columns = [*landing.uploads.columns, "n_records", "n_bytes"]
-    files = staging.with_status(checkpointed(_union([csv.files, json.files, parquet], columns)))
+    csv, json = CsvScan(landing.of_format("csv")), JsonScan(landing.of_format("json"))
+    files = _decide(csv.files, json.files, parquet_files(landing.of_format("parquet")))
+
+    def due(file_format: str) -> Lookup:
+        return files.where(f"status = 'written' AND format = '{file_format}'")
 
-    due = files.where("status = 'written'")
+    csv = csv.with_files(due("csv"))
+    blobs = Spread.of(spark, files.totals["parquet_bytes"], files.totals["parquet_files"])
     with FolderSink(spark, output_root) as sink:
-        staged = [
-            staging.stage_csv(sink, csv, csv.schemas().join(due, "upload_id", "left_semi"), run),
-            staging.stage_json(sink, json, due.where("format = 'json'"), run),
-            staging.stage_parquet(sink, landing, due.where("format = 'parquet'"), run),
-        ]
-        written = sink.publish(_union(staged, staging.FOLDER_COLUMNS))
-
-    counts = written.folders.select("upload_id", "rows_written")
-    report = files.join(counts, "upload_id", "left").selectExpr(
-        "upload_id",
-        "object_key",
-        "source_file",
-        "format",
-        "output_dir",
-        "status",
-        "n_records AS rows_read",
-        "coalesce(rows_written, 0) AS rows_written",
-    )
-    write_parquet(report, written.report_path, "errorifexists")
-    report = read_parquet(spark, written.report_path, report.schema)
-    log_rows("Unreadable files", report.where("status = 'failed'"), 20)
-    log_rows("Files that lost their folder to a newer", report.where("status = 'superseded'"), 20)
+        written = sink.publish(
+            stage_csv(sink, csv, csv.schemas(), run)
+            .unionByName(stage_json(sink, json, due("json"), run))
+            .unionByName(stage_parquet(sink, landing, due("parquet").table, blobs, run))
+        )
+
+    outcomes = files.table.selectExpr(*_OUTCOME, "n_records AS rows_read")
+    folders = written.folders.select("output_dir", "schema_text", "rows_written")
+    converted = outcomes.where("status = 'written'").join(folders, "output_dir")
+    others = outcomes.where("status != 'written'").selectExpr("*", "0L AS rows_written")
+    report = written.keep_report(others.unionByName(converted, allowMissingColumns=True))
+    log_rows("Unreadable files", report.where("status = 'failed'"))
+    log_rows("Files whose folder went to a newer one", report.where("status = 'superseded'"))
     return report
 
 
-def _union(tables: list[DataFrame], columns) -> DataFrame:
-    return reduce(DataFrame.unionByName, (table.select(*columns) for table in tables))
+def _decide(csv: DataFrame, json: DataFrame, parquet: DataFrame) -> Lookup:
+    """The files of all formats as one table, with the ``status`` of each."""
+    files = csv.unionByName(json, allowMissingColumns=True).unionByName(
+        parquet.drop("columns"), allowMissingColumns=True
+    )
+    return Lookup(
+        with_status(checkpointed(files), "n_records IS NOT NULL"),
+        "upload_id",
+        parquet_files="count_if(format = 'parquet')",
+        parquet_bytes="sum(IF(format = 'parquet', n_bytes, 0))",
+    )
 
 
 def ingest_mixed_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every landed file by its format and say what became of it."""
     landing = Landing.from_tables(spark, tables_dir)
-    return convert_landing(landing, work_dir(spark, "mixed"), Run.starting()).drop("object_key")
+    report = convert_landing(landing, work_dir(spark, "mixed"), Run.starting())
+    return report.drop("object_key", "schema_text")

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.cell_types import typed_value
-from quayside.functions.csv_cells import cell_at
 from quayside.operators.checkpoints import observed
 from quayside.operators.lineage import Run, with_lineage
 from quayside.session import work_dir
 from quayside.sinks.datasets import write_parquet
 from quayside.sources.csv_multiline import MultilineScan
+from quayside.sources.csv_scan import with_values
 from quayside.sources.files import read_parquet
 from quayside.sources.landing import Landing
 
@@ -47,13 +46,8 @@ def load_multiline(
     The lines of records with broken quoting go to ``quarantine``.
     """
     scan = MultilineScan(files)
-    cells = F.array(*(cell_at("cells", str(i)) for i in range(len(schema))))
-    values = (
-        typed_value(f"declared[{i}]", data_type).alias(name)
-        for i, (name, data_type) in enumerate(schema.items())
-    )
-    records = scan.records().withColumn("declared", cells)
-    typed = records.select("upload_id", "line_no", *values, "source_file")
+    records = with_values(scan.records(), schema, [str(i) for i in range(len(schema))])
+    typed = records.select("upload_id", "line_no", "values.*", "source_file")
     rows = with_lineage(typed, run, F.col("source_file"))
     rows_written = write_parquet(rows, output, "overwrite")
 

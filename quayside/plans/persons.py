@@ -6,12 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators.checkpoints import observed, stored
-from quayside.operators.json_records import with_record
-from quayside.operators.ordering import last_per
+from quayside.operators.json_records import with_typed_record
 from quayside.session import work_dir
-from quayside.sinks.datasets import rewrite_dataset, write_parquet
+from quayside.sinks.datasets import write_parquet
+from quayside.sinks.keyed import KeyedDataset
 from quayside.sources.files import read_parquet
 from quayside.sources.persons import (
     PERSON_SCHEMA,
@@ -32,7 +33,7 @@ _TERMS = """id string, name string, terms array<struct<
 def term_rows(lines: DataFrame) -> DataFrame:
     """One row per term, numbered from 1. A record without terms keeps one row, numbered 0."""
     return (
-        with_record(lines, _TERMS)
+        with_typed_record(lines, _TERMS)
         .where("record IS NOT NULL")
         .selectExpr(
             "file_path",
@@ -70,35 +71,51 @@ class Upsert:
 
     rows_read: int
     rows_without_id: int
-    rows_stored: int
+    rows_inserted: int
+    rows_updated: int
     without_id: DataFrame
 
 
-def upsert_persons(lines: DataFrame, table_path: str) -> Upsert:
+def person_table(spark: SparkSession, path: str) -> KeyedDataset:
+    """The table of current persons at ``path``, which is created if it is not there."""
+    return KeyedDataset(spark, path, PERSON_SCHEMA, "id")
+
+
+def upsert_persons(lines: DataFrame, table: KeyedDataset) -> Upsert:
     """Merge the records among ``lines`` into a table that keeps the latest record of each id.
 
     The table remembers where each row came from, so deliveries may be merged in any order and
-    any number of times. Stored rows whose id is not delivered are copied without being compared.
+    any number of times. Of the stored rows only these origins are read to decide who wins.
     """
-    records, counts = observed(person_records(lines), n="count(*)", no_id="count_if(id IS NULL)")
-    records = stored(records, "delivered")
-    delivered = records.where("id IS NOT NULL")
-
-    def merge(table: DataFrame) -> DataFrame:
-        ids = delivered.select("id").distinct()
-        rivals = table.join(ids, "id", "left_semi").unionByName(delivered)
-        winners = last_per(rivals, ["id"], DELIVERY_ORDER)
-        return table.join(ids, "id", "left_anti").unionByName(winners)
+    delivered = person_records(lines).selectExpr("*", "false AS is_held")
+    held = table.read().selectExpr("id", *DELIVERY_ORDER, "true AS is_held")
+    # A record without an id has no rivals, so each of those forms a group of its own.
+    winners, counts = observed(
+        delivered.unionByName(held, allowMissingColumns=True)
+        .groupBy("id", F.expr("IF(id IS NULL, struct(file_path, line_no), NULL)"))
+        .agg(
+            F.expr(f"max_by(struct(*), struct({', '.join(DELIVERY_ORDER)}, is_held)) AS winner"),
+            F.expr("count_if(NOT is_held) AS n_delivered"),
+        )
+        .select("winner.*", "n_delivered"),
+        n_records="coalesce(sum(n_delivered), 0)",
+        n_without_id="count_if(id IS NULL)",
+    )
+    news = stored(winners.where("NOT is_held").drop("is_held", "n_delivered"), "delivered")
+    changes = news.where("id IS NOT NULL")
 
-    rows_stored = rewrite_dataset(lines.sparkSession, table_path, PERSON_SCHEMA, merge)
-    rows_read, rows_without_id = counts.get["n"], counts.get["no_id"]
-    log.info("Read %d records and set aside %d without an id", rows_read, rows_without_id)
-    return Upsert(rows_read, rows_without_id, rows_stored, records.where("id IS NULL"))
+    rows_updated = table.remove(changes)
+    rows_inserted = table.append(changes) - rows_updated
+    n_records, n_without_id = counts.get["n_records"], counts.get["n_without_id"]
+    log.info("Read %d records and set aside %d without an id", n_records, n_without_id)
+    log.info("Inserted %d persons and updated %d", rows_inserted, rows_updated)
+    return Upsert(n_records, n_without_id, rows_inserted, rows_updated, news.where("id IS NULL"))
 
 
 def persons_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the deliveries up to mid-2024 and then the rest; return the current persons."""
-    lines, table = read_person_lines(spark, tables_dir), work_dir(spark, "current-persons")
+    lines = read_person_lines(spark, tables_dir)
+    table = person_table(spark, work_dir(spark, "current-persons"))
     for half in ("<", ">="):
         upsert_persons(lines.where(f"delivered_at {half} TIMESTAMP_NTZ '2024-07-01'"), table)
-    return read_parquet(spark, table, PERSON_SCHEMA).selectExpr(*PERSON_SUMMARY, *DELIVERY_ORDER)
+    return table.read().selectExpr(*PERSON_SUMMARY, *DELIVERY_ORDER)

@@ -94,7 +94,8 @@ def inference_losses(files: Landing) -> DataFrame:
         F.expr("collect_list(struct(ordinal, column_name, data_type, n_cells)) AS columns")
     )
     return (
-        scan.records("columns", of=Lookup(examples, "upload_id", "line_no"))
+        scan.with_files(Lookup(examples, "upload_id", "line_no"))
+        .records("columns")
         .selectExpr("upload_id", "line_no", "cells", "inline(columns)")
         .withColumn("example", cell_at("cells", "ordinal"))
         .selectExpr(
@@ -136,7 +137,8 @@ def type_outliers(files: Landing) -> DataFrame:
     likely = F.col("likely_type")
     fits = F.coalesce(*(F.when(likely == t, includes_type("types", t)) for t in LIKELY_TYPES))
     return (
-        scan.records("columns", of=Lookup(suspects, "upload_id"))
+        scan.with_files(Lookup(suspects, "upload_id"))
+        .records("columns")
         .selectExpr("upload_id", "line_no", "cells", "inline(columns)")
         .withColumn("cell", cell_at("cells", "ordinal"))
         .where("cell IS NOT NULL")

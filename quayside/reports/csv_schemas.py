@@ -1,4 +1,4 @@
-"""The schemas of CSV files: per file, per feed and from one upload to the next."""
+"""The schemas of CSV files: per file and per feed."""
 
 from __future__ import annotations
 
@@ -21,27 +21,24 @@ def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_columns(files: Landing, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """Each file's columns, typed from at most ``sample_size`` records drawn from all over it.
+    """Each file's columns, typed from about ``sample_size`` records drawn from all over it.
 
-    The sample is the records with the lowest hash of their position, so it is the same in every
-    run. A filter on that hash spares all but about twice as many from being shuffled or parsed.
+    A hash of its position decides on each record, so the sample is the same in every run, and
+    no line is shuffled to draw it. A file with no more records than that is used whole.
     """
     scan = CsvScan(files)
-    draw = f"shiftrightunsigned(xxhash64(upload_id, line_no), 11) / {2**53} AS draw"
-    sample = (
-        scan.records("width", "n_records")
-        .selectExpr("upload_id", "line_no", "text", "width", "n_records", draw)
-        .where(f"draw * n_records <= {2 * sample_size + 100}")
-        .selectExpr("*", "row_number() OVER (PARTITION BY upload_id ORDER BY draw, line_no) AS n")
-        .where(f"n <= {sample_size}")
-        .withColumn("cells", scan.split)
-    )
-    return scan.columns(sample).selectExpr(
-        "upload_id",
-        "ordinal",
-        "column_name",
-        "data_type",
-        f"least(n_records, {sample_size}) AS n_sampled",
+    drawn = f"pmod(xxhash64(upload_id, line_no), greatest(n_records, 1)) < {sample_size}"
+    sample = scan.records("width", "n_records").where(drawn)
+    return (
+        scan.schemas(sample, n_sampled="true")
+        .selectExpr("upload_id", "n_sampled", "posexplode(columns) AS (ordinal, found)")
+        .selectExpr(
+            "upload_id",
+            "ordinal",
+            "found.name AS column_name",
+            "found.type AS data_type",
+            "n_sampled",
+        )
     )
 
 
@@ -101,18 +98,9 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schemas_by_separator(files: Landing) -> DataFrame:
     """Each file's likely separator, and the schema and ragged records that reading by it gives."""
     scan = CsvScan(files, detect_separator=True)
-    ragged = scan.records("width").where("size(cells) != width").groupBy("upload_id").count()
-    return (
-        scan.schemas()
-        .where("width > 0")
-        .join(ragged, "upload_id", "left")
-        .select(
-            "upload_id",
-            "separator",
-            schema_text().alias("schema_text"),
-            "n_records",
-            F.expr("coalesce(count, 0) AS n_ragged"),
-        )
+    schemas = scan.schemas(n_ragged="size(cells) != width").where("width > 0")
+    return schemas.select(
+        "upload_id", "separator", schema_text().alias("schema_text"), "n_records", "n_ragged"
     )
 
 

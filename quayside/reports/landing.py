@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import bag_digest
+from quayside.functions.digests import bag_digest, row_digest
 from quayside.functions.paths import output_dir
 from quayside.operators.checkpoints import checkpointed
 from quayside.operators.lookup import Lookup, hash_salt
-from quayside.operators.ordering import Running, with_running
 from quayside.sources.json_scan import JsonScan
-from quayside.sources.landing import Landing, content_lines, line_block, read_uploads
+from quayside.sources.landing import Landing, content_lines, read_uploads
+from quayside.sources.line_order import in_line_order, with_position
 from quayside.sources.parquet_scan import parquet_files
 
 
@@ -103,21 +103,12 @@ def content_digests(landing: Landing) -> DataFrame:
     A text is the bag of its lines, each with its position. Where lines are numbered from 1
     without gaps, that takes one pass and no shuffle of the text; other files are renumbered.
     """
-    text_digest = bag_digest("concat(position, ':', line_text)").alias("text_digest")
-    texts = Lookup(
-        landing.lines.selectExpr("*", "line_no AS position")
-        .groupBy("upload_id")
-        .agg(text_digest, F.expr("min(line_no) != 1 OR max(line_no) != count(*) AS has_gaps")),
-        "upload_id",
-        n_with_gaps="count_if(has_gaps)",
-    )
-    digests = texts.table.where("NOT has_gaps").drop("has_gaps")
+    texts = _text_digests(landing.lines.selectExpr("*", "line_no AS position"))
+    texts = Lookup(texts, "upload_id", n_with_gaps="count_if(has_gaps)")
+    digests = texts.table.where("NOT has_gaps")
     if texts.totals["n_with_gaps"]:
-        lines = texts.attach(landing.lines, line_block(), [], "has_gaps")
-        renumbered = with_running(
-            lines, ["upload_id"], ["line_no"], line_block(), position=Running("sum", "1")
-        )
-        digests = digests.unionByName(renumbered.groupBy("upload_id").agg(text_digest))
+        renumbered = in_line_order(texts.where("has_gaps"), landing.lines, with_position)
+        digests = digests.unionByName(_text_digests(renumbered))
     blobs = landing.blobs.selectExpr("upload_id", "sha2(content, 256) AS blob_digest")
     return (
         landing.uploads.join(digests, "upload_id", "left")
@@ -127,6 +118,18 @@ def content_digests(landing: Landing) -> DataFrame:
     )
 
 
+def _text_digests(lines: DataFrame) -> DataFrame:
+    return (
+        lines.withColumn("digest", row_digest(["position", "line_text"]))
+        .groupBy("upload_id")
+        .agg(
+            bag_digest("digest").alias("text_digest"),
+            F.expr("max(line_no) AS last_line"),
+            F.expr("min(line_no) != 1 OR max(line_no) != count(*) AS has_gaps"),
+        )
+    )
+
+
 def duplicates(landing: Landing) -> DataFrame:
     """The uploads whose content an older upload has too, each with the oldest of those."""
     files = checkpointed(content_digests(landing))

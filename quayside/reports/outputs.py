@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import bag_digest, row_text
+from quayside.functions.digests import bag_digest, row_digest
 from quayside.functions.paths import OUTPUT_SUFFIX
 from quayside.functions.times import minute_number
 from quayside.operators.checkpoints import checkpointed
@@ -89,9 +89,11 @@ def storage_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loads(rows: DataFrame) -> DataFrame:
     """One row per load of a dataset, saying whether it repeats its source file's previous one."""
-    values = ", ".join(quoted(name) for name in rows.columns if name not in LINEAGE_COLUMNS)
-    found = rows.groupBy(*LINEAGE_COLUMNS).agg(
-        F.expr("count(*) AS rows_written"), bag_digest(row_text(values)).alias("digest")
+    values = (quoted(name) for name in rows.columns if name not in LINEAGE_COLUMNS)
+    found = (
+        rows.withColumn("_digest", row_digest(values))
+        .groupBy(*LINEAGE_COLUMNS)
+        .agg(F.expr("count(*) AS rows_written"), bag_digest("_digest").alias("digest"))
     )
     return with_running(
         checkpointed(found),

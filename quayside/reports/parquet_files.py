@@ -31,7 +31,7 @@ def unreadable_files(files: Landing) -> DataFrame:
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contacts of all current Parquet files as one table. Unreadable files are logged."""
     files = _current_parquet(spark, tables_dir)
-    log_rows("Unreadable Parquet files", unreadable_files(files), 20)
+    log_rows("Unreadable Parquet files", unreadable_files(files))
     rows = parquet_rows(files, CONTACT_READINGS)
     return rows.withColumnsRenamed({"timestamp": "recorded_at", "tags": "n_tags"})
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quayside import storage
 from quayside.operators.checkpoints import observed
-from quayside.sources.files import read_parquet
+from quayside.sources.files import read_or_empty, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -35,45 +35,43 @@ def write_parquet(
     return rows_written
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a dataset that may not have been written yet."""
-    if storage.exists(spark, path):
-        return read_parquet(spark, path, schema)
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def rewrite_dataset(
     spark: SparkSession,
     path: str,
     schema: StructType | str,
     change: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
 ) -> int:
-    """Replace a dataset by ``change`` of itself and return the rows it then holds.
+    """Replace a dataset by ``change`` of itself and return the rows written.
+
+    With ``partition_by``, only the partitions for which ``change`` returns rows are replaced.
 
     An overwrite clears its folder before it reads, so the new rows are first written beside the
     dataset. If the run stops during the overwrite, the next one finishes it from that copy.
     """
-    finish_rewrite(spark, path)
+    finish_rewrite(spark, path, schema, partition_by)
     changed = change(read_or_empty(spark, path, schema))
     staging = storage.StagingFolder(spark, f"{_rewrite_prefix(spark, path)}{uuid.uuid4().hex}")
     try:
-        changed.write.parquet(f"{staging.path}/rows")
+        changed.write.partitionBy(*partition_by).parquet(f"{staging.path}/rows")
     except Exception:
         staging.discard()
         raise
     storage.touch(spark, f"{staging.path}/{_READY}")
-    rows_written = _apply(spark, staging.path, path, changed.schema)
+    rows_written = _apply(spark, staging.path, path, schema, partition_by)
     staging.discard()
     return rows_written
 
 
-def finish_rewrite(spark: SparkSession, path: str) -> None:
+def finish_rewrite(
+    spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
+) -> None:
     """Complete a rewrite of the dataset at ``path`` that was stopped halfway, if there is one."""
     pattern = f"{storage.literal(_rewrite_prefix(spark, path))}*/{_READY}"
     for folder in map(posixpath.dirname, storage.matching(spark, pattern)):
         if not storage.exists(spark, f"{folder}/{_APPLIED}"):
             log.warning("Restoring %s from %s, which is not needed afterwards", path, folder)
-            _apply(spark, folder, path, None)
+            _apply(spark, folder, path, schema, partition_by)
 
 
 def _rewrite_prefix(spark: SparkSession, path: str) -> str:
@@ -81,7 +79,10 @@ def _rewrite_prefix(spark: SparkSession, path: str) -> str:
     return f"{parent}/_{name}.rewrite-"
 
 
-def _apply(spark: SparkSession, folder: str, path: str, schema: StructType | None) -> int:
-    rows_written = write_parquet(read_parquet(spark, f"{folder}/rows", schema), path, "overwrite")
-    storage.touch(spark, f"{folder}/{_APPLIED}")
-    return rows_written
+def _apply(
+    spark: SparkSession, copy: str, path: str, schema: StructType | str, partition_by: Sequence[str]
+) -> int:
+    rows = read_parquet(spark, f"{copy}/rows", schema)
+    n_rows = write_parquet(rows, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
+    storage.touch(spark, f"{copy}/{_APPLIED}")
+    return n_rows

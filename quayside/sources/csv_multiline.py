@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.checkpoints import checkpointed
+from quayside.operators.checkpoints import stored
 from quayside.operators.lookup import Lookup
-from quayside.operators.ordering import Running, with_running
-from quayside.sources.landing import Landing, line_block, with_text
+from quayside.operators.ordering import Running
+from quayside.sources.landing import Landing, with_text
+from quayside.sources.line_order import LineOrder, in_line_order
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
@@ -27,55 +28,52 @@ class MultilineScan:
     """The records of a landing selection, without each file's first, which is its header."""
 
     def __init__(self, landing: Landing):
-        files = Lookup(landing.uploads.select("upload_id", "source_file"), "upload_id")
-        lines = with_text(files.attach(landing.lines, line_block())).selectExpr(
-            "upload_id",
-            "source_file",
-            "line_no",
-            "text",
-            """octet_length(text) - octet_length(replace(text, '"', '')) AS quotes""",
-        )
-        self._lines = checkpointed(_with_record_bounds(checkpointed(_with_quote_state(lines))))
+        lengths = landing.lines.groupBy("upload_id").agg(F.expr("max(line_no) AS last_line"))
+        files = landing.uploads.select("upload_id", "source_file").join(lengths, "upload_id")
+        lines = with_text(landing.lines).drop("line_text")
+        found = in_line_order(Lookup(files, "upload_id"), lines, _assemble, ["source_file"])
+        self._found = stored(found, "records")
 
     def records(self) -> DataFrame:
         """One row per well-formed record, with its first ``line_no`` and its ``cells``."""
-        lines = self._lines.where("problem IS NULL")
-        key = ["upload_id", "source_file", "first_line"]
-        joined = r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text"
-        longer = lines.where("first_line < last_line").groupBy(*key).agg(F.expr(joined))
-        single = lines.where("first_line = last_line").select(*key, "text")
-        return single.unionByName(longer).selectExpr(
-            "upload_id", "source_file", "first_line AS line_no", f"{_CELLS} AS cells"
+        return self._found.where("problem IS NULL").selectExpr(
+            "upload_id", "source_file", "line_no", f"{_CELLS} AS cells"
         )
 
     def set_aside(self) -> DataFrame:
         """The lines of the other records, with the ``problem`` and the record's ``first_line``."""
-        return self._lines.where("problem IS NOT NULL").drop("last_line")
+        return self._found.where("problem IS NOT NULL")
+
+
+def _assemble(lines: DataFrame, order: LineOrder) -> DataFrame:
+    """Join the lines of each well-formed record. A broken one may be endless, and stays apart."""
+    lines = _with_record_bounds(order.reusable(_with_quote_state(lines, order)), order)
+    row = F.expr("IF(problem IS NULL, first_line, line_no) AS line_no")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text")
+    return lines.groupBy("upload_id", row, "source_file", "first_line", "problem").agg(text)
 
 
-def _with_quote_state(lines: DataFrame) -> DataFrame:
+def _with_quote_state(lines: DataFrame, order: LineOrder) -> DataFrame:
     """Say whether each line ``starts`` and ``ends`` a record and whether its quoting is ``sound``.
 
     A line is checked on its own, after supplying the quotes that its neighbours hold.
     """
-    counted = with_running(
-        lines, ["upload_id"], ["line_no"], line_block(), seen=Running("sum", "quotes")
-    )
+    quotes = """octet_length(text) - octet_length(replace(text, '"', '')) AS quotes"""
     completed = """concat(IF(starts, '', '"'), text, IF(ends, '', '"'))"""
     return (
-        counted.selectExpr("*", "(seen - quotes) % 2 = 0 AS starts", "seen % 2 = 0 AS ends")
+        order.with_running(lines.selectExpr("*", quotes), seen=Running("sum", "quotes"))
+        .selectExpr("*", "(seen - quotes) % 2 = 0 AS starts", "seen % 2 = 0 AS ends")
         .where("NOT starts OR ltrim(text) != ''")
-        .selectExpr("* EXCEPT (quotes, seen)", f"quotes = 0 OR {completed} RLIKE r'{_RECORD}' sound")
+        .selectExpr("*", f"quotes = 0 OR {completed} RLIKE r'{_RECORD}' AS sound")
+        .drop("quotes", "seen")
     )
 
 
-def _with_record_bounds(lines: DataFrame) -> DataFrame:
+def _with_record_bounds(lines: DataFrame, order: LineOrder) -> DataFrame:
+    """Give each line after the header its record's ``first_line`` and ``problem``, if any."""
     faulty = "IF(sound, NULL, line_no)"
-    bounded = with_running(
+    bounded = order.with_running(
         lines,
-        ["upload_id"],
-        ["line_no"],
-        line_block(),
         header_line=Running("min", "line_no"),
         first_line=Running("max", "IF(starts, line_no, NULL)"),
         last_line=Running("min", "IF(ends, line_no, NULL)", backward=True),
@@ -86,6 +84,4 @@ def _with_record_bounds(lines: DataFrame) -> DataFrame:
         WHEN last_line IS NULL THEN 'unfinished'
         WHEN fault_before >= first_line OR fault_after <= last_line THEN 'stray_quote'
     END AS problem"""
-    return bounded.where("first_line > header_line").selectExpr(
-        "upload_id", "source_file", "first_line", "last_line", "line_no", "text", problem
-    )
+    return bounded.where("first_line > header_line").selectExpr("*", problem)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ class CsvScan:
             F.expr("min(line_no) AS header_line"),
             F.expr("min_by(text, line_no) AS text"),
             F.expr("count(*) - 1 AS n_records"),
-            F.expr("sum(octet_length(text)) AS n_bytes"),
+            F.expr("sum(octet_length(text) + 1) AS n_bytes"),
         )
         files = landing.uploads.join(heads, "upload_id", "left")
         if detect_separator:
@@ -65,44 +66,67 @@ class CsvScan:
             .withColumn("lowered", csv_cells.lower_each("names"))
             .drop("text", "cells", "header")
         )
-        self._lookup = Lookup(files, "upload_id", records="sum(n_records)", bytes="sum(n_bytes)")
-        self.files = self._lookup.table
-        self.n_records: int = self._lookup.totals["records"] or 0
-        self.n_bytes: int = self._lookup.totals["bytes"] or 0
+        self._files = Lookup(files, "upload_id", n_records="sum(n_records)", n_bytes="sum(n_bytes)")
+        self.n_files: int = self._files.totals["n_rows"]
+        self.n_records: int = self._files.totals["n_records"]
+        self.n_bytes: int = self._files.totals["n_bytes"]
 
-    def records(self, *file_columns: str, of: Lookup | None = None) -> DataFrame:
-        """One row per record, with its ``text``, its ``cells`` and some columns of its file.
+    @property
+    def files(self) -> DataFrame:
+        return self._files.table
 
-        ``of`` replaces :attr:`files` by a table derived from it, to read fewer files or to
-        attach what an earlier pass found out.
+    def with_files(self, files: Lookup) -> CsvScan:
+        """The same scan over a table derived from :attr:`files`. It keeps the totals of all.
+
+        Use it to read fewer files, or to give the records what an earlier pass found out.
         """
-        files = of or self._lookup
-        lines = files.attach(self._lines, line_block(), [*self._layout, *file_columns])
+        scan = copy.copy(self)
+        scan._files = files
+        return scan
+
+    def records(self, *file_columns: str) -> DataFrame:
+        """One row per record, with its ``text``, its ``cells`` and some columns of its file."""
+        lines = self._files.attach(self._lines, line_block(), [*self._layout, *file_columns])
         return lines.where("line_no > header_line").withColumn("cells", self.split)
 
     def columns(self, records: DataFrame | None = None, **aggregates: Column) -> DataFrame:
         """One row per column of each file, with the file's own columns.
 
-        It gives ``ordinal``, ``column_name``, the number ``n_values`` of non-null cells, the
-        mask ``types`` of the types that fit them all and the inferred ``data_type``, over all
-        records or the given ones. ``is_repeat`` marks a name that the file has used before, even
-        after renaming. ``aggregates`` may use the columns of :func:`filled_cells`.
+        It gives ``ordinal``, ``column_name``, the number ``n_values`` of non-null cells and the
+        inferred ``data_type``, over all records or the given ones. ``is_repeat`` marks a name that
+        the file has used before, even after renaming. ``aggregates`` may use the columns of the
+        records, each ``cell`` and the mask of the ``types`` that it fits.
         """
-        cells = filled_cells(self.records("width") if records is None else records)
-        found = cells.groupBy("upload_id", "ordinal").agg(
-            F.expr("count(*) AS n_values"),
-            F.expr("bit_and(types) AS types"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
         repeats = "array_position(lowered, lowered[ordinal]) <= ordinal AS is_repeat"
         return (
             self.files.selectExpr("*", "posexplode(names) AS (ordinal, column_name)")
             .selectExpr("* EXCEPT (names, lowered)", repeats)
-            .join(found, ["upload_id", "ordinal"], "left")
-            .withColumns(
-                {"n_values": F.expr("coalesce(n_values, 0)"), "data_type": first_type("types")}
+            .join(self._profile(records, aggregates), ["upload_id", "ordinal"], "left")
+            .fillna({"n_values": 0, "data_type": "string"})
+        )
+
+    def schemas(self, records: DataFrame | None = None, **counts: str) -> DataFrame:
+        """:attr:`files` with ``columns``: the ``name`` and inferred ``type`` of each, in order.
+
+        Types are inferred from all records or the given ones. ``counts`` are SQL conditions; the
+        same pass counts the records that meet each.
+        """
+        # Every record has a first cell, so counting those counts the records.
+        per_column = {n: F.expr(f"count_if(ordinal = 0 AND ({c}))") for n, c in counts.items()}
+        found = (
+            self._profile(records, per_column)
+            .groupBy("upload_id")
+            .agg(
+                F.expr("map_from_entries(collect_list(struct(ordinal, data_type))) AS types"),
+                *(F.expr(f"sum({name}) AS {name}") for name in counts),
             )
         )
+        column = "named_struct('name', name, 'type', coalesce(types[i], 'string'))"
+        return self.files.join(found, "upload_id", "left").selectExpr(
+            *self.files.columns,
+            f"transform(names, (name, i) -> {column}) AS columns",
+            *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        )
 
     def feed_columns(self) -> DataFrame:
         """One row per feed and lower-case ``column_name``, typed over all the feed's files."""
@@ -117,26 +141,24 @@ class CsvScan:
             )
         )
 
-    def schemas(self) -> DataFrame:
-        """:attr:`files` with ``columns``: the ``ordinal``, ``name`` and ``type`` of each."""
-        column = "struct(ordinal, column_name AS name, data_type AS type)"
-        found = self.columns().groupBy("upload_id").agg(
-            F.expr(f"sort_array(collect_list({column})) AS columns")
-        )
-        return self.files.join(found, "upload_id", "left").withColumn(
-            "columns", F.expr("coalesce(columns, array())")
+    def _profile(self, records: DataFrame | None, aggregates: Mapping[str, Column]) -> DataFrame:
+        """Aggregate the cells by file and position. Tasks shuffle their totals, never a cell."""
+        return (
+            (self.records("width") if records is None else records)
+            .selectExpr("*", "posexplode_outer(cells) AS (ordinal, cell)")
+            .where("ordinal < width")
+            .withColumn("cell", F.expr("nullif(cell, '')"))
+            .withColumn("types", fitting_types("cell"))
+            .groupBy("upload_id", "ordinal")
+            .agg(
+                F.expr("count(cell) AS n_values"),
+                F.expr("bit_and(types) AS types"),
+                *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+            )
+            .withColumn("data_type", first_type("types"))
         )
 
 
-def filled_cells(records: DataFrame) -> DataFrame:
-    """One row per non-null ``cell`` within the header's ``width``, with the ``types`` it fits."""
-    return (
-        records.selectExpr("*", "posexplode_outer(cells) AS (ordinal, cell)")
-        .where("ordinal < width AND cell != ''")
-        .withColumn("types", fitting_types("cell"))
-    )
-
-
 def schema_text(columns: str = "columns") -> Column:
     """A schema from :meth:`CsvScan.schemas` as ``name:type,name:type``."""
     return F.expr(f"array_join(transform({columns}, c -> concat(c.name, ':', c.type)), ',')")
@@ -150,10 +172,9 @@ class DeclaredScan(CsvScan):
     """
 
     def __init__(self, landing: Landing, schema: Mapping[str, str]):
-        names = F.array(*(F.lit(name.lower()) for name in schema))
-        ordinals = F.transform(
-            names, lambda name: (F.array_position("header", name) - 1).cast("int")
-        )
+        names = (F.lit(name.lower()) for name in schema)
+        positions = F.array(*(F.array_position("header", name) for name in names))
+        ordinals = F.transform(positions, lambda position: position - 1).cast("array<int>")
         super().__init__(landing, derived={"ordinals": ordinals})
         self.schema = dict(schema)
 
@@ -162,13 +183,15 @@ class DeclaredScan(CsvScan):
 
         A value is null if the file lacks the column or the cell does not fit its type.
         """
-        cells = [csv_cells.cell_at("cells", f"ordinals[{i}]") for i in range(len(self.schema))]
-        values = [
-            typed_value(f"declared[{i}]", data_type).alias(name)
-            for i, (name, data_type) in enumerate(self.schema.items())
-        ]
-        return (
-            self.records("ordinals", *file_columns)
-            .withColumn("declared", F.array(*cells))
-            .withColumn("values", F.struct(*values))
-        )
+        ordinals = [f"ordinals[{i}]" for i in range(len(self.schema))]
+        return with_values(self.records("ordinals", *file_columns), self.schema, ordinals)
+
+
+def with_values(records: DataFrame, schema: Mapping[str, str], ordinals: list[str]) -> DataFrame:
+    """Add ``declared``, the ``cells`` at some SQL ``ordinals``, and their typed ``values``."""
+    cells = [csv_cells.cell_at("cells", ordinal) for ordinal in ordinals]
+    values = [
+        typed_value(f"declared[{i}]", data_type).alias(name)
+        for i, (name, data_type) in enumerate(schema.items())
+    ]
+    return records.withColumn("declared", F.array(*cells)).withColumn("values", F.struct(*values))

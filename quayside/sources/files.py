@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.storage import is_file, literal
+from quayside.storage import exists, is_file, literal
 
 
 def read_csv(
@@ -25,17 +25,16 @@ def read_csv(
     return spark.read.options(**{**defaults, **options}).csv(literal(path), schema=schema)
 
 
-def read_json(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options
-) -> DataFrame:
-    """Read the JSON Lines files at or below ``path``; with ``multiLine``, one value per file."""
-    reader = spark.read.options(**{"recursiveFileLookup": True, **options})
-    return reader.json(literal(path), schema=schema)
-
-
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read a Parquet dataset. A ``schema`` also keeps partition values such as ``007`` as text."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(literal(path))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet dataset that may not have been written yet."""
+    if exists(spark, path):
+        return read_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema).limit(0)

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from quayside.operators.checkpoints import checkpointed
 from quayside.operators.json_records import with_is_object
 from quayside.operators.lookup import Lookup, hash_salt
-from quayside.operators.ordering import Running, with_running
+from quayside.operators.ordering import Running
 from quayside.sources.landing import Landing, content_lines, line_block
+from quayside.sources.line_order import LineOrder, in_line_order, with_position
 
 # A piece has braces, outside of strings, only as its first and last character.
 _PIECE = r'(?s)(?=.)\{?+(?:"(?:[^"\\]++|\\.?+)*+"?+|[^"{}]++)*+\}?+'
 _PIECES = rf"regexp_extract_all(concat(text, '\n'), r'{_PIECE}', 0)"
 _DEPTH_CHANGE = "CAST(startswith(piece, '{') AS INT) - CAST(endswith(piece, '}') AS INT)"
+_BRACES = r"""regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.?+)*+"?+|[^"{}]++', '')"""
 _WHITE_SPACE = r"' \t\r\n'"
 
 
@@ -35,12 +37,16 @@ class JsonScan:
 
     def __init__(self, landing: Landing):
         self._lines = content_lines(landing.lines).select("upload_id", "line_no", "text")
-        self._outlines = Lookup(_outlines(landing, self._lines), "upload_id", bytes="sum(n_bytes)")
-        self.n_bytes: int = self._outlines.totals["bytes"] or 0
-        spanning = self._outlines.attach(self._lines, line_block(), [], "outline = 'spanning'")
-        self._assembled = checkpointed(_assemble(spanning))
-        self.files = self._outlines.table.join(
-            _spanning_layouts(self._assembled), "upload_id", "left"
+        outlines = Lookup(_outlines(landing, self._lines), "upload_id", n_bytes="sum(n_bytes)")
+        self.n_files: int = outlines.totals["n_rows"]
+        self.n_bytes: int = outlines.totals["n_bytes"]
+
+        self._line_files = outlines.where("outline = 'lines'")
+        spanning = outlines.where("outline = 'spanning'")
+        self._assembled = checkpointed(in_line_order(spanning, self._lines, _assemble))
+        self._assembled_files = Lookup(_spanning_layouts(self._assembled), "upload_id")
+        self.files = outlines.table.join(
+            self._assembled_files.table, "upload_id", "left"
         ).selectExpr(
             *landing.uploads.columns,
             "IF(outline = 'lines', 'lines', layout) AS layout",
@@ -49,27 +55,20 @@ class JsonScan:
         )
 
     def records(self, numbered: bool = False) -> DataFrame:
-        """``upload_id`` and ``text`` of every record that was found.
+        """``upload_id``, ``layout``, ``record_no`` and ``text`` of the readable files' records.
 
-        Records that precede the damage in an unreadable file are among them, so join the result
-        to the readable :attr:`files`. ``record_no`` orders a file's records; it counts them
-        from 1 only if they are ``numbered``, which takes a shuffle.
+        ``record_no`` orders a file's records. It counts them from 1 only if they are
+        ``numbered``, which takes a shuffle.
         """
-        lines = self._outlines.attach(self._lines, line_block(), [], "outline = 'lines'")
         if numbered:
-            lines = with_running(
-                lines, ["upload_id"], ["line_no"], line_block(), record_no=Running("sum", "1")
-            )
+            lines = in_line_order(self._line_files, self._lines, with_position)
         else:
-            lines = lines.withColumnRenamed("line_no", "record_no")
-        columns = ["upload_id", "record_no", "text"]
-        assembled = self._assembled.where("is_object").select(*columns)
-        return lines.select(*columns).unionByName(assembled)
-
-    def readable_records(self, *file_columns: str) -> DataFrame:
-        """The numbered records of the readable files, with some columns of their file."""
-        readable = self.files.where("layout IS NOT NULL").select("upload_id", *file_columns)
-        return Lookup(readable, "upload_id").attach(self.records(True), hash_salt("record_no"))
+            lines = self._line_files.attach(self._lines, line_block(), [])
+        number = "position" if numbered else "line_no"
+        assembled = self._assembled.where("is_object").select("upload_id", "record_no", "text")
+        return lines.selectExpr(
+            "upload_id", "'lines' AS layout", f"{number} AS record_no", "text"
+        ).unionByName(self._assembled_files.attach(assembled, hash_salt("record_no"), ["layout"]))
 
 
 def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
@@ -78,8 +77,7 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
     Text that starts with no bracket or leaves a brace open is ruled out here, so that a line cut
     off early in a large file does not turn all the rest into one record.
     """
-    balance = f"aggregate({_PIECES}, 0, (depth, piece) -> depth + {_DEPTH_CHANGE})"
-    opener = f"ascii(ltrim({_WHITE_SPACE}, text))"
+    has_loose_braces = "NOT is_object AND (contains(text, '{') OR contains(text, '}'))"
     found = (
         with_is_object(lines)
         .selectExpr(
@@ -87,17 +85,17 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
             "line_no",
             "is_object",
             "octet_length(text) AS n_bytes",
-            f"{opener} AS opener",
-            f"""IF(NOT is_object AND (contains(text, '{{') OR contains(text, '}}')), {balance}, 0)
-                AS balance""",
+            f"ascii(IF(text >= '!', text, ltrim({_WHITE_SPACE}, text))) AS opener",
+            f"IF({has_loose_braces}, {_BRACES}, '') AS braces",
         )
         .groupBy("upload_id")
         .agg(
             F.expr("count(*) AS n_lines"),
+            F.expr("max(line_no) AS last_line"),
             F.expr("sum(n_bytes) AS n_bytes"),
             F.expr("bool_and(is_object) AS all_objects"),
             F.expr("min_by(opener, IF(opener = 0, NULL, line_no)) AS opener"),
-            F.expr("sum(balance) AS balance"),
+            F.expr("sum(length(braces) - 2 * length(replace(braces, '{', ''))) AS balance"),
         )
     )
     outline = """CASE
@@ -108,23 +106,23 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
     return (
         landing.uploads.join(found, "upload_id", "left")
         .join(landing.blobs.selectExpr("upload_id", "true AS is_binary"), "upload_id", "left")
-        .selectExpr(*landing.uploads.columns, "n_lines", "n_bytes", outline)
+        .selectExpr(*landing.uploads.columns, "n_lines", "last_line", "n_bytes", outline)
     )
 
 
-def _assemble(lines: DataFrame) -> DataFrame:
+def _assemble(lines: DataFrame, order: LineOrder) -> DataFrame:
     """One row per outermost pair of braces, with its ``text`` and a summary of the gap after it.
 
     Record 0 stands for the gap at the start of the file.
     """
     pieces = lines.selectExpr("upload_id", "line_no", f"posexplode({_PIECES}) AS (piece_no, piece)")
-    along_file = (["upload_id"], ["line_no", "piece_no"], line_block())
-    pieces = with_running(pieces, *along_file, depth=Running("sum", _DEPTH_CHANGE, exclusive=True))
-    opens_record = "CAST(depth = 0 AND startswith(piece, '{') AS INT)"
-    pieces = with_running(checkpointed(pieces), *along_file, record_no=Running("sum", opens_record))
+    depth = Running("sum", _DEPTH_CHANGE, exclusive=True)
+    pieces = order.reusable(order.with_running(pieces, ["piece_no"], depth=depth))
+    record_no = Running("sum", "CAST(depth = 0 AND startswith(piece, '{') AS INT)")
     inside = "depth > 0 OR startswith(piece, '{')"
     records = (
-        pieces.selectExpr(
+        order.with_running(pieces, ["piece_no"], record_no=record_no)
+        .selectExpr(
             "upload_id",
             "record_no",
             f"IF({inside}, struct(line_no, piece_no, piece), NULL) AS part",
@@ -142,7 +140,10 @@ def _assemble(lines: DataFrame) -> DataFrame:
 
 
 def _spanning_layouts(assembled: DataFrame) -> DataFrame:
-    """``layout`` and ``n_records`` of the files whose records and gaps add up to valid JSON."""
+    """``layout`` and ``n_records`` of the files whose records and gaps add up to valid JSON.
+
+    The gaps of an array hold nothing but its two brackets and one comma between records.
+    """
     found = assembled.groupBy("upload_id").agg(
         F.expr("max(record_no) AS n_records"),
         F.expr("count_if(is_object) AS n_objects"),

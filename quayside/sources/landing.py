@@ -15,8 +15,8 @@ from quayside.sources.tables import read_table
 # Versions of a file are ordered by these columns.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
-# A file is never handled as a whole, but in blocks of at most this many lines.
-BLOCK_LINES = 16_384
+# A long file is never handled as a whole, but in blocks of at most this many lines.
+BLOCK_LINES = 65_536
 
 _MAX_PUSHED_IDS = 1_000
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.json_records import with_record
+from quayside.operators.json_records import with_typed_record
 from quayside.sources.landing import content_lines
 from quayside.sources.tables import read_table
 
@@ -40,5 +40,5 @@ def person_records(lines: DataFrame) -> DataFrame:
 
     ``bio`` and ``terms`` are variants, which stay nested whatever types a delivery uses in them.
     """
-    persons = with_record(lines, _KEPT, [("bio", "birthday")]).where("record IS NOT NULL")
+    persons = with_typed_record(lines, _KEPT, [("bio", "birthday")]).where("record IS NOT NULL")
     return persons.select("record.*", "delivered_at", "file_path", "line_no")

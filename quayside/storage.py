@@ -58,6 +58,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(hadoop_path) or ())
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    filesystem, hadoop_path = _hadoop(spark, pattern)
+    return bool(filesystem.globStatus(hadoop_path))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     filesystem, hadoop_path = _hadoop(spark, path)
@@ -65,7 +70,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Open the file system of a qualified path from inside a task."""
+    """Return a qualified path as Arrow sees it. Unlike Hadoop's, this can be sent to tasks."""
     scheme, host, path = _URI.fullmatch(uri).groups("")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), path

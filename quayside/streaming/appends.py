@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.times import in_utc
 from quayside.operators.lineage import JOB_NAME, Run, with_lineage
 from quayside.session import work_dir
-from quayside.sinks.datasets import read_or_empty, write_parquet
+from quayside.sinks.datasets import write_parquet
 from quayside.sources.csv_scan import DeclaredScan
+from quayside.sources.files import read_or_empty
 from quayside.sources.landing import Landing, with_routing
 from quayside.sources.persons import PERSON_SCHEMA, PERSON_SUMMARY, dataset_lines, person_records
 from quayside.sources.tables import stream_table

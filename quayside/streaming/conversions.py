@@ -56,7 +56,7 @@ def convert_on_notification(
             .drop("held")
         )
         if due is not None:
-            written = convert_csv_uploads(due, output_root, Run.starting(job_name)).folders
+            written = convert_csv_uploads(due, output_root, Run.starting(job_name)).files()
             columns = ["output_dir", "upload_id", "uploaded_at", "source_file", "schema_text"]
             ledger.write(written.selectExpr(*columns, "rows_written AS n_rows"), batch_id)
 

@@ -14,6 +14,7 @@ from urllib.parse import quote_plus
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from quayside.sources.landing import BLOCK_LINES
 from quayside.sources.tables import SCHEMAS
 
 # Clocks in New York skip the hour after this one, which shows any use of the session's zone.
@@ -237,7 +238,7 @@ def landing_rows(files) -> dict[str, list]:
         if isinstance(content, bytes):
             tables["upload_blobs"].append((upload_id, content))
         elif content is not None:
-            step = 7_000 if i % 2 else 1
+            step = BLOCK_LINES * 3 // 7 if i % 2 else 1
             lines = enumerate(content.split("\n"))
             tables["upload_lines"] += [(upload_id, 1 + n * step, line) for n, line in lines]
     return tables
