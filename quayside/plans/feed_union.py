@@ -37,9 +37,8 @@ def unite_feeds(landing: Landing, output_root: str, run: Run) -> WrittenFolders:
     spread = Spread.of(spark, scan.n_bytes, feeds.totals["n_rows"])
     part = f"int(pmod(hash(upload_id) + bigint(share), {spread.n_parts('feed_bytes')})) AS part"
 
-    shares = scan.files.selectExpr(
-        "upload_id", "feed", "source_file", "lowered", f"{spread.every_part(_SHARE_WEIGHT)} AS share"
-    )
+    every_share = f"{spread.every_part(_SHARE_WEIGHT)} AS share"
+    shares = scan.files.selectExpr("upload_id", "feed", "source_file", "lowered", every_share)
     files = feeds.attach(shares, hash_salt("upload_id", "share")).selectExpr("*", part)
     records = scan.records("feed", "n_bytes").selectExpr(
         "upload_id", "feed", "text", f"{spread.part_of('line_no', _SHARE_WEIGHT)} AS share"

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.functions.barriers import once
 from quayside.operators.lineage import PINNED_RUN, Run, with_lineage
 from quayside.session import work_dir
@@ -52,6 +53,7 @@ def load_checked_feed(
     Its ``reason`` is ``header`` if its file lacks a declared column, ``short`` or ``long`` if it
     is not as wide as the header, or else the name of the first column whose cell does not fit.
     """
+    storage.require_apart(files.uploads.sparkSession, output, quarantine)
     scan = DeclaredScan(files, schema)
     shape = F.expr(
         """CASE

@@ -56,8 +56,9 @@ def compact(rows: DataFrame, output: str, max_rows: int = MAX_ROWS_PER_FILE) ->
     sizes = rows.groupBy("load_month").agg(F.expr("count(*) AS n"), F.expr(n_slots))
     months = Lookup(sizes, "load_month", rows_read="sum(n)", n_slots="sum(n_slots)")
     tasks = max(months.totals["n_slots"] or 0, 1)
+    rows = rows.withColumn("_row", row_hash())
     dealt = (
-        months.attach(rows.withColumn("_row", row_hash()), hash_salt("_row"), ["n_slots"], how="left")
+        months.attach(rows, hash_salt("_row"), ["n_slots"], how="left")
         .repartition(tasks, "load_month", F.expr("pmod(_row, n_slots)"))
         .drop("_row", "n_slots")
     )

@@ -18,7 +18,7 @@ from quayside.plans.file_job import (
     destination_of,
 )
 from quayside.plans.staging import stage_csv, stage_json, stage_parquet, with_status
-from quayside.session import work_dir
+from quayside.session import scratch_space, work_dir
 from quayside.sinks.folders import FolderSink, Spread
 from quayside.sources.csv_scan import CsvScan
 from quayside.sources.directory import read_file, read_landing
@@ -41,7 +41,7 @@ def run_mixed_job(
     In a folder an unreadable file is reported and stops no other. On its own it fails the run.
     """
     run = Run.starting(job_name, processed_at)
-    with logged_job(job_name, landing_area, output_root):
+    with logged_job(job_name, landing_area, output_root), scratch_space(spark):
         if storage.is_file(spark, landing_area):
             return _convert_file(spark, landing_area, output_root, run)
         storage.require_apart(spark, landing_area, output_root)

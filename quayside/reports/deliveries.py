@@ -70,11 +70,15 @@ def check_end_to_end(uploads: DataFrame, runs: DataFrame, objects: DataFrame) ->
     return result
 
 
-def end_to_end_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict on every current file, from upload to output."""
+def check_tables(spark: SparkSession, tables_dir: str) -> EndToEndResult:
     runs = read_table(spark, tables_dir, "job_runs")
     objects = read_table(spark, tables_dir, "output_objects")
-    return check_end_to_end(read_uploads(spark, tables_dir), runs, objects).verdicts
+    return check_end_to_end(read_uploads(spark, tables_dir), runs, objects)
+
+
+def end_to_end_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on every current file, from upload to output."""
+    return check_tables(spark, tables_dir).verdicts
 
 
 def misfires(uploads: DataFrame, deliveries: DataFrame, runs: DataFrame) -> DataFrame:

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from quayside import storage
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Notification ids are remembered for good, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. They give the same results on any other session."""
@@ -40,11 +48,25 @@ def shared_dir(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="quayside-")
-    if not in_use:
+    folder = storage.qualified(spark, folder)
+    if not f"{in_use}/".startswith(f"{folder}/"):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """Return a path in the shared folder that no other run uses."""
-    return f"{shared_dir(spark)}/quayside/{label}-{uuid.uuid4().hex}"
+    parent = _scratch.get() or f"{shared_dir(spark)}/quayside"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put each :func:`work_dir` taken inside the block into a new folder, deleted at its end."""
+    folder = storage.StagingFolder(spark, work_dir(spark, "scratch"))
+    outer = _scratch.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        folder.discard()

@@ -35,11 +35,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def require_apart(spark: SparkSession, source: str, destination: str) -> None:
-    """Refuse to write where the input would be overwritten, or the output taken for input."""
-    shorter, longer = sorted((f"{qualified(spark, p)}/" for p in (source, destination)), key=len)
+def require_apart(spark: SparkSession, one: str, other: str) -> None:
+    """Refuse two paths of which one holds the other, as writing there would harm or pollute it."""
+    shorter, longer = sorted((f"{qualified(spark, path)}/" for path in (one, other)), key=len)
     if longer.startswith(shorter):
-        raise ValueError(f"Input {source} and output {destination} must not contain each other")
+        raise ValueError(f"{one} and {other} must not contain each other")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

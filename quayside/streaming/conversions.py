@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside import storage
 from quayside.operators.lineage import JOB_NAME, Run
 from quayside.plans.csv_job import convert_csv_uploads
-from quayside.session import work_dir
+from quayside.session import scratch_space, work_dir
 from quayside.sources.directory import CSV_NAMES, read_arrivals
 from quayside.sources.landing import Landing, newest_per
 from quayside.sources.tables import ANY_FILE_AGE, stream_table
@@ -103,7 +103,8 @@ def watch_folder(
     ).drop("content")
 
     def convert(files: DataFrame, batch_id: int) -> None:
-        if (landing := read_arrivals(files, landing_area)) is not None:
-            convert_csv_uploads(landing, output_root, Run.starting(job_name))
+        with scratch_space(files.sparkSession):
+            if (landing := read_arrivals(files, landing_area)) is not None:
+                convert_csv_uploads(landing, output_root, Run.starting(job_name))
 
     return for_each_batch(arrivals, convert, checkpoint, every)

@@ -60,7 +60,7 @@ def count_arrivals(
     No hour is ever closed, so a notification that is days late still counts where it belongs.
     """
     table = BatchTable(table_path, _COUNTS)
-    created = distinct_events(deliveries).where("event_name = 'created' AND encoded_key IS NOT NULL")
+    created = distinct_events(deliveries).where("event_name = 'created' AND object_key IS NOT NULL")
 
     def store_counts(events: DataFrame, batch_id: int) -> None:
         hour = hour_start("event_time").alias("hour_start")
