@@ -33,8 +33,14 @@ STAFF = "name,age,city,department"
 CSV_FILES = [
     ("staff/a.csv", f"{STAFF}\nAda,30,Oslo,R&D\nAda,30,Oslo,R&D\nBo,,,\n,,,"),
     ("staff/a.csv", f'{BOM}{STAFF}\r\nAda,30,Oslo,R&D\r\n\r\n  \nCy,n/a,"X, Y",Legal\r\r\n\t'),
-    ("staff/old/a.CSV", "department,AGE,name,city,extra\nLegal,+07,Di,Rom,1\nLegal,3000000000,E,F,2"),
-    ("staff/b [1]+%20.csv", f'{STAFF}\nshort,1\nlong,1,2,3,4,,5\n"open,1\n"a"b,"c""d",e"f,"g\\"\\\\\\n"'),
+    (
+        "staff/old/a.CSV",
+        "department,AGE,name,city,extra\nLegal,+07,Di,Rom,1\nLegal,3000000000,E,F,2",
+    ),
+    (
+        "staff/b [1]+%20.csv",
+        f'{STAFF}\nshort,1\nlong,1,2,3,4,,5\n"open,1\n"a"b,"c""d",e"f,"g\\"\\\\\\n"',
+    ),
     ("staff/_c.csv", 'name,Name,,"",age,city,department,name0\na,b,c,d, 1,e,f,g\n"",,,,"2",,,'),
     ("staff/.csv", "\n \nname, age,city,department\nGu,4,x,y"),
     ("staff/lineage.csv", "Source_File,n,PROCESSED_AT\nx.csv,1,2024-01-01"),
@@ -285,7 +291,8 @@ def _traces(uploads, chance: random.Random):
     """Notifications, runs and output on a coarse grid of times, so that ties are common."""
 
     def near(time, *minutes):
-        return time + timedelta(minutes=chance.choice(minutes), microseconds=chance.choice([0, 0, 1]))
+        moved = time + timedelta(minutes=chance.choice(minutes))
+        return moved + timedelta(microseconds=chance.choice([0, 0, 1]))
 
     announced = [(i, quote_plus(key, "/"), key, at) for i, key, at, _, _ in uploads]
     announced += [(None, f"gone/{n % 4}/g{n % 9}.csv", f"g{n % 9}.csv", START) for n in range(12)]

@@ -52,7 +52,8 @@ def duplicate_uploads(tables):
     def content(u):
         return tuple(line.line_text for line in u.all_lines) if u.blob is None else u.blob
 
-    for original, *copies in grouped((u for u in tables.uploads if content(u) != ()), content).values():
+    filled = (u for u in tables.uploads if content(u) != ())
+    for original, *copies in grouped(filled, content).values():
         yield from ((u.id, u.key, original.id, u.output_dir == original.output_dir) for u in copies)
 
 

@@ -1,10 +1,21 @@
-"""Comparing results, and changing settings for a while."""
+"""Building input, comparing results and looking at what Spark did."""
 
+import os
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from quayside.sources.landing import Landing
+from tests import awkward
+
+# With these settings small tables get the plans that large ones get.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def bag(rows) -> Counter:
     """Rows in no order, with doubles cut to the digits that summation order cannot change."""
@@ -26,17 +37,68 @@ def assert_same_rows(actual, expected) -> None:
         )
 
 
+def run_sql(statement: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives, with each table as a view."""
+    with duckdb.connect() as connection:
+        for table in Path(tables_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
+        result = connection.sql(statement)
+        return list(result.columns), result.fetchall()
+
+
 @contextmanager
 def settings(spark, values: dict):
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def side_by_side(work: dict) -> dict[str, Future]:
+    """Call some functions a few at a time, since small Spark jobs leave most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(function) for name, function in work.items()}
 
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def landing_of(spark, folder: Path, files) -> Landing:
+    """A landing area, held in tables, of some ``(key, text or bytes or None)``."""
+    for name, rows in awkward.landing_rows(files).items():
+        awkward.write_table(folder, name, rows)
+    return Landing.from_tables(spark, str(folder))
+
+
+def put_files(folder: Path, files: dict, modified: float | None = None) -> str:
+    """Write real files, given as text or bytes by their path below ``folder``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+        if modified is not None:
+            os.utime(path, (modified, modified))
+    return str(folder)
+
+
+def stored_rows(folder: Path, *columns: str) -> list[tuple]:
+    """Some or all columns of the data files in a folder, read without Spark."""
+    tables = (pq.ParquetFile(path).read() for path in folder.glob("*.parquet"))
+    rows = (row for table in tables for row in table.to_pylist())
+    return [tuple(row[name] for name in columns or row) for row in rows]
+
+
+def snapshot(folder: Path) -> dict[str, int]:
+    """When each file below a folder was written."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
