@@ -73,7 +73,7 @@ def record_rewriter(as_text: Iterable[Path]) -> Callable[[str | None], str | Non
 
     def rewrite(text: str | None) -> str | None:
         record = None if text is None else decode(text)
-        return None if record is None else _compact(reduce(_spelled_out, paths, record))
+        return None if record is None else _compact(reduce(spelled_out, paths, record))
 
     return rewrite
 
@@ -89,15 +89,15 @@ def _compact(value) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
-def _spelled_out(value, path: Path = ()):
+def spelled_out(value, path: Path = ()):
     """Replace what a decoded value holds at ``path`` by a string that spells it; null stays."""
     if not path:
         return value if value is None else str(value if isinstance(value, str) else _compact(value))
     step, rest = path[0], path[1:]
     if step is ELEMENT and isinstance(value, list):
-        return [_spelled_out(item, rest) for item in value]
+        return [spelled_out(item, rest) for item in value]
     if isinstance(value, dict) and step in value:
-        return {**value, step: _spelled_out(value[step], rest)}
+        return {**value, step: spelled_out(value[step], rest)}
     return value
 
 

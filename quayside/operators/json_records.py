@@ -19,9 +19,8 @@ _IN_BRACES = r"""(text LIKE '{%}' OR contains(text, '{') AND contains(text, '}')
     AND text RLIKE r'(?s)\A\s*+\{.*\}\s*+\z')"""
 
 # Spark's parsers ignore whatever follows the first value. So the text is parsed as the first
-# element of an array, and it is exactly one value if this unguessable field comes second.
+# element of an array, and it is exactly one value if this unguessable word is in the second.
 _END = f"end_{uuid.uuid4().hex[:16]}"
-_PAIR = f"""concat('{{"pair":[', text, ',{{"{_END}":true}}]}}')"""
 
 # The start of a value that a variant may spell differently: an object, an array of anything but
 # plain strings, a number with a point or an exponent, a very long one, or minus zero.
@@ -31,7 +30,8 @@ _ESCAPED_NAME = r"""contains(text, '\\') AND text RLIKE r'\\[^"\\]*+"{1,2}\s*+:'
 
 def with_is_object(df: DataFrame) -> DataFrame:
     """Add ``is_object``: whether column ``text`` is exactly one JSON object, by strict syntax."""
-    parsed = f"""from_json({_PAIR}, 'pair array<struct<{_END}: boolean>>, error string', map(
+    pair = f"""concat('{{"pair":[', text, ',{{"{_END}":true}}]}}')"""
+    parsed = f"""from_json({pair}, 'pair array<struct<{_END}: boolean>>, error string', map(
         'allowSingleQuotes', 'false',
         'allowNonNumericNumbers', 'false',
         'columnNameOfCorruptRecord', 'error'))"""
@@ -50,15 +50,16 @@ def with_record(df: DataFrame, as_text: Collection[Path] = ()) -> DataFrame:
     Spark parses the records. It rejects repeated names and keeps neither spelling nor order, so
     the few rows to which that matters are first rewritten in Python.
     """
-    parsed = F.when(F.expr(_IN_BRACES) & ~_is_fragile(as_text), F.expr(f"try_parse_json({_PAIR})"))
-    whole = f"variant_get(_parsed, '$.pair[1].{_END}', 'boolean')"
+    is_plain = f"{_IN_BRACES} AND NOT ({_is_fragile(as_text)})"
+    pair = f"""try_parse_json(concat('[', text, ',"{_END}"]'))"""
+    is_whole = f"variant_get(_pair, '$[1]', 'string') = '{_END}'"
     left_over = F.expr(f"IF(_record IS NULL AND {_IN_BRACES}, text, NULL)")
     record = F.coalesce("_record", F.try_parse_json(_rewritten(left_over, as_text)))
     return (
-        df.withColumn("_parsed", parsed)
-        .selectExpr("*", f"IF({whole}, variant_get(_parsed, '$.pair[0]'), NULL) AS _record")
+        df.selectExpr("*", f"IF({is_plain}, {pair}, NULL) AS _pair")
+        .selectExpr("* EXCEPT (_pair)", f"IF({is_whole}, variant_get(_pair, '$[0]'), NULL) _record")
         .withColumn("record", once(record))
-        .drop("_parsed", "_record")
+        .drop("_record")
     )
 
 
@@ -75,15 +76,15 @@ def with_typed_record(
     return parsed.withColumn("record", once(F.col("record").try_cast(schema)))
 
 
-def _is_fragile(paths: Collection[Path]) -> Column:
-    """Whether the text may hold, at one of ``paths``, a value whose spelling a variant loses."""
+def _is_fragile(paths: Collection[Path]) -> str:
+    """SQL for whether the text may hold, at one of ``paths``, a value that a variant respells."""
     if not paths:
-        return F.lit(False)
+        return "false"
     names = sorted({[step for step in path if step is not ELEMENT][-1] for path in paths})
     any_name = "|".join("".join(rf"\x{{{ord(char):x}}}" for char in name) for name in names)
     # Most colons are followed by a string, so the name before one is looked at last.
     pattern = rf':(?!")(?=\s*+(?:{_FRAGILE_VALUE}))(?<="(?:{any_name})":|\s:)'
-    return F.expr(f"text RLIKE r'{pattern}' OR {_ESCAPED_NAME}")
+    return f"text RLIKE r'{pattern}' OR {_ESCAPED_NAME}"
 
 
 def _rewritten(text: Column, as_text: Collection[Path]) -> Column:

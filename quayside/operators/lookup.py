@@ -92,6 +92,12 @@ class Lookup:
         copies = salted.select(*self.keys, "_salt").distinct().join(side.hint("merge"), self.keys)
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """Drop the ``rows`` that have no match, if that is possible without shuffling them."""
+        if self._size(self.keys) > broadcast_limit(rows.sparkSession):
+            return rows
+        return rows.join(F.broadcast(self.table.select(*self.keys)), self.keys, "left_semi")
+
     def _size(self, names: Sequence[str]) -> int:
         fixed = self.totals["n_rows"] * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(names))
         return fixed + sum(self.totals.get(f"bytes_of_{name}", 0) for name in names)

@@ -26,11 +26,13 @@ LIKELY_PERCENT = 90
 def first_cells(files: Landing, rows: int = 5) -> DataFrame:
     """The cells of each file's first records, whole and untyped.
 
-    Spark applies the limit in every task before the shuffle, so a large file sends few lines.
+    A line is passed over at once if too few follow it for it to be among the first. Spark applies
+    the limit to the rest in every task before the shuffle, so a large file sends few lines.
     """
     scan = CsvScan(files)
     return (
-        scan.records()
+        scan.records("last_line", "n_records")
+        .where(f"last_line - line_no >= n_records - {rows}")
         .selectExpr("upload_id", "line_no", "text")
         .selectExpr("*", "row_number() OVER (PARTITION BY upload_id ORDER BY line_no) AS n")
         .where(f"n <= {rows}")

@@ -24,7 +24,7 @@ class CsvScan:
 
     Creating a scan finds the headers. :attr:`files` then has one row per upload, with
 
-    * ``header_line``: the number of its first non-blank line, null for an empty file,
+    * ``header_line`` and ``last_line``: its first and last non-blank line, if it has any,
     * ``names``: its column names, ``lowered``: the same in lower case, and their number ``width``,
     * ``n_records``: how many non-blank lines follow, and ``n_bytes``: the size of its text,
     * ``separator``, if it is to be detected,
@@ -40,6 +40,7 @@ class CsvScan:
         self._lines = content_lines(landing.lines)
         heads = self._lines.groupBy("upload_id").agg(
             F.expr("min(line_no) AS header_line"),
+            F.expr("max(line_no) AS last_line"),
             F.expr("min_by(text, line_no) AS text"),
             F.expr("count(*) - 1 AS n_records"),
             F.expr("sum(octet_length(text) + 1) AS n_bytes"),

@@ -37,7 +37,9 @@ class JsonScan:
 
     def __init__(self, landing: Landing):
         self._lines = content_lines(landing.lines).select("upload_id", "line_no", "text")
-        outlines = Lookup(_outlines(landing, self._lines), "upload_id", n_bytes="sum(n_bytes)")
+        uploads = Lookup(landing.uploads, "upload_id")
+        outlined = _outlines(landing.with_uploads(uploads.table), uploads.prune(self._lines))
+        outlines = Lookup(outlined, "upload_id", n_bytes="sum(n_bytes)")
         self.n_files: int = outlines.totals["n_rows"]
         self.n_bytes: int = outlines.totals["n_bytes"]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.storage import literal
+from quayside.storage import exists, literal
 
 SCHEMAS = {
     "uploads": "upload_id bigint, object_key string, uploaded_at timestamp_ntz,"
@@ -35,6 +35,8 @@ def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that are added to it, oldest first."""
+    if not exists(spark, f"{tables_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{tables_dir} has no table {name}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

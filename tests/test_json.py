@@ -8,13 +8,15 @@ import pytest
 
 from quayside.operators.json_records import with_is_object, with_typed_record
 from quayside.operators.json_schema import MAX_PATHS, infer_schema
+from quayside.operators.lineage import PINNED_RUN
+from quayside.plans.mixed_job import convert_landing
 from quayside.reports.json_files import json_records
 from tests.brute_force import parsing
-from tests.helpers import assert_same_rows, landing_of
+from tests.helpers import assert_same_rows, landing_of, stored_rows
 
 NAMES = ['"a"', '"a"', '"b"', '"A"', '"\\u0061"', '"c d"']
 SCALARS = [
-    *["1", "0", "-0", "1.0", "1.50", "2e3", "-1E-400", "9" * 19, "9" * 40, "true", "null"],
+    *["1", "0", "-0", "1.0", "1.50", "2e3", "-1E-400", "1e400", "9" * 19, "9" * 40, "true", "null"],
     *['""', '"7"', '"{\\"b\\":1}"', '"[1]"', '"}{"', '"\\u00e9\\n\\/"', '"𠮷"'],
     *['"a\\\\"', '": 1.0"'],
 ]
@@ -116,3 +118,27 @@ def test_records_are_found_wherever_the_lines_break(spark, tmp_path):
         rows.select("object_key", "record_no", "layout", "a"),
         [(f"{n}", *row) for n, text in enumerate(contents) for row in expected(text)],
     )
+
+
+def test_any_readable_file_is_stored_with_its_values(spark, tmp_path):
+    chance = random.Random(7)
+    contents = [[random_json(chance) for _ in range(chance.randrange(4))] for _ in range(400)]
+    files = [(f"{n}.json", "\n".join(records)) for n, records in enumerate(contents)]
+    convert_landing(landing_of(spark, tmp_path, files), f"{tmp_path}/out", PINNED_RUN)
+
+    def is_stored_as(value, found):
+        if isinstance(found, dict):
+            names = {*found, *value}
+            return all(is_stored_as(value.get(name), found[name]) for name in names)
+        if isinstance(found, list):
+            return len(value) == len(found) and all(map(is_stored_as, value, found))
+        if isinstance(value, parsing.Numeral) and not isinstance(found, str):
+            return type(found)(value.text) == found
+        return found == (parsing.text_at(value) if isinstance(found, str) else value)
+
+    for n, texts in enumerate(contents):
+        values = [parsing.parse_json(text).get("b") for text in texts]
+        if any(value is not None for value in values):
+            stored = [row[0] for row in stored_rows(tmp_path / f"out/{n}_processed", "b")]
+            assert len(stored) == len(values)
+            assert all(map(is_stored_as, values, stored)), texts

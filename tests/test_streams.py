@@ -146,6 +146,11 @@ def test_an_alert_is_raised_as_soon_as_the_runs_have_passed_its_deadline(spark,
     assert [alert.object_key for alert in monitor.alerts().collect()] == ["a.csv"]
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="upload_events"):
+        stream_table(spark, str(tmp_path), "upload_events")
+
+
 def test_a_watched_folder_has_each_new_file_converted_once(spark, tmp_path):
     def watch():
         paths = (f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint"))
