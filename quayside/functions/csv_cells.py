@@ -2,8 +2,10 @@ r"""Splitting lines of CSV into cells, for files whose width is not known in adv
 
 ``from_csv`` needs one schema for all rows, whereas every landed file has its own. These
 expressions follow the defaults of Spark's CSV reader: one record per line, nothing trimmed,
-and ``\"`` and ``\\`` as the escapes inside a quoted cell. An empty cell is ``''`` in the array
-and null once taken out of it.
+and ``\"`` and ``\\`` as the escapes inside a quoted cell.
+
+Unquoting a whole array takes a higher-order function, which falls out of whole-stage code
+generation. So a query that explodes the cells does better to unquote them afterwards.
 """
 
 from __future__ import annotations
@@ -18,22 +20,24 @@ SEPARATORS = {"comma": ",", "semicolon": ";", "tab": r"\t", "bar": r"\|"}
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?+)*+'
 
 
+def _cells_around_quotes(line: str, mark: str) -> str:
+    cell = rf'(?s){mark}((?:"{_QUOTED_TEXT})?+[^{mark}]*+)'
+    return rf"regexp_extract_all(concat('{mark}', {line}), r'{cell}')"
+
+
+def _unquoted(cell: str) -> str:
+    pattern = rf'(?s)\A"({_QUOTED_TEXT})"?+\z'
+    return rf"""IF(
+        startswith({cell}, '"') AND {cell} RLIKE r'{pattern}',
+        regexp_replace(regexp_extract({cell}, r'{pattern}'), r'\\(["\\])', '$1'),
+        {cell})"""
+
+
 def split_cells(line: str, separator: str = "comma") -> Column:
-    """The cells of a line, without their quotes."""
+    """The cells of a line as they are written, quotes included."""
     mark = SEPARATORS[separator]
-    cell = rf'(?s){mark}((?:"{_QUOTED_TEXT})?+[^{mark}]*+)'
-    quoted = rf'(?s)\A"({_QUOTED_TEXT})"?+\z'
-    return F.expr(
-        rf"""IF(
-            contains({line}, '"'),
-            transform(
-                regexp_extract_all(concat('{mark}', {line}), r'{cell}'),
-                cell -> IF(
-                    startswith(cell, '"') AND cell RLIKE r'{quoted}',
-                    regexp_replace(regexp_extract(cell, r'{quoted}'), r'\\(["\\])', '$1'),
-                    cell)),
-            split({line}, r'{mark}'))"""
-    )
+    cells = _cells_around_quotes(line, mark)
+    return F.expr(f"""IF(contains({line}, '"'), {cells}, split({line}, r'{mark}'))""")
 
 
 def split_cells_by(line: str, separator: str) -> Column:
@@ -50,9 +54,25 @@ def likely_separator(header: str) -> Column:
     return F.expr(f"element_at(array({names}), CAST({winner} AS INT))")
 
 
+def cell_text(cell: str) -> Column:
+    """What a written cell says; null if it is empty."""
+    return F.expr(f"""IF({cell} IN ('', '"', '""'), NULL, {_unquoted(cell)})""")
+
+
+def cell_texts(cells: str) -> Column:
+    """What each of some written cells says. An empty one stays ``''``."""
+    return F.expr(f"transform({cells}, cell -> {_unquoted('cell')})")
+
+
+def line_texts(line: str) -> Column:
+    """The :func:`cell_texts` of a comma-separated line, with a shortcut if it has no quotes."""
+    texts = f"transform({_cells_around_quotes(line, ',')}, cell -> {_unquoted('cell')})"
+    return F.expr(f"""IF(contains({line}, '"'), {texts}, split({line}, ','))""")
+
+
 def cell_at(cells: str, ordinal: str) -> Column:
-    """The cell at a position from 0; null if it is empty or the record is too short."""
-    return F.expr(f"nullif(get({cells}, {ordinal}), '')")
+    """What the cell at a position from 0 says; null if it is empty or the record is too short."""
+    return cell_text(f"get({cells}, {ordinal})")
 
 
 def ends_inside_quotes(line: str) -> Column:

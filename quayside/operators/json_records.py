@@ -12,72 +12,72 @@ from pyspark.sql import types as T
 
 from quayside.functions.barriers import once
 from quayside.functions.json_text import ELEMENT, Path, record_rewriter
+from quayside.operators.fields import quoted
 from quayside.operators.json_schema import string_paths
 
-# A cheap test that spares the parsers most text that is not an object.
-_IN_BRACES = r"""(text LIKE '{%}' OR contains(text, '{') AND contains(text, '}')
-    AND text RLIKE r'(?s)\A\s*+\{.*\}\s*+\z')"""
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
-# Spark's parsers ignore whatever follows the first value. So the text is parsed as the first
-# element of an array, and it is exactly one value if this unguessable word is in the second.
+# A cheap test that spares the parser most text that is not an object.
+_IN_BRACES = r"""(startswith(text, '{') AND endswith(text, '}')
+    OR contains(text, '}') AND text RLIKE r'(?s)\A\s*+\{.*\}\s*+\z')"""
+
+# ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
+# element of an array, and it is exactly one value if this unguessable field comes second.
 _END = f"end_{uuid.uuid4().hex[:16]}"
+_SUCCEEDED = f"(_parsed.error IS NULL AND get(_parsed.pair, 1).{_END} IS NOT NULL)"
 
-# The start of a value that a variant may spell differently: an object, an array of anything but
-# plain strings, a number with a point or an exponent, a very long one, or minus zero.
-_FRAGILE_VALUE = r'\{|\[(?!(?:[\s,]|"[^"\\]*+")*+\])|-?[0-9]++[.eE]|-?[0-9]{39}|-0'
+# The start of a value that Spark may spell differently: an object, an array of anything but plain
+# strings, a number with a point or an exponent, a very long one, or minus zero.
+_PLAIN_STRING = r'"[^"\\\x{10000}-\x{10FFFF}]*+"'
+_FRAGILE_VALUE = rf"\{{|\[(?!(?:[\s,]|{_PLAIN_STRING})*+\])|-?[0-9]++[.eE]|-?[0-9]{{39}}|-0"
 _ESCAPED_NAME = r"""contains(text, '\\') AND text RLIKE r'\\[^"\\]*+"{1,2}\s*+:'"""
 
 
 def with_is_object(df: DataFrame) -> DataFrame:
     """Add ``is_object``: whether column ``text`` is exactly one JSON object, by strict syntax."""
-    pair = f"""concat('{{"pair":[', text, ',{{"{_END}":true}}]}}')"""
-    parsed = f"""from_json({pair}, 'pair array<struct<{_END}: boolean>>, error string', map(
-        'allowSingleQuotes', 'false',
-        'allowNonNumericNumbers', 'false',
-        'columnNameOfCorruptRecord', 'error'))"""
-    return df.selectExpr("*", f"IF({_IN_BRACES}, {parsed}, NULL) AS _parsed").selectExpr(
-        "* EXCEPT (_parsed)",
-        f"_parsed.error IS NULL AND get(_parsed.pair, 1).{_END} IS NOT NULL AS is_object",
-    )
+    parsed = df.withColumn("_parsed", _parse(T.StructType(), _IN_BRACES))
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"{_SUCCEEDED} AS is_object")
 
 
-def with_record(df: DataFrame, as_text: Collection[Path] = ()) -> DataFrame:
-    """Add ``record``: the JSON object in column ``text`` as a variant; null for any other text.
+def with_record(
+    df: DataFrame, schema: T.StructType | str, as_text: Collection[Path] = ()
+) -> DataFrame:
+    """Add ``record``: the JSON object in column ``text``; null if the text is anything else.
 
-    Of a repeated name the last counts. Cast to string, the values at the paths ``as_text`` read
-    as they were written: ``1.50`` stays ``1.50`` and an object keeps the order of its fields.
+    A string field takes any value as it was written, so ``1.50`` stays ``1.50``. So do the paths
+    ``as_text`` where they lead into a variant. Other fields are null if their value cannot be
+    cast. Of a repeated name the last counts.
 
-    Spark parses the records. It rejects repeated names and keeps neither spelling nor order, so
-    the few rows to which that matters are first rewritten in Python.
+    ``from_json`` does the work. It would respell numbers, and give up on a whole array for one
+    odd element. Only the rows where that matters take a slower way, through Python and a variant.
     """
-    is_plain = f"{_IN_BRACES} AND NOT ({_is_fragile(as_text)})"
-    pair = f"""try_parse_json(concat('[', text, ',"{_END}"]'))"""
-    is_whole = f"variant_get(_pair, '$[1]', 'string') = '{_END}'"
-    left_over = F.expr(f"IF(_record IS NULL AND {_IN_BRACES}, text, NULL)")
-    record = F.coalesce("_record", F.try_parse_json(_rewritten(left_over, as_text)))
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    paths = {*as_text, *string_paths(schema)}
+    fields = ", ".join(f"_parsed.pair[0].{name} AS {name}" for name in map(quoted, schema.names))
+    left_over = F.expr(f"IF(NOT {_SUCCEEDED} AND {_IN_BRACES}, text, NULL)")
+    slow_reading = F.try_parse_json(_rewritten(left_over, paths)).try_cast(schema)
+    record = F.coalesce(F.expr(f"IF({_SUCCEEDED}, struct({fields}), NULL)"), slow_reading)
     return (
-        df.selectExpr("*", f"IF({is_plain}, {pair}, NULL) AS _pair")
-        .selectExpr("* EXCEPT (_pair)", f"IF({is_whole}, variant_get(_pair, '$[0]'), NULL) _record")
+        df.withColumn("_parsed", _parse(schema, f"{_IN_BRACES} AND NOT ({_is_fragile(paths)})"))
         .withColumn("record", once(record))
-        .drop("_record")
+        .drop("_parsed")
     )
 
 
-def with_typed_record(
-    df: DataFrame, schema: T.StructType | str, as_text: Collection[Path] = ()
-) -> DataFrame:
-    """Like :func:`with_record`, but ``record`` is a struct of ``schema``.
-
-    A string field takes any value as it was written. Other fields are null if theirs does not fit.
-    """
-    if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
-    parsed = with_record(df, {*as_text, *string_paths(schema)})
-    return parsed.withColumn("record", once(F.col("record").try_cast(schema)))
+def _parse(schema: T.StructType, condition: str) -> Column:
+    element = T.StructType([*schema, T.StructField(_END, T.BooleanType())])
+    wrapper = T.StructType().add("pair", T.ArrayType(element)).add("error", T.StringType())
+    wrapped = f"""concat('{{"pair":[', text, ',{{"{_END}":true}}]}}')"""
+    return F.from_json(F.expr(f"IF({condition}, {wrapped}, NULL)"), wrapper, _STRICT)
 
 
 def _is_fragile(paths: Collection[Path]) -> str:
-    """SQL for whether the text may hold, at one of ``paths``, a value that a variant respells."""
+    """SQL for whether the text may hold, at one of ``paths``, a value that Spark respells."""
     if not paths:
         return "false"
     names = sorted({[step for step in path if step is not ELEMENT][-1] for path in paths})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.arrow_columns import as_text
+from quayside.functions.csv_cells import line_texts
 from quayside.operators.lineage import Run
 from quayside.operators.lookup import Lookup, hash_salt
 from quayside.session import work_dir
@@ -46,7 +47,7 @@ def unite_feeds(landing: Landing, output_root: str, run: Run) -> WrittenFolders:
     records = feeds.attach(records, hash_salt("upload_id", "share"), ["feed_bytes"]).selectExpr(
         "feed", part, "upload_id", "text"
     )
-    payload, convert = ["upload_id", scan.split.alias("cells")], partial(convert_feed, run)
+    payload, convert = ["upload_id", line_texts("text").alias("cells")], partial(convert_feed, run)
     with FolderSink(spark, output_root) as sink:
         return sink.publish(sink.stage(files, records, payload, convert, spread.n_tasks, "feed"))
 

@@ -63,7 +63,7 @@ def load_checked_feed(
         END"""
     )
     misfits = (
-        F.when(F.expr(f"declared[{i}] IS NOT NULL") & F.col("values")[name].isNull(), name)
+        F.when(F.expr(f"cell_{i} IS NOT NULL") & F.col("values")[name].isNull(), name)
         for i, (name, data_type) in enumerate(schema.items())
         if data_type != "string"
     )

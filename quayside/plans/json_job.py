@@ -16,7 +16,7 @@ from quayside.functions.nested import Nested
 from quayside.logs import logged_job
 from quayside.operators.checkpoints import observed
 from quayside.operators.fields import keep_fields
-from quayside.operators.json_records import with_typed_record
+from quayside.operators.json_records import with_record
 from quayside.operators.json_schema import infer_schema
 from quayside.operators.lineage import PINNED_RUN, Run, with_processed_at
 from quayside.session import work_dir
@@ -83,7 +83,7 @@ def load_records(
     Giving a ``schema`` saves the first pass, and keeps the types the same from run to run.
     """
     parsed, counts = observed(
-        with_typed_record(lines, schema or infer_schema(lines, fields, as_text), as_text),
+        with_record(lines, schema or infer_schema(lines, fields, as_text), as_text),
         n_records="count(record)",
         n_malformed="count_if(record IS NULL)",
     )

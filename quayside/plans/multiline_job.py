@@ -46,7 +46,7 @@ def load_multiline(
     The lines of records with broken quoting go to ``quarantine``.
     """
     scan = MultilineScan(files)
-    records = with_values(scan.records(), schema, [str(i) for i in range(len(schema))])
+    records = with_values(scan.records(), schema, range(len(schema)))
     typed = records.select("upload_id", "line_no", "values.*", "source_file")
     rows = with_lineage(typed, run, F.col("source_file"))
     rows_written = write_parquet(rows, output, "overwrite")

@@ -12,7 +12,7 @@ from quayside.functions.cell_types import (
     has_zone_offset,
     includes_type,
 )
-from quayside.functions.csv_cells import cell_at, ends_inside_quotes
+from quayside.functions.csv_cells import cell_at, cell_texts, ends_inside_quotes, split_cells
 from quayside.operators.lineage import JOB_NAME, with_processing_job
 from quayside.operators.lookup import Lookup
 from quayside.sources.csv_scan import CsvScan, current_csv
@@ -36,7 +36,7 @@ def first_cells(files: Landing, rows: int = 5) -> DataFrame:
         .selectExpr("upload_id", "line_no", "text")
         .selectExpr("*", "row_number() OVER (PARTITION BY upload_id ORDER BY line_no) AS n")
         .where(f"n <= {rows}")
-        .withColumn("cells", scan.split)
+        .withColumn("cells", split_cells("text"))
         .join(scan.files.select("upload_id", "names", "source_file"), "upload_id")
         .selectExpr("*", "posexplode(names) AS (ordinal, column_name)")
         .withColumn("cell", cell_at("cells", "ordinal"))
@@ -52,11 +52,11 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misreadings(files: Landing) -> DataFrame:
     """Per file: records that get padded or cut, cells lost, and signs of another CSV dialect."""
     scan = CsvScan(files)
-    surplus = "array_remove(slice(cells, width + 1, size(cells)), '')"
+    lost = F.size(F.array_remove(cell_texts("slice(cells, width + 1, size(cells))"), ""))
     counts = {
         "n_short": F.expr("count_if(size(cells) < width)"),
         "n_long": F.expr("count_if(size(cells) > width)"),
-        "n_cells_lost": F.expr(f"sum(IF(size(cells) > width, size({surplus}), 0))"),
+        "n_cells_lost": F.sum(F.when(F.expr("size(cells) > width"), lost)),
         "n_open_quotes": F.count_if(ends_inside_quotes("text")),
     }
     found = (

@@ -115,21 +115,31 @@ def column_profiles(files: Landing) -> DataFrame:
     Both estimates come from mergeable sketches, so no cell is shuffled. The distinct count has a
     standard error of 0.6%; the median's rank is off by at most 0.1%.
     """
+    # A name that a file repeats is blanked after its first use.
+    names = "transform(lowered, (name, i) -> IF(array_position(lowered, name) > i, name, NULL))"
+    scan = CsvScan(files)
+    layouts = scan.files.selectExpr("upload_id", "header_line", "feed", f"{names} AS names")
     cells = (
-        CsvScan(files)
-        .records("feed", "lowered")
-        .selectExpr("feed", "cells", "lowered", "size(array_distinct(lowered)) AS n_names")
-        .selectExpr("*", "posexplode(lowered) AS (ordinal, column_name)")
-        .where("n_names = size(lowered) OR array_position(lowered, column_name) > ordinal")
+        scan.with_files(Lookup(layouts, "upload_id"))
+        .records("feed", "names")
+        .selectExpr("feed", "cells", "posexplode(names) AS (ordinal, column_name)")
+        .where("column_name IS NOT NULL")
         .select("feed", "column_name", cell_at("cells", "ordinal").alias("cell"))
-        .withColumn("number", typed_value("cell", "double"))
     )
-    return cells.groupBy("feed", "column_name").agg(
-        F.expr("count(cell) AS n_values"),
-        F.expr("count_if(cell IS NULL) AS n_nulls"),
-        F.expr("max(length(cell)) AS max_length"),
-        F.expr("hll_sketch_estimate(hll_sketch_agg(cell, 15)) AS approx_distinct"),
-        F.expr("percentile_approx(number, 0.5, 1000) AS approx_median"),
+    # Sketches are fed outside of generated code, so they get three numbers instead of the text.
+    digest = F.expr("IF(cell IS NULL, NULL, xxhash64(cell)) AS digest")
+    number = typed_value("cell", "double").alias("number")
+    facts = F.struct(digest, number, F.expr("length(cell) AS size"))
+    return (
+        cells.select("feed", "column_name", F.inline(F.array(facts)))
+        .groupBy("feed", "column_name")
+        .agg(
+            F.expr("count(size) AS n_values"),
+            F.expr("count(*) - count(size) AS n_nulls"),
+            F.expr("max(size) AS max_length"),
+            F.expr("hll_sketch_estimate(hll_sketch_agg(digest, 15)) AS approx_distinct"),
+            F.expr("percentile_approx(number, 0.5, 1000) AS approx_median"),
+        )
     )
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.operators.checkpoints import stored
-from quayside.operators.json_records import with_record, with_typed_record
+from quayside.operators.json_records import with_record
 from quayside.operators.json_schema import count_paths
 from quayside.operators.lookup import Lookup, hash_salt
 from quayside.sources.json_scan import JsonScan
@@ -20,14 +19,14 @@ CONTACT_FIELDS = ("id", "name", "age", "city", "timestamp")
 REQUESTED_FIELDS = ("id", "name", "city", "tags", "terms")
 
 
-def _schema_of(fields: Sequence[str], data_type: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, data_type) for name in fields])
+def _as_strings(fields: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in fields])
 
 
 def json_records(files: Landing, fields: Sequence[str]) -> DataFrame:
     """Some ``fields`` of every record as text. An unreadable file shows up as its record 0."""
     scan = JsonScan(files)
-    records = with_typed_record(scan.records(numbered=True), _schema_of(fields, T.StringType()))
+    records = with_record(scan.records(numbered=True), _as_strings(fields))
     unreadable = scan.files.where("layout IS NULL").selectExpr(
         "upload_id", "0L AS record_no", "'unreadable' AS layout"
     )
@@ -44,25 +43,23 @@ def json_scan_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def selected_fields(files: Landing, fields: Sequence[str]) -> DataFrame:
     """One row per record and requested field, skipping the fields that its whole file lacks."""
-    records = JsonScan(files).records(numbered=True)
-    # As a variant, a field that holds null differs from one that is absent.
-    schema, paths = _schema_of(fields, T.VariantType()), [(name,) for name in fields]
-    values = (
-        with_typed_record(records, schema, paths)
-        .selectExpr("upload_id", "record_no", "posexplode(array(record.*)) AS (field, value)")
-        .selectExpr("* EXCEPT (value)", "value IS NOT NULL AS present", "string(value) value_text")
-    )
-    values = stored(values, "values")
-    kept = values.where("present").select("upload_id", "field").distinct().withColumns(
-        {
-            "ordinal": F.expr("row_number() OVER (PARTITION BY upload_id ORDER BY field) - 1"),
-            "field_name": F.get(F.lit(list(fields)), "field"),
-        }
+    scan, requested = JsonScan(files), F.lit(list(fields))
+    present = F.explode(F.array_intersect(requested, F.json_object_keys("text")))
+    kept = (
+        scan.records()
+        .select("upload_id", present.alias("name"))
+        .distinct()
+        .groupBy("upload_id")
+        .agg(F.array_intersect(requested, F.collect_list("name")).alias("kept"))
     )
+    records = Lookup(kept, "upload_id").attach(scan.records(numbered=True), hash_salt("record_no"))
     return (
-        Lookup(kept, "upload_id", "field")
-        .attach(values, hash_salt("record_no"))
-        .select("upload_id", "record_no", "field_name", "ordinal", "value_text")
+        with_record(records, _as_strings(fields))
+        .withColumn("texts", F.map_from_arrays(requested, F.array("record.*")))
+        .selectExpr("*", "posexplode(kept) AS (ordinal, field_name)")
+        .selectExpr(
+            "upload_id", "record_no", "field_name", "ordinal", "texts[field_name] AS value_text"
+        )
     )
 
 
@@ -74,13 +71,13 @@ def select_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traced_records(lines: DataFrame) -> DataFrame:
     """Each line's place and identity; a malformed line keeps its text, so that it can be mended."""
-    return with_record(lines, [("id",), ("name",)]).selectExpr(
+    return with_record(lines, _as_strings(["id", "name"])).selectExpr(
         "file_path",
         "line_no",
         "record IS NULL AS malformed",
-        "variant_get(record, '$.id', 'string') AS id",
-        "variant_get(record, '$.name', 'string') AS name",
-        "array_size(map_keys(CAST(record AS MAP<STRING, VARIANT>))) AS n_fields",
+        "record.id",
+        "record.name",
+        "IF(record IS NULL, NULL, size(array_distinct(json_object_keys(text)))) AS n_fields",
         "IF(record IS NULL, line_text, NULL) AS raw_text",
     )
 

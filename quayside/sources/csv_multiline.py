@@ -18,7 +18,7 @@ from quayside.sources.line_order import LineOrder, in_line_order
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_CELLS = rf"""transform(
+_TEXTS = rf"""transform(
     regexp_extract_all(concat(',', text), r',({_CELL})'),
     cell -> IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)
 )"""
@@ -35,9 +35,9 @@ class MultilineScan:
         self._found = stored(found, "records")
 
     def records(self) -> DataFrame:
-        """One row per well-formed record, with its first ``line_no`` and its ``cells``."""
+        """One row per well-formed record, with its first ``line_no`` and its cells' ``texts``."""
         return self._found.where("problem IS NULL").selectExpr(
-            "upload_id", "source_file", "line_no", f"{_CELLS} AS cells"
+            "upload_id", "source_file", "line_no", f"{_TEXTS} AS texts"
         )
 
     def set_aside(self) -> DataFrame:

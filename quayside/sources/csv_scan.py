@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +49,13 @@ class CsvScan:
         if detect_separator:
             files = files.withColumn("separator", csv_cells.likely_separator("text"))
             self._layout = ["header_line", "separator"]
-            self.split = csv_cells.split_cells_by("text", "separator")
+            self._split = csv_cells.split_cells_by("text", "separator")
         else:
             self._layout = ["header_line"]
-            self.split = csv_cells.split_cells("text")
+            self._split = csv_cells.split_cells("text")
         files = (
-            files.withColumn("cells", F.coalesce(self.split, F.array()))
+            files.withColumn("cells", F.coalesce(self._split, F.array()))
+            .withColumn("cells", csv_cells.cell_texts("cells"))
             .withColumn("header", csv_cells.lower_each("cells"))
             .withColumns(
                 {
@@ -86,9 +87,9 @@ class CsvScan:
         return scan
 
     def records(self, *file_columns: str) -> DataFrame:
-        """One row per record, with its ``text``, its ``cells`` and some columns of its file."""
+        """One row per record, with its ``text``, written ``cells`` and some columns of its file."""
         lines = self._files.attach(self._lines, line_block(), [*self._layout, *file_columns])
-        return lines.where("line_no > header_line").withColumn("cells", self.split)
+        return lines.where("line_no > header_line").withColumn("cells", self._split)
 
     def columns(self, records: DataFrame | None = None, **aggregates: Column) -> DataFrame:
         """One row per column of each file, with the file's own columns.
@@ -148,7 +149,7 @@ class CsvScan:
             (self.records("width") if records is None else records)
             .selectExpr("*", "posexplode_outer(cells) AS (ordinal, cell)")
             .where("ordinal < width")
-            .withColumn("cell", F.expr("nullif(cell, '')"))
+            .withColumn("cell", csv_cells.cell_text("cell"))
             .withColumn("types", fitting_types("cell"))
             .groupBy("upload_id", "ordinal")
             .agg(
@@ -180,19 +181,21 @@ class DeclaredScan(CsvScan):
         self.schema = dict(schema)
 
     def typed_records(self, *file_columns: str) -> DataFrame:
-        """The records with ``declared``, an array of their bound cells, and the typed ``values``.
+        """The records with their bound ``cell_0``, ``cell_1`` and so on, and the typed ``values``.
 
         A value is null if the file lacks the column or the cell does not fit its type.
         """
+        records = self.records("ordinals", *file_columns)
         ordinals = [f"ordinals[{i}]" for i in range(len(self.schema))]
-        return with_values(self.records("ordinals", *file_columns), self.schema, ordinals)
+        texts = csv_cells.line_texts("text")
+        return with_values(records.withColumn("texts", texts), self.schema, ordinals)
 
 
-def with_values(records: DataFrame, schema: Mapping[str, str], ordinals: list[str]) -> DataFrame:
-    """Add ``declared``, the ``cells`` at some SQL ``ordinals``, and their typed ``values``."""
-    cells = [csv_cells.cell_at("cells", ordinal) for ordinal in ordinals]
+def with_values(records: DataFrame, schema: Mapping[str, str], ordinals: Iterable) -> DataFrame:
+    """Bind ``schema`` to the ``texts`` at some ``ordinals``, which may be SQL expressions."""
+    cells = {f"cell_{i}": F.expr(f"nullif(get(texts, {at}), '')") for i, at in enumerate(ordinals)}
     values = [
-        typed_value(f"declared[{i}]", data_type).alias(name)
+        typed_value(f"cell_{i}", data_type).alias(name)
         for i, (name, data_type) in enumerate(schema.items())
     ]
-    return records.withColumn("declared", F.array(*cells)).withColumn("values", F.struct(*values))
+    return records.withColumns(cells).withColumn("values", F.struct(*values))

@@ -78,8 +78,14 @@ def test_a_key_is_decoded_once_or_not_at_all(spark):
 @pytest.mark.parametrize("name, mark", [("comma", ","), ("tab", "\t"), ("bar", "|")])
 def test_cells_are_split_as_a_scanner_would(spark, name, mark):
     lines = scrambles([mark, mark, '"', '"', "\\", "a", " ", "𠮷", "\r", "$"], 10)
-    for line, cells in evaluate(spark, lines, csv_cells.split_cells("v", name)):
-        assert [cell or None for cell in cells] == parsing.split_line(line, mark)[0], line
+    rows = spark.createDataFrame(pa.table({"v": lines})).withColumn(
+        "cells", csv_cells.split_cells("v", name)
+    )
+    found = rows.select("*", csv_cells.cell_texts("cells"), csv_cells.cell_at("cells", "1"))
+    for line, _, texts, second in found.collect():
+        expected = parsing.split_line(line, mark)[0]
+        assert [text or None for text in texts] == expected, line
+        assert second == [*expected, None][1], line
 
 
 def test_an_open_quote_is_noticed(spark):

@@ -6,7 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from quayside.operators.json_records import with_is_object, with_typed_record
+from quayside.operators.json_records import with_is_object, with_record
 from quayside.operators.json_schema import MAX_PATHS, infer_schema
 from quayside.operators.lineage import PINNED_RUN
 from quayside.plans.mixed_job import convert_landing
@@ -58,7 +58,7 @@ def test_only_exactly_one_strict_object_is_a_record(spark, texts):
 
 
 def test_values_read_as_they_were_written(spark, texts):
-    records = with_typed_record(as_lines(spark, texts), "a string, b struct<`c d`: string>")
+    records = with_record(as_lines(spark, texts), "a string, b struct<`c d`: string>")
     values = records.selectExpr("text", "record IS NOT NULL", "record.a", "record.b.`c d`")
     for text, *found in values.collect():
         value = parsing.parse_json(text)
@@ -68,7 +68,7 @@ def test_values_read_as_they_were_written(spark, texts):
 
 def test_a_value_that_does_not_fit_is_null_and_spares_its_neighbours(spark):
     lines = as_lines(spark, ['{"a": [1, {"x": 2}, "{\\"x\\": 3}"], "b": {"x": 1}}'])
-    record = with_typed_record(lines, "a array<struct<x: string>>, b array<string>").first().record
+    record = with_record(lines, "a array<struct<x: string>>, b array<string>").first().record
     assert record.asDict(recursive=True) == {"a": [None, {"x": "2"}, None], "b": None}
 
 
