@@ -21,9 +21,10 @@ from quayside.reports.deliveries import check_tables
 from quayside.reports.outputs import audit
 from quayside.session import build_session, scratch_space
 from quayside.sinks.datasets import write_parquet
-from quayside.sources.directory import CSV_NAMES, list_objects, list_uploads, read_landing
+from quayside.sources.directory import list_objects, list_uploads, read_landing
 from quayside.sources.persons import PERSON_FIELDS, PERSONS_DATASET
-from quayside.streaming.conversions import watch_folder
+from quayside.sources.tables import stream_table
+from quayside.streaming.conversions import convert_on_notification, watch_folder
 
 # A command returns False if it found a fault.
 Command = Callable[[SparkSession, argparse.Namespace], bool | None]
@@ -44,6 +45,7 @@ def _json(spark: SparkSession, args: argparse.Namespace) -> None:
         args.processed_at,
         args.dataset,
         fields=args.fields,
+        schema=args.schema,
         partition_by=args.partition_by,
     )
 
@@ -61,7 +63,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     run, schema = Run.starting(args.job_name, args.processed_at), dict(args.columns)
     with logged_job(args.job_name, args.input_path, args.output_path), scratch_space(spark):
         storage.require_apart(spark, args.input_path, args.output_path)
-        files = read_landing(spark, args.input_path, CSV_NAMES).of_format("csv")
+        files = read_landing(spark, args.input_path, csv_only=True)
         if args.quarantine:
             storage.require_apart(spark, args.input_path, args.quarantine)
             load_checked_feed(files, schema, args.output_path, args.quarantine, run)
@@ -75,12 +77,19 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_folder(spark, *paths, args.job_name, args.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert the CSV files that new notifications in the tables announce."""
+    deliveries = stream_table(spark, args.tables, "upload_events")
+    paths = args.tables, args.output_path, args.checkpoint
+    convert_on_notification(deliveries, *paths, args.job_name, args.every).awaitTermination()
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert just the CSV files whose output is missing, unfinished or outdated."""
     run = Run.starting(args.job_name, args.processed_at)
     with logged_job(args.job_name, args.input_path, args.output_path), scratch_space(spark):
         storage.require_apart(spark, args.input_path, args.output_path)
-        landing = read_landing(spark, args.input_path, CSV_NAMES)
+        landing = read_landing(spark, args.input_path, csv_only=True)
         objects = list_objects(spark, args.output_path, missing_ok=True)
         backfill(landing, objects, args.output_path, run).show(truncate=False)
 
@@ -137,18 +146,21 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    paths, job, clock, tables = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    paths, job, clock, tables, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     paths.add_argument("--input-path", required=True)
     paths.add_argument("--output-path", required=True)
     job.add_argument("--job-name", default=JOB_NAME, help="goes into the column processing_job")
     clock.add_argument("--processed-at", type=datetime.fromisoformat, help="default: now")
     tables.add_argument("--tables", required=True, help="the folder that holds the tables")
+    stream.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
+    stream.add_argument("--every", help="keep running, and look this often: '30 seconds'")
 
     command(_csv, paths, job, clock)
 
     json = command(_json, paths, job, clock)
     json.add_argument("--dataset", default=PERSONS_DATASET, help="file or folder in the input")
     json.add_argument("--fields", nargs="+", default=PERSON_FIELDS, metavar="NAME")
+    json.add_argument("--schema", help="types to use instead of inferring them: 'id string, ...'")
     json.add_argument("--partition-by", nargs="+", default=(), metavar="NAME")
 
     command(_ingest, paths, job, clock)
@@ -157,10 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--columns", nargs="+", required=True, type=_pair, metavar="NAME=TYPE")
     feed.add_argument("--quarantine", help="a folder for the records that would be misread")
 
-    watch = command(_watch, paths, job)
-    watch.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
-    watch.add_argument("--every", help="keep running, and look this often: '30 seconds'")
-
+    command(_watch, paths, job, stream)
+    command(_follow, tables, job, stream).add_argument("--output-path", required=True)
     command(_backfill, paths, job, clock)
     command(_audit, paths)
     command(_check, tables)

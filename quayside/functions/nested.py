@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +35,6 @@ class Nested:
         array = self._array()
         return Nested(F.try_element_at(array.value, F.lit(-1)), array.data_type.elementType)
 
-    def any(self, test: Callable[[Nested], Column]) -> Column:
-        array = self._array()
-        return F.exists(array.value, lambda item: test(Nested(item, array.data_type.elementType)))
-
     def length(self) -> Column:
         return F.array_size(self._array().value)
 

@@ -28,5 +28,14 @@ def logged_job(job_name: str, source: str, destination: str) -> Iterator[None]:
 def log_rows(title: str, df: DataFrame, rows: int = 20) -> None:
     """Log a few rows, untruncated. Nothing is computed if no one listens."""
     if log.isEnabledFor(logging.INFO):
-        lines = [f"  {row.asDict(recursive=True)}" for row in preview(df, rows).collect()]
-        log.info("%s (up to %d):\n%s", title, rows, "\n".join(lines) or "  none")
+        log.info("%s (up to %d):\n%s", title, rows, _listed(df, rows) or "  none")
+
+
+def warn_about(title: str, df: DataFrame, rows: int = 20) -> None:
+    """Log a warning with a few rows of ``df``, unless it has none."""
+    if log.isEnabledFor(logging.WARNING) and (listed := _listed(df, rows)):
+        log.warning("%s (up to %d):\n%s", title, rows, listed)
+
+
+def _listed(df: DataFrame, rows: int) -> str:
+    return "\n".join(f"  {row.asDict(recursive=True)}" for row in preview(df, rows).collect())

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from quayside.functions.barriers import once
 from quayside.functions.json_text import ELEMENT, Path, record_rewriter
 from quayside.operators.fields import quoted
-from quayside.operators.json_schema import string_paths
+from quayside.operators.json_schema import type_names
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -57,7 +57,7 @@ def with_record(
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    paths = {*as_text, *string_paths(schema)}
+    paths = {*as_text, *(path for path, name in type_names(schema) if name == "string")}
     fields = ", ".join(f"_parsed.pair[0].{name} AS {name}" for name in map(quoted, schema.names))
     left_over = F.expr(f"IF(NOT {_SUCCEEDED} AND {_IN_BRACES}, text, NULL)")
     slow_reading = F.try_parse_json(_rewritten(left_over, paths)).try_cast(schema)

@@ -116,12 +116,11 @@ def infer_schema(
     return schema_from_paths(found, T.VariantType(), as_text)
 
 
-def string_paths(data_type: T.DataType, path: Path = ()) -> Iterator[Path]:
-    """The paths at which a schema has a string."""
+def type_names(data_type: T.DataType, path: Path = ()) -> Iterator[tuple[Path, str]]:
+    """Every path of a schema with the name of its type, such as ``struct`` or ``string``."""
+    yield path, data_type.typeName()
     if isinstance(data_type, T.StructType):
         for field in data_type:
-            yield from string_paths(field.dataType, (*path, field.name))
+            yield from type_names(field.dataType, (*path, field.name))
     elif isinstance(data_type, T.ArrayType):
-        yield from string_paths(data_type.elementType, (*path, ELEMENT))
-    elif isinstance(data_type, T.StringType):
-        yield path
+        yield from type_names(data_type.elementType, (*path, ELEMENT))

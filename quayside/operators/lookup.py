@@ -74,20 +74,22 @@ class Lookup:
     def attach(
         self,
         rows: DataFrame,
-        salt: Column,
+        salt: Column | None,
         columns: Sequence[str] | None = None,
         how: str = "inner",
     ) -> DataFrame:
         """Join ``rows`` to this table.
 
         ``columns`` are those to add, all by default. ``salt`` must be a deterministic
-        expression over ``rows`` that takes many values within a large key.
+        expression over ``rows`` that takes many values within a large key; None if no key is.
         """
         wanted = self.table.columns if columns is None else columns
         names = list(dict.fromkeys([*self.keys, *wanted]))
         side = self.table.selectExpr(*names)
         if self._size(names) <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(side), self.keys, how)
+        if salt is None:
+            return rows.join(side.hint("merge"), self.keys, how)
         salted = rows.withColumn("_salt", salt)
         copies = salted.select(*self.keys, "_salt").distinct().join(side.hint("merge"), self.keys)
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

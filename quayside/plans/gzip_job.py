@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import has_extension
-from quayside.logs import log_rows
+from quayside.logs import warn_about
 from quayside.operators.lineage import Run
 from quayside.operators.lookup import Lookup
 from quayside.plans.staging import stage_csv, with_status
@@ -28,7 +28,7 @@ def convert_archives(landing: Landing, output_root: str, run: Run) -> DataFrame:
     due = files.where("status = 'written'")
     with FolderSink(landing.uploads.sparkSession, output_root) as sink:
         sink.publish(stage_csv(sink, scan.with_files(due), due.table, run))
-    log_rows("Damaged archives", files.table.where("NOT readable").select("object_key"), 20)
+    warn_about("Damaged archives", files.table.where("NOT readable").select("object_key"), 20)
     return files.table.select(
         "upload_id",
         "output_dir",

@@ -17,7 +17,7 @@ from quayside.logs import logged_job
 from quayside.operators.checkpoints import observed
 from quayside.operators.fields import keep_fields
 from quayside.operators.json_records import with_record
-from quayside.operators.json_schema import infer_schema
+from quayside.operators.json_schema import infer_schema, type_names
 from quayside.operators.lineage import PINNED_RUN, Run, with_processed_at
 from quayside.session import work_dir
 from quayside.sinks.datasets import write_parquet
@@ -89,12 +89,28 @@ def load_records(
     )
     records = keep_fields(parsed.where("record IS NOT NULL").select("record.*"), fields)
     stamped = with_processed_at(records, run.processed_at)
+    _require_same_types(stamped.drop(*partition_by), output_location, len(partition_by))
     rows_written = write_parquet(stamped, output_location, "append", partition_by)
     n_records, n_malformed = counts.get["n_records"], counts.get["n_malformed"]
-    log.info("Read %d records and %d malformed lines", n_records, n_malformed)
+    log.info("Read %d records", n_records)
+    if n_malformed:
+        log.warning("Left out %d lines that are not one JSON object each", n_malformed)
     return JsonLoad(stamped.schema, n_records, rows_written, n_malformed)
 
 
+def _require_same_types(rows: DataFrame, dataset: str, partition_depth: int) -> None:
+    """Refuse to append a field in another type, after which the dataset could not be read."""
+    spark = rows.sparkSession
+    data_files = f"{storage.literal(dataset)}/{'*=*/' * partition_depth}*.parquet"
+    if not storage.any_matching(spark, data_files):
+        return
+    stored = dict(type_names(read_parquet(spark, dataset).schema))
+    for path, name in type_names(rows.schema):
+        if stored.get(path, name) != name:
+            field = ".".join(step or "[]" for step in path)
+            raise ValueError(f"{field} is stored as {stored[path]}, not {name}; give a schema")
+
+
 def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the JSON job and return the main values of each record that it wrote."""
     output = work_dir(spark, "persons")

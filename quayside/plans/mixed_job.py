@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
-from quayside.logs import log_rows, logged_job
+from quayside.logs import log_rows, logged_job, warn_about
 from quayside.operators.checkpoints import checkpointed
 from quayside.operators.lineage import Run
 from quayside.operators.lookup import Lookup
@@ -76,7 +76,7 @@ def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
         written = sink.publish(
             stage_csv(sink, csv, csv.schemas(), run)
             .unionByName(stage_json(sink, json, due("json"), run))
-            .unionByName(stage_parquet(sink, landing, due("parquet").table, blobs, run))
+            .unionByName(stage_parquet(sink, landing, due("parquet"), blobs, run))
         )
 
     outcomes = files.table.selectExpr(*_OUTCOME, "n_records AS rows_read")
@@ -84,8 +84,9 @@ def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
     converted = outcomes.where("status = 'written'").join(folders, "output_dir")
     others = outcomes.where("status != 'written'").selectExpr("*", "0L AS rows_written")
     report = written.keep_report(others.unionByName(converted, allowMissingColumns=True))
-    log_rows("Unreadable files", report.where("status = 'failed'"))
-    log_rows("Files whose folder went to a newer one", report.where("status = 'superseded'"))
+    superseded = report.where("status = 'superseded'").select("object_key", "output_dir")
+    log_rows("Files that share their folder with a newer one", superseded)
+    warn_about("Unreadable files", report.where("status = 'failed'").select("object_key"))
     return report
 
 

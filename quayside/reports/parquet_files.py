@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.logs import log_rows
+from quayside.logs import warn_about
+from quayside.operators.checkpoints import checkpointed
 from quayside.sources.landing import Landing
 from quayside.sources.parquet_scan import parquet_files, parquet_rows
 
@@ -23,16 +24,13 @@ def _current_parquet(spark: SparkSession, tables_dir: str) -> Landing:
     return Landing.from_tables(spark, tables_dir).of_format("parquet").current()
 
 
-def unreadable_files(files: Landing) -> DataFrame:
-    """The uploads that are not a whole Parquet file."""
-    return parquet_files(files).where("n_records IS NULL").select("upload_id", "object_key")
-
-
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contacts of all current Parquet files as one table. Unreadable files are logged."""
-    files = _current_parquet(spark, tables_dir)
-    log_rows("Unreadable Parquet files", unreadable_files(files))
-    rows = parquet_rows(files, CONTACT_READINGS)
+    landing = _current_parquet(spark, tables_dir)
+    files = checkpointed(parquet_files(landing).drop("columns"))
+    warn_about("Unreadable Parquet files", files.where("n_records IS NULL").select("object_key"))
+    readable = landing.with_uploads(files.where("n_records IS NOT NULL"))
+    rows = parquet_rows(readable, CONTACT_READINGS)
     return rows.withColumnsRenamed({"timestamp": "recorded_at", "tags": "n_tags"})
 
 

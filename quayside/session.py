@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a longer method, which a wide declared schema can lead to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One conversion generates more classes than are kept by default, so no batch would reuse any.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Notification ids are remembered for good, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import paths
 from quayside.operators.checkpoints import checkpointed
+from quayside.operators.lookup import Lookup
 from quayside.operators.ordering import last_per
 from quayside.sources.tables import read_table
 
@@ -105,7 +106,8 @@ class Landing:
 
     def selected_blobs(self, *upload_columns: str) -> DataFrame:
         """The ``content`` of the selected binary files, with some columns of their upload."""
-        return self.blobs.join(self.uploads.select("upload_id", *upload_columns), "upload_id")
+        selected = Lookup(self.uploads.select("upload_id", *upload_columns), "upload_id")
+        return selected.attach(self.blobs, salt=None)
 
 
 def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

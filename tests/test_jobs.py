@@ -15,7 +15,7 @@ from quayside.plans.file_job import append_csv_folder, convert_csv_file
 from quayside.plans.json_job import run_json_job
 from quayside.plans.mixed_job import run_mixed_job
 from quayside.sinks.datasets import write_parquet
-from quayside.sources.directory import read_landing
+from quayside.sources import directory
 from quayside.sources.files import read_parquet
 from tests.awkward import BOM, parquet_bytes
 from tests.helpers import assert_same_rows, plan_of, put_files, settings, stored_rows
@@ -149,13 +149,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = {"a.csv": [f"line {n}" * (n % 3) for n in range(2000)], "b.csv": ["x\ry", "z\r"]}
     folder = put_files(tmp_path, {name: "\n".join(lines) for name, lines in texts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        landing = read_landing(spark, folder)
+        landing = directory.read_landing(spark, folder)
     assert_same_rows(
         landing.lines.join(landing.uploads, "upload_id")["object_key", "line_no", "line_text"],
         [(name, *line) for name, lines in texts.items() for line in enumerate(lines, 1)],
     )
 
 
+def test_a_file_that_goes_away_is_not_taken_for_an_empty_one(spark, tmp_path, monkeypatch):
+    listed = directory.list_uploads(spark, put_files(tmp_path / "before", {"a.csv": STAFF}))
+    monkeypatch.setattr(directory, "list_uploads", lambda *arguments: listed)
+    with pytest.raises(FileNotFoundError, match="a.csv went away"):
+        directory.read_landing(spark, put_files(tmp_path / "after", {"b.csv": STAFF}))
+
+
 def test_files_with_one_header_are_appended_under_their_own_names(spark, tmp_path):
     folder = put_files(tmp_path / "in", {"a b+%.csv": "k,n\nx,1", "c.csv": "k,n\ny,2"})
     assert append_csv_folder(spark, folder, f"{tmp_path}/out", RUN, partition_by=["k"]) == 2
@@ -260,6 +267,26 @@ def test_the_json_job_takes_a_schema_and_partition_keys(spark, tmp_path):
     assert stored_rows(tmp_path / "out/floor=2") == [(None, WHEN)]
 
 
+def test_the_json_job_does_not_make_its_dataset_unreadable(spark, tmp_path):
+    def run(record, **choices):
+        source = put_files(tmp_path / "in", {"persons.json": json.dumps(record)})
+        run_json_job(spark, "persons", source, f"{tmp_path}/out", **choices)
+
+    run({"terms": [{"district": "at-large"}]})
+    with pytest.raises(ValueError, match="district is stored as string, not long"):
+        run({"terms": [{"district": 7}]})
+    run({"terms": [{"district": 7}]}, schema="terms array<struct<district: string>>")
+    districts = read_parquet(spark, f"{tmp_path}/out").selectExpr("terms[0].district")
+    assert_same_rows(districts, [("at-large",), ("7",)])
+
+
+def test_the_json_job_keeps_fields_of_any_name(spark, tmp_path):
+    bio = {"": 1, "a.b": "x", "`it's`": [1.5], "error": {"größe": True}, "\\d{": "y"}
+    source = put_files(tmp_path / "in", {"persons.json": json.dumps({"bio": bio})})
+    run_json_job(spark, "persons", source, f"{tmp_path}/out")
+    assert stored_rows(tmp_path / "out", "bio") == [(bio,)]
+
+
 def test_the_json_job_fails_without_its_dataset(spark, tmp_path):
     with pytest.raises(AnalysisException, match="persons.json"):
         run_json_job(spark, "persons", put_files(tmp_path / "in", {}), f"{tmp_path}/out")
