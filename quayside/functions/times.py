@@ -33,11 +33,6 @@ def epoch_micros(time: str) -> Column:
     return micros_between(_EPOCH, time)
 
 
-def minute_number(time: str) -> Column:
-    """Whole minutes since 1970: the unit in which a busy key's history is spread over tasks."""
-    return F.expr(f"CAST({time} - {_EPOCH} AS BIGINT) div 60")
-
-
 def hour_start(time: str) -> Column:
     """The start of the clock hour."""
     midnight = f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"

@@ -1,14 +1,13 @@
 """Pairing uploads, notifications and runs in time, without forming all pairs of a key.
 
-Each is a union followed by a running aggregate, so the work grows with the rows of a key and
-not with their square, and a busy key is spread over tasks by the minute.
+Each is a running aggregate along one timeline, so the work grows with the rows of a key and not
+with their square, and a busy key is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quayside.functions.times import minute_number
 from quayside.operators.ordering import Running, with_running
 
 
@@ -18,15 +17,12 @@ def with_neighbours(uploads: DataFrame) -> DataFrame:
     Adds ``previous_upload_id``, ``previous_key`` and ``next_upload_id``.
     """
     version = "struct(uploaded_at, upload_id, object_key)"
+    neighbours = {
+        "older": Running("max", version, exclusive=True),
+        "newer": Running("min", version, exclusive=True, backward=True),
+    }
     return (
-        with_running(
-            uploads,
-            ["output_dir"],
-            ["uploaded_at", "upload_id"],
-            minute_number("uploaded_at"),
-            older=Running("max", version, exclusive=True),
-            newer=Running("min", version, exclusive=True, backward=True),
-        )
+        with_running(uploads, ["output_dir"], ["uploaded_at", "upload_id"], **neighbours)
         .selectExpr(
             *uploads.columns,
             "older.upload_id AS previous_upload_id",
@@ -39,18 +35,15 @@ def with_neighbours(uploads: DataFrame) -> DataFrame:
 
 def uploads_read_by(runs: DataFrame, uploads: DataFrame) -> DataFrame:
     """``run_id`` and ``upload_id``: the newest version of its input when each run started."""
-    timeline = uploads.selectExpr("object_key", "uploaded_at AS time", "upload_id").unionByName(
-        runs.where("input_path IS NOT NULL").selectExpr(
-            "input_path AS object_key", "started_at AS time", "run_id"
-        ),
-        allowMissingColumns=True,
+    versions = uploads.selectExpr("object_key", "uploaded_at AS time", "upload_id")
+    starts = runs.where("input_path IS NOT NULL").selectExpr(
+        "input_path AS object_key", "started_at AS time", "run_id"
     )
+    timeline = versions.unionByName(starts, allowMissingColumns=True)
     version = Running("max", "IF(run_id IS NULL, struct(time, upload_id), NULL)")
     # Nulls sort first, so an upload precedes the runs that start in the same instant.
     return (
-        with_running(
-            timeline, ["object_key"], ["time", "run_id"], minute_number("time"), version=version
-        )
+        with_running(timeline, ["object_key"], ["time", "run_id", "upload_id"], version=version)
         .where("run_id IS NOT NULL AND version IS NOT NULL")
         .select("run_id", "version.upload_id")
     )
@@ -59,19 +52,12 @@ def uploads_read_by(runs: DataFrame, uploads: DataFrame) -> DataFrame:
 def with_converted_at(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Add to each event the earliest end of a successful run of its file started since then."""
     successes = runs.where("state = 'SUCCEEDED' AND input_path IS NOT NULL").selectExpr(
-        "input_path AS object_key", "started_at AS event_time", "ended_at", "true AS is_run"
-    )
-    timeline = events.selectExpr("*", "false AS is_run").unionByName(
-        successes, allowMissingColumns=True
+        "input_path AS object_key", "started_at AS event_time", "run_id", "ended_at"
     )
+    timeline = events.unionByName(successes, allowMissingColumns=True)
+    order, end = ["event_time", "run_id", "event_id"], Running("min", "ended_at", backward=True)
     return (
-        with_running(
-            timeline,
-            ["object_key"],
-            ["event_time", "is_run"],
-            minute_number("event_time"),
-            converted_at=Running("min", "ended_at", backward=True),
-        )
-        .where("NOT is_run")
+        with_running(timeline, ["object_key"], order, converted_at=end)
+        .where("run_id IS NULL")
         .select(*events.columns, "converted_at")
     )

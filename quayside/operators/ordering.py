@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.checkpoints import checkpointed
+
 
 def last_per(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the last row of each key. Each task reduces its own rows before the shuffle."""
@@ -62,15 +64,27 @@ def with_window(
 
 
 def with_running(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, **measures: Running
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column | None = None,
+    **measures: Running,
 ) -> DataFrame:
     """Add running aggregates per key, for keys of any size. It reads ``df`` twice.
 
-    ``bucket`` must never decrease along ``order``, and ``keys`` must not be null. A window runs
-    within each bucket; a second one, over just one total per bucket, supplies what the earlier
-    buckets contribute. Row numbers, the previous row and as-of joins are all of this form.
+    A window runs within each bucket of a key's rows; a second one, over just one total per
+    bucket, supplies what the earlier buckets contribute. Row numbers, the previous row and as-of
+    joins are all of this form. ``keys`` must not be null, and ``order`` must tell all rows apart.
+
+    By default Spark samples the rows to cut them into even ranges, however they are distributed.
+    Giving a ``bucket`` that never decreases along ``order`` saves that shuffle.
     """
-    bucketed, bucket_keys = df.withColumn("_bucket", bucket), [*keys, "_bucket"]
+    if bucket is None:
+        ranges = df.repartitionByRange(*keys, *order)
+        bucketed = checkpointed(ranges.withColumn("_bucket", F.spark_partition_id()))
+    else:
+        bucketed = df.withColumn("_bucket", bucket)
+    bucket_keys = [*keys, "_bucket"]
     totals = bucketed.groupBy(*bucket_keys).agg(
         *(F.expr(f"{m.function}({m.value}) AS {name}") for name, m in measures.items())
     )

@@ -36,20 +36,23 @@ def unite_feeds(landing: Landing, output_root: str, run: Run) -> WrittenFolders:
     scan = CsvScan(landing.of_format("csv").current())
     feeds = Lookup(_feeds(scan), "feed")
     spread = Spread.of(spark, scan.n_bytes, feeds.totals["n_rows"])
-    part = f"int(pmod(hash(upload_id) + bigint(share), {spread.n_parts('feed_bytes')})) AS part"
+    n_parts = spread.n_parts("feed_bytes")
+
+    def dealt(shares: DataFrame) -> DataFrame:
+        part = f"int(pmod(hash(upload_id) + bigint(share), {n_parts})) AS part"
+        sized = feeds.attach(shares, hash_salt("upload_id", "share"), ["feed_bytes"])
+        return sized.selectExpr("* EXCEPT (share, feed_bytes)", part)
 
     every_share = f"{spread.every_part(_SHARE_WEIGHT)} AS share"
-    shares = scan.files.selectExpr("upload_id", "feed", "source_file", "lowered", every_share)
-    files = feeds.attach(shares, hash_salt("upload_id", "share")).selectExpr("*", part)
-    records = scan.records("feed", "n_bytes").selectExpr(
-        "upload_id", "feed", "text", f"{spread.part_of('line_no', _SHARE_WEIGHT)} AS share"
-    )
-    records = feeds.attach(records, hash_salt("upload_id", "share"), ["feed_bytes"]).selectExpr(
-        "feed", part, "upload_id", "text"
-    )
+    own_share = f"{spread.part_of('line_no', _SHARE_WEIGHT)} AS share"
+    files = dealt(scan.files.selectExpr("upload_id", "feed", "source_file", "lowered", every_share))
+    lines = scan.records("feed", "n_bytes")
+    records = dealt(lines.selectExpr("upload_id", "feed", "text", own_share))
+    folders = feeds.table.selectExpr("*", f"{spread.every_part('feed_bytes')} AS part")
+    sources = folders.unionByName(files, allowMissingColumns=True)
     payload, convert = ["upload_id", line_texts("text").alias("cells")], partial(convert_feed, run)
     with FolderSink(spark, output_root) as sink:
-        return sink.publish(sink.stage(files, records, payload, convert, spread.n_tasks, "feed"))
+        return sink.publish(sink.stage(sources, records, payload, convert, spread.n_tasks, "feed"))
 
 
 def _feeds(scan: CsvScan) -> DataFrame:
@@ -72,7 +75,6 @@ def _spell_out(output_dir: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     pairs = [
         pc.binary_join_element_wise(f"|{name}=", as_text(batch[field.name]), "")
         for name, field in input_fields(batch.schema)
-        if batch[field.name].null_count < len(batch)
     ]
     joined = pc.binary_join_element_wise(
         pa.repeat("", len(batch)), *pairs, "", null_handling="replace"
@@ -90,4 +92,5 @@ def feed_union_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one dataset per feed and return each stored row as its ``name=value`` pairs."""
     landing = Landing.from_tables(spark, tables_dir)
     written = unite_feeds(landing, work_dir(spark, "feeds"), Run.starting())
-    return written.read(_spell_out, "feed string, source_file string, record_text string")
+    schema = "feed string, source_file string, record_text string"
+    return written.read(_spell_out, schema, skip_null_columns=True)

@@ -113,7 +113,7 @@ def trigger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latencies(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
     """Per feed, quantiles of the seconds from upload to conversion; ranks are within 0.01%."""
-    events = csv_arrivals(deliveries).select("object_key", "event_time")
+    events = csv_arrivals(deliveries).select("event_id", "object_key", "event_time")
     seconds = micros_between("event_time", "converted_at") / 1e6
     return (
         with_converted_at(events, runs.where("ended_at >= started_at"))

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.digests import bag_digest, row_digest
 from quayside.functions.paths import OUTPUT_SUFFIX
-from quayside.functions.times import minute_number
-from quayside.operators.checkpoints import checkpointed
 from quayside.operators.fields import quoted
 from quayside.operators.lineage import LINEAGE_COLUMNS
 from quayside.operators.ordering import Running, with_running
@@ -96,10 +94,9 @@ def loads(rows: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS rows_written"), bag_digest("_digest").alias("digest"))
     )
     return with_running(
-        checkpointed(found),
+        found,
         ["source_file"],
         ["processed_at", "processing_job"],
-        minute_number("processed_at"),
         load_no=Running("sum", "1"),
         previous=Running("max", "struct(processed_at, processing_job, digest)", exclusive=True),
     ).selectExpr(

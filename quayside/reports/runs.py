@@ -20,8 +20,6 @@ RUN_LIMITS = {"persons": 1}
 DEFAULT_RUN_LIMIT = 3
 TIME_LIMIT_HOURS = 1
 
-_MICROS_PER_MINUTE = 60_000_000
-
 
 def daily_metrics(runs: DataFrame) -> DataFrame:
     """Runs, failures, run time and the most common class of error, by job and day."""
@@ -75,13 +73,12 @@ def concurrency(runs: DataFrame, limits: Mapping[str, int] = RUN_LIMITS) -> Data
         .groupBy("job_name", "time")
         .agg(F.expr("sum(step) AS step"))
     )
-    minute = F.expr(f"time div {_MICROS_PER_MINUTE}")
     limit = F.coalesce(
         *(F.when(F.col("job_name") == job, most) for job, most in limits.items()),
         F.lit(DEFAULT_RUN_LIMIT),
     )
     return (
-        with_running(steps, ["job_name"], ["time"], minute, level=Running("sum", "step"))
+        with_running(steps, ["job_name"], ["time"], level=Running("sum", "step"))
         .selectExpr("job_name", "stack(2, level - step, time, level, -time) AS (n_active, share)")
         .where("n_active > 0")
         .groupBy("job_name", "n_active")

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Sketches and lists are kept for a few hundred keys per task; by default 128 force a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The JVM never compiles a longer method, which a wide declared schema can lead to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One conversion generates more classes than are kept by default, so no batch would reuse any.

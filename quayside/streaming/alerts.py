@@ -20,12 +20,19 @@ from quayside.streaming.batches import BatchTable, for_each_batch
 
 _EVENT_COLUMNS = ("event_id", "object_key", "event_time", "deadline")
 _EVENT = "event_id bigint, object_key string, event_time timestamp_ntz, deadline timestamp_ntz"
-_RUN_COLUMNS = ("input_path", "state", "started_at", "ended_at")
-_RUN = "input_path string, state string, started_at timestamp_ntz, ended_at timestamp_ntz"
+_RUN_COLUMNS = ("run_id", "input_path", "state", "started_at", "ended_at")
+_RUN = (
+    "run_id bigint, input_path string, state string,"
+    " started_at timestamp_ntz, ended_at timestamp_ntz"
+)
 
 
 class DeadlineMonitor:
-    """Watches notifications and runs, the latter in order of their start. State is in ``root``."""
+    """Watches notifications and runs, the latter in order of their start.
+
+    Below ``root``, each batch stores the events and runs that it ``received``, the ``alerts`` that
+    it raised or has ``withdrawn``, and the events that it leaves ``waiting`` for the next one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -45,27 +52,29 @@ class DeadlineMonitor:
 
         def process(batch: DataFrame, batch_id: int) -> None:
             self._received.write(batch, batch_id)
-            self._judge(batch_id, streams_ended=False)
+            self._waiting.write(self._judge(batch_id, streams_ended=False), batch_id)
 
         return for_each_batch(both, process, self._checkpoint, every)
 
     def finish(self) -> None:
-        """Judge the events that still wait. Call it once no further run is going to be reported."""
+        """Judge the events that still wait. Call it once no further run is going to be reported.
+
+        It stands in for the next batch, which replaces its alerts if the streams do go on.
+        """
         if (batch_id := self._waiting.last_batch_id(self._spark)) is not None:
-            self._judge(batch_id, streams_ended=True)
+            self._judge(batch_id + 1, streams_ended=True)
 
     def alerts(self) -> DataFrame:
         """The alerts that stand."""
         withdrawn = self._withdrawn.read(self._spark)
         return self._alerts.read(self._spark).join(withdrawn, "event_id", "left_anti")
 
-    def _judge(self, batch_id: int, streams_ended: bool) -> None:
-        """Write a batch's alerts and the events left waiting, from stored inputs only."""
+    def _judge(self, batch_id: int, streams_ended: bool) -> DataFrame:
+        """Write a batch's alerts, from stored inputs only, and return the events not yet due."""
         spark = self._spark
         batch = self._received.read_batch(spark, batch_id)
-        open_rows = batch.unionByName(
-            self._waiting.read_batch(spark, batch_id - 1), allowMissingColumns=True
-        )
+        waiting = self._waiting.read_batch(spark, batch_id - 1)
+        open_rows = batch.unionByName(waiting, allowMissingColumns=True)
         oldest_event, latest_start, clock_ran_back = open_rows.selectExpr(
             "min(event_time)", "max(started_at)", "bool_or(ended_at < started_at)"
         ).first()
@@ -83,7 +92,7 @@ class DeadlineMonitor:
             # A run that reports an end before its start can meet a deadline that had passed.
             earlier = _with_served(self._alerts.read(spark, before=batch_id), batch)
             self._withdrawn.write(earlier.where("served").select("event_id"), batch_id)
-        self._waiting.write(events.where(~is_due), batch_id)
+        return events.where(~is_due)
 
 
 def _with_served(events: DataFrame, runs: DataFrame) -> DataFrame:

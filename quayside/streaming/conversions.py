@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside import storage
 from quayside.operators.lineage import JOB_NAME, Run
+from quayside.operators.lookup import Lookup
 from quayside.plans.csv_job import convert_csv_uploads
 from quayside.session import scratch_space, work_dir
 from quayside.sources.directory import CSV_NAMES, read_arrivals
@@ -37,21 +38,22 @@ def convert_on_notification(
     """Convert each announced CSV upload, unless its folder holds that one or a newer already.
 
     A ledger beside the output says which upload each folder holds. A batch enters it only after
-    its folders are written, so one that was stopped is converted again in full.
+    its folders are written, so one that was stopped is converted again in full. A batch shuffles
+    only its own share of the uploads and of the ledger.
     """
     ledger = _ledger(output_root)
 
     def convert(events: DataFrame, batch_id: int) -> None:
         landing = Landing.from_tables(events.sparkSession, tables_dir).of_format("csv")
-        announced = landing.uploads.join(events.distinct(), "upload_id", "left_semi")
+        announced = Lookup(events.distinct(), "upload_id").attach(landing.uploads, salt=None)
+        candidates = Lookup(newest_per(announced, "output_dir"), "output_dir")
         held = (
-            ledger.read(events.sparkSession, before=batch_id)
+            candidates.prune(ledger.read(events.sparkSession, before=batch_id))
             .groupBy("output_dir")
             .agg(F.expr("max(struct(uploaded_at, upload_id)) AS held"))
         )
         due = landing.narrowed_to(
-            newest_per(announced, "output_dir")
-            .join(held, "output_dir", "left")
+            candidates.table.join(held, "output_dir", "left")
             .where("held IS NULL OR struct(uploaded_at, upload_id) > held")
             .drop("held")
         )

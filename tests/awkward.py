@@ -73,7 +73,7 @@ CSV_FILES = [
         ",2024-06-01T12:00:00+00:00,,,,\n"
         ",2024-06-01T12:00:00+23:59,,,,",
     ),
-    ("types/more.csv", "INT,day,flag\n1.5,2024-01-01 10:00:00,"),
+    ("types/more.csv", "INT,day,flag,int.x\n1.5,2024-01-01 10:00:00,,dotted"),
     ("types/outliers.csv", "n,t,b\n" + "1,2024-01-01,true\n" * 9 + '" 1",2024-02-30,yes\n,,no'),
     (
         "meters/m.csv",

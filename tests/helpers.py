@@ -15,6 +15,7 @@ from tests import awkward
 
 # With these settings small tables get the plans that large ones get.
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def bag(rows) -> Counter:

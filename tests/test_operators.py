@@ -12,7 +12,7 @@ from quayside.operators.lineage import Run, with_lineage, with_processed_at
 from quayside.operators.lookup import Lookup, hash_salt
 from quayside.operators.ordering import Running, first_per, last_per, with_running, with_window
 from quayside.operators.trees import find_roots
-from tests.helpers import NO_BROADCASTS, assert_same_rows, plan_of, settings
+from tests.helpers import NO_BROADCASTS, NO_COALESCING, assert_same_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -51,17 +51,28 @@ def test_a_hot_key_is_joined_by_all_tasks(spark, rows, names):
     assert largest < 6000 / 6
 
 
-def test_running_aggregates_do_not_depend_on_the_buckets(rows):
+@pytest.mark.parametrize("bucket", ["id div 50", None], ids=["given", "sampled"])
+def test_running_aggregates_do_not_depend_on_the_buckets(spark, rows, bucket):
     measures = {
         f"{function}_{exclusive}_{backward}": Running(function, "value", exclusive, backward)
         for function in ("sum", "min", "max")
         for exclusive in (False, True)
         for backward in (False, True)
     }
-    in_buckets = with_running(rows, ["key"], ["id"], F.expr("id div 50"), **measures)
+    with settings(spark, NO_COALESCING):
+        in_buckets = with_running(rows, ["key"], ["id"], bucket and F.expr(bucket), **measures)
     assert_same_rows(in_buckets, with_window(rows, ["key"], ["id"], **measures))
 
 
+def test_a_burst_of_one_key_in_one_instant_is_shared_among_tasks(spark):
+    burst = spark.range(6000).selectExpr("'hot' AS key", "0 AS time", "id")
+    with settings(spark, NO_COALESCING):
+        numbered = with_running(burst, ["key"], ["time", "id"], n=Running("sum", "1"))
+        tasks = numbered.where("n = id + 1").groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 6000 and max(sizes) < 6000 / 2
+
+
 def test_running_aggregates_by_hand(spark):
     rows = spark.createDataFrame([(1, 1, 5), (1, 2, None), (1, 9, 3)], "key int, id int, v int")
     before, ahead = Running("sum", "v", exclusive=True), Running("max", "v", backward=True)
