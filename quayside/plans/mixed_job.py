@@ -19,7 +19,8 @@ from quayside.plans.file_job import (
 )
 from quayside.plans.staging import stage_csv, stage_json, stage_parquet, with_status
 from quayside.session import scratch_space, work_dir
-from quayside.sinks.folders import FolderSink, Spread
+from quayside.sinks.folders import FolderSink
+from quayside.sinks.parts import Spread
 from quayside.sources.csv_scan import CsvScan
 from quayside.sources.directory import read_file, read_landing
 from quayside.sources.json_scan import JsonScan

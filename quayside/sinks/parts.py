@@ -1,0 +1,49 @@
+"""Dividing a run's records into parts, each of which one task turns into one Parquet file."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+# Input bytes per part: as many as gives every core a few parts, within these bounds.
+MIN_PART_BYTES = 4 << 20
+MAX_PART_BYTES = 128 << 20
+_PARTS_PER_CORE = 4
+_MAX_TASKS_PER_CORE = 16
+
+# Creating a file takes about as long as converting this much text.
+_FILE_COST_BYTES = 32 << 10
+
+# So many neighbouring records stay together, as they compress well.
+_RUN_LENGTH = 64
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How a run divides its input: so many bytes to a part, and the parts among so many tasks."""
+
+    part_bytes: int
+    n_tasks: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, n_bytes: int, n_folders: int) -> Spread:
+        cores = spark.sparkContext.defaultParallelism
+        work = max(n_bytes + n_folders * _FILE_COST_BYTES, 1)
+        even_share = math.ceil(work / (_PARTS_PER_CORE * cores))
+        part_bytes = min(max(even_share, MIN_PART_BYTES), MAX_PART_BYTES)
+        return cls(part_bytes, min(math.ceil(work / part_bytes), _MAX_TASKS_PER_CORE * cores))
+
+    def n_parts(self, n_bytes: str = "n_bytes") -> str:
+        """SQL for the number of parts that so much input needs; at least one."""
+        return f"int(greatest(ceil({n_bytes} / {self.part_bytes}), 1))"
+
+    def every_part(self, n_bytes: str = "n_bytes") -> str:
+        """SQL that gives a file one row for each of its parts."""
+        return f"explode(sequence(0, {self.n_parts(n_bytes)} - 1))"
+
+    def part_of(self, position: str, n_bytes: str = "n_bytes") -> str:
+        """SQL for the part that gets the record at ``position`` of a file."""
+        draw = f"xxhash64(upload_id, {position} div {_RUN_LENGTH})"
+        return f"int(pmod({draw}, {self.n_parts(n_bytes)}))"

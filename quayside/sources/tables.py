@@ -34,7 +34,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of the files that are added to it, oldest first."""
+    """Read a table as a stream of the files that are added to it, oldest first.
+
+    By default all files that are waiting form one batch, so their rows may be in any order.
+    """
     if not exists(spark, f"{tables_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{tables_dir} has no table {name}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)

@@ -52,24 +52,24 @@ class DeadlineMonitor:
 
         def process(batch: DataFrame, batch_id: int) -> None:
             self._received.write(batch, batch_id)
-            self._waiting.write(self._judge(batch_id, streams_ended=False), batch_id)
+            self._waiting.write(self._decide(batch_id, streams_ended=False), batch_id)
 
         return for_each_batch(both, process, self._checkpoint, every)
 
     def finish(self) -> None:
-        """Judge the events that still wait. Call it once no further run is going to be reported.
+        """Decide on the events that still wait. Call it once no further run will be reported.
 
         It stands in for the next batch, which replaces its alerts if the streams do go on.
         """
         if (batch_id := self._waiting.last_batch_id(self._spark)) is not None:
-            self._judge(batch_id + 1, streams_ended=True)
+            self._decide(batch_id + 1, streams_ended=True)
 
     def alerts(self) -> DataFrame:
         """The alerts that stand."""
         withdrawn = self._withdrawn.read(self._spark)
         return self._alerts.read(self._spark).join(withdrawn, "event_id", "left_anti")
 
-    def _judge(self, batch_id: int, streams_ended: bool) -> DataFrame:
+    def _decide(self, batch_id: int, streams_ended: bool) -> DataFrame:
         """Write a batch's alerts, from stored inputs only, and return the events not yet due."""
         spark = self._spark
         batch = self._received.read_batch(spark, batch_id)
@@ -86,8 +86,8 @@ class DeadlineMonitor:
         # The time filter reaches the scan, which then skips the files of all older runs.
         runs = self._received.read(spark, before=batch_id + 1)
         runs = runs.where(F.col("started_at") >= instant(oldest_event) if oldest_event else "false")
-        judged = _with_served(events.where(is_due), runs)
-        self._alerts.write(judged.where("NOT served").select(*_EVENT_COLUMNS), batch_id)
+        due = _with_served(events.where(is_due), runs)
+        self._alerts.write(due.where("NOT served").select(*_EVENT_COLUMNS), batch_id)
         if clock_ran_back and batch_id > 0:
             # A run that reports an end before its start can meet a deadline that had passed.
             earlier = _with_served(self._alerts.read(spark, before=batch_id), batch)

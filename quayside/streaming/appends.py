@@ -31,6 +31,9 @@ READINGS = (
     " valid boolean, postcode string, source_file string"
 )
 
+# A large backlog of deliveries is committed in steps, so that a stop loses little work.
+_FILES_PER_BATCH = 10_000
+
 
 def append_feed(
     uploads: DataFrame,
@@ -92,6 +95,7 @@ def read_appended_persons(spark: SparkSession, output: str) -> DataFrame:
 
 def persons_append_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the JSON job over a stream of all delivered lines and return what it appended."""
-    root, lines = work_dir(spark, "delivered"), stream_table(spark, tables_dir, "person_lines")
+    root = work_dir(spark, "delivered")
+    lines = stream_table(spark, tables_dir, "person_lines", _FILES_PER_BATCH)
     append_persons(lines, f"{root}/persons", f"{root}/checkpoint").awaitTermination()
     return read_appended_persons(spark, f"{root}/persons")

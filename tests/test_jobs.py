@@ -157,8 +157,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_a_file_that_goes_away_is_not_taken_for_an_empty_one(spark, tmp_path, monkeypatch):
-    listed = directory.list_uploads(spark, put_files(tmp_path / "before", {"a.csv": STAFF}))
-    monkeypatch.setattr(directory, "list_uploads", lambda *arguments: listed)
+    listed = directory.list_objects(spark, put_files(tmp_path / "before", {"a.csv": STAFF}))
+    monkeypatch.setattr(directory, "list_objects", lambda *arguments: listed)
     with pytest.raises(FileNotFoundError, match="a.csv went away"):
         directory.read_landing(spark, put_files(tmp_path / "after", {"b.csv": STAFF}))
 

@@ -1,5 +1,6 @@
 """What the loads store and report beside their main result. All people in here are made up."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -14,6 +15,7 @@ from quayside.plans.mixed_job import convert_landing
 from quayside.plans.multiline_job import load_multiline
 from quayside.plans.persons import person_table, upsert_persons
 from quayside.sinks.keyed import KeyedDataset
+from quayside.sources import gzip_scan
 from quayside.sources.directory import list_objects
 from quayside.sources.files import read_parquet
 from quayside.sources.landing import Landing
@@ -44,6 +46,13 @@ def test_only_whole_archives_are_written(spark, tmp_path, awkward_tables):
     assert sorted(rows) == [(1, "z.csv.GZ"), (2, "z.csv.GZ")]
 
 
+def test_an_archive_is_unpacked_in_chunks_that_split_no_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gzip_scan, "_CHUNK_BYTES", 7)
+    lines = ["größe" * (n % 4) for n in range(50)]
+    landing = landing_of(spark, tmp_path, [("a.csv.gz", gzip.compress("\n".join(lines).encode()))])
+    assert_same_rows(gzip_scan.unpacked(landing).lines.drop("upload_id"), enumerate(lines, 1))
+
+
 def test_every_record_is_either_loaded_or_set_aside(spark, tmp_path):
     files = [("a.csv", "AGE,name\n30,Mira\n,\nn/a,Tomas\n1\n1,2,3"), ("b.csv", "name\nInes")]
     paths = f"{tmp_path}/good", f"{tmp_path}/bad"

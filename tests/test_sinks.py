@@ -12,7 +12,7 @@ from quayside.plans import staging
 from quayside.plans.csv_job import convert_csv_uploads
 from quayside.plans.feed_union import unite_feeds
 from quayside.plans.mixed_job import convert_landing
-from quayside.sinks import datasets, folders
+from quayside.sinks import datasets, folders, parts
 from quayside.sinks.converters import convert_csv
 from quayside.sinks.datasets import rewrite_dataset, write_parquet
 from quayside.sinks.keyed import KeyedDataset
@@ -22,8 +22,8 @@ from tests.helpers import assert_same_rows, landing_of, put_files, snapshot, sto
 
 @pytest.fixture
 def small_parts(monkeypatch):
-    monkeypatch.setattr(folders, "MIN_PART_BYTES", 1)
-    monkeypatch.setattr(folders, "MAX_PART_BYTES", 20_000)
+    monkeypatch.setattr(parts, "MIN_PART_BYTES", 1)
+    monkeypatch.setattr(parts, "MAX_PART_BYTES", 20_000)
 
 
 @pytest.fixture
@@ -73,6 +73,14 @@ def test_a_large_feed_is_written_by_many_tasks_in_one_schema(spark, tmp_path, sm
     )
 
 
+def test_names_too_long_for_a_folder_are_shortened_and_stay_apart(spark, tmp_path):
+    names = [f"{'é' * 99}{n}{'é' * 99}.csv" for n in range(2)]
+    landing = landing_of(spark, tmp_path, [(name, "n\n1") for name in names])
+    done = convert_csv_uploads(landing, f"{tmp_path}/out", PINNED_RUN)
+    assert sorted(row.source_file for row in done.records().collect()) == names
+    assert len(list(tmp_path.glob("out/é*~*~*é_processed"))) == 2
+
+
 def test_what_a_folder_held_is_kept_aside_and_other_folders_stay(spark, tmp_path):
     earlier = ["a_processed/old.parquet", "a_processed/_temporary/0/x", "a_processed/_SUCCESS"]
     root = put_files(tmp_path / "out", dict.fromkeys([*earlier, "b_processed/b.parquet"], "old"))
@@ -123,9 +131,9 @@ def test_parts_that_a_lost_task_wrote_are_not_published(spark, tmp_path, monkeyp
 def test_a_task_that_was_lost_while_filling_a_folder_can_run_again(tmp_path):
     put_files(tmp_path, {"staged/0": "first", "staged/1": "second", "a/old.parquet": "old"})
     local, staged = arrow_fs.LocalFileSystem(), [f"{tmp_path}/staged/{n}" for n in (0, 1)]
-    for parts in (staged[:1], staged, staged):
+    for moved in (staged[:1], staged, staged):
         folders._retire(local, f"{tmp_path}/a/", f"{tmp_path}/kept/", "run7")
-        folders._fill(local, f"{tmp_path}/a/", parts, "run7")
+        folders._fill(local, f"{tmp_path}/a/", moved, "run7")
     assert [p.read_text() for p in sorted((tmp_path / "a").iterdir())] == ["", "first", "second"]
     assert (tmp_path / "kept/old.parquet").read_text() == "old"
 
