@@ -13,10 +13,10 @@ from quayside.functions.arrow_columns import as_text
 from quayside.functions.csv_cells import line_texts
 from quayside.operators.lineage import Run
 from quayside.operators.lookup import Lookup, hash_salt
+from quayside.operators.parts import Spread
 from quayside.session import work_dir
 from quayside.sinks.converters import convert_feed, input_fields
 from quayside.sinks.folders import FolderSink, WrittenFolders
-from quayside.sinks.parts import Spread
 from quayside.sources.csv_scan import CsvScan
 from quayside.sources.landing import Landing
 

@@ -11,6 +11,7 @@ from quayside.logs import log_rows, logged_job, warn_about
 from quayside.operators.checkpoints import checkpointed
 from quayside.operators.lineage import Run
 from quayside.operators.lookup import Lookup
+from quayside.operators.parts import Spread
 from quayside.plans.file_job import (
     REPORT_COLUMNS,
     convert_csv_file,
@@ -20,7 +21,6 @@ from quayside.plans.file_job import (
 from quayside.plans.staging import stage_csv, stage_json, stage_parquet, with_status
 from quayside.session import scratch_space, work_dir
 from quayside.sinks.folders import FolderSink
-from quayside.sinks.parts import Spread
 from quayside.sources.csv_scan import CsvScan
 from quayside.sources.directory import read_file, read_landing
 from quayside.sources.json_scan import JsonScan
@@ -72,12 +72,12 @@ def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
         return files.where(f"status = 'written' AND format = '{file_format}'")
 
     csv = csv.with_files(due("csv"))
-    blobs = Spread.of(spark, files.totals["parquet_bytes"], files.totals["parquet_files"])
+    spread = Spread.of(spark, files.totals["parquet_bytes"], files.totals["parquet_files"])
     with FolderSink(spark, output_root) as sink:
         written = sink.publish(
             stage_csv(sink, csv, csv.schemas(), run)
             .unionByName(stage_json(sink, json, due("json"), run))
-            .unionByName(stage_parquet(sink, landing, due("parquet"), blobs, run))
+            .unionByName(stage_parquet(sink, landing, due("parquet").table, spread, run))
         )
 
     outcomes = files.table.selectExpr(*_OUTCOME, "n_records AS rows_read")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.checkpoints import observed, stored
 from quayside.operators.json_records import with_record
+from quayside.operators.lookup import Lookup
 from quayside.session import work_dir
 from quayside.sinks.datasets import write_parquet
 from quayside.sinks.keyed import KeyedDataset
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 
 # Of two records of a person, the later by these columns wins.
 DELIVERY_ORDER = ("delivered_at", "file_path", "line_no")
+_ORIGIN = f"struct({', '.join(DELIVERY_ORDER)})"
 
 _TERMS = """id string, name string, terms array<struct<
     kind: string, start: string, end: string, province: string, district: string, party: string>>"""
@@ -85,31 +87,35 @@ def upsert_persons(lines: DataFrame, table: KeyedDataset) -> Upsert:
     """Merge the records among ``lines`` into a table that keeps the latest record of each id.
 
     The table remembers where each row came from, so deliveries may be merged in any order and
-    any number of times. Of the stored rows only these origins are read to decide who wins.
+    any number of times.
     """
-    delivered = person_records(lines).selectExpr("*", "false AS is_held")
-    held = table.read().selectExpr("id", *DELIVERY_ORDER, "true AS is_held")
     # A record without an id has no rivals, so each of those forms a group of its own.
-    winners, counts = observed(
-        delivered.unionByName(held, allowMissingColumns=True)
+    latest, counts = observed(
+        person_records(lines)
         .groupBy("id", F.expr("IF(id IS NULL, struct(file_path, line_no), NULL)"))
-        .agg(
-            F.expr(f"max_by(struct(*), struct({', '.join(DELIVERY_ORDER)}, is_held)) AS winner"),
-            F.expr("count_if(NOT is_held) AS n_delivered"),
-        )
-        .select("winner.*", "n_delivered"),
-        n_records="coalesce(sum(n_delivered), 0)",
+        .agg(F.expr(f"max_by(struct(*), {_ORIGIN}) AS record"), F.expr("count(*) AS n_versions"))
+        .select("record.*", "n_versions"),
+        n_records="coalesce(sum(n_versions), 0)",
         n_without_id="count_if(id IS NULL)",
     )
-    news = stored(winners.where("NOT is_held").drop("is_held", "n_delivered"), "delivered")
-    changes = news.where("id IS NOT NULL")
+    latest = stored(latest.drop("n_versions"), "delivered")
+    changes = _newer_than_stored(latest.where("id IS NOT NULL"), table)
 
     rows_updated = table.remove(changes)
     rows_inserted = table.append(changes) - rows_updated
     n_records, n_without_id = counts.get["n_records"], counts.get["n_without_id"]
     log.info("Read %d records and set aside %d without an id", n_records, n_without_id)
     log.info("Inserted %d persons and updated %d", rows_inserted, rows_updated)
-    return Upsert(n_records, n_without_id, rows_inserted, rows_updated, news.where("id IS NULL"))
+    return Upsert(n_records, n_without_id, rows_inserted, rows_updated, latest.where("id IS NULL"))
+
+
+def _newer_than_stored(records: DataFrame, table: KeyedDataset) -> DataFrame:
+    """The records that are new or later than their id's row. A small delivery shuffles no row."""
+    if table.is_new():
+        return records
+    origins = Lookup(records.selectExpr("id", f"{_ORIGIN} AS new_origin"), "id")
+    unbeaten = origins.attach(table.read(), salt=None).where(f"{_ORIGIN} >= new_origin")
+    return Lookup(unbeaten.select("id"), "id").attach(records, salt=None, how="left_anti")
 
 
 def persons_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,10 @@ class KeyedDataset:
             raise ValueError(f"{path} has no shards; append its rows to a new dataset first")
         finish_rewrite(spark, self._path, self._stored_schema, ["shard"])
 
+    def is_new(self) -> bool:
+        """Whether no row was ever appended."""
+        return not self._holds("shard=*")
+
     def read(self) -> DataFrame:
         return self._with_shard().drop("shard")
 
@@ -48,7 +52,7 @@ class KeyedDataset:
 
         A scan of the key column finds the shards that hold them, and only those are rewritten.
         """
-        if not self._holds("shard=*"):
+        if self.is_new():
             return 0
         unwanted = Lookup(keys.selectExpr(self._key, "true AS is_unwanted"), self._key)
         hits = (

@@ -56,12 +56,14 @@ class Landing:
     """A selection of landed files.
 
     ``uploads`` has one row per stored version of a selected file. ``lines`` and ``blobs`` hold
-    at least their content; the readers leave out whatever belongs to other files.
+    at least their content; the readers leave out whatever belongs to other files. ``root`` is the
+    folder in which the files themselves lie, if they were read from one.
     """
 
     uploads: DataFrame
     lines: DataFrame
     blobs: DataFrame
+    root: str | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> Landing:
@@ -102,7 +104,7 @@ class Landing:
         if len(ids) > _MAX_PUSHED_IDS:
             return self.with_uploads(uploads)
         listed = f"upload_id IN ({', '.join(str(row.upload_id) for row in ids)})"
-        return Landing(uploads, self.lines.where(listed), self.blobs.where(listed))
+        return Landing(uploads, self.lines.where(listed), self.blobs.where(listed), self.root)
 
     def selected_blobs(self, *upload_columns: str) -> DataFrame:
         """The ``content`` of the selected binary files, with some columns of their upload."""

@@ -40,7 +40,9 @@ def stream_table(
     """
     if not exists(spark, f"{tables_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{tables_dir} has no table {name}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
+    # Without the recursive lookup, Spark reads files several times if their paths hold brackets.
+    options = {"maxFileAge": ANY_FILE_AGE, "recursiveFileLookup": True}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a glob may match a single file as well.

@@ -207,6 +207,7 @@ def _binary_files():
         ("contacts/cut.parquet", contacts[:-9]),
         ("contacts/headless.parquet", b"XXXX" + contacts[4:]),
         ("contacts/holed.parquet", contacts[:4] + bytes(60) + contacts[64:]),
+        ("contacts/garbled.parquet", contacts.replace(b"name", b"n\xffme")),
         ("contacts/text.parquet", "a,b"),
         ("contacts/nothing.parquet", b""),
         ("contacts/binary", contacts),

@@ -95,7 +95,7 @@ class Upload:
             return None
         try:
             return pq.ParquetFile(pa.BufferReader(self.blob)).read()
-        except (pa.ArrowException, OSError):
+        except (pa.ArrowException, OSError, UnicodeDecodeError):
             return None
 
     @property

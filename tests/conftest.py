@@ -16,10 +16,7 @@ def spark(tmp_path_factory):
             # A task that fails gets a second attempt, as it would on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
-            # Many short queries gain more from starting quickly than from optimized code.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -5,6 +5,8 @@ import logging
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -15,7 +17,7 @@ from quayside.plans.file_job import append_csv_folder, convert_csv_file
 from quayside.plans.json_job import run_json_job
 from quayside.plans.mixed_job import run_mixed_job
 from quayside.sinks.datasets import write_parquet
-from quayside.sources import directory
+from quayside.sources import directory, parquet_scan
 from quayside.sources.files import read_parquet
 from tests.awkward import BOM, parquet_bytes
 from tests.helpers import assert_same_rows, plan_of, put_files, settings, stored_rows
@@ -145,7 +147,8 @@ def test_each_file_of_a_folder_keeps_its_own_schema(spark, tmp_path):
     )
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(directory, "_SMALL_FILE_BYTES", 100)
     texts = {"a.csv": [f"line {n}" * (n % 3) for n in range(2000)], "b.csv": ["x\ry", "z\r"]}
     folder = put_files(tmp_path, {name: "\n".join(lines) for name, lines in texts.items()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
@@ -210,6 +213,23 @@ def test_every_format_is_converted_and_every_file_accounted_for(spark, tmp_path)
     assert not (out / "cut_processed").exists()
 
 
+def test_a_large_parquet_file_is_checked_and_written_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_scan, "PIECE_BYTES", 10_000)
+    (tmp_path / "in").mkdir()
+    pq.write_table(pa.table({"n": range(8000)}), tmp_path / "in/a.parquet", row_group_size=2000)
+    whole = (tmp_path / "in/a.parquet").read_bytes()
+    # A copy whose third row group has its first page wiped out on purpose.
+    at = pq.read_metadata(tmp_path / "in/a.parquet").row_group(2).column(0).dictionary_page_offset
+    landing = put_files(tmp_path / "in", {"b.parquet": whole[:at] + bytes(50) + whole[at + 50 :]})
+
+    report = run_mixed_job(spark, "any", landing, f"{tmp_path}/out")
+    statuses = dict(report.select("object_key", "status").collect())
+    assert statuses == {"a.parquet": "written", "b.parquet": "failed"}
+    assert sorted(stored_rows(tmp_path / "out/a_processed", "n")) == [(n,) for n in range(8000)]
+    parts = tmp_path.glob("out/a_processed/*.parquet")
+    assert max(pq.read_metadata(part).num_rows for part in parts) == 2000
+
+
 @pytest.mark.parametrize(
     "name, content",
     [("a.csv", "n\n1"), ("a.PARQUET", parquet_bytes(n=[1])), ("a.json", '{\n"n": 1\n}')],

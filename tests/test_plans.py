@@ -6,8 +6,8 @@ import pytest
 
 from quayside.catalog import QUERIES
 from quayside.operators.lineage import PINNED_RUN
+from quayside.operators.parts import MAX_PART_BYTES, Spread
 from quayside.plans.csv_job import convert_csv_uploads
-from quayside.sinks.parts import MAX_PART_BYTES, Spread
 from quayside.sources.csv_scan import CsvScan, DeclaredScan
 from quayside.sources.landing import Landing
 from tests.helpers import landing_of, plan_of, settings

@@ -7,12 +7,13 @@ import pyarrow as pa
 import pytest
 from pyarrow import fs as arrow_fs
 
+from quayside.operators import parts
 from quayside.operators.lineage import PINNED_RUN
 from quayside.plans import staging
 from quayside.plans.csv_job import convert_csv_uploads
 from quayside.plans.feed_union import unite_feeds
 from quayside.plans.mixed_job import convert_landing
-from quayside.sinks import datasets, folders, parts
+from quayside.sinks import datasets, folders
 from quayside.sinks.converters import convert_csv
 from quayside.sinks.datasets import rewrite_dataset, write_parquet
 from quayside.sinks.keyed import KeyedDataset

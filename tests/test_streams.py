@@ -151,6 +151,14 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         stream_table(spark, str(tmp_path), "upload_events")
 
 
+def test_brackets_in_the_folder_name_do_not_repeat_rows(spark, tmp_path):
+    for n in range(3):
+        rows = [("persons.json", n + 1, awkward.START, "{}")]
+        awkward.write_table(tmp_path / "tables [1]", "person_lines", rows, f"part-{n}")
+    persons = appends.persons_append_stream(spark, f"{tmp_path}/tables [1]")
+    assert sorted(row.line_no for row in persons.collect()) == [1, 2, 3]
+
+
 def test_a_watched_folder_has_each_new_file_converted_once(spark, tmp_path):
     def watch():
         paths = (f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint"))
