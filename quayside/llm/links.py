@@ -186,7 +186,7 @@ def _tile_summary(a: pa.StructArray, b: pa.StructArray, linked: np.ndarray) -> n
         before = least_a
         least_b = np.minimum(least_b, np.where(joined, least_a[:, None], least_b).min(axis=0))
         least_a = np.minimum(least_a, np.where(joined, least_b, least_a[:, None]).min(axis=1))
-    summary = np.array([nodes_a, linked @ a.field("copies").to_numpy(), least_a])
+    summary = np.array([nodes_a, linked @ b.field("copies").to_numpy(), least_a])
     if not same.any():
         summary = np.hstack([summary, [nodes_b, a.field("copies").to_numpy() @ linked, least_b]])
     return summary[:, summary[1] > 0]
