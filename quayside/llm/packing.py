@@ -25,6 +25,7 @@ from quayside.llm.tokens import Encoder
 from quayside.operators.ordering import Running, with_running
 
 _PIECES_PER_RANGE = 16384
+_TOLERANCES = (0, 1, 2, 4, 8, 16, 32)
 
 
 def token_pieces(
@@ -122,26 +123,44 @@ def training_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Yield what a bin holds (a count per length) and how many bins are filled that way.
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """List what a bin holds (a count per length) and how many bins are filled that way.
 
-    A fullest combination stays a fullest one while its pieces last, so it is used as often as
-    they allow. Each step uses up a length or halves what is left of it, which bounds the plan by
-    ``capacity * log(capacity)`` steps.
+    Insisting on the least slack can spend the short pieces early and strand pieces of middle
+    length. If that leaves more bins than the total length needs, plans that settle for a little
+    slack are tried as well (Fleszar and Hindi, 2002), and the one with the fewest bins wins.
+    """
+    needed = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for tolerance in _TOLERANCES:
+        plan = list(_fill_bins(histogram, capacity, tolerance))
+        plans.setdefault(sum(n_bins for _, n_bins in plan), plan)
+        if needed in plans:
+            break
+    return plans[min(plans)]
+
+
+def _fill_bins(
+    histogram: Mapping[int, int], capacity: int, tolerance: int
+) -> Iterator[tuple[Counter, int]]:
+    """A fullest combination stays one while its pieces last, so it is used as often as they allow.
+
+    Each step uses up a length or halves what is left of it, so the plan stays short.
     """
     available = +Counter(histogram)
     while available:
-        content = fullest_bin(available, capacity)
+        content = fullest_bin(available, capacity, tolerance)
         n_bins = min(available[length] // count for length, count in content.items())
         available -= {length: count * n_bins for length, count in content.items()}
         yield content, n_bins
 
 
-def fullest_bin(available: Mapping[int, int], capacity: int) -> Counter:
+def fullest_bin(available: Mapping[int, int], capacity: int, tolerance: int = 0) -> Counter:
     """The combination with the least slack among those that hold the longest piece.
 
     Bit ``s`` of ``sums`` says that some of the pieces seen so far add up to ``s``. Long pieces
-    come first and the search ends at a perfect fit, which saves the short ones for later gaps.
+    come first, and the search ends once the slack is within ``tolerance``, which saves the short
+    ones for later gaps.
     """
     longest = max(available)
     room = capacity - longest
@@ -151,7 +170,7 @@ def fullest_bin(available: Mapping[int, int], capacity: int) -> Counter:
         for _ in range(min(available[length] - (length == longest), room // length)):
             steps.append((length, sums))
             sums |= sums << length & within_room
-        if sums >> room:
+        if sums >> max(room - tolerance, 0):
             break
     content, missing = Counter([longest]), sums.bit_length() - 1
     for length, sums_without in reversed(steps):
