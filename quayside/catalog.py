@@ -39,7 +39,9 @@ TOPICS: dict[str, tuple[Query, ...]] = {
     "Conversion": (
         csv_job.csv_to_parquet,
         json_job.json_to_parquet,
+        json_job.json_job_schema,
         mixed_job.ingest_mixed_formats,
+        mixed_job.mixed_formats_rows,
         gzip_job.csv_gzip_to_parquet,
         multiline_job.csv_multiline_to_parquet,
         backfill.backfill_outputs,

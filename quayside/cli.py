@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from quayside import catalog, storage
 from quayside.logs import logged_job
 from quayside.operators.lineage import JOB_NAME, Run
-from quayside.plans.backfill import backfill
+from quayside.plans.backfill import backfill_folder
 from quayside.plans.csv_job import run_csv_job
 from quayside.plans.feeds import load_checked_feed, load_feed
 from quayside.plans.json_job import run_json_job
@@ -21,18 +21,20 @@ from quayside.reports.deliveries import check_tables
 from quayside.reports.outputs import audit
 from quayside.session import build_session, scratch_space
 from quayside.sinks.datasets import write_parquet
-from quayside.sources.directory import list_objects, list_uploads, read_landing
+from quayside.sources.directory import list_outputs, list_uploads, read_landing
 from quayside.sources.persons import PERSON_FIELDS, PERSONS_DATASET
 from quayside.sources.tables import stream_table
-from quayside.streaming.conversions import convert_on_notification, watch_folder
+from quayside.streaming.conversions import NOTIFICATION_FILES_PER_BATCH, convert_on_notification
+from quayside.streaming.watching import catch_up, watch_folder
 
 # A command returns False if it found a fault.
 Command = Callable[[SparkSession, argparse.Namespace], bool | None]
 
 
-def _csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Convert a CSV file, or each of those below a folder, into <name>_processed/."""
-    run_csv_job(spark, args.job_name, args.input_path, args.output_path, args.processed_at)
+def _csv(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Convert a CSV file, or each plain or gzip one below a folder, into <name>_processed/."""
+    report = run_csv_job(spark, args.job_name, args.input_path, args.output_path, args.processed_at)
+    return report.where("status = 'failed'").isEmpty()
 
 
 def _json(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,7 +65,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     run, schema = Run.starting(args.job_name, args.processed_at), dict(args.columns)
     with logged_job(args.job_name, args.input_path, args.output_path), scratch_space(spark):
         storage.require_apart(spark, args.input_path, args.output_path)
-        files = read_landing(spark, args.input_path, csv_only=True)
+        files = read_landing(spark, args.input_path, csv_only=True).all_readable()
         if args.quarantine:
             storage.require_apart(spark, args.input_path, args.quarantine)
             load_checked_feed(files, schema, args.output_path, args.quarantine, run)
@@ -72,14 +74,17 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Convert the CSV files that are new below a folder, once or for as long as they arrive."""
-    paths = args.input_path, args.output_path, args.checkpoint
-    watch_folder(spark, *paths, args.job_name, args.every).awaitTermination()
+    """Convert the new and replaced CSV files below a folder, once or for as long as they arrive."""
+    job = spark, args.job_name, args.input_path, args.output_path
+    if args.every:
+        watch_folder(*job, args.every).awaitTermination()
+    else:
+        catch_up(*job)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the CSV files that new notifications in the tables announce."""
-    deliveries = stream_table(spark, args.tables, "upload_events")
+    deliveries = stream_table(spark, args.tables, "upload_events", NOTIFICATION_FILES_PER_BATCH)
     paths = args.tables, args.output_path, args.checkpoint
     convert_on_notification(deliveries, *paths, args.job_name, args.every).awaitTermination()
 
@@ -88,16 +93,13 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert just the CSV files whose output is missing, unfinished or outdated."""
     run = Run.starting(args.job_name, args.processed_at)
     with logged_job(args.job_name, args.input_path, args.output_path), scratch_space(spark):
-        storage.require_apart(spark, args.input_path, args.output_path)
-        landing = read_landing(spark, args.input_path, csv_only=True)
-        objects = list_objects(spark, args.output_path, missing_ok=True)
-        backfill(landing, objects, args.output_path, run).show(truncate=False)
+        backfill_folder(spark, args.input_path, args.output_path, run).show(truncate=False)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
     """List the landed files whose output is missing or older than they are."""
-    objects = list_objects(spark, args.output_path, missing_ok=True)
-    faults = audit(list_uploads(spark, args.input_path), objects).where("stale OR NOT has_output")
+    uploads = list_uploads(spark, args.input_path).where("format IS NOT NULL")
+    faults = audit(uploads, list_outputs(spark, args.output_path)).where("stale OR NOT has_output")
     faults.show(truncate=False)
     return faults.isEmpty()
 
@@ -152,7 +154,6 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--job-name", default=JOB_NAME, help="goes into the column processing_job")
     clock.add_argument("--processed-at", type=datetime.fromisoformat, help="default: now")
     tables.add_argument("--tables", required=True, help="the folder that holds the tables")
-    stream.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     stream.add_argument("--every", help="keep running, and look this often: '30 seconds'")
 
     command(_csv, paths, job, clock)
@@ -170,7 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--quarantine", help="a folder for the records that would be misread")
 
     command(_watch, paths, job, stream)
-    command(_follow, tables, job, stream).add_argument("--output-path", required=True)
+    follow = command(_follow, tables, job, stream)
+    follow.add_argument("--output-path", required=True)
+    follow.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     command(_backfill, paths, job, clock)
     command(_audit, paths)
     command(_check, tables)

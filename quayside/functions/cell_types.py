@@ -99,6 +99,21 @@ def typed_value(cell: str, data_type: str) -> Column:
     return F.expr(f"IF({_matches(cell, pattern)}, {value}, NULL)")
 
 
+def fitted_value(cell: str, data_type: str) -> Column:
+    """A cell that is known to fit ``data_type``, as it is stored. A timestamp is an instant."""
+    if data_type != "timestamp":
+        return F.col(cell).cast("decimal(38, 0)" if data_type == "decimal" else data_type)
+    return F.expr(
+        f"""CASE
+            WHEN octet_length({cell}) = 10 THEN CAST({cell} || 'T00:00:00Z' AS TIMESTAMP_LTZ)
+            WHEN {_has_offset(cell)}
+                THEN CAST(left({cell}, length({cell}) - 6) || 'Z' AS TIMESTAMP_LTZ)
+                    - CAST(right({cell}, 6) AS INTERVAL HOUR TO MINUTE)
+            ELSE CAST(rtrim('Z', {cell}) || 'Z' AS TIMESTAMP_LTZ)
+        END"""
+    )
+
+
 def has_leading_zeros(cell: str) -> Column:
     """Whether a numeral starts with a zero that its value does not need."""
     return F.expr(rf"{cell} < '1' AND {cell} RLIKE r'\A[+-]?0[0-9]'")

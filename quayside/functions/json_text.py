@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 # A path is a tuple of field names, in which ELEMENT stands for the elements of an array.
 Path = tuple[str | None, ...]
@@ -19,7 +20,7 @@ _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
 class Integer(str):
-    """A whole number within 64 bits, spelled as in its source."""
+    """A number without a point or an exponent, spelled as in its source."""
 
 
 class Fraction(str):
@@ -27,7 +28,7 @@ class Fraction(str):
 
 
 # The kind of each decoded value. Null has none.
-KINDS = {
+_KINDS = {
     Integer: "bigint",
     Fraction: "double",
     bool: "boolean",
@@ -41,19 +42,15 @@ KINDS = {
 def record_decoder() -> Callable[[str], dict | None]:
     """Return a function from text to the one JSON object that it holds, or to None."""
 
-    def whole_number(text: str) -> str:
-        fits = len(text) <= 20 and -(2**63) <= int(text) < 2**63
-        return Integer(text) if fits else Fraction(text)
-
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    decoder = json.JSONDecoder(parse_int=whole_number, parse_float=Fraction, parse_constant=reject)
+    decoder = json.JSONDecoder(parse_int=Integer, parse_float=Fraction, parse_constant=reject)
 
     def decode(text: str) -> dict | None:
         try:
             value = decoder.decode(text)
-            if _SURROGATE_ESCAPE.search(text):
+            if "\\u" in text and _SURROGATE_ESCAPE.search(text):
                 # Half of a surrogate pair has no UTF-8 form; like Spark, store a "?" for it.
                 value = decoder.decode(_compact(value).encode(errors="replace").decode())
         except (ValueError, RecursionError):
@@ -101,26 +98,41 @@ def spelled_out(value, path: Path = ()):
     return value
 
 
-class KindCounts:
-    """How often each kind of value occurs at one path, and the same for the paths below it."""
-
-    def __init__(self):
-        self._counts = defaultdict(int)
-        self._below = defaultdict(KindCounts)
-
-    def add(self, value) -> None:
-        kind = KINDS[type(value)]
-        self._counts[kind] += 1
-        if kind == "struct":
-            for name, item in value.items():
-                self._below[name].add(item)
-        elif kind == "array":
-            for item in value:
-                self._below[ELEMENT].add(item)
-
-    def rows(self, path: Path = ()) -> Iterator[tuple[Path, str | None, int]]:
-        """Yield the path, kind and count of everything below this path."""
-        for step, node in self._below.items():
-            below = (*path, step)
-            yield from ((below, kind, n) for kind, n in node._counts.items())
-            yield from node.rows(below)
+def count_kinds(
+    records: list[dict], fields: Collection[str] | None = None, opaque: Collection[Path] = ()
+) -> Iterator[tuple[Path, str | None, int]]:
+    """Yield paths, kinds and counts of decoded values, taking all the values of a path at once.
+
+    An integer beyond 64 bits is ``decimal`` up to 38 digits, and ``double`` from there on.
+    """
+    columns = _by_name(records).items()
+    pending = [((name,), values) for name, values in columns if fields is None or name in fields]
+    while pending:
+        path, values = pending.pop()
+        types = Counter(map(type, values))
+
+        def of_type(wanted: type) -> list:
+            return values if len(types) == 1 else [v for v in values if type(v) is wanted]
+
+        for found, n in types.items():
+            if found is Integer and max(map(len, of_type(Integer))) > 18:
+                yield from ((path, _integer_kind(text), 1) for text in of_type(Integer))
+            else:
+                yield path, _KINDS[found], n
+        if dict in types and path not in opaque:
+            pending += [((*path, name), below) for name, below in _by_name(of_type(dict)).items()]
+        if list in types and path not in opaque:
+            pending.append(((*path, ELEMENT), list(chain.from_iterable(of_type(list)))))
+
+
+def _by_name(objects: list[dict]) -> dict[str, list]:
+    columns = defaultdict(list)
+    for name, value in chain.from_iterable(map(dict.items, objects)):
+        columns[name].append(value)
+    return columns
+
+
+def _integer_kind(text: str) -> str:
+    if len(text.lstrip("-")) > 38:
+        return "double"
+    return "bigint" if -(2**63) <= int(text) < 2**63 else "decimal"

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_COMPACT = rf'\A(?:{_STRING}|[^"\s]++)*+\z'
+
 
 @dataclass(frozen=True)
 class Nested:
-    """A value and its type. A step that the type does not allow gives null, not an error."""
+    """A value and its type. A step that the type does not allow gives null, not an error.
+
+    A step into a string reads it as compact JSON, which is what a field of conflicting types holds.
+    """
 
     value: Column
     data_type: T.DataType
@@ -25,6 +33,8 @@ class Nested:
         return cls(F.lit(None), T.NullType())
 
     def field(self, name: str) -> Nested:
+        if isinstance(self.data_type, T.StringType):
+            return self._parsed(T.StructType().add(name, "string"), "{").field(name)
         if isinstance(self.data_type, T.VariantType):
             return Nested(F.try_variant_get(self.value, f"$['{name}']", "variant"), self.data_type)
         if isinstance(self.data_type, T.StructType) and name in self.data_type.names:
@@ -35,13 +45,27 @@ class Nested:
         array = self._array()
         return Nested(F.try_element_at(array.value, F.lit(-1)), array.data_type.elementType)
 
+    def each(self, step: Callable[[Nested], Column]) -> Column:
+        """An array of what ``step`` makes of every element."""
+        array = self._array()
+        return F.transform(array.value, lambda item: step(Nested(item, array.data_type.elementType)))
+
     def length(self) -> Column:
         return F.array_size(self._array().value)
 
     def text(self) -> Column:
-        return self.value.cast("string")
+        is_nested = isinstance(self.data_type, (T.StructType, T.ArrayType))
+        return F.to_json(self.value) if is_nested else self.value.cast("string")
+
+    def _parsed(self, data_type: T.DataType, opener: str) -> Nested:
+        """One level of JSON text. Its numbers are quoted first, so that they keep their spelling."""
+        text = F.regexp_replace(self.value, _UP_TO_NUMBER, '$1"$2"')
+        was_nested = self.value.startswith(opener) & self.value.rlike(_COMPACT)
+        return Nested(F.from_json(F.when(was_nested, text), data_type), data_type)
 
     def _array(self) -> Nested:
+        if isinstance(self.data_type, T.StringType):
+            return self._parsed(T.ArrayType(T.StringType()), "[")
         if isinstance(self.data_type, T.ArrayType):
             return self
         variant = self.value if isinstance(self.data_type, T.VariantType) else F.lit(None)

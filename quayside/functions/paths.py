@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 OUTPUT_SUFFIX = "_processed/"
 MARKER = "_SUCCESS"
 
+# The longest name that local file systems and HDFS allow.
+_MAX_NAME_BYTES = 255
+
 
 def base_name(key: str) -> Column:
     """What follows the last ``/``."""
@@ -53,6 +56,12 @@ def output_dir(key: str, root: str = "") -> Column:
     return F.concat(F.lit(prefix), stem(key), F.lit(OUTPUT_SUFFIX))
 
 
+def stored_dir(folder: str) -> Column:
+    """A folder's name on storage: one that is too long has its middle replaced by a hash."""
+    short = f"concat_ws('~', left({folder}, 25), left(sha2({folder}, 256), 32), right({folder}, 25))"
+    return F.expr(f"IF(octet_length({folder}) <= {_MAX_NAME_BYTES} + 1, {folder}, {short})")
+
+
 def decoded_key(encoded: str) -> Column:
     """Undo form encoding once. A key with a broken escape or invalid UTF-8 stays as it is."""
     # The decoder turns invalid UTF-8 into U+FFFD, so genuine ones are masked before looking.

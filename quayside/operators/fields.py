@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+# The metadata in which a field that had to be renamed keeps the name that it came with.
+INPUT_NAME = "input_name"
+
 
 def quoted(name: str) -> str:
     """A column name that may hold dots, spaces or backticks, as Spark needs it written."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Append underscores to each name that came before in any case, which Spark could not read."""
+    taken = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def keep_fields(df: DataFrame, names: Sequence[str], strict: bool = False) -> DataFrame:
     """Keep the named top-level fields, in that order, with everything nested in them.
 

@@ -1,4 +1,9 @@
-"""One schema for JSON records that have none."""
+"""One schema for JSON records that have none.
+
+An *inferred* type says no more than the records do: a path without values is void, and one with
+only empty objects a struct without fields. That is what lets later records settle them.
+:func:`storable` turns it into a type that Parquet can hold.
+"""
 
 from __future__ import annotations
 
@@ -6,32 +11,27 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.functions.json_text import ELEMENT, KindCounts, Path, record_decoder
-
-# Beyond these sizes, nested values are stored whole instead of as a column per path.
-MAX_PATHS = 2_000
-MAX_DEPTH = 16
+from quayside.functions.json_text import ELEMENT, Path, count_kinds, record_decoder
+from quayside.operators.fields import INPUT_NAME, distinct_names
 
-_SCALAR_TYPES = {
-    frozenset({"bigint"}): T.LongType(),
-    frozenset({"double"}): T.DoubleType(),
-    frozenset({"bigint", "double"}): T.DoubleType(),
-    frozenset({"boolean"}): T.BooleanType(),
-}
+_RECORDS_AT_ONCE = 256
 
 
 def count_paths(
-    records: DataFrame, keys: Sequence[str] = (), fields: Collection[str] | None = None
+    records: DataFrame,
+    keys: Sequence[str] = (),
+    fields: Collection[str] | None = None,
+    opaque: Collection[Path] = (),
 ) -> DataFrame:
     """Count the values in the objects of column ``text`` by ``keys``, ``path`` and ``kind``.
 
-    The counts ``n`` are per batch of rows and still to be added up. ``fields`` limits them to
-    some top-level fields. The walk is in Python because no built-in descends to any depth.
+    The counts ``n`` are per batch of rows and still to be added up. ``fields`` limits them to some
+    top-level fields, and nothing is counted below the ``opaque`` paths.
     """
     schema = T.StructType([records.schema[key] for key in keys])
     schema.add("path", T.ArrayType(T.StringType())).add("kind", "string").add("n", "long")
@@ -40,87 +40,168 @@ def count_paths(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = record_decoder()
         for batch in batches:
-            counts = defaultdict(KindCounts)
-            for *key, text in zip(*(column.to_pylist() for column in batch.columns)):
-                record = decode(text) or {}
-                if fields is not None:
-                    record = {name: record[name] for name in fields if name in record}
-                counts[tuple(key)].add(record)
-            rows = [
-                dict(zip(schema.names, (*key, *row)))
-                for key, found in counts.items()
-                for row in found.rows()
-            ]
+            texts, counts = defaultdict(list), defaultdict(int)
+            for *key, text in zip(*(column.to_numpy(False) for column in batch.columns)):
+                texts[tuple(key)].append(text)
+            for key, own in texts.items():
+                for start in range(0, len(own), _RECORDS_AT_ONCE):
+                    objects = list(filter(None, map(decode, own[start : start + _RECORDS_AT_ONCE])))
+                    for path, kind, n in count_kinds(objects, fields, opaque):
+                        counts[(*key, path, kind)] += n
+            rows = [dict(zip(schema.names, (*group, n))) for group, n in counts.items()]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return records.select(*keys, "text").mapInArrow(count, schema)
 
 
 def find_paths(
-    records: DataFrame, keys: Sequence[str] = (), fields: Collection[str] | None = None
+    records: DataFrame,
+    keys: Sequence[str] = (),
+    fields: Collection[str] | None = None,
+    opaque: Collection[Path] = (),
 ) -> DataFrame:
     """One row per ``keys`` and ``path`` that occurs, with the ``kinds`` of its values."""
-    counts = count_paths(records, keys, fields)
+    counts = count_paths(records, keys, fields, opaque)
     return counts.groupBy(*keys, "path").agg(F.expr("collect_set(kind) AS kinds"))
 
 
 def schema_from_paths(
-    paths: Iterable[Mapping], irregular: T.DataType, as_text: Collection[Path] = ()
+    paths: Iterable[Mapping],
+    as_text: Collection[Path] = (),
+    as_variant: Collection[Path] = (),
+    long_integer: T.DataType = T.DoubleType(),
 ) -> T.StructType:
-    """Build the schema that holds all rows of :func:`find_paths`, with fields in name order.
+    """The inferred schema that holds all rows of :func:`find_paths`, with fields in name order.
 
-    Integers widen to double and other scalar conflicts to string. A path that is nested in some
-    records and not in others gets the type ``irregular``. Paths in ``as_text`` are strings
-    unless all their values are integers, so that their spelling is never lost.
+    Integers beyond 64 bits are ``long_integer``, other mixed numbers double and all other conflicts
+    string. At the paths ``as_text`` numbers and booleans count as strings, so they keep their
+    spelling. No path affects the type of any but those above and below it.
     """
     kinds, steps = {}, defaultdict(list)
     for row in paths:
         path = tuple(row["path"])
-        kinds[path] = frozenset(row["kinds"])
+        kinds[path] = set(row["kinds"])
         steps[path[:-1]].append(path[-1])
-
-    def struct_at(path: Path) -> T.StructType:
-        return T.StructType(
-            [T.StructField(name, type_at((*path, name))) for name in sorted(steps[path])]
-        )
+    scalars = [
+        ({"boolean"}, T.BooleanType()),
+        ({"bigint"}, T.LongType()),
+        ({"bigint", "decimal"}, long_integer),
+        ({"bigint", "decimal", "double"}, T.DoubleType()),
+    ]
 
     def type_at(path: Path) -> T.DataType:
-        found = kinds.get(path, frozenset())
-        if path in as_text and found != {"bigint"}:
-            return T.StringType()
-        if not found & {"struct", "array"}:
-            return _SCALAR_TYPES.get(found, T.StringType())
-        if len(found) > 1 or len(path) >= MAX_DEPTH or not steps[path]:
-            return irregular
+        found = kinds.get(path)
+        if path in as_variant:
+            return T.VariantType()
+        if not path or found == {"struct"}:
+            return T.StructType([T.StructField(n, type_at((*path, n))) for n in sorted(steps[path])])
         if found == {"array"}:
             return T.ArrayType(type_at((*path, ELEMENT)))
-        # Spark cannot read a struct whose field names differ only in case.
-        distinct = len({name.lower() for name in steps[path]}) == len(steps[path])
-        return struct_at(path) if distinct else irregular
+        if not found:
+            return T.NullType()
+        fitting = (data_type for fits, data_type in scalars if found <= fits and path not in as_text)
+        return next(fitting, T.StringType())
 
-    return struct_at(())
+    return type_at(())
 
 
 def infer_schema(
-    records: DataFrame, fields: Collection[str], as_text: Collection[Path] = ()
+    records: DataFrame,
+    fields: Collection[str],
+    as_text: Collection[Path] = (),
+    as_variant: Collection[Path] = (),
 ) -> T.StructType:
-    """The schema of some top-level fields over all objects in column ``text``.
+    """The inferred schema of some top-level fields over all objects in column ``text``.
 
-    If they have more than ``MAX_PATHS`` paths, as when names are data, the nested ones among
-    them become variants, which hold everything without naming it.
+    Every name becomes a field, however many or deep. Where the names are data, give the path in
+    ``as_variant``: a variant holds everything without naming it.
+    """
+    paths = find_paths(records, fields=fields, opaque=as_variant).collect()
+    return schema_from_paths(paths, as_text, as_variant)
+
+
+def widened(earlier: T.DataType, later: T.DataType) -> T.DataType:
+    """The inferred type that holds the values of both. New fields go to the end of their struct."""
+    both = earlier, later
+    if earlier == later or later == T.NullType() or earlier == T.VariantType():
+        return earlier
+    if earlier == T.NullType() or later == T.VariantType():
+        return later
+    if all(isinstance(data_type, T.StructType) for data_type in both):
+        types = {field.name: field.dataType for field in earlier}
+        for field in later:
+            types[field.name] = widened(types.get(field.name, T.NullType()), field.dataType)
+        return T.StructType([T.StructField(*field) for field in types.items()])
+    if all(isinstance(data_type, T.ArrayType) for data_type in both):
+        return T.ArrayType(widened(earlier.elementType, later.elementType))
+    if all(isinstance(data_type, T.IntegralType) for data_type in both):
+        return T.LongType()
+    is_number = all(isinstance(data_type, T.NumericType) for data_type in both)
+    return T.DoubleType() if is_number else T.StringType()
+
+
+def storable(
+    inferred: T.DataType, no_fields: T.DataType = T.StringType(), rename: bool = True
+) -> T.DataType:
+    """A type that Spark can write and read: void is string, and names are :func:`distinct_names`.
+
+    Without ``rename`` it is the type to parse records in, before they are cast to the stored one.
+    """
+    if isinstance(inferred, T.ArrayType):
+        return T.ArrayType(storable(inferred.elementType, no_fields, rename))
+    if not isinstance(inferred, T.StructType):
+        return T.StringType() if inferred == T.NullType() else inferred
+    fields = []
+    for field, name in zip(inferred, distinct_names(inferred.names) if rename else inferred.names):
+        metadata = None if name == field.name else {INPUT_NAME: field.name}
+        stored = storable(field.dataType, no_fields, rename)
+        fields.append(T.StructField(name, stored, metadata=metadata))
+    return T.StructType(fields) if fields else no_fields
+
+
+def converted(value: Column, old: T.DataType, new: T.DataType) -> Column | None:
+    """A stored value of the inferred type ``old`` in a :func:`widened` one.
+
+    None means that the stored bytes can be read as they are, as when only fields were added.
     """
-    paths = find_paths(records, fields=fields)
-    found = paths.orderBy(F.size("path")).limit(MAX_PATHS + 1).collect()
-    if len(found) > MAX_PATHS:
-        found = [row for row in found if len(row.path) == 1]
-    return schema_from_paths(found, T.VariantType(), as_text)
+    if _reads_as(storable(old), storable(new)):
+        return None
+    return _converted(value, old, new).cast(storable(new))
 
 
 def type_names(data_type: T.DataType, path: Path = ()) -> Iterator[tuple[Path, str]]:
-    """Every path of a schema with the name of its type, such as ``struct`` or ``string``."""
-    yield path, data_type.typeName()
+    """Every path of a schema, by its names in the input, with a type such as ``struct``."""
+    is_nested = isinstance(data_type, (T.StructType, T.ArrayType))
+    yield path, data_type.typeName() if is_nested else data_type.simpleString()
     if isinstance(data_type, T.StructType):
         for field in data_type:
-            yield from type_names(field.dataType, (*path, field.name))
+            yield from type_names(field.dataType, (*path, field.metadata.get(INPUT_NAME, field.name)))
     elif isinstance(data_type, T.ArrayType):
         yield from type_names(data_type.elementType, (*path, ELEMENT))
+
+
+def _reads_as(stored: T.DataType, wanted: T.DataType) -> bool:
+    return set(type_names(stored)) <= set(type_names(wanted))
+
+
+def _converted(value: Column, old: T.DataType, new: T.DataType) -> Column:
+    if old == T.NullType():
+        return F.lit(None).cast(storable(new))
+    if storable(old) == storable(new):
+        return value
+    if isinstance(new, T.ArrayType):
+        return F.transform(value, lambda item: _converted(item, old.elementType, new.elementType))
+    if isinstance(new, T.StructType):
+        before = [field.dataType for field in old] + [T.NullType()] * (len(new) - len(old))
+        fields = (
+            _converted(value[name], old_type, field.dataType).alias(name)
+            for name, old_type, field in zip(storable(new).names, before, new)
+        )
+        return F.when(value.isNotNull(), F.struct(*fields))
+    is_nested = isinstance(storable(old), (T.StructType, T.ArrayType))
+    if new == T.VariantType():
+        return F.to_variant_object(value) if is_nested else value.cast(new)
+    if old == T.DoubleType():
+        # Whole numbers were most likely written as such before their field became double.
+        return F.regexp_replace(value.cast(new), r"\.0\z", "")
+    return F.to_json(value) if is_nested else value.cast(new)

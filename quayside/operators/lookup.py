@@ -64,13 +64,28 @@ class Lookup:
                 totals[f"bytes_of_{field.name}"] = f"sum({size})"
         self.table, found = measured(table, n_rows="count(*)", **totals)
         self.totals = {name: 0 if total is None else total for name, total in found.items()}
+        self._sizes = self.totals
 
     def where(self, condition: str) -> Lookup:
-        """The part of the table that satisfies ``condition``. It keeps the totals of the whole."""
-        part = copy.copy(self)
-        part.table = self.table.where(condition)
+        """The part of the table that satisfies ``condition``. It keeps the totals of the whole.
+
+        A part of a table that is too large to broadcast is measured anew, as it may well fit.
+        """
+        table = self.table.where(condition)
+        if self.fits(table.columns) or broadcast_limit(table.sparkSession) < 0:
+            part = copy.copy(self)
+            part.table = table
+        else:
+            part = Lookup(table, *self.keys)
+            part.totals = self.totals
         return part
 
+    def fits(self, names: Sequence[str]) -> bool:
+        """Whether these columns are known to be small enough for a broadcast."""
+        fixed = self._sizes["n_rows"] * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(names))
+        size = fixed + sum(self._sizes.get(f"bytes_of_{name}", 0) for name in names)
+        return size <= broadcast_limit(self.table.sparkSession)
+
     def attach(
         self,
         rows: DataFrame,
@@ -86,8 +101,10 @@ class Lookup:
         wanted = self.table.columns if columns is None else columns
         names = list(dict.fromkeys([*self.keys, *wanted]))
         side = self.table.selectExpr(*names)
-        if self._size(names) <= broadcast_limit(rows.sparkSession):
+        if self.fits(names):
             return rows.join(F.broadcast(side), self.keys, how)
+        if how in ("inner", "left_semi"):
+            rows = self.prune(rows)
         if salt is None:
             return rows.join(side.hint("merge"), self.keys, how)
         salted = rows.withColumn("_salt", salt)
@@ -96,14 +113,10 @@ class Lookup:
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """Drop the ``rows`` that have no match, if that is possible without shuffling them."""
-        if self._size(self.keys) > broadcast_limit(rows.sparkSession):
+        if not self.fits(self.keys):
             return rows
         return rows.join(F.broadcast(self.table.select(*self.keys)), self.keys, "left_semi")
 
-    def _size(self, names: Sequence[str]) -> int:
-        fixed = self.totals["n_rows"] * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(names))
-        return fixed + sum(self.totals.get(f"bytes_of_{name}", 0) for name in names)
-
 
 def _variable_size(field: T.StructField) -> str | None:
     if isinstance(field.dataType, (T.StringType, T.BinaryType)):

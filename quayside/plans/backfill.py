@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import storage
 from quayside.operators.lineage import Run
 from quayside.plans.csv_job import convert_csv_uploads
 from quayside.session import work_dir
+from quayside.sources.directory import list_outputs, list_uploads, open_uploads
 from quayside.sources.landing import Landing
-from quayside.sources.outputs import folder_summaries
+from quayside.sources.outputs import with_folder_summary
 from quayside.sources.tables import read_table
 
 
@@ -17,19 +19,29 @@ def backfill(landing: Landing, objects: DataFrame, output_root: str, run: Run) -
 
     ``objects`` lists the output root. Returns one row per folder written, with the ``reason``.
     """
-    newest = landing.of_format("csv").newest_per("output_dir").uploads
+    due = _due(landing.of_format("csv").readable().uploads, objects)
+    done = convert_csv_uploads(landing.with_uploads(due), output_root, run)
+    return done.files().select("output_dir", "upload_id", "source_file", "reason", "rows_written")
+
+
+def backfill_folder(spark: SparkSession, landing_area: str, output_root: str, run: Run) -> DataFrame:
+    """Backfill from a folder on storage, reading only the files whose output needs it."""
+    storage.require_apart(spark, landing_area, output_root)
+    uploads = list_uploads(spark, landing_area).where("format = 'csv'")
+    objects = list_outputs(spark, output_root)
+    concerned = uploads.join(_due(uploads, objects), "output_dir", "left_semi")
+    return backfill(open_uploads(concerned, landing_area), objects, output_root, run)
+
+
+def _due(uploads: DataFrame, objects: DataFrame) -> DataFrame:
+    """The uploads that are ahead of their folder, with the ``reason``."""
     reason = """CASE
         WHEN coalesce(n_data_files, 0) = 0 THEN 'missing'
         WHEN marked_at IS NULL THEN 'unfinished'
         WHEN marked_at < uploaded_at THEN 'stale'
     END AS reason"""
-    due = (
-        newest.join(folder_summaries(objects), "output_dir", "left")
-        .selectExpr(*newest.columns, reason)
-        .where("reason IS NOT NULL")
-    )
-    done = convert_csv_uploads(landing.with_uploads(due), output_root, run)
-    return done.files().select("output_dir", "upload_id", "source_file", "reason", "rows_written")
+    compared = with_folder_summary(uploads, objects, "n_data_files", "marked_at")
+    return compared.selectExpr(*uploads.columns, reason).where("reason IS NOT NULL")
 
 
 def backfill_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:

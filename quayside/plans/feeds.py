@@ -87,8 +87,8 @@ def merge_feed(
     ``target`` must be keyed by ``source_file``. A rerun, also after a stop, ends in the same rows.
     """
     scan = DeclaredScan(files.newest_per("source_file"), schema)
-    rows_removed = target.remove(scan.files)
-    rows_added = target.append(_dataset_rows(scan.typed_records("source_file"), run))
+    rows = _dataset_rows(scan.typed_records("source_file"), run)
+    rows_removed, rows_added = target.replace(scan.files, rows)
     return _reported(FeedLoad(scan.n_records, rows_added, rows_removed=rows_removed))
 
 

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.functions.paths import has_extension
-from quayside.logs import warn_about
 from quayside.operators.lineage import Run
-from quayside.operators.lookup import Lookup
-from quayside.plans.staging import stage_csv, with_status
+from quayside.plans.csv_job import convert_and_account
 from quayside.session import work_dir
-from quayside.sinks.folders import FolderSink
-from quayside.sources.csv_scan import CsvScan, schema_text
 from quayside.sources.gzip_scan import unpacked
 from quayside.sources.landing import Landing
 
@@ -23,19 +18,8 @@ def convert_archives(landing: Landing, output_root: str, run: Run) -> DataFrame:
     A damaged archive fails as a whole: none of its records is written, and no other file waits.
     """
     archives = unpacked(landing.where(has_extension("object_key", ".csv.gz")))
-    scan = CsvScan(archives.with_uploads(with_status(archives.uploads, "readable")))
-    files = Lookup(scan.schemas(), "upload_id")
-    due = files.where("status = 'written'")
-    with FolderSink(landing.uploads.sparkSession, output_root) as sink:
-        sink.publish(stage_csv(sink, scan.with_files(due), due.table, run))
-    warn_about("Damaged archives", files.table.where("NOT readable").select("object_key"), 20)
-    return files.table.select(
-        "upload_id",
-        "output_dir",
-        "status",
-        F.when(F.col("readable"), schema_text()).alias("schema_text"),
-        F.expr("IF(readable, n_records, NULL) AS rows_read"),
-    )
+    outcomes, _ = convert_and_account(archives, output_root, run)
+    return outcomes.select("upload_id", "output_dir", "status", "schema_text", "rows_read")
 
 
 def csv_gzip_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

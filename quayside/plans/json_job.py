@@ -8,19 +8,20 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from quayside import storage
 from quayside.functions.json_text import ELEMENT, Path
 from quayside.functions.nested import Nested
 from quayside.logs import logged_job
 from quayside.operators.checkpoints import observed
-from quayside.operators.fields import keep_fields
+from quayside.operators.fields import quoted
 from quayside.operators.json_records import with_record
-from quayside.operators.json_schema import infer_schema, type_names
+from quayside.operators.json_schema import infer_schema, storable, type_names
 from quayside.operators.lineage import PINNED_RUN, Run, with_processed_at
 from quayside.session import work_dir
-from quayside.sinks.datasets import write_parquet
+from quayside.sinks.evolving import EvolvingDataset
 from quayside.sources.directory import read_lines
 from quayside.sources.files import read_parquet
 from quayside.sources.persons import PERSON_FIELDS, PERSONS_DATASET, read_person_lines
@@ -75,22 +76,32 @@ def load_records(
     as_text: Collection[Path] = PERSON_TEXT_PATHS,
     schema: StructType | str | None = None,
     partition_by: Sequence[str] = (),
+    as_variant: Collection[Path] = (),
 ) -> JsonLoad:
     """Append the ``fields`` of the JSON records in column ``text``, and ``processed_at``.
 
     One pass finds the schema that fits all records and a second writes them, with no shuffle of
     the records. A field that no record has is skipped. Malformed lines are counted and left out.
-    Giving a ``schema`` saves the first pass, and keeps the types the same from run to run.
+    Giving a ``schema`` saves the first pass. Types widen over all runs into one dataset, and a field
+    without values takes whatever type the others give it. ``as_variant`` names the paths whose
+    field names are data.
     """
+    found = schema or infer_schema(lines, fields, as_text, as_variant)
+    found = StructType.fromDDL(found) if isinstance(found, str) else found
+    names = [name for name in fields if name in found.names and name.lower() != "processed_at"]
+    dataset = EvolvingDataset(lines.sparkSession, output_location, partition_by)
+    wanted = StructType([found[name] for name in names]).add("processed_at", TimestampNTZType())
+    types = dataset.make_room_for(wanted)
+    as_written = StructType([types[name] for name in names])
     parsed, counts = observed(
-        with_record(lines, schema or infer_schema(lines, fields, as_text), as_text),
+        with_record(lines, storable(as_written, rename=False) if names else as_written, as_text),
         n_records="count(record)",
         n_malformed="count_if(record IS NULL)",
     )
-    records = keep_fields(parsed.where("record IS NOT NULL").select("record.*"), fields)
+    values = (F.col(f"record.{quoted(n)}").cast(storable(types[n].dataType)) for n in names)
+    records = parsed.where("record IS NOT NULL").select(*values).toDF(*names)
     stamped = with_processed_at(records, run.processed_at)
-    _require_same_types(stamped.drop(*partition_by), output_location, len(partition_by))
-    rows_written = write_parquet(stamped, output_location, "append", partition_by)
+    rows_written = dataset.append(stamped)
     n_records, n_malformed = counts.get["n_records"], counts.get["n_malformed"]
     log.info("Read %d records", n_records)
     if n_malformed:
@@ -98,17 +109,22 @@ def load_records(
     return JsonLoad(stamped.schema, n_records, rows_written, n_malformed)
 
 
-def _require_same_types(rows: DataFrame, dataset: str, partition_depth: int) -> None:
-    """Refuse to append a field in another type, after which the dataset could not be read."""
-    spark = rows.sparkSession
-    data_files = f"{storage.literal(dataset)}/{'*=*/' * partition_depth}*.parquet"
-    if not storage.any_matching(spark, data_files):
-        return
-    stored = dict(type_names(read_parquet(spark, dataset).schema))
-    for path, name in type_names(rows.schema):
-        if stored.get(path, name) != name:
-            field = ".".join(step or "[]" for step in path)
-            raise ValueError(f"{field} is stored as {stored[path]}, not {name}; give a schema")
+def stored_fields(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every column, nested field and element of a stored dataset, as ``path`` and ``data_type``."""
+    rows = [
+        ("".join("[]" if step is ELEMENT else f".{step}" for step in path)[1:], name)
+        for path, name in type_names(read_parquet(spark, dataset).schema)
+        if path
+    ]
+    fields = spark.createDataFrame(rows, "path string, data_type string")
+    return fields.replace("timestamp_ntz", "timestamp", "data_type")
+
+
+def json_job_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the JSON job and return the nested schema that it stored, field by field."""
+    output = work_dir(spark, "persons")
+    load_records(read_person_lines(spark, tables_dir), output, PINNED_RUN)
+    return stored_fields(spark, output)
 
 
 def json_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

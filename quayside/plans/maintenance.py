@@ -25,7 +25,7 @@ def parquet_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded, dataset = read_table(spark, tables_dir, "staff_loaded"), work_dir(spark, "departments")
     for half in ("<", ">="):
         rows = loaded.where(f"processed_at {half} TIMESTAMP_NTZ '2024-07-01'")
-        write_parquet(rows, dataset, "append", partition_by=["department"])
+        write_parquet(rows.hint("rebalance", "department"), dataset, "append", ["department"])
     return read_parquet(spark, dataset, loaded.schema).select(*loaded.columns)
 
 

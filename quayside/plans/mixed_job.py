@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import storage
+from quayside.functions.value_paths import listed_values
 from quayside.logs import log_rows, logged_job, warn_about
 from quayside.operators.checkpoints import checkpointed
-from quayside.operators.lineage import Run
+from quayside.operators.lineage import LINEAGE_COLUMNS, PINNED_RUN, Run
 from quayside.operators.lookup import Lookup
 from quayside.operators.parts import Spread
-from quayside.plans.file_job import (
-    REPORT_COLUMNS,
-    convert_csv_file,
-    convert_parquet_file,
-    destination_of,
-)
+from quayside.plans.file_job import REPORT_COLUMNS, convert_csv_file, destination_of
 from quayside.plans.staging import stage_csv, stage_json, stage_parquet, with_status
 from quayside.session import scratch_space, work_dir
-from quayside.sinks.folders import FolderSink
+from quayside.sinks.converters import input_fields
+from quayside.sinks.folders import FolderSink, WrittenFolders
 from quayside.sources.csv_scan import CsvScan
 from quayside.sources.directory import read_file, read_landing
 from quayside.sources.json_scan import JsonScan
@@ -28,6 +28,10 @@ from quayside.sources.landing import Landing
 from quayside.sources.parquet_scan import parquet_files
 
 _OUTCOME = ("upload_id", "object_key", "source_file", "format", "output_dir", "status")
+_LISTED = (
+    "output_dir string, record_text string,"
+    " processed_at timestamp_ntz, source_file string, processing_job string"
+)
 
 
 def run_mixed_job(
@@ -47,41 +51,25 @@ def run_mixed_job(
             return _convert_file(spark, landing_area, output_root, run)
         storage.require_apart(spark, landing_area, output_root)
         report = convert_landing(read_landing(spark, landing_area), output_root, run)
-        return report.select(*REPORT_COLUMNS)
+        return report.select(*REPORT_COLUMNS, "truncated_columns")
 
 
 def _convert_file(spark: SparkSession, path: str, output_root: str, run: Run) -> DataFrame:
-    if path.lower().endswith(".csv"):
-        return convert_csv_file(spark, path, output_root, run).report(spark)
-    if path.lower().endswith(".parquet"):
-        return convert_parquet_file(spark, path, output_root, run).report(spark)
-    storage.require_apart(spark, path, destination_of(path, output_root))
+    if path.lower().endswith((".csv", ".csv.gz")):
+        report = convert_csv_file(spark, path, output_root, run).report(spark)
+        return report.withColumn("truncated_columns", F.array().cast("array<string>"))
+    storage.require_apart(spark, path, destination_of(spark, path, output_root))
     report = convert_landing(read_file(spark, path), output_root, run)
     if report.first().status == "failed":
-        raise ValueError(f"{path} is neither JSON Lines nor one object or array of objects")
-    return report.select(*REPORT_COLUMNS)
+        raise ValueError(f"{path} is not whole Parquet, JSON Lines, a JSON object or an array of such")
+    return report.select(*REPORT_COLUMNS, "truncated_columns")
 
 
 def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
     """Convert all uploads. The returned report, a row per upload, is also kept with the output."""
-    spark = landing.uploads.sparkSession
-    csv, json = CsvScan(landing.of_format("csv")), JsonScan(landing.of_format("json"))
-    files = _decide(csv.files, json.files, parquet_files(landing.of_format("parquet")))
-
-    def due(file_format: str) -> Lookup:
-        return files.where(f"status = 'written' AND format = '{file_format}'")
-
-    csv = csv.with_files(due("csv"))
-    spread = Spread.of(spark, files.totals["parquet_bytes"], files.totals["parquet_files"])
-    with FolderSink(spark, output_root) as sink:
-        written = sink.publish(
-            stage_csv(sink, csv, csv.schemas(), run)
-            .unionByName(stage_json(sink, json, due("json"), run))
-            .unionByName(stage_parquet(sink, landing, due("parquet").table, spread, run))
-        )
-
-    outcomes = files.table.selectExpr(*_OUTCOME, "n_records AS rows_read")
-    folders = written.folders.select("output_dir", "schema_text", "rows_written")
+    files, written = _convert(landing, output_root, run)
+    outcomes = files.selectExpr(*_OUTCOME, "n_records AS rows_read")
+    folders = written.folders.drop("rows_read", "n_parts")
     converted = outcomes.where("status = 'written'").join(folders, "output_dir")
     others = outcomes.where("status != 'written'").selectExpr("*", "0L AS rows_written")
     report = written.keep_report(others.unionByName(converted, allowMissingColumns=True))
@@ -91,16 +79,51 @@ def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
     return report
 
 
+def _convert(landing: Landing, output_root: str, run: Run) -> tuple[DataFrame, WrittenFolders]:
+    csv, json = CsvScan(landing.of_format("csv")), JsonScan(landing.of_format("json"))
+    with FolderSink(landing.uploads.sparkSession, output_root) as sink:
+        parquet, parquet_parts = _tried_parquet(sink, landing.of_format("parquet"), run)
+        files = _decide(csv.files, json.files, parquet)
+
+        def due(file_format: str) -> Lookup:
+            return files.where(f"status = 'written' AND format = '{file_format}'")
+
+        csv = csv.with_files(due("csv"))
+        return files.table, sink.publish(
+            stage_csv(sink, csv, csv.schemas(), run)
+            .unionByName(stage_json(sink, json, due("json"), run))
+            .unionByName(due("parquet").attach(parquet_parts, None, []))
+        )
+
+
+def _tried_parquet(sink: FolderSink, landing: Landing, run: Run) -> tuple[DataFrame, DataFrame]:
+    """Stage the Parquet files before any is chosen, since only decoding shows that one is whole."""
+    files = Lookup(parquet_files(landing).drop("columns"), "upload_id", n_bytes="sum(n_bytes)")
+    spread = Spread.of(sink.spark, files.totals["n_bytes"], files.totals["n_rows"])
+    with_footer = files.table.where("n_records IS NOT NULL")
+    parts = checkpointed(stage_parquet(sink, landing, with_footer, spread, run))
+    whole = parts.groupBy("upload_id").agg(F.expr("bool_and(file IS NOT NULL) AS is_whole"))
+    checked = files.table.join(whole, "upload_id", "left")
+    return checked.withColumn("n_records", F.expr("IF(is_whole, n_records, NULL)")), parts
+
+
 def _decide(csv: DataFrame, json: DataFrame, parquet: DataFrame) -> Lookup:
     """The files of all formats as one table, with the ``status`` of each."""
-    files = csv.unionByName(json, allowMissingColumns=True).unionByName(
-        parquet.drop("columns"), allowMissingColumns=True
-    )
-    return Lookup(
-        with_status(checkpointed(files), "n_records IS NOT NULL"),
-        "upload_id",
-        parquet_files="count_if(format = 'parquet')",
-        parquet_bytes="sum(IF(format = 'parquet', n_bytes, 0))",
+    if "readable" in csv.columns:
+        csv = csv.withColumn("n_records", F.expr("IF(readable, n_records, NULL)"))
+    files = csv.unionByName(json, allowMissingColumns=True)
+    files = files.unionByName(parquet, allowMissingColumns=True)
+    return Lookup(with_status(checkpointed(files), "n_records IS NOT NULL"), "upload_id")
+
+
+def _list_values(output_dir: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    columns = ((name, batch[field.name]) for name, field in input_fields(batch.schema))
+    return pa.record_batch(
+        {
+            "output_dir": pa.repeat(output_dir, len(batch)),
+            "record_text": listed_values(columns, len(batch)),
+            **{name: batch[name] for name in LINEAGE_COLUMNS},
+        }
     )
 
 
@@ -108,4 +131,13 @@ def ingest_mixed_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert every landed file by its format and say what became of it."""
     landing = Landing.from_tables(spark, tables_dir)
     report = convert_landing(landing, work_dir(spark, "mixed"), Run.starting())
-    return report.drop("object_key", "schema_text")
+    return report.select(*_OUTCOME, "rows_read", "rows_written").drop("object_key")
+
+
+def mixed_formats_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert every landed file and return the typed values stored for JSON and Parquet ones."""
+    landing = Landing.from_tables(spark, tables_dir)
+    files, written = _convert(landing, work_dir(spark, "mixed"), PINNED_RUN)
+    nested = files.where("status = 'written' AND format != 'csv'")
+    folders = written.folders.join(nested, "output_dir", "left_semi")
+    return replace(written, folders=folders).read(_list_values, _LISTED)

@@ -101,8 +101,8 @@ def upsert_persons(lines: DataFrame, table: KeyedDataset) -> Upsert:
     latest = stored(latest.drop("n_versions"), "delivered")
     changes = _newer_than_stored(latest.where("id IS NOT NULL"), table)
 
-    rows_updated = table.remove(changes)
-    rows_inserted = table.append(changes) - rows_updated
+    rows_updated, rows_added = table.replace(changes, changes)
+    rows_inserted = rows_added - rows_updated
     n_records, n_without_id = counts.get["n_records"], counts.get["n_without_id"]
     log.info("Read %d records and set aside %d without an id", n_records, n_without_id)
     log.info("Inserted %d persons and updated %d", rows_inserted, rows_updated)

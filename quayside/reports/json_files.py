@@ -97,6 +97,7 @@ def field_summary(lines: DataFrame) -> DataFrame:
     END AS data_type"""
     return (
         count_paths(lines)
+        .replace("decimal", "double", "kind")
         .groupBy(F.expr(f"substr(array_join({steps}, ''), 2) AS path"))
         .agg(
             F.expr("array_join(sort_array(collect_set(kind)), ',') AS kinds"),

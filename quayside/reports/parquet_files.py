@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.logs import warn_about
-from quayside.operators.checkpoints import checkpointed
+from quayside.session import work_dir
+from quayside.sinks.datasets import write_parquet
 from quayside.sources.landing import Landing
 from quayside.sources.parquet_scan import parquet_files, parquet_rows
 
@@ -24,13 +27,18 @@ def _current_parquet(spark: SparkSession, tables_dir: str) -> Landing:
     return Landing.from_tables(spark, tables_dir).of_format("parquet").current()
 
 
+def read_and_report(landing: Landing, readings: Mapping[str, str], report_path: str) -> DataFrame:
+    """Read files as one table, and store the full list of the unreadable ones at ``report_path``."""
+    rows, unreadable = parquet_rows(landing, readings)
+    if n_files := write_parquet(unreadable, report_path, "overwrite"):
+        warn_about(f"{n_files} unreadable Parquet files, all listed in {report_path}", unreadable)
+    return rows
+
+
 def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The contacts of all current Parquet files as one table. Unreadable files are logged."""
+    """The contacts of all current Parquet files as one table. Unreadable files are listed apart."""
     landing = _current_parquet(spark, tables_dir)
-    files = checkpointed(parquet_files(landing).drop("columns"))
-    warn_about("Unreadable Parquet files", files.where("n_records IS NULL").select("object_key"))
-    readable = landing.with_uploads(files.where("n_records IS NOT NULL"))
-    rows = parquet_rows(readable, CONTACT_READINGS)
+    rows = read_and_report(landing, CONTACT_READINGS, work_dir(spark, "unreadable"))
     return rows.withColumnsRenamed({"timestamp": "recorded_at", "tags": "n_tags"})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import posixpath
 import uuid
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 # Markers in the folder of a rewrite: its copy is complete, and the dataset has taken it over.
 _READY = "ready"
 _APPLIED = "applied"
+_LAYOUT = "layout.json"
 
 
 def write_parquet(
@@ -44,12 +46,10 @@ def rewrite_dataset(
 ) -> int:
     """Replace a dataset by ``change`` of itself and return the rows written.
 
-    With ``partition_by``, only the partitions for which ``change`` returns rows are replaced.
-
     An overwrite clears its folder before it reads, so the new rows are first written beside the
     dataset. If the run stops during the overwrite, the next one finishes it from that copy.
     """
-    finish_rewrite(spark, path, schema, partition_by)
+    finish_rewrite(spark, path)
     changed = change(read_or_empty(spark, path, schema))
     staging = storage.StagingFolder(spark, f"{_rewrite_prefix(spark, path)}{uuid.uuid4().hex}")
     try:
@@ -57,21 +57,22 @@ def rewrite_dataset(
     except Exception:
         staging.discard()
         raise
+    filesystem, layout = storage.arrow_location(f"{staging.path}/{_LAYOUT}")
+    with filesystem.open_output_stream(layout) as file:
+        file.write(json.dumps([changed.schema.jsonValue(), list(partition_by)]).encode())
     storage.touch(spark, f"{staging.path}/{_READY}")
-    rows_written = _apply(spark, staging.path, path, schema, partition_by)
+    rows_written = _apply(spark, staging.path, path)
     staging.discard()
     return rows_written
 
 
-def finish_rewrite(
-    spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
-) -> None:
+def finish_rewrite(spark: SparkSession, path: str) -> None:
     """Complete a rewrite of the dataset at ``path`` that was stopped halfway, if there is one."""
     pattern = f"{storage.literal(_rewrite_prefix(spark, path))}*/{_READY}"
     for folder in map(posixpath.dirname, storage.matching(spark, pattern)):
         if not storage.exists(spark, f"{folder}/{_APPLIED}"):
             log.warning("Restoring %s from %s, which is not needed afterwards", path, folder)
-            _apply(spark, folder, path, schema, partition_by)
+            _apply(spark, folder, path)
 
 
 def _rewrite_prefix(spark: SparkSession, path: str) -> str:
@@ -79,10 +80,11 @@ def _rewrite_prefix(spark: SparkSession, path: str) -> str:
     return f"{parent}/_{name}.rewrite-"
 
 
-def _apply(
-    spark: SparkSession, copy: str, path: str, schema: StructType | str, partition_by: Sequence[str]
-) -> int:
-    rows = read_parquet(spark, f"{copy}/rows", schema)
-    n_rows = write_parquet(rows, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
+def _apply(spark: SparkSession, copy: str, path: str) -> int:
+    filesystem, layout = storage.arrow_location(f"{copy}/{_LAYOUT}")
+    with filesystem.open_input_stream(layout) as file:
+        schema, partition_by = json.loads(file.read())
+    rows = read_parquet(spark, f"{copy}/rows", StructType.fromJson(schema))
+    n_rows = write_parquet(rows, path, "overwrite", partition_by, partitionOverwriteMode="static")
     storage.touch(spark, f"{copy}/{_APPLIED}")
     return n_rows

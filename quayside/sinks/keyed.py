@@ -1,8 +1,8 @@
-"""A Parquet dataset whose rows can be replaced by key without rewriting all of it."""
+"""A Parquet dataset whose rows can be replaced by key, at the cost of just what changes."""
 
 from __future__ import annotations
 
-import random
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,74 +10,83 @@ from pyspark.sql import types as T
 
 from quayside import storage
 from quayside.operators.lookup import Lookup, row_salt
-from quayside.sinks.datasets import finish_rewrite, rewrite_dataset, write_parquet
-from quayside.sources.files import read_or_empty
+from quayside.sinks.datasets import write_parquet
 
-MAX_SHARDS = 4096
+_DELTA, _BASE = "delta", "base"
 
 
 class KeyedDataset:
-    """A dataset in up to ``MAX_SHARDS`` subfolders, from which rows can be removed by ``key``.
+    """A dataset that is a numbered series of commits, none of which is ever rewritten.
 
-    Each task of an append adds its rows to one shard. So nothing is shuffled, a large key is
-    spread out as its input was, and rows that came together can be removed from few shards.
-
-    To replace rows, :meth:`remove` their keys and :meth:`append` the new ones: after a stop at
-    any point, doing both again gives the same dataset. One run may write at a time.
+    A commit has its rows in ``rows/commit=<n>`` and, in ``keys/commit=<n>``, the keys whose earlier
+    rows it replaces. It counts once its marker is in ``_commits``, so a run that stops has changed
+    nothing. Reading leaves out the replaced rows; :meth:`compact` ends that work by writing a new
+    base. One run may write at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, key: str):
         self._spark, self._path, self._key = spark, path.rstrip("/"), key
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._stored_schema = T.StructType([*self._schema]).add("shard", T.IntegerType())
-        if self._holds("*.parquet"):
-            raise ValueError(f"{path} has no shards; append its rows to a new dataset first")
-        finish_rewrite(spark, self._path, self._stored_schema, ["shard"])
+        if storage.any_matching(spark, f"{storage.literal(self._path)}/{{*.parquet,*=*}}"):
+            raise ValueError(f"{path} has no commits; append its rows to a new dataset first")
 
     def is_new(self) -> bool:
-        """Whether no row was ever appended."""
-        return not self._holds("shard=*")
+        """Whether nothing was ever committed."""
+        return not self._commits()
 
     def read(self) -> DataFrame:
-        return self._with_shard().drop("shard")
+        return self._current().select(*self._schema.names)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        shard = f"pmod({random.randrange(MAX_SHARDS)} + spark_partition_id(), {MAX_SHARDS})"
-        sharded = rows.selectExpr("*", f"{shard} AS shard")
-        return write_parquet(sharded, self._path, "append", ["shard"])
+        return self._commit(_BASE if self.is_new() else _DELTA, rows, rows.limit(0))
 
-    def remove(self, keys: DataFrame) -> int:
-        """Take out the rows of some distinct keys and return their number.
+    def replace(self, keys: DataFrame, rows: DataFrame) -> tuple[int, int]:
+        """In one commit, take out the rows of some distinct keys and add ``rows``.
 
-        A scan of the key column finds the shards that hold them, and only those are rewritten.
+        Returns how many rows went and came. Of the stored rows only the key column is read.
         """
         if self.is_new():
-            return 0
-        unwanted = Lookup(keys.selectExpr(self._key, "true AS is_unwanted"), self._key)
-        hits = (
-            unwanted.attach(self._with_shard(), row_salt(), how="left")
-            .groupBy("shard")
-            .agg(F.expr("count(is_unwanted) AS n_removed"), F.expr("count(*) AS n_rows"))
-            .where("n_removed > 0")
-            .collect()
-        )
-        thinned = ", ".join(str(hit.shard) for hit in hits if hit.n_removed < hit.n_rows)
-
-        def kept(rows: DataFrame) -> DataFrame:
-            return unwanted.attach(rows.where(f"shard IN ({thinned})"), row_salt(), [], "left_anti")
-
-        if thinned:
-            rewrite_dataset(self._spark, self._path, self._stored_schema, kept, ["shard"])
-        # Spark replaces only the partitions that it has rows for.
-        for hit in hits:
-            if hit.n_removed == hit.n_rows:
-                nothing = self._spark.createDataFrame([], self._schema).limit(0)
-                nothing.write.parquet(f"{self._path}/shard={hit.shard}", mode="overwrite")
-        return sum(hit.n_removed for hit in hits)
-
-    def _with_shard(self) -> DataFrame:
-        return read_or_empty(self._spark, self._path, self._stored_schema)
-
-    def _holds(self, pattern: str) -> bool:
-        return storage.any_matching(self._spark, f"{storage.literal(self._path)}/{pattern}")
+            return 0, self.append(rows)
+        unwanted = Lookup(keys.select(self._key), self._key)
+        n_removed = unwanted.attach(self._current(), F.col("_row_salt"), [], "left_semi").count()
+        return n_removed, self._commit(_DELTA, rows, unwanted.table)
+
+    def compact(self) -> int:
+        """Write the current rows as a new base, after which earlier commits are no longer read."""
+        return self._commit(_BASE, self.read().hint("rebalance"))
+
+    def _commit(self, kind: str, rows: DataFrame, keys: DataFrame | None = None) -> int:
+        number = max(self._commits(), default=0) + 1
+        if kind == _DELTA:
+            keys.select(self._key).write.parquet(self._folder("keys", number), mode="overwrite")
+        n_rows = write_parquet(rows, self._folder("rows", number), "overwrite")
+        storage.touch(self._spark, f"{self._path}/_commits/{number:012d}.{kind}")
+        return n_rows
+
+    def _commits(self) -> list[int]:
+        """The numbers of the latest base and of the commits since."""
+        numbers = []
+        for marker in storage.matching(self._spark, f"{storage.literal(self._path)}/_commits/*"):
+            number, kind = posixpath.basename(marker).split(".")
+            numbers = [*(numbers if kind == _DELTA else ()), int(number)]
+        return numbers
+
+    def _current(self) -> DataFrame:
+        commits = self._commits()
+        if not commits:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        rows = self._read("rows", self._schema, commits).withColumn("_row_salt", row_salt())
+        if len(commits) == 1:
+            return rows
+        keys = self._read("keys", [self._schema[self._key]], commits[1:])
+        latest = Lookup(keys.groupBy(self._key).agg(F.max("commit").alias("_since")), self._key)
+        return latest.attach(rows, F.col("_row_salt"), how="left").where("(commit < _since) IS NOT TRUE")
+
+    def _read(self, what: str, fields, commits: list[int]) -> DataFrame:
+        reader = self._spark.read.schema(T.StructType([*fields]).add("commit", T.LongType()))
+        stored = reader.parquet(storage.literal(f"{self._path}/{what}"))
+        return stored.where(F.col("commit").between(commits[0], commits[-1]))
+
+    def _folder(self, what: str, number: int) -> str:
+        return f"{self._path}/{what}/commit={number}"

@@ -10,15 +10,63 @@ from pyspark.sql import functions as F
 
 from quayside.functions import csv_cells
 from quayside.functions.cell_types import first_type, fitting_types, typed_value
+from quayside.operators.checkpoints import measured
 from quayside.operators.lookup import Lookup
 from quayside.sources.landing import Landing, content_lines, line_block
 
+# A header is nearly always among these first lines, which spares a second look for it.
+_OPENING_LINES = 8
+
 
 def current_csv(spark: SparkSession, tables_dir: str) -> Landing:
     """The newest version of each CSV file."""
     return Landing.from_tables(spark, tables_dir).of_format("csv").current()
 
 
+def with_heads(landing: Landing) -> DataFrame:
+    """The uploads with their header's ``text`` and the other columns of :func:`line_totals`."""
+    if landing.splits:
+        return landing.uploads.selectExpr("* EXCEPT (head)", "head.*")
+    selected = Lookup(landing.uploads, "upload_id")
+    lines = content_lines(landing.lines_of(selected))
+    files, late = measured(
+        selected.table.join(line_totals(lines), "upload_id", "left"),
+        last_header="max(IF(text IS NULL, header_line, NULL))",
+    )
+    if late["last_header"] is None:
+        return files
+    places = files.where("text IS NULL").selectExpr("upload_id", "header_line AS line_no")
+    lines = lines.where(F.col("line_no") <= late["last_header"])
+    texts = Lookup(places, "upload_id", "line_no").attach(lines, salt=None)
+    files = files.join(texts.selectExpr("upload_id", "text AS late_text"), "upload_id", "left")
+    return files.withColumn("text", F.coalesce("text", "late_text")).drop("late_text")
+
+
+def line_totals(lines: DataFrame) -> DataFrame:
+    """``header_line``, ``last_line``, ``n_records``, ``n_bytes`` and, if early, the header's ``text``.
+
+    An aggregate of strings would sort all lines. As a key of the grouping, the text of the first
+    few goes through a hash aggregate with the numbers.
+    """
+    return (
+        lines.groupBy("upload_id", F.expr(f"IF(line_no <= {_OPENING_LINES}, text, NULL) AS opening"))
+        .agg(
+            F.expr("min(line_no) AS first_line"),
+            F.expr("max(line_no) AS last_line"),
+            F.expr("count(*) AS n_lines"),
+            F.expr("sum(octet_length(text) + 1) AS n_bytes"),
+        )
+        .groupBy("upload_id")
+        .agg(
+            F.expr("min(first_line) AS header_line"),
+            F.expr("max(last_line) AS last_line"),
+            F.expr("min_by(opening, first_line) AS text"),
+            F.expr("sum(n_lines) - 1 AS n_records"),
+            F.expr("sum(n_bytes) AS n_bytes"),
+        )
+    )
+
+
 class CsvScan:
     """The uploads of a landing selection, read as CSV with a header.
 
@@ -37,15 +85,8 @@ class CsvScan:
         detect_separator: bool = False,
         derived: Mapping[str, Column] | None = None,
     ):
-        self._lines = content_lines(landing.lines)
-        heads = self._lines.groupBy("upload_id").agg(
-            F.expr("min(line_no) AS header_line"),
-            F.expr("max(line_no) AS last_line"),
-            F.expr("min_by(text, line_no) AS text"),
-            F.expr("count(*) - 1 AS n_records"),
-            F.expr("sum(octet_length(text) + 1) AS n_bytes"),
-        )
-        files = landing.uploads.join(heads, "upload_id", "left")
+        self.landing = landing
+        files = with_heads(landing)
         if detect_separator:
             files = files.withColumn("separator", csv_cells.likely_separator("text"))
             self._layout = ["header_line", "separator"]
@@ -88,7 +129,9 @@ class CsvScan:
 
     def records(self, *file_columns: str) -> DataFrame:
         """One row per record, with its ``text``, written ``cells`` and some columns of its file."""
-        lines = self._files.attach(self._lines, line_block(), [*self._layout, *file_columns])
+        lines = self.landing.splits.lines(self.files) if self.landing.splits else self.landing.lines
+        columns = [*self._layout, *file_columns]
+        lines = self._files.attach(content_lines(lines), line_block(), columns)
         return lines.where("line_no > header_line").withColumn("cells", self._split)
 
     def columns(self, records: DataFrame | None = None, **aggregates: Column) -> DataFrame:

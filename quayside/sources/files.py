@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.storage import exists, is_file, literal
 
 
+def is_passed_over(path: str) -> bool:
+    """Whether Spark's readers would ignore a file because of its name, or fail on it."""
+    return bool(re.search(r"\A[_.]|:|\._COPYING_\Z", path.rpartition("/")[2]))
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options
 ) -> DataFrame:
@@ -16,10 +23,13 @@ def read_csv(
     Types are inferred from all values; giving a ``schema`` saves that pass. A file whose header
     differs from the others' is an error, where Spark would by default mix up its columns.
     """
+    one_file = is_file(spark, path)
+    if one_file and is_passed_over(path):
+        raise ValueError(f"Spark's CSV reader cannot read {path}; leave out the schema and options")
     defaults = {
         "header": True,
         "inferSchema": schema is None,
-        "enforceSchema": is_file(spark, path),
+        "enforceSchema": one_file,
         "timeZone": "UTC",
     }
     return spark.read.options(**{**defaults, **options}).csv(literal(path), schema=schema)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,8 +10,8 @@ import pyarrow as pa
 
 from quayside.operators.checkpoints import stored
 from quayside.sources.landing import Landing
+from quayside.sources.text_splits import BROKEN_ARCHIVE, line_chunks, split_lines
 
-_CHUNK_BYTES = 8 << 20
 _SCHEMA = "upload_id bigint, line_no bigint, line_text string"
 
 # An archive that was read to its checksum ends with a row of this number, which no line has.
@@ -39,21 +38,20 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     {
                         "upload_id": pa.repeat(upload_id, len(lines)),
                         "line_no": np.arange(first_line, first_line + len(lines), dtype=np.int64),
-                        "line_text": pa.array(lines, pa.string()),
+                        "line_text": lines,
                     }
                 )
 
 
-def _chunks(content: pa.Buffer) -> Iterator[tuple[int, list[str]]]:
+def _chunks(content: pa.Buffer) -> Iterator[tuple[int, pa.Array]]:
     if not content.size:
         return
     line_no = 1
     try:
         with gzip.open(pa.BufferReader(content)) as archive:
-            while chunk := archive.read(_CHUNK_BYTES) + archive.readline():
-                lines = chunk.decode(errors="replace").removesuffix("\n").split("\n")
+            for lines in map(split_lines, line_chunks(archive)):
                 yield line_no, lines
                 line_no += len(lines)
-    except (gzip.BadGzipFile, EOFError, zlib.error):
+    except BROKEN_ARCHIVE:
         return
-    yield _END_OF_ARCHIVE, [""]
+    yield _END_OF_ARCHIVE, pa.array([""])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.checkpoints import checkpointed
+from quayside.operators.checkpoints import checkpointed, stored
 from quayside.operators.json_records import with_is_object
 from quayside.operators.lookup import Lookup, hash_salt
 from quayside.operators.ordering import Running
@@ -36,9 +36,13 @@ class JsonScan:
     """
 
     def __init__(self, landing: Landing):
-        self._lines = content_lines(landing.lines).select("upload_id", "line_no", "text")
         uploads = Lookup(landing.uploads, "upload_id")
-        outlined = _outlines(landing.with_uploads(uploads.table), uploads.prune(self._lines))
+        lines = landing.lines_of(uploads)
+        if landing.splits is None and not uploads.fits(uploads.keys):
+            # Selecting takes a shuffle of all formats' lines, which later passes should not repeat.
+            lines = stored(uploads.attach(lines, line_block(), [], "left_semi"), "json-lines")
+        self._lines = content_lines(lines).select("upload_id", "line_no", "text")
+        outlined = _outlines(landing.with_uploads(uploads.table), self._lines)
         outlines = Lookup(outlined, "upload_id", n_bytes="sum(n_bytes)")
         self.n_files: int = outlines.totals["n_rows"]
         self.n_bytes: int = outlines.totals["n_bytes"]
@@ -77,9 +81,11 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
     """Sort the uploads into JSON ``lines``, text whose records may be ``spanning``, and neither.
 
     Text that starts with no bracket or leaves a brace open is ruled out here, so that a line cut
-    off early in a large file does not turn all the rest into one record.
+    off early in a large file does not turn all the rest into one record. So is text with more
+    lines that open an object than lines after which one may come, as in damaged JSON Lines.
     """
     has_loose_braces = "NOT is_object AND (contains(text, '{') OR contains(text, '}'))"
+    last_character = f"right(rtrim({_WHITE_SPACE}, text), 1)"
     found = (
         with_is_object(lines)
         .selectExpr(
@@ -88,6 +94,7 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
             "is_object",
             "octet_length(text) AS n_bytes",
             f"ascii(IF(text >= '!', text, ltrim({_WHITE_SPACE}, text))) AS opener",
+            f"NOT is_object AND {last_character} IN ('[', ',', ':') AS expects_value",
             f"IF({has_loose_braces}, {_BRACES}, '') AS braces",
         )
         .groupBy("upload_id")
@@ -96,6 +103,7 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
             F.expr("max(line_no) AS last_line"),
             F.expr("sum(n_bytes) AS n_bytes"),
             F.expr("bool_and(is_object) AS all_objects"),
+            F.expr("count_if(opener = ascii('{')) - count_if(expects_value) AS n_outermost"),
             F.expr("min_by(opener, IF(opener = 0, NULL, line_no)) AS opener"),
             F.expr("sum(length(braces) - 2 * length(replace(braces, '{', ''))) AS balance"),
         )
@@ -103,7 +111,7 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
     outline = """CASE
         WHEN is_binary THEN NULL
         WHEN all_objects IS NOT FALSE THEN 'lines'
-        WHEN opener IN (ascii('{'), ascii('[')) AND balance = 0 THEN 'spanning'
+        WHEN opener IN (ascii('{'), ascii('[')) AND balance = 0 AND n_outermost <= 1 THEN 'spanning'
     END AS outline"""
     return (
         landing.uploads.join(found, "upload_id", "left")

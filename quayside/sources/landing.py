@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import paths
+from quayside.logs import warn_about
 from quayside.operators.checkpoints import checkpointed
 from quayside.operators.lookup import Lookup
 from quayside.operators.ordering import last_per
 from quayside.sources.tables import read_table
+from quayside.sources.text_splits import TextSplits
 
 # Versions of a file are ordered by these columns.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
@@ -56,14 +58,15 @@ class Landing:
     """A selection of landed files.
 
     ``uploads`` has one row per stored version of a selected file. ``lines`` and ``blobs`` hold
-    at least their content; the readers leave out whatever belongs to other files. ``root`` is the
-    folder in which the files themselves lie, if they were read from one.
+    at least their content; the readers leave out whatever belongs to other files. If the files
+    lie in a folder, that is ``root``, and their text is read from its ``splits``.
     """
 
     uploads: DataFrame
     lines: DataFrame
     blobs: DataFrame
     root: str | None = None
+    splits: TextSplits | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> Landing:
@@ -92,6 +95,23 @@ class Landing:
         """The newest version of each file."""
         return self.newest_per("object_key")
 
+    def readable(self) -> Landing:
+        """Leave out, with a warning, the files of a folder that are not whole or not UTF-8."""
+        if self.splits is None:
+            return self
+        warn_about("Damaged files", self.uploads.where("NOT readable").select("object_key"))
+        return self.where("readable")
+
+    def all_readable(self) -> Landing:
+        """The files of a folder, or an error if one is not whole or not UTF-8."""
+        if damaged := self.uploads.where("NOT readable").first():
+            raise ValueError(f"{damaged.object_key} is a broken archive or not UTF-8")
+        return self
+
+    def lines_of(self, selection: Lookup) -> DataFrame:
+        """The lines of some uploads, and of as few others as is possible without a shuffle."""
+        return self.splits.lines(selection.table) if self.splits else selection.prune(self.lines)
+
     def narrowed_to(self, uploads: DataFrame) -> Landing | None:
         """Select a batch of uploads; None if it is empty.
 
@@ -104,7 +124,9 @@ class Landing:
         if len(ids) > _MAX_PUSHED_IDS:
             return self.with_uploads(uploads)
         listed = f"upload_id IN ({', '.join(str(row.upload_id) for row in ids)})"
-        return Landing(uploads, self.lines.where(listed), self.blobs.where(listed), self.root)
+        return replace(
+            self, uploads=uploads, lines=self.lines.where(listed), blobs=self.blobs.where(listed)
+        )
 
     def selected_blobs(self, *upload_columns: str) -> DataFrame:
         """The ``content`` of the selected binary files, with some columns of their upload."""

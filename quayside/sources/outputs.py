@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.paths import MARKER, top_folder
+from quayside.functions.paths import MARKER, stored_dir, top_folder
 from quayside.operators.lookup import Lookup, hash_salt
 
 
@@ -36,6 +36,11 @@ def folder_summaries(objects: DataFrame) -> DataFrame:
 
 
 def with_folder_summary(files: DataFrame, objects: DataFrame, *columns: str) -> DataFrame:
-    """Add to each file some ``columns`` of its folder's summary; null if there is no folder."""
-    folders = Lookup(folder_summaries(objects).select("output_dir", *columns), "output_dir")
-    return folders.attach(files, hash_salt("object_key"), how="left")
+    """Add to each file some ``columns`` of its folder's summary; null if there is no folder.
+
+    A folder is found under its full name or under the shortened one that a long name is stored as.
+    """
+    as_stored = stored_dir("output_dir").alias("stored_dir")
+    folders = Lookup(folder_summaries(objects).select(as_stored, *columns), "stored_dir")
+    found = folders.attach(files.select("*", as_stored), hash_salt("object_key"), how="left")
+    return found.drop("stored_dir")

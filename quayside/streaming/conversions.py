@@ -1,4 +1,4 @@
-"""Converting CSV files as they arrive, going by notifications or by watching a folder."""
+"""Converting CSV files as their notifications arrive."""
 
 from __future__ import annotations
 
@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside import storage
 from quayside.operators.lineage import JOB_NAME, Run
 from quayside.operators.lookup import Lookup
 from quayside.plans.csv_job import convert_csv_uploads
-from quayside.session import scratch_space, work_dir
-from quayside.sources.directory import CSV_NAMES, read_arrivals
+from quayside.session import work_dir
 from quayside.sources.landing import Landing, newest_per
-from quayside.sources.tables import ANY_FILE_AGE, stream_table
+from quayside.sources.tables import stream_table
 from quayside.streaming.batches import BatchTable, for_each_batch
 
+# The ledger makes the order of notifications irrelevant, so a backlog can be committed in steps.
+NOTIFICATION_FILES_PER_BATCH = 100
+
 _LEDGER = (
     "output_dir string, upload_id bigint, uploaded_at timestamp_ntz, source_file string,"
     " schema_text string, n_rows bigint"
 )
-_ARRIVALS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _ledger(output_root: str) -> BatchTable:
@@ -73,40 +73,8 @@ def read_conversions(spark: SparkSession, output_root: str) -> DataFrame:
 
 def ingest_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream all notifications, convert the announced CSV files and describe the folders."""
-    root, deliveries = work_dir(spark, "arrived"), stream_table(spark, tables_dir, "upload_events")
+    root = work_dir(spark, "arrived")
+    deliveries = stream_table(spark, tables_dir, "upload_events", NOTIFICATION_FILES_PER_BATCH)
     output, checkpoint = f"{root}/output", f"{root}/checkpoint"
     convert_on_notification(deliveries, tables_dir, output, checkpoint).awaitTermination()
     return read_conversions(spark, output)
-
-
-def watch_folder(
-    spark: SparkSession,
-    landing_area: str,
-    output_root: str,
-    checkpoint: str,
-    job_name: str = JOB_NAME,
-    every: str | None = None,
-    files_per_batch: int = 1_000,
-) -> StreamingQuery:
-    """Convert each CSV file that appears below a folder, where there are no notifications.
-
-    Spark's file stream reports a path once and ignores empty files. A backfill picks up those
-    and the files that were uploaded again.
-    """
-    storage.require_apart(spark, landing_area, output_root)
-    arrivals = spark.readStream.load(
-        storage.literal(landing_area),
-        format="binaryFile",
-        schema=_ARRIVALS,
-        recursiveFileLookup=True,
-        pathGlobFilter=CSV_NAMES,
-        maxFileAge=ANY_FILE_AGE,
-        maxFilesPerTrigger=files_per_batch,
-    ).drop("content")
-
-    def convert(files: DataFrame, batch_id: int) -> None:
-        with scratch_space(files.sparkSession):
-            if (landing := read_arrivals(files, landing_area)) is not None:
-                convert_csv_uploads(landing, output_root, Run.starting(job_name))
-
-    return for_each_batch(arrivals, convert, checkpoint, every)

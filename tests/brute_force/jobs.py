@@ -6,11 +6,13 @@ from datetime import timedelta
 from types import SimpleNamespace
 
 from tests.brute_force.parsing import (
+    Numeral,
     content_of,
     inferred_type,
     spelled,
     split_rfc_record,
     text_at,
+    type_family,
     value_of,
 )
 from tests.brute_force.tables import LINEAGE, PINNED, Csv, feed_of, grouped, newest, output_dir_of
@@ -34,6 +36,83 @@ def ingest_mixed_formats(tables):
         yield u.id, u.name, u.format, u.output_dir, status, u.n_records, rows_written
 
 
+def _json_type(values, numbers):
+    """The one type of some JSON values; ``numbers`` are the types that numerals may get."""
+    found = {type(value) for value in values if value is not None}
+    if found == {Numeral}:
+        texts = [value.text for value in values if value is not None]
+        return next(t for t in numbers if all(value_of(text, t) is not None for text in texts))
+    names = {dict: "struct", list: "array", bool: "boolean"}
+    return names.get(found.pop(), "string") if len(found) == 1 else "string"
+
+
+def _json_types(values, numbers, as_text=(), path=()):
+    """The type of each path at and below some values. None stands for an array's elements."""
+    data_type = _json_type(values, ["string"] if path in as_text else numbers)
+    types, values = {path: data_type}, [value for value in values if value is not None]
+    if data_type == "array":
+        types |= _json_types([v for items in values for v in items], numbers, as_text, (*path, None))
+    for name in {name for value in values for name in value} if data_type == "struct" else ():
+        types |= _json_types([v.get(name) for v in values], numbers, as_text, (*path, name))
+    return types
+
+
+def json_job_schema(tables):
+    kept = ("id", "name", "bio", "terms")
+    records = [{n: v for n, v in p.record.items() if n in kept} for p in tables.persons]
+    as_text = [("id",), ("name",), ("bio", "birthday"), ("bio", "gender"), ("terms", None, "start")]
+    yield "processed_at", "timestamp"
+    types = _json_types(records, ["bigint", "double"], as_text)
+    for path, data_type in types.items():
+        if data_type == "struct" and not any(other[:-1] == path for other in types):
+            data_type = "string"
+        if path:
+            yield "".join("[]" if step is None else f".{step}" for step in path)[1:], data_type
+
+
+def _parquet_types(fields, path=()):
+    types = {}
+    for name, stored in fields:
+        types[(*path, name)] = family = type_family(stored)
+        if family == "array":
+            types |= _parquet_types([(None, stored.value_type)], (*path, name))
+        elif family == "struct":
+            types |= _parquet_types([(f.name, f.type) for f in stored], (*path, name))
+    return types
+
+
+def _listed(value, types, path=(), shown=""):
+    data_type = types.get(path, "struct")
+    if value is None:
+        return
+    if data_type == "struct":
+        for name, item in value.items():
+            yield from _listed(item, types, (*path, name), f"{shown}.{name}" if path else name)
+        return
+    if data_type == "array":
+        for i, item in enumerate(value):
+            yield from _listed(item, types, (*path, None), f"{shown}[{i}]")
+        value = len(value)
+    elif data_type == "string" or isinstance(value, Numeral):
+        value = value_of(text_at(value), data_type)
+    elif data_type == "timestamp" and value.tzinfo:
+        value = value.replace(tzinfo=None) - value.utcoffset()
+    yield f"{shown}:{data_type}={'' if data_type == 'other' else spelled(value)}"
+
+
+def mixed_formats_rows(tables):
+    for u in newest([u for u in tables.uploads if u.n_records is not None], "output_dir"):
+        if u.format == "json":
+            records, types = u.json[1], _json_types(u.json[1], ["bigint", "decimal", "double"])
+        elif u.format == "parquet":
+            records = u.parquet.to_pylist()
+            types = _parquet_types([(f.name, f.type) for f in u.parquet.schema])
+        else:
+            continue
+        for record in records:
+            yield u.output_dir, "|".join(sorted(_listed(record, types))), PINNED, u.name, "ingest"
+
+
 def csv_gzip_to_parquet(tables):
     readable = {}
     for u in tables.uploads:

@@ -109,6 +109,23 @@ def spelled(value):
     return value.isoformat() if isinstance(value, date) else "" if value is None else str(value)
 
 
+def type_family(stored):
+    families = {
+        "u?int64": "bigint",
+        "u?int": "int",
+        "float|double": "double",
+        "decimal": "decimal",
+        "(large_|dictionary<values=)?string": "string",
+        "bool": "boolean",
+        "date": "date",
+        "timestamp": "timestamp",
+        "(large_)?list": "array",
+        "struct": "struct",
+        "": "other",
+    }
+    return next(family for start, family in families.items() if re.match(start, str(stored)))
+
+
 @dataclass(frozen=True)
 class Numeral:
     text: str

@@ -12,6 +12,7 @@ from tests.brute_force.parsing import (
     inferred_type,
     split_line,
     text_at,
+    type_family,
     value_of,
 )
 from tests.brute_force.tables import Csv, grouped, newest
@@ -32,7 +33,7 @@ def route_outputs(tables):
 
 def count_input(tables):
     for key, uploads in grouped(tables.select(current=True), lambda u: (u.feed, u.format)).items():
-        counts = [u.n_records for u in uploads]
+        counts = [u.n_stated for u in uploads]
         yield *key, len(counts), counts.count(None), sum(filter(None, counts))
 
 
@@ -233,27 +234,13 @@ def parquet_scan(tables):
 
 
 def parquet_schema_conflicts(tables):
-    families = {
-        "u?int64": "bigint",
-        "u?int": "int",
-        "float|double": "double",
-        "decimal": "decimal",
-        "(large_|dictionary<values=)?string": "string",
-        "bool": "boolean",
-        "date": "date",
-        "timestamp": "timestamp",
-        "(large_)?list": "array",
-        "struct": "struct",
-        "": "other",
-    }
     found = defaultdict(lambda: defaultdict(list))
     for u in tables.select("parquet", current=True):
-        for field in [] if u.parquet is None else u.parquet.schema:
-            family = next(f for start, f in families.items() if re.match(start, str(field.type)))
-            found[u.feed, field.name][family].append(u)
+        for field in [] if u.footer is None else u.footer.schema_arrow:
+            found[u.feed, field.name][type_family(field.type)].append(u)
     for column, by_type in found.items():
         for family, uploads in by_type.items():
-            n_rows, first = sum(u.n_records for u in uploads), min(u.id for u in uploads)
+            n_rows, first = sum(u.n_stated for u in uploads), min(u.id for u in uploads)
             yield *column, family, len(uploads), n_rows, first, len(by_type) > 1
 
 

@@ -90,14 +90,28 @@ class Upload:
         return None
 
     @cached_property
-    def parquet(self):
+    def footer(self):
         if not (self.blob or b"").startswith(b"PAR1"):
             return None
         try:
-            return pq.ParquetFile(pa.BufferReader(self.blob)).read()
+            return pq.ParquetFile(pa.BufferReader(self.blob))
         except (pa.ArrowException, OSError, UnicodeDecodeError):
             return None
 
+    @cached_property
+    def parquet(self):
+        try:
+            return self.footer and self.footer.read()
+        except (pa.ArrowException, OSError):
+            return None
+
+    @property
+    def n_stated(self):
+        """The records, for a Parquet file as far as its footer tells."""
+        if self.format == "parquet":
+            return self.footer and self.footer.metadata.num_rows
+        return self.n_records
+
     @property
     def n_records(self):
         if self.format == "csv":

@@ -8,19 +8,19 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from quayside.operators.lineage import LINEAGE_COLUMNS, Run
-from quayside.plans import file_job, json_job
+from quayside.plans import file_job
 from quayside.plans.csv_job import run_csv_job
 from quayside.plans.file_job import append_csv_folder, convert_csv_file
 from quayside.plans.json_job import run_json_job
 from quayside.plans.mixed_job import run_mixed_job
+from quayside.sinks import evolving
 from quayside.sinks.datasets import write_parquet
-from quayside.sources import directory, parquet_scan
+from quayside.sources import parquet_scan
 from quayside.sources.files import read_parquet
 from tests.awkward import BOM, parquet_bytes
-from tests.helpers import assert_same_rows, plan_of, put_files, settings, stored_rows
+from tests.helpers import assert_same_rows, plan_of, put_files, snapshot, stored_rows
 
 WHEN = datetime(2025, 3, 4, 5, 6, 7)
 RUN = Run("nightly", WHEN)
@@ -49,7 +49,7 @@ def written_plans(monkeypatch):
         plans.append(plan_of(df))
         return write_parquet(df, *arguments)
 
-    for module in (file_job, json_job):
+    for module in (file_job, evolving):
         monkeypatch.setattr(module, "write_parquet", recording)
     return plans
 
@@ -138,6 +138,8 @@ def test_each_file_of_a_folder_keeps_its_own_schema(spark, tmp_path):
             ("staff.csv", STAFF_SCHEMA, 3, 3),
             ("a/b c/t+%41.CSV", "n:decimal,day:date,at:timestamp,ok:boolean", 1, 1),
             ("empty.csv", "", 0, 0),
+            ("old/staff.csv", "gone:int", 1, 0),
+            ("notes.txt", None, None, 0),
         ],
     )
     rows = read_parquet(spark, f"{tmp_path}/out %20/t+%41_processed")
@@ -147,25 +149,6 @@ def test_each_file_of_a_folder_keeps_its_own_schema(spark, tmp_path):
     )
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(directory, "_SMALL_FILE_BYTES", 100)
-    texts = {"a.csv": [f"line {n}" * (n % 3) for n in range(2000)], "b.csv": ["x\ry", "z\r"]}
-    folder = put_files(tmp_path, {name: "\n".join(lines) for name, lines in texts.items()})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        landing = directory.read_landing(spark, folder)
-    assert_same_rows(
-        landing.lines.join(landing.uploads, "upload_id")["object_key", "line_no", "line_text"],
-        [(name, *line) for name, lines in texts.items() for line in enumerate(lines, 1)],
-    )
-
-
-def test_a_file_that_goes_away_is_not_taken_for_an_empty_one(spark, tmp_path, monkeypatch):
-    listed = directory.list_objects(spark, put_files(tmp_path / "before", {"a.csv": STAFF}))
-    monkeypatch.setattr(directory, "list_objects", lambda *arguments: listed)
-    with pytest.raises(FileNotFoundError, match="a.csv went away"):
-        directory.read_landing(spark, put_files(tmp_path / "after", {"b.csv": STAFF}))
-
-
 def test_files_with_one_header_are_appended_under_their_own_names(spark, tmp_path):
     folder = put_files(tmp_path / "in", {"a b+%.csv": "k,n\nx,1", "c.csv": "k,n\ny,2"})
     assert append_csv_folder(spark, folder, f"{tmp_path}/out", RUN, partition_by=["k"]) == 2
@@ -238,13 +221,13 @@ def test_a_large_parquet_file_is_checked_and_written_in_pieces(spark, tmp_path,
 def test_a_single_file_of_any_format_is_converted(spark, tmp_path, name, content):
     put_files(tmp_path, {name: content, "other.json": '{"n": 2}'})
     report = run_mixed_job(spark, "any", f"{tmp_path}/{name}", str(tmp_path), WHEN)
-    assert_same_rows(report.drop("schema_text"), [(name, "a_processed/", "written", 1, 1)])
+    assert_same_rows(report.drop("schema_text", "truncated_columns"), [(name, "a_processed/", "written", 1, 1)])
     assert stored_rows(tmp_path / "a_processed") == [(1, WHEN, name, "any")]
 
 
 def test_a_single_unreadable_file_fails_the_run(spark, tmp_path):
     put_files(tmp_path, {"a.json": "{\n}\n{\n}"})
-    with pytest.raises(ValueError, match="neither JSON Lines"):
+    with pytest.raises(ValueError, match="not whole Parquet, JSON Lines"):
         run_mixed_job(spark, "any", f"{tmp_path}/a.json", f"{tmp_path}/out")
 
 
@@ -253,7 +236,7 @@ def test_the_json_job_keeps_four_fields_nested_and_appends(spark, tmp_path, writ
     second = {"id": "p2", "terms": [{"district": "at-large", "start": "1990"}]}
     files = {
         "persons.json/a.json": f"{json.dumps(first)}\n\nnot json",
-        "persons.json/year=2024/deep/b.txt": json.dumps(second),
+        "persons.json/year=2024/_deep/.b 10:00.txt": json.dumps(second),
         "persons.json.bak/c.json": '{"id": "elsewhere"}',
     }
     source = put_files(tmp_path / "in", files)
@@ -266,13 +249,13 @@ def test_the_json_job_keeps_four_fields_nested_and_appends(spark, tmp_path, writ
         persons.selectExpr("id", "bio.gender", "terms[0].district", "processed_at"),
         [("1", "F", "7", WHEN), ("p2", None, "at-large", WHEN)] * 2,
     )
-    assert "Exchange" not in written_plans[0]
+    assert "Exchange" not in written_plans[0].partition("MapInArrow read(")[0]
 
 
 def test_the_json_job_skips_a_field_that_no_record_has(spark, tmp_path):
     source = put_files(tmp_path / "in", {"persons.json": f'{BOM}{{"name": "Mira", "id": 1}}\r\n'})
     load = run_json_job(spark, "persons", source, f"{tmp_path}/out")
-    assert load.schema.simpleString() == "struct<id:bigint,name:string,processed_at:timestamp_ntz>"
+    assert load.schema.simpleString() == "struct<id:string,name:string,processed_at:timestamp_ntz>"
 
 
 def test_the_json_job_takes_a_schema_and_partition_keys(spark, tmp_path):
@@ -287,17 +270,62 @@ def test_the_json_job_takes_a_schema_and_partition_keys(spark, tmp_path):
     assert stored_rows(tmp_path / "out/floor=2") == [(None, WHEN)]
 
 
-def test_the_json_job_does_not_make_its_dataset_unreadable(spark, tmp_path):
-    def run(record, **choices):
-        source = put_files(tmp_path / "in", {"persons.json": json.dumps(record)})
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Run the JSON job on one more record, and read the dataset as any other program would."""
+
+    def run(text, **choices):
+        source = put_files(tmp_path / "in", {"persons.json": text})
         run_json_job(spark, "persons", source, f"{tmp_path}/out", **choices)
+        return read_parquet(spark, f"{tmp_path}/out")
+
+    return run
+
+
+def test_empty_and_new_fields_are_appended_without_touching_earlier_runs(deliver, tmp_path):
+    deliver('{"id": -0, "bio": {"height": 1.5}, "terms": [{"district": "at-large"}]}')
+    before = {item for item in snapshot(tmp_path / "out").items() if item[0].endswith(".parquet")}
+    deliver('{"id": null, "bio": null, "terms": []}')
+    deliver('{"id": "x2", "bio": {}, "terms": [{"district": 7}]}')
+    persons = deliver('{"id": 3, "bio": {"height": 2, "Height": true, "age": 30}}')
+    assert before < snapshot(tmp_path / "out").items()
+    assert_same_rows(
+        persons.selectExpr("id", "bio.height", "bio.Height_", "bio.age", "get(terms, 0).district"),
+        [
+            ("-0", 1.5, None, None, "at-large"),
+            (None, None, None, None, None),
+            ("x2", None, None, None, "7"),
+            ("3", 2.0, True, 30, None),
+        ],
+    )
+
+
+def test_types_widen_across_runs_also_in_a_field_that_came_later(deliver):
+    deliver('{"id": 1, "bio": {}, "terms": null}')
+    deliver('{"id": 2, "bio": {"size": 7, "home": {"zip": 1}}, "terms": [{"seat": 4}]}')
+    assert dict(deliver('{"id": 3, "bio": {"size": 7.5}}').select("bio.*").dtypes)["size"] == "double"
+    persons = deliver('{"id": 4, "bio": {"size": "L", "home": "none"}}')
+    assert_same_rows(
+        persons.selectExpr("id", "bio.size", "bio.home", "terms[0].seat"),
+        [
+            ("1", None, None, None),
+            ("2", "7", '{"zip":1}', 4),
+            ("3", "7.5", None, None),
+            ("4", "L", "none", None),
+        ],
+    )
+
+
+def test_a_partitioned_dataset_widens_too(deliver):
+    for text in ('{"id": "007", "bio": {"n": 1}}', '{"id": "x", "bio": {"n": "two"}}'):
+        persons = deliver(text, partition_by=["id"])
+    assert_same_rows(persons.select("id", "bio.n"), [("007", "1"), ("x", "two")])
+
 
-    run({"terms": [{"district": "at-large"}]})
-    with pytest.raises(ValueError, match="district is stored as string, not long"):
-        run({"terms": [{"district": 7}]})
-    run({"terms": [{"district": 7}]}, schema="terms array<struct<district: string>>")
-    districts = read_parquet(spark, f"{tmp_path}/out").selectExpr("terms[0].district")
-    assert_same_rows(districts, [("at-large",), ("7",)])
+def test_a_field_whose_names_are_data_can_be_a_variant(deliver):
+    deliver('{"bio": {"k1": 1}}')
+    persons = deliver('{"bio": {"k2": [2]}}', as_variant=[("bio",)])
+    assert_same_rows(persons.selectExpr("to_json(bio)"), [('{"k1":1}',), ('{"k2":[2]}',)])
 
 
 def test_the_json_job_keeps_fields_of_any_name(spark, tmp_path):
@@ -308,5 +336,5 @@ def test_the_json_job_keeps_fields_of_any_name(spark, tmp_path):
 
 
 def test_the_json_job_fails_without_its_dataset(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="persons.json"):
+    with pytest.raises(FileNotFoundError, match="persons.json"):
         run_json_job(spark, "persons", put_files(tmp_path / "in", {}), f"{tmp_path}/out")

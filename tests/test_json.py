@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from quayside.operators.json_records import with_is_object, with_record
-from quayside.operators.json_schema import MAX_PATHS, infer_schema
+from quayside.operators.json_schema import infer_schema, storable
 from quayside.operators.lineage import PINNED_RUN
 from quayside.plans.mixed_job import convert_landing
 from quayside.reports.json_files import json_records
+from quayside.sources.json_scan import JsonScan
 from tests.brute_force import parsing
 from tests.helpers import assert_same_rows, landing_of, stored_rows
 
@@ -82,19 +83,31 @@ def test_a_value_that_does_not_fit_is_null_and_spares_its_neighbours(spark):
         (["null"], "string"),
         (['{"y": 1}', '{"x": [true]}'], "struct<x:array<boolean>,y:bigint>"),
         (['[{"d": 7}]', '[{"d": "at-large"}]', "[]"], "array<struct<d:string>>"),
-        (['{"x": 1}', '"x"'], "variant"),
-        (['{"x": 1, "X": 2}'], "variant"),
-        (["{}"], "variant"),
+        (['{"x": 1}', '"x"'], "string"),
+        (['{"x": 1, "X": 2}'], "struct<X:bigint,x_:bigint>"),
+        (["{}"], "string"),
     ],
 )
 def test_conflicting_types_widen(spark, values, expected):
     lines = as_lines(spark, [f'{{"v": {value}, "other": 1}}' for value in values] + ["not json"])
-    assert infer_schema(lines, ["v", "absent"]).simpleString() == f"struct<v:{expected}>"
+    assert storable(infer_schema(lines, ["v", "absent"])).simpleString() == f"struct<v:{expected}>"
 
 
-def test_names_that_are_data_do_not_become_columns(spark):
-    lines = as_lines(spark, [json.dumps({"id": n, "v": {f"k{n}": n}}) for n in range(MAX_PATHS)])
-    assert infer_schema(lines, ["id", "v"]).simpleString() == "struct<id:bigint,v:variant>"
+@pytest.mark.parametrize("n_names", [1900, 2100])
+def test_no_field_changes_the_type_of_another(spark, n_names):
+    deep = json.loads('{"d":' * 20 + "7" + "}" * 20)
+    lines = as_lines(spark, [json.dumps({"t": [deep], "v": {f"k{n}": n}}) for n in range(n_names)])
+    schema = infer_schema(lines, ["t", "v"])
+    assert schema["t"].dataType.simpleString() == f"array<{'struct<d:' * 20}bigint{'>' * 21}"
+    assert len(schema["v"].dataType) == n_names
+    assert infer_schema(lines, ["v"], as_variant=[("v",)]).simpleString() == "struct<v:variant>"
+
+
+def test_damaged_json_lines_are_rejected_before_anything_is_gathered(spark, tmp_path):
+    # One brace is left open near the start on purpose, and a stray one closes it at the end.
+    text = "\n".join(['{"id": 0,', *['{"id": 1}'] * 40_000, "}"])
+    scan = JsonScan(landing_of(spark, tmp_path, [("a.json", text)]))
+    assert scan.files.first().layout is None and scan._assembled.isEmpty()
 
 
 def test_records_are_found_wherever_the_lines_break(spark, tmp_path):
@@ -128,8 +141,8 @@ def test_any_readable_file_is_stored_with_its_values(spark, tmp_path):
 
     def is_stored_as(value, found):
         if isinstance(found, dict):
-            names = {*found, *value}
-            return all(is_stored_as(value.get(name), found[name]) for name in names)
+            found = {name.removesuffix("_"): item for name, item in found.items()}
+            return all(is_stored_as(value.get(name), found[name]) for name in {*found, *value})
         if isinstance(found, list):
             return len(value) == len(found) and all(map(is_stored_as, value, found))
         if isinstance(value, parsing.Numeral) and not isinstance(found, str):

@@ -15,7 +15,7 @@ from quayside.plans.mixed_job import convert_landing
 from quayside.plans.multiline_job import load_multiline
 from quayside.plans.persons import person_table, upsert_persons
 from quayside.sinks.keyed import KeyedDataset
-from quayside.sources import gzip_scan
+from quayside.sources import gzip_scan, text_splits
 from quayside.sources.directory import list_objects
 from quayside.sources.files import read_parquet
 from quayside.sources.landing import Landing
@@ -47,7 +47,7 @@ def test_only_whole_archives_are_written(spark, tmp_path, awkward_tables):
 
 
 def test_an_archive_is_unpacked_in_chunks_that_split_no_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(gzip_scan, "_CHUNK_BYTES", 7)
+    monkeypatch.setattr(text_splits, "_CHUNK_BYTES", 7)
     lines = ["größe" * (n % 4) for n in range(50)]
     landing = landing_of(spark, tmp_path, [("a.csv.gz", gzip.compress("\n".join(lines).encode()))])
     assert_same_rows(gzip_scan.unpacked(landing).lines.drop("upload_id"), enumerate(lines, 1))

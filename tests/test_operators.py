@@ -41,7 +41,8 @@ def test_only_columns_measured_to_be_small_are_broadcast(spark, rows, names, mon
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         table = Lookup(names, "key")
         assert "Broadcast" in plan_of(table.attach(rows, hash_salt("id"), []))
-        assert "Broadcast" not in plan_of(table.attach(rows, hash_salt("id"), ["name"]))
+        assert "Broadcast" not in plan_of(table.attach(rows, hash_salt("id"), ["name"], "left"))
+        assert table.where("key = 2").fits(["key", "name"])
 
 
 def test_a_hot_key_is_joined_by_all_tasks(spark, rows, names):

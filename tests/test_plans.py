@@ -5,9 +5,11 @@ import re
 import pytest
 
 from quayside.catalog import QUERIES
+from quayside.operators.checkpoints import measured
 from quayside.operators.lineage import PINNED_RUN
 from quayside.operators.parts import MAX_PART_BYTES, Spread
 from quayside.plans.csv_job import convert_csv_uploads
+from quayside.sources import csv_scan
 from quayside.sources.csv_scan import CsvScan, DeclaredScan
 from quayside.sources.landing import Landing
 from tests.helpers import landing_of, plan_of, settings
@@ -53,6 +55,20 @@ def test_inference_shuffles_totals_and_no_cells(landing):
     assert re.search(r"Exchange hashpartitioning.*\n.*\bHashAggregate.*partial_bit_and", plan)
 
 
+def test_finding_headers_sorts_no_lines_and_reads_only_the_selected(landing, monkeypatch):
+    plans = []
+
+    def recording(df, **aggregates):
+        plans.append(plan_of(df))
+        return measured(df, **aggregates)
+
+    monkeypatch.setattr(csv_scan, "measured", recording)
+    CsvScan(landing.of_feed("meters"))
+    before_first_shuffle = re.search(r"(\w+)\(keys=.*partial_count\(1\)(?s:.*)", plans[0])
+    assert before_first_shuffle[1] == "HashAggregate" and "Sort" not in before_first_shuffle[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_first_shuffle[0])
+
+
 def test_more_files_take_no_more_jobs(spark, tmp_path):
     def jobs_for(n_files):
         files = [(f"{n}.csv", f"column_{n}\n{n}") for n in range(n_files)]

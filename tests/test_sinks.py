@@ -13,10 +13,11 @@ from quayside.plans import staging
 from quayside.plans.csv_job import convert_csv_uploads
 from quayside.plans.feed_union import unite_feeds
 from quayside.plans.mixed_job import convert_landing
-from quayside.sinks import datasets, folders
+from quayside.sinks import datasets, keyed
 from quayside.sinks.converters import convert_csv
 from quayside.sinks.datasets import rewrite_dataset, write_parquet
 from quayside.sinks.keyed import KeyedDataset
+from quayside.sinks.publishing import Publisher
 from quayside.sources.files import read_parquet
 from tests.helpers import assert_same_rows, landing_of, put_files, snapshot, stored_rows
 
@@ -131,12 +132,12 @@ def test_parts_that_a_lost_task_wrote_are_not_published(spark, tmp_path, monkeyp
 
 def test_a_task_that_was_lost_while_filling_a_folder_can_run_again(tmp_path):
     put_files(tmp_path, {"staged/0": "first", "staged/1": "second", "a/old.parquet": "old"})
-    local, staged = arrow_fs.LocalFileSystem(), [f"{tmp_path}/staged/{n}" for n in (0, 1)]
+    publisher = Publisher(arrow_fs.LocalFileSystem(), str(tmp_path), f"{tmp_path}/staged", "run7")
+    staged = [{"number": n, "file": str(n)} for n in (0, 1)]
     for moved in (staged[:1], staged, staged):
-        folders._retire(local, f"{tmp_path}/a/", f"{tmp_path}/kept/", "run7")
-        folders._fill(local, f"{tmp_path}/a/", moved, "run7")
+        publisher._replace_if_small({"stored_dir": "a/", "n_parts": 2, "files": moved})
     assert [p.read_text() for p in sorted((tmp_path / "a").iterdir())] == ["", "first", "second"]
-    assert (tmp_path / "kept/old.parquet").read_text() == "old"
+    assert (tmp_path / "_replaced/run7/a/old.parquet").read_text() == "old"
 
 
 def test_a_dataset_can_be_rewritten_from_itself(spark, tmp_path):
@@ -164,29 +165,51 @@ def test_a_rewrite_that_was_stopped_is_finished_once(spark, tmp_path, stop_while
     assert rewrite_dataset(spark, path, "id long", lambda df: df) == 2
 
 
-def test_removing_keys_rewrites_only_their_shards(spark, tmp_path):
-    dataset = KeyedDataset(spark, f"{tmp_path}/rows", "key long, id long", "key")
-    dataset.append(spark.range(0, 40, 1, 4).selectExpr("id div 5 AS key", "id"))
-    before = snapshot(tmp_path / "rows")
-    # Each shard holds two keys, so this empties one shard and thins out another.
-    assert dataset.remove(spark.createDataFrame([(0,), (1,), (2,), (99,)], "key long")) == 15
-    assert sorted(row.id for row in dataset.read().collect()) == list(range(15, 40))
-    untouched = before.items() & snapshot(tmp_path / "rows").items()
-    assert sum(name.endswith(".parquet") for name, _ in untouched) == 2
+def test_replacing_a_few_keys_writes_only_what_changes(spark, tmp_path):
+    dataset = KeyedDataset(spark, f"{tmp_path}/t [1]", "id long, note string", "id")
+    dataset.append(spark.range(0, 200_000, 1, 40).selectExpr("id", "sha1(STRING(id)) AS note"))
+    before = snapshot(tmp_path)
+    changes = spark.range(0, 201_000, 1000).selectExpr("id", "'new' AS note")
+    assert dataset.replace(changes, changes) == (200, 201)
+    after = snapshot(tmp_path)
+    sizes = {name: (tmp_path / name).stat().st_size for name in after}
+    assert before.items() < after.items()
+    assert sum(sizes[name] for name in before) > 0.99 * sum(sizes.values())
+    assert dataset.read().selectExpr("count(*)", "count_if(note = 'new')").first() == (200_001, 201)
+
+
+def test_compacting_changes_no_row_and_later_commits_build_on_it(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "key string, n long")
+
+    dataset = KeyedDataset(spark, f"{tmp_path}/t", "key string, n long", "key")
+    dataset.append(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
+    dataset.replace(rows(("a", 0)), rows(("a", 5)))
+    dataset.append(rows(("a", 6)))
+    assert dataset.compact() == 4
+    assert dataset.replace(rows(("b", 0)), rows()) == (1, 0)
+    assert_same_rows(dataset.read(), [("a", 5), ("a", 6), (None, 4)])
 
 
-def test_a_removal_that_was_stopped_loses_no_other_row(spark, tmp_path, stop_while_overwriting):
+def test_a_replacement_that_was_stopped_has_changed_nothing(spark, tmp_path, monkeypatch):
     def reopened():
         return KeyedDataset(spark, f"{tmp_path}/rows", "id long", "id")
 
-    reopened().append(spark.range(0, 5, 1, 1))
-    stop_while_overwriting()
+    def write_then_fail(*arguments):
+        monkeypatch.undo()
+        write_parquet(*arguments)
+        raise OSError("made-up outage")
+
+    reopened().append(spark.range(3))
+    monkeypatch.setattr(keyed, "write_parquet", write_then_fail)
     with pytest.raises(OSError):
-        reopened().remove(spark.range(2))
-    assert sorted(row.id for row in reopened().read().collect()) == [2, 3, 4]
+        reopened().replace(spark.range(2), spark.range(7, 9))
+    assert sorted(row.id for row in reopened().read().collect()) == [0, 1, 2]
+    reopened().replace(spark.range(1), spark.range(5, 6))
+    assert sorted(row.id for row in reopened().read().collect()) == [1, 2, 5]
 
 
 def test_a_plain_dataset_is_not_taken_for_a_keyed_one(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/rows")
-    with pytest.raises(ValueError, match="has no shards"):
+    with pytest.raises(ValueError, match="has no commits"):
         KeyedDataset(spark, f"{tmp_path}/rows", "id long", "id")

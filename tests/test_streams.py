@@ -9,7 +9,7 @@ import pytest
 
 from quayside.sources.files import read_or_empty
 from quayside.sources.tables import stream_table
-from quayside.streaming import appends, conversions, notifications
+from quayside.streaming import appends, conversions, notifications, watching
 from quayside.streaming.alerts import DeadlineMonitor
 from tests import awkward
 from tests.brute_force import jobs
@@ -159,16 +159,40 @@ def test_brackets_in_the_folder_name_do_not_repeat_rows(spark, tmp_path):
     assert sorted(row.line_no for row in persons.collect()) == [1, 2, 3]
 
 
-def test_a_watched_folder_has_each_new_file_converted_once(spark, tmp_path):
-    def watch():
-        paths = (f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint"))
-        conversions.watch_folder(spark, *paths).awaitTermination()
+def test_a_watched_folder_follows_new_and_replaced_files_but_no_older_ones(spark, tmp_path):
+    def land(files, modified):
+        landing = put_files(tmp_path / "in", files, modified)
+        n_files = watching.catch_up(spark, "watch", landing, f"{tmp_path}/out")
+        folders = tmp_path.glob("out/*_processed")
+        return n_files, {path.name[:-10]: [row[0] for row in stored_rows(path)] for path in folders}
 
-    put_files(tmp_path / "in", {"a.csv": "n\n1", "x y/b [1]+%.CSV": "s\nx", "c.json": "{}"})
-    watch()
+    # The last file is not UTF-8 on purpose.
+    first = {"a/x.csv": "n\n1", "_y [1]+%.CSV": "s\ny", "c.json": "{}", "bad.csv": b"\xff"}
+    assert land(first, 2e8) == (3, {"x": [1], "_y [1]+%": ["y"]})
+    assert land({"a/x.csv": "n\n2", "_y [1]+%.CSV": ""}, 3e8) == (2, {"x": [2], "_y [1]+%": []})
     before = snapshot(tmp_path / "out")
-    put_files(tmp_path / "in", {"very late.csv": "d\n0.5"}, modified=time.time() - 9 * 86_400)
-    watch()
-    assert before.items() < snapshot(tmp_path / "out").items()
-    found = {path.name: stored_rows(path)[0][0] for path in (tmp_path / "out").iterdir()}
-    assert found == {"a_processed": 1, "b [1]+%_processed": "x", "very late_processed": 0.5}
+    assert land({"b/x.csv": "n\n0"}, 1e8)[0] == 0
+    assert snapshot(tmp_path / "out") == before
+
+
+def test_a_backlog_is_committed_in_steps_from_the_oldest_file_on(spark, tmp_path, monkeypatch):
+    for age, name in enumerate("cab"):
+        landing = put_files(tmp_path / "in", {f"{name}.csv": "n\n1"}, modified=1e8 + age)
+    steps, out = iter([watching._convert_step]), f"{tmp_path}/out"
+    monkeypatch.setattr(watching, "_convert_step", lambda *arguments: next(steps)(*arguments))
+    with pytest.raises(StopIteration):
+        watching.catch_up(spark, "watch", landing, out, files_per_step=2)
+    monkeypatch.undo()
+    assert_same_rows(watching.watched_folders(spark, out)[["object_key"]], [["c.csv"], ["a.csv"]])
+    assert watching.catch_up(spark, "watch", landing, out, files_per_step=2) == 1
+
+
+def test_a_running_watcher_takes_a_file_that_lands_later(spark, tmp_path):
+    landing = put_files(tmp_path / "in", {})
+    query = watching.watch_folder(spark, "watch", landing, f"{tmp_path}/out", "1 second")
+    put_files(tmp_path / "in", {"a.csv": "n\n1"})
+    deadline = time.time() + 120
+    while not any(tmp_path.glob("out/_ledger/*/*/_SUCCESS")) and time.time() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+    assert stored_rows(tmp_path / "out/a_processed", "n") == [(1,)]
