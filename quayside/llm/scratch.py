@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from quayside.session import scratch_space, work_dir
 from quayside.storage import literal
@@ -36,3 +36,8 @@ def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
             return saved(operator(df, *args, **kwargs), result_path)
 
     return run
+
+
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out small rows that each stand for much work, which Spark would put into one task."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

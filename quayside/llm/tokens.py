@@ -72,14 +72,16 @@ class Encoder:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Mark offsets at which the byte-level pattern always splits, whatever stands further away.
 
-    It does so between an ASCII letter and any other ASCII character, and before a space that
-    follows a printable ASCII character or a two-byte one from U+00C0 on.
+    It does so between an ASCII letter and any other ASCII character, and before a space or line
+    feed that follows something solid: printable ASCII, U+00C0 to U+07FF, or U+3001 to U+FFFF.
     """
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     solid = data - np.uint8(0x21) < 0x7F - 0x21
     solid[1:] |= data[:-1] - np.uint8(0xC3) < 0xE0 - 0xC3
+    solid[2:] |= (data[:-2] - np.uint8(0xE3) < 0xF0 - 0xE3) & (data[1:-1] | data[2:] != 0x80)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (letter[:-1] & ~letter[1:] & (data[1:] < 0x80)) | (solid[:-1] & (data[1:] == 0x20))
+    cuts[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    cuts[1:-1] |= solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
     return cuts
 
 
