@@ -27,7 +27,8 @@ from quayside.llm.links import TILE_SIDE, cohort_totals, count_links, list_candi
 from quayside.llm.scratch import saved, self_cleaning
 from quayside.llm.vectors import IS_FINITE, as_directions, keyed_vectors
 
-_ROWS_AT_ONCE = 512
+_MIN_PIVOTS = 2048
+_DISTANCES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 14
 # Far more than the rounding error of an angle, so that a bound never decides a close call.
 _ANGLE_MARGIN = 1e-6
@@ -37,33 +38,33 @@ _ANGLE_MARGIN = 1e-6
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
-    n_pivots: int = 2048,
-    n_nearest: int = 16,
+    max_pivots: int = 32768,
+    n_nearest: int = 32,
     n_listed: int = 7,
-    min_shared: int = 6,
+    min_shared: int = 11,
     seed: int = 0,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Link vectors (``vec_id``, ``embedding``) whose cosine is at least ``threshold``.
 
     Returns per vector ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to)
-    and ``kept``, true for that least id. No link is false, and at the defaults about 97 % of the
-    pairs right at the threshold are found; closer pairs almost always.
+    and ``kept``, true for that least id. No link is false. At the defaults, 96 to 99 % of the pairs
+    right at the threshold are found, and closer pairs almost always.
 
-    The pivots come from a sample of at most ``n_pivots`` rows, and every row is indexed: by its
-    ``n_nearest`` pivots, of which the first ``n_listed`` choose its lists. Candidates must share
-    ``min_shared``. Lists grow with the rows over the square of ``n_pivots``.
+    The pivots come from a sample that grows with the root of the rows, up to ``max_pivots``. Every
+    row is indexed: by its ``n_nearest`` pivots, of which the first ``n_listed`` choose its lists.
+    Candidates must share ``min_shared``.
 
     Vectors that are null, zero, empty or not finite throughout have no link. A shorter vector is
     filled up with zeros. Rows without an id are left out, and rows that share an id are one
     vector, the greatest of theirs.
     """
-    if not 2 <= n_listed <= n_nearest <= n_pivots:
-        raise ValueError("It must hold that 2 <= n_listed <= n_nearest <= n_pivots")
+    if not 2 <= n_listed <= n_nearest <= min(max_pivots, _MIN_PIVOTS) or max_pivots > 1 << 16:
+        raise ValueError("It must hold that 2 <= n_listed <= n_nearest <= max_pivots <= 65536")
     vectors = keyed_vectors(vectors)
     usable = vectors.where(f"{IS_FINITE} AND exists(embedding, x -> x != 0)")
     reach = math.acos(threshold)
-    pivots = _choose_pivots(usable, n_pivots, reach, seed)
+    pivots = _choose_pivots(usable, max_pivots, reach, seed)
     width = pivots.shape[1]
     members = _families(_with_permutations(usable, pivots, n_nearest), reach, width)
     suggested = list_candidates(
@@ -84,13 +85,13 @@ def near_duplicate_vectors(
     )
 
 
-def _choose_pivots(vectors: DataFrame, n_pivots: int, reach: float, seed: int) -> np.ndarray:
+def _choose_pivots(vectors: DataFrame, max_pivots: int, reach: float, seed: int) -> np.ndarray:
     """Sampled directions, well apart, filled up with random ones.
 
     Pivots inside one cluster would be ranked by noise, and its members would not find each other.
     """
     n_rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    width = width or 1
+    width, n_pivots = width or 1, min(max(16 * math.isqrt(n_rows), _MIN_PIVOTS), max_pivots)
     drawn = vectors.withColumn("draw", uniform("vec_id", F.lit(seed)))
     sample = drawn.where(F.col("draw") * n_rows < 2 * n_pivots).orderBy("draw").limit(n_pivots)
     pivots = np.random.default_rng(seed).normal(size=(n_pivots, width))
@@ -104,19 +105,21 @@ def _choose_pivots(vectors: DataFrame, n_pivots: int, reach: float, seed: int) -
 
 
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, n_nearest: int) -> DataFrame:
+    rows_at_once = _DISTANCES_AT_ONCE // len(pivots)
+
     def rank_pivots(batches: Batches) -> Batches:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                rows = batch.slice(start, _ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, rows_at_once):
+                rows = batch.slice(start, rows_at_once)
                 directions = as_directions(rows["embedding"], pivots.shape[1])
                 distances = -directions.astype(np.float32) @ pivots.T
                 nearest = np.argpartition(distances, n_nearest - 1, axis=1)[:, :n_nearest]
                 order = np.take_along_axis(distances, nearest, 1).argsort(axis=1)
-                ranked = np.take_along_axis(nearest, order, 1).astype(np.int32).ravel()
+                ranked = np.take_along_axis(nearest, order, 1).astype(np.int16).ravel()
                 offsets = np.arange(rows.num_rows + 1) * n_nearest
                 yield rows.append_column("permutation", list_array(ranked, offsets))
 
-    schema = f"{vectors.schema.toNullable().toDDL()}, permutation array<int>"
+    schema = f"{vectors.schema.toNullable().toDDL()}, permutation array<smallint>"
     return vectors.mapInArrow(rank_pivots, schema)
 
 
