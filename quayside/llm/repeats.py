@@ -24,6 +24,7 @@ from quayside.llm.run_index import RunIndex, terminated
 from quayside.llm.scratch import saved, self_cleaning
 
 _SEGMENT_WINDOWS = 3800
+_CROWDED_WINDOWS = 128
 _INDEX_BYTES = 1 << 16
 
 
@@ -129,12 +130,13 @@ def _shared_stretches(
         .selectExpr("anchor", "home", f"n_seen > {crowd} AS crowded")
     )
     along = Window.partitionBy("key", "start").orderBy("first")
-    continues = F.lag(F.expr("struct(last + 1 AS first, home, crowded)")).over(along).eqNullSafe(
-        F.struct("first", "home", "crowded")
-    ) & ~F.col("crowded")
+    expected = F.lag(F.expr("struct(last + 1 AS first, home, crowded)")).over(along)
+    # Crowded whole windows may stay together too: they are parts of their home, so variants are few.
+    stride = _CROWDED_WINDOWS if anchor_length == min_length else 1
+    cut = F.expr(f"crowded AND (first % {stride} = 0 OR first DIV {stride} != last DIV {stride})")
     routes = (
         anchors.join(homes.hint("shuffle_hash"), "anchor")
-        .withColumn("opens", ~continues)
+        .withColumn("opens", cut | ~expected.eqNullSafe(F.struct("first", "home", "crowded")))
         .withColumn("stretch", F.count_if("opens").over(along))
         .groupBy("key", "start", "stretch", "home", "crowded")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
