@@ -7,6 +7,8 @@ least ``doc_id``, and an empty table gives an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ from quayside.llm.inputs import read_corpus
 from quayside.llm.jaccard import without_near_duplicates
 from quayside.llm.language import fit_language_model, in_known_language
 from quayside.llm.mixing import mixed_documents
-from quayside.llm.packing import pack_pieces, token_pieces
+from quayside.llm.packing import pack_pieces, token_pieces, training_sequences
 from quayside.llm.queries import MIX, default_tokenizer
 from quayside.llm.repeats import without_repeats
 from quayside.llm.scratch import saved
-from quayside.session import scratch_space, work_dir
+from quayside.session import build_session, scratch_space, work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end token alone.
     """
-    return pack_pieces(token_pieces(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(token_pieces(docs, default_tokenizer())).withColumn(
+        "ids_crc32", F.crc32("ids")
+    )
 
 
 STAGES = [
@@ -80,10 +84,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``, each saved in the shared folder and reread."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = work_dir(spark, name)
         with scratch_space(spark):
             docs = saved(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output-path", required=True, help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    with scratch_space(spark):
+        training_sequences(run(spark, args.tables)).write.parquet(args.output_path)
+
+
+if __name__ == "__main__":
+    main()

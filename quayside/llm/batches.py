@@ -106,7 +106,9 @@ def whole_groups(batches: Batches, key: str, budget: int, bytes_of: str | None =
         starts = np.flatnonzero(changes(rest[key].to_numpy()))
         before = offsets_of(byte_lengths(rest[bytes_of]))[starts] if bytes_of else starts
         first = 0
-        while len(starts) and (end := np.searchsorted(before, before[first] + budget)) < len(starts):
+        while len(starts) and (
+            end := np.searchsorted(before, before[first] + budget)
+        ) < len(starts):
             yield rest[starts[first] : starts[end]]
             first = end
         rest = rest[starts[first] :] if first else rest

@@ -202,7 +202,9 @@ def _cohort_pairs(members: DataFrame, percent: int, tile_side: int) -> DataFrame
             "size(set_a) - size(only_a) AS overlap",
         )
     )
-    answers = across.union(leaders.selectExpr("family", "family", "array()", "array()", "size(set)"))
+    answers = across.union(
+        leaders.selectExpr("family", "family", "array()", "array()", "size(set)")
+    )
     cohorts = saved(
         cohort_totals(
             members,
@@ -233,7 +235,7 @@ def _cohort_pairs(members: DataFrame, percent: int, tile_side: int) -> DataFrame
 def probe_blocks(
     percent: int, lists: np.ndarray, entries: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Probe lists, sorted by ``size`` and ``position``, with their own entries; return row pairs."""
+    """Probe lists sorted by ``size`` and ``position`` with their entries; return pairs of rows."""
     sizes, positions = entries["size"].to_numpy(), entries["position"].to_numpy()
     opens_block = changes(lists, sizes)
     block_starts = np.flatnonzero(opens_block)

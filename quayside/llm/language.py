@@ -136,7 +136,7 @@ def fit_on_texts(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return ``doc_id`` and the fields of :meth:`LanguageModel.label`, for every row as it comes."""
+    """Return ``doc_id`` and the fields of :meth:`LanguageModel.label`, for every row."""
     return docs.select("doc_id", model.label("text").alias("label")).select("doc_id", "label.*")
 
 

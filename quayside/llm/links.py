@@ -158,7 +158,9 @@ def _compared_links(members: DataFrame, pairs: DataFrame, compare: Callable) ->
     )
     tiles = pairs
     for end in "ab":
-        tiles = tiles.withColumn(f"chunk_{end}", F.expr(f"explode(sequence(0, n_chunks_{end} - 1))"))
+        tiles = tiles.withColumn(
+            f"chunk_{end}", F.expr(f"explode(sequence(0, n_chunks_{end} - 1))")
+        )
         tiles = tiles.join(side(chunks, end), [f"cohort_{end}", f"chunk_{end}"])
     tiles = tiles.where("cohort_a != cohort_b OR chunk_a <= chunk_b")
 

@@ -89,14 +89,14 @@ def plan_mix(
     targets = Lookup(sources.select("origin", "source_size", target.alias("target")), "origin")
     return (
         targets.attach(in_order, hash_salt("doc_id"))
-        .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
+        .withColumn("epochs", F.expr("coalesce(INT(try_divide(target, source_size)), 0)"))
         .selectExpr(
             "doc_id",
             "IF(origin.absent, NULL, origin.name) AS source",
             "size",
             "source_size",
             "target",
-            "INT(epochs) + INT(words_before + size / 2 < target - epochs * source_size) AS n_copies",
+            "epochs + INT(words_before + size / 2 < target - epochs * source_size) AS n_copies",
             "n_copies * size AS taken",
         )
     )

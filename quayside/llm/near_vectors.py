@@ -141,7 +141,9 @@ def _families(described: DataFrame, reach: float, width: int) -> DataFrame:
     signature = F.expr("xxhash64(sort_array(slice(permutation, 1, 3)))")
     described = saved(described.withColumn("signature", signature))
     leaders = described.groupBy("signature").agg(
-        F.expr("min_by(struct(vec_id AS leader, embedding AS embedding_b), xxhash64(vec_id)) AS one")
+        F.expr(
+            "min_by(struct(vec_id AS leader, embedding AS embedding_b), xxhash64(vec_id)) AS one"
+        )
     )
     led = described.join(saved(leaders.select("signature", "one.*")), "signature")
     return _with_angle(led.withColumnRenamed("embedding", "embedding_a"), width).selectExpr(
@@ -190,7 +192,9 @@ def _family_pairs(
 ) -> DataFrame:
     """Bound the angles between two families by that between their leaders and their radii."""
     leaders = members.where("node = cohort").selectExpr("cohort", "payload AS embedding")
-    families = saved(cohort_totals(members, tile_side, radius="max(radius)").join(leaders, "cohort"))
+    families = saved(
+        cohort_totals(members, tile_side, radius="max(radius)").join(leaders, "cohort")
+    )
     with_itself = families.where("n_members > 1").select("cohort", "cohort")
     pairs = suggested.union(with_itself).toDF("cohort_a", "cohort_b")
     pairs = pairs.join(side(families, "a"), "cohort_a").join(side(families, "b"), "cohort_b")

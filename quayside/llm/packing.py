@@ -76,7 +76,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: i
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its ``offset`` there.
+    """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset``.
 
     Other columns are kept, except any of those two names. Sequences are numbered from 0 and
     filled without gaps. Ties between pieces go by a hash of their ids, so reruns agree. A length

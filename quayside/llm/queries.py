@@ -104,7 +104,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens, with a CRC of its ids."""
+    """Where each document's pieces lie in sequences of 1,024 tokens, with a CRC of their ids."""
     pieces = token_pieces(read_corpus(spark, tables_dir, "documents"), default_tokenizer())
     return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 

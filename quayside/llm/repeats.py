@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.barriers import once
 from quayside.llm.anchors import window_anchors
 from quayside.llm.batches import Batches, flat_bytes, whole_groups
 from quayside.llm.inputs import keyed_texts, one_row_per_id, text_bytes
@@ -71,10 +72,9 @@ def without_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 64) ->
     """
     docs = one_row_per_id(docs, "doc_id", "text")
     rest = _outside_spans(_character_edge("+"), _character_edge("-"))
-    cut = _with_spans(docs, repeated_spans(docs, min_length, crowd)).select(
-        F.col("doc").withField("text", F.when(F.col("doc.text").isNotNull(), rest)).alias("doc"),
-        "spans",
-    )
+    doc = F.col("doc").withField("text", F.when(F.col("doc.text").isNotNull(), rest))
+    cut = _with_spans(docs, repeated_spans(docs, min_length, crowd))
+    cut = cut.select(once(doc).alias("doc"), "spans")
     return cut.where(r"size(spans) = 0 OR doc.text RLIKE '\\S'").select("doc.*")
 
 
@@ -131,7 +131,7 @@ def _shared_stretches(
     )
     along = Window.partitionBy("key", "start").orderBy("first")
     expected = F.lag(F.expr("struct(last + 1 AS first, home, crowded)")).over(along)
-    # Crowded whole windows may stay together too: they are parts of their home, so variants are few.
+    # Crowded whole windows may stay together: as parts of their home they have few variants.
     stride = _CROWDED_WINDOWS if anchor_length == min_length else 1
     cut = F.expr(f"crowded AND (first % {stride} = 0 OR first DIV {stride} != last DIV {stride})")
     routes = (

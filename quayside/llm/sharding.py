@@ -94,7 +94,7 @@ def assign_shards(
 
 
 def _queued(keys: DataFrame, n_keys: int, ring: Ring, rooms: np.ndarray) -> DataFrame:
-    """Send keys clockwise to the first shard with room, and give them their ``rank`` in its queue."""
+    """Send keys clockwise to the first shard with room, and ``rank`` them in its queue."""
     arcs = keys.sparkSession.createDataFrame(ring.arcs(rooms))
     arrived = (
         keys.withColumn("point", F.xxhash64("doc_id"))
@@ -104,7 +104,9 @@ def _queued(keys: DataFrame, n_keys: int, ring: Ring, rooms: np.ndarray) -> Data
         .selectExpr("doc_id", "shard", "room", "xxhash64(point) AS draw")
     )
     rank = Running("sum", "1L", exclusive=True)
-    return with_running(arrived, ["shard"], ["draw", "doc_id"], hash_range("draw", n_keys), rank=rank)
+    return with_running(
+        arrived, ["shard"], ["draw", "doc_id"], hash_range("draw", n_keys), rank=rank
+    )
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int, slack: float = 0.0) -> None:

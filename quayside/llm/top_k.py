@@ -88,7 +88,7 @@ def _in_blocks(vectors: DataFrame, own: str, n_own: int, other: str, n_other: in
 
 
 def _sortable(scores: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Scores as bigint, and for those too large a list that sorts as they do: length, then digits."""
+    """Scores as bigint, and for those too large a list that sorts alike: length, then digits."""
     fitting, excess = [], []
     for score in map(int, scores):
         fits = -(2**63) <= score < 2**63

@@ -50,12 +50,14 @@ class Words:
     def spelling_hashes(self) -> np.ndarray:
         lengths = np.diff(self.spelling_bounds)
         places = ranges(np.zeros_like(lengths), lengths).astype(np.uint64)
-        return np.add.reduceat(mix(self.letters + (places << np.uint64(32))), self.spelling_bounds[:-1])
+        return np.add.reduceat(
+            mix(self.letters + (places << np.uint64(32))), self.spelling_bounds[:-1]
+        )
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The common words of each language, by hash, each with a code for the languages that have it."""
+    """The common words of each language, by hash, with a code for the languages of each."""
 
     hashes: np.ndarray
     memberships: np.ndarray

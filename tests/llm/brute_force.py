@@ -40,7 +40,9 @@ def jaccard_join(texts: dict, percent=80, width=5):
 def cut_repeats(texts: dict, length):
     """Per id: the number of bytes, the removed runs and the remaining bytes."""
     datas = {n: (text or "").encode() for n, text in texts.items()}
-    seen = Counter(hash(d[i : i + length]) for d in datas.values() for i in range(len(d) - length + 1))
+    seen = Counter(
+        hash(d[i : i + length]) for d in datas.values() for i in range(len(d) - length + 1)
+    )
     result = {}
     for n, data in datas.items():
         gone = bytearray(len(data))

@@ -14,7 +14,9 @@ from tests.helpers import assert_same_rows
 
 def files_of(spark, rows):
     clashing = "license string, directory string, passage string"
-    return spark.createDataFrame([(*row, *"xyz") for row in rows], f"path string, text string, {clashing}")
+    return spark.createDataFrame(
+        [(*row, *"xyz") for row in rows], f"path string, text string, {clashing}"
+    )
 
 
 def as_comment(header):
@@ -29,8 +31,18 @@ def test_every_file_gets_its_own_notice_or_the_nearest_licence_file(spark):
         ("a/x.py", "x = 1", "MIT", "inherited"),
         ("a/b/c/deep.py", None, "MIT", "inherited"),
         ("a/license.py", "", "MIT", "inherited"),
-        ("a/talk.txt", "The licence of a pub depends on the rights of its owner.", "MIT", "inherited"),
-        ("a/end.txt", f"{filler}So it ends. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice"),
+        (
+            "a/talk.txt",
+            "The licence of a pub depends on the rights of its owner.",
+            "MIT",
+            "inherited",
+        ),
+        (
+            "a/end.txt",
+            f"{filler}So it ends. Licensed under CC BY-NC 4.0.",
+            "CC-BY-NC-4.0",
+            "notice",
+        ),
         ("a/tag.c", "/* SPDX-License-Identifier: GPL-2.0 */", "GPL-2.0", "notice"),
         ("a/mine.txt", "Copyright 2021 Ines Dorn. All rights reserved.", RIGHTS_RESERVED, "notice"),
         ("a/v/COPYING.txt", HEADERS["GPL-3.0"], "GPL-3.0", "license_file"),

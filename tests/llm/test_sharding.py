@@ -16,7 +16,9 @@ def walk_the_ring(keys, n_shards, slack, n_virtual):
     ring, shards = Ring(n_shards, n_virtual), defaultdict(list)
     points, owners = ring.points.tolist(), ring.owners.tolist() * 2
     capacities = shard_capacities(keys.count(), n_shards, slack)
-    waiting = sorted(keys.selectExpr("xxhash64(xxhash64(doc_id))", "xxhash64(doc_id)", "*").collect())
+    waiting = sorted(
+        keys.selectExpr("xxhash64(xxhash64(doc_id))", "xxhash64(doc_id)", "*").collect()
+    )
     while waiting:
         with_room = {shard for shard, most in enumerate(capacities) if len(shards[shard]) < most}
         arriving, waiting = waiting, []
@@ -47,7 +49,9 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
 
 
 def test_the_sample_is_balanced_to_one_row(spark, sample_tables):
-    datas = {r["doc_id"]: (r["text"] or "").encode() for r in sample_rows(sample_tables, "documents")}
+    datas = {
+        r["doc_id"]: (r["text"] or "").encode() for r in sample_rows(sample_tables, "documents")
+    }
     rows = queries.document_shards(spark, sample_tables).collect()
     expected = [(n, len(data) + 1, zlib.crc32(data), "rows") for n, data in datas.items()]
     assert_same_rows([row[:4] for row in rows], expected)

@@ -25,13 +25,17 @@ def pages_of(spark, rows):
 def htmls():
     chance = random.Random(0)
     odd = [None, "", "é" * 50, "é" * 50, "x" * 99, "x" * 99, "\r\n\r\nWARC/1.1\r\n\r\n\0"]
-    return [*odd, prose(chance, 100_000), *(prose(chance, 90) for _ in range(400)), *["é" * 50] * 200]
+    return [
+        *odd, prose(chance, 100_000), *(prose(chance, 90) for _ in range(400)), *["é" * 50] * 200
+    ]
 
 
 @pytest.fixture(scope="module")
 def archive(spark, htmls, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive [1]")
-    rows = [(n, None if n else "http://a.example/é b\r\nX: y", html) for n, html in enumerate(htmls)]
+    rows = [
+        (n, None if n else "http://a.example/é b\r\nX: y", html) for n, html in enumerate(htmls)
+    ]
     pages = pages_of(spark, [*rows, rows[2], (None, None, "no id")])
     warc.write_archive(pages, str(folder), frame_bytes=1500, bundle_bytes=100_000)
     return folder
@@ -112,6 +116,8 @@ def test_the_query_describes_every_page_of_the_sample(spark, sample_tables):
         payload = (page["html"] or "").encode()
         first = firsts.get(payload) if len(payload) >= 100 else None
         firsts.setdefault(payload, page["page_id"])
-        digest, kind = hashlib.sha256(payload).hexdigest(), "response" if first is None else "revisit"
+        digest, kind = hashlib.sha256(
+            payload
+        ).hexdigest(), "response" if first is None else "revisit"
         expected.append((page["page_id"], len(payload), digest, kind, first))
     assert_same_rows(queries.archived_pages(spark, sample_tables), expected)
