@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.times import epoch_micros
+
 # The inferred types, in order of preference.
 TYPES = ("int", "bigint", "decimal", "double", "date", "timestamp", "boolean", "string")
 
@@ -20,6 +22,23 @@ _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _TIMESTAMP = rf"{_DATE}(?:[T ]{_CLOCK}:[0-5][0-9](?:\.[0-9]{{1,6}})?(?:Z|[+-]{_CLOCK})?)?"
 _BOOLEAN = r"(?i:true|false)"
 
+# The usual spellings, which fit a type without any further test. None stands for no value.
+_SURE_DATE = (
+    r"[12][0-9]{3}-(?:02-(?:0[1-9]|1[0-9]|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:0[1-9]|[12][0-9]|30)|(?:0[13578]|1[02])-31)"
+)
+SURELY_FITS = {
+    None: "",
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "decimal": r"-?[0-9]{1,38}+",
+    "double": r"-?[0-9]++\.?+[0-9]*+",
+    "date": _SURE_DATE,
+    "timestamp": rf"{_SURE_DATE}[T ]{_CLOCK}:[0-5][0-9](?:\.[0-9]{{1,6}}+)?+Z?+",
+    "boolean": _BOOLEAN,
+    "string": r'[^,"]*+',
+}
+
 
 def _bits(*types: str) -> int:
     return sum(1 << TYPES.index(name) for name in types)
@@ -37,6 +56,14 @@ def _has_offset(cell: str) -> str:
     return f"(octet_length({cell}) >= 25 AND substr({cell}, -6, 1) IN ('+', '-'))"
 
 
+def _in_utc(cell: str) -> str:
+    offset = f"try_cast(substr({cell}, -6) AS INTERVAL HOUR TO MINUTE)"
+    return f"""IF(
+        {_has_offset(cell)},
+        try_cast(substr({cell}, 1, length({cell}) - 6) AS TIMESTAMP_NTZ) - {offset},
+        try_cast({cell} AS TIMESTAMP_NTZ))"""
+
+
 def fitting_types(cell: str) -> Column:
     """The bit mask of the types, other than string, that a cell fits; null for a null cell."""
     as_bigint = f"try_cast({cell} AS BIGINT)"
@@ -46,7 +73,7 @@ def fitting_types(cell: str) -> Column:
             WHEN {cell} IS NULL THEN NULL
             WHEN {cell} >= 'A' THEN IF(
                 octet_length({cell}) <= 5 AND {_matches(cell, _BOOLEAN)}, {_bits("boolean")}, 0)
-            WHEN {_matches(cell, _INTEGER)} THEN CASE
+            WHEN NOT contains({cell}, '.') AND {_matches(cell, _INTEGER)} THEN CASE
                 WHEN octet_length({cell}) <= 9 THEN {_bits(*TYPES[:4])}
                 WHEN {_has_digits(cell, 19)} AND {as_bigint} IS NOT NULL THEN IF(
                     shiftright({as_bigint}, 31) IN (0, -1),
@@ -75,22 +102,24 @@ def first_type(mask: str) -> Column:
     return F.expr(f"CASE {branches} ELSE 'string' END")
 
 
+def preferred(mask: int | None) -> str | None:
+    """What :func:`first_type` gives for a mask at hand; None for a column without values."""
+    if mask is None:
+        return None
+    return next((name for name in TYPES if mask & _bits(name)), "string")
+
+
 def typed_value(cell: str, data_type: str) -> Column:
     """A cell as ``data_type``, or null if it does not fit. Timestamps come back in UTC."""
     if data_type == "string":
         return F.expr(cell)
-    offset = f"try_cast(substr({cell}, -6) AS INTERVAL HOUR TO MINUTE)"
-    in_utc = f"""IF(
-        {_has_offset(cell)},
-        try_cast(substr({cell}, 1, length({cell}) - 6) AS TIMESTAMP_NTZ) - {offset},
-        try_cast({cell} AS TIMESTAMP_NTZ))"""
     readings = {
         "int": (_INTEGER, f"try_cast({cell} AS INT)"),
         "bigint": (_INTEGER, f"try_cast({cell} AS BIGINT)"),
         "decimal": (_INTEGER, f"try_cast({cell} AS DECIMAL(38, 0))"),
         "double": (_NUMBER, f"try_cast({cell} AS DOUBLE)"),
         "date": (_DATE, f"try_cast({cell} AS DATE)"),
-        "timestamp": (_TIMESTAMP, in_utc),
+        "timestamp": (_TIMESTAMP, _in_utc(cell)),
         "boolean": (_BOOLEAN, f"try_cast({cell} AS BOOLEAN)"),
     }
     if data_type not in readings:
@@ -103,15 +132,7 @@ def fitted_value(cell: str, data_type: str) -> Column:
     """A cell that is known to fit ``data_type``, as it is stored. A timestamp is an instant."""
     if data_type != "timestamp":
         return F.col(cell).cast("decimal(38, 0)" if data_type == "decimal" else data_type)
-    return F.expr(
-        f"""CASE
-            WHEN octet_length({cell}) = 10 THEN CAST({cell} || 'T00:00:00Z' AS TIMESTAMP_LTZ)
-            WHEN {_has_offset(cell)}
-                THEN CAST(left({cell}, length({cell}) - 6) || 'Z' AS TIMESTAMP_LTZ)
-                    - CAST(right({cell}, 6) AS INTERVAL HOUR TO MINUTE)
-            ELSE CAST(rtrim('Z', {cell}) || 'Z' AS TIMESTAMP_LTZ)
-        END"""
-    )
+    return F.timestamp_micros(epoch_micros(_in_utc(cell)))
 
 
 def has_leading_zeros(cell: str) -> Column:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # The separators that can be detected, as regular expressions, in the order that breaks ties.
 SEPARATORS = {"comma": ",", "semicolon": ";", "tab": r"\t", "bar": r"\|"}
 
+# Separates packed cells. UTF-8 never uses this byte.
+CELL_BREAK = b"\xff"
+
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.?+)*+'
 
@@ -70,6 +73,14 @@ def line_texts(line: str) -> Column:
     return F.expr(f"""IF(contains({line}, '"'), {texts}, split({line}, ','))""")
 
 
+def packed_texts(line: str) -> Column:
+    """The :func:`line_texts` as one binary value, which Spark hands to Python far faster."""
+    mark = f"CAST(X'{CELL_BREAK.hex()}' AS STRING)"
+    texts = f"transform({_cells_around_quotes(line, ',')}, cell -> {_unquoted('cell')})"
+    quoted, plain = f"array_join({texts}, {mark})", f"replace({line}, ',', {mark})"
+    return F.expr(f"""IF(contains({line}, '"'), {quoted}, {plain})""").cast("binary")
+
+
 def cell_at(cells: str, ordinal: str) -> Column:
     """What the cell at a position from 0 says; null if it is empty or the record is too short."""
     return cell_text(f"get({cells}, {ordinal})")

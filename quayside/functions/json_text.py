@@ -22,10 +22,14 @@ _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 class Integer(str):
     """A number without a point or an exponent, spelled as in its source."""
 
+    __slots__ = ()
+
 
 class Fraction(str):
     """Any other number, spelled as in its source."""
 
+    __slots__ = ()
+
 
 # The kind of each decoded value. Null has none.
 _KINDS = {

@@ -48,7 +48,9 @@ class Nested:
     def each(self, step: Callable[[Nested], Column]) -> Column:
         """An array of what ``step`` makes of every element."""
         array = self._array()
-        return F.transform(array.value, lambda item: step(Nested(item, array.data_type.elementType)))
+        return F.transform(
+            array.value, lambda item: step(Nested(item, array.data_type.elementType))
+        )
 
     def length(self) -> Column:
         return F.array_size(self._array().value)
@@ -58,7 +60,7 @@ class Nested:
         return F.to_json(self.value) if is_nested else self.value.cast("string")
 
     def _parsed(self, data_type: T.DataType, opener: str) -> Nested:
-        """One level of JSON text. Its numbers are quoted first, so that they keep their spelling."""
+        """One level of JSON text. Its numbers are quoted first, to keep their spelling."""
         text = F.regexp_replace(self.value, _UP_TO_NUMBER, '$1"$2"')
         was_nested = self.value.startswith(opener) & self.value.rlike(_COMPACT)
         return Nested(F.from_json(F.when(was_nested, text), data_type), data_type)

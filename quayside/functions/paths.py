@@ -58,7 +58,8 @@ def output_dir(key: str, root: str = "") -> Column:
 
 def stored_dir(folder: str) -> Column:
     """A folder's name on storage: one that is too long has its middle replaced by a hash."""
-    short = f"concat_ws('~', left({folder}, 25), left(sha2({folder}, 256), 32), right({folder}, 25))"
+    digest = f"left(sha2({folder}, 256), 32)"
+    short = f"concat_ws('~', left({folder}, 25), {digest}, right({folder}, 25))"
     return F.expr(f"IF(octet_length({folder}) <= {_MAX_NAME_BYTES} + 1, {folder}, {short})")
 
 

@@ -94,12 +94,16 @@ def schema_from_paths(
         if path in as_variant:
             return T.VariantType()
         if not path or found == {"struct"}:
-            return T.StructType([T.StructField(n, type_at((*path, n))) for n in sorted(steps[path])])
+            return T.StructType(
+                [T.StructField(n, type_at((*path, n))) for n in sorted(steps[path])]
+            )
         if found == {"array"}:
             return T.ArrayType(type_at((*path, ELEMENT)))
         if not found:
             return T.NullType()
-        fitting = (data_type for fits, data_type in scalars if found <= fits and path not in as_text)
+        fitting = (
+            data_type for fits, data_type in scalars if found <= fits and path not in as_text
+        )
         return next(fitting, T.StringType())
 
     return type_at(())
@@ -175,7 +179,9 @@ def type_names(data_type: T.DataType, path: Path = ()) -> Iterator[tuple[Path, s
     yield path, data_type.typeName() if is_nested else data_type.simpleString()
     if isinstance(data_type, T.StructType):
         for field in data_type:
-            yield from type_names(field.dataType, (*path, field.metadata.get(INPUT_NAME, field.name)))
+            yield from type_names(
+                field.dataType, (*path, field.metadata.get(INPUT_NAME, field.name))
+            )
     elif isinstance(data_type, T.ArrayType):
         yield from type_names(data_type.elementType, (*path, ELEMENT))
 

@@ -24,7 +24,9 @@ def backfill(landing: Landing, objects: DataFrame, output_root: str, run: Run) -
     return done.files().select("output_dir", "upload_id", "source_file", "reason", "rows_written")
 
 
-def backfill_folder(spark: SparkSession, landing_area: str, output_root: str, run: Run) -> DataFrame:
+def backfill_folder(
+    spark: SparkSession, landing_area: str, output_root: str, run: Run
+) -> DataFrame:
     """Backfill from a folder on storage, reading only the files whose output needs it."""
     storage.require_apart(spark, landing_area, output_root)
     uploads = list_uploads(spark, landing_area).where("format = 'csv'")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.arrow_columns import as_text
-from quayside.functions.csv_cells import line_texts
+from quayside.functions.csv_cells import packed_texts
 from quayside.operators.lineage import Run
 from quayside.operators.lookup import Lookup, hash_salt
 from quayside.operators.parts import Spread
@@ -51,7 +51,9 @@ def unite_feeds(landing: Landing, output_root: str, run: Run) -> WrittenFolders:
     records = dealt(lines.selectExpr("upload_id", "feed", "text", own_share))
     folders = feeds.table.selectExpr("*", f"{spread.every_part('feed_bytes')} AS part")
     sources = folders.unionByName(files, allowMissingColumns=True)
-    payload, convert = ["upload_id", line_texts("text").alias("cells")], partial(convert_feed, run)
+    payload, convert = ["upload_id", packed_texts("text").alias("cells")], partial(
+        convert_feed, run
+    )
     with FolderSink(spark, output_root) as sink:
         return sink.publish(sink.stage(sources, records, payload, convert, spread.n_tasks, "feed"))
 

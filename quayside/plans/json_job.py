@@ -82,9 +82,9 @@ def load_records(
 
     One pass finds the schema that fits all records and a second writes them, with no shuffle of
     the records. A field that no record has is skipped. Malformed lines are counted and left out.
-    Giving a ``schema`` saves the first pass. Types widen over all runs into one dataset, and a field
-    without values takes whatever type the others give it. ``as_variant`` names the paths whose
-    field names are data.
+    Giving a ``schema`` saves the first pass. Types widen over all runs into one dataset, and a
+    field without values takes whatever type the others give it. ``as_variant`` names the paths
+    whose field names are data.
     """
     found = schema or infer_schema(lines, fields, as_text, as_variant)
     found = StructType.fromDDL(found) if isinstance(found, str) else found

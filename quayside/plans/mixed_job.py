@@ -61,7 +61,9 @@ def _convert_file(spark: SparkSession, path: str, output_root: str, run: Run) ->
     storage.require_apart(spark, path, destination_of(spark, path, output_root))
     report = convert_landing(read_file(spark, path), output_root, run)
     if report.first().status == "failed":
-        raise ValueError(f"{path} is not whole Parquet, JSON Lines, a JSON object or an array of such")
+        raise ValueError(
+            f"{path} is not whole Parquet, JSON Lines, a JSON object or an array of such"
+        )
     return report.select(*REPORT_COLUMNS, "truncated_columns")
 
 

@@ -28,7 +28,7 @@ def _current_parquet(spark: SparkSession, tables_dir: str) -> Landing:
 
 
 def read_and_report(landing: Landing, readings: Mapping[str, str], report_path: str) -> DataFrame:
-    """Read files as one table, and store the full list of the unreadable ones at ``report_path``."""
+    """Read files as one table, and list all the unreadable ones at ``report_path``."""
     rows, unreadable = parquet_rows(landing, readings)
     if n_files := write_parquet(unreadable, report_path, "overwrite"):
         warn_about(f"{n_files} unreadable Parquet files, all listed in {report_path}", unreadable)

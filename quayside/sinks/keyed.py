@@ -81,7 +81,9 @@ class KeyedDataset:
             return rows
         keys = self._read("keys", [self._schema[self._key]], commits[1:])
         latest = Lookup(keys.groupBy(self._key).agg(F.max("commit").alias("_since")), self._key)
-        return latest.attach(rows, F.col("_row_salt"), how="left").where("(commit < _since) IS NOT TRUE")
+        return latest.attach(rows, F.col("_row_salt"), how="left").where(
+            "(commit < _since) IS NOT TRUE"
+        )
 
     def _read(self, what: str, fields, commits: list[int]) -> DataFrame:
         reader = self._spark.read.schema(T.StructType([*fields]).add("commit", T.LongType()))

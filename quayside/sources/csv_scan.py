@@ -43,13 +43,15 @@ def with_heads(landing: Landing) -> DataFrame:
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
-    """``header_line``, ``last_line``, ``n_records``, ``n_bytes`` and, if early, the header's ``text``.
+    """``header_line``, ``last_line``, ``n_records``, ``n_bytes`` and an early header's ``text``.
 
     An aggregate of strings would sort all lines. As a key of the grouping, the text of the first
     few goes through a hash aggregate with the numbers.
     """
     return (
-        lines.groupBy("upload_id", F.expr(f"IF(line_no <= {_OPENING_LINES}, text, NULL) AS opening"))
+        lines.groupBy(
+            "upload_id", F.expr(f"IF(line_no <= {_OPENING_LINES}, text, NULL) AS opening")
+        )
         .agg(
             F.expr("min(line_no) AS first_line"),
             F.expr("max(line_no) AS last_line"),

@@ -95,10 +95,10 @@ class TextSplits:
         """The lines of ``files``, split by split. A task gets whole splits, in order.
 
         Each split begins with a row of its own, whose ``opening`` has the file's columns and the
-        number of the ``part``. Lines up to a file's ``header_line`` are left out.
+        number of the ``part``, as JSON. Lines up to a file's ``header_line`` are left out.
         """
         splits = self.table.select(*_SPLIT, "part", "lines_before").join(files, "upload_id")
-        splits = splits.withColumn("opening", F.struct(*files.columns, "part"))
+        splits = splits.withColumn("opening", F.to_json(F.struct(*files.columns, "part")))
         return _read_lines(splits.repartition(self.n_tasks), self.root)
 
 
@@ -123,7 +123,9 @@ def _splits(uploads: DataFrame, spread: Spread) -> DataFrame:
     return (
         uploads.withColumn("is_packed", has_extension("object_key", ".gz"))
         .selectExpr("*", f"{spread.every_part('IF(is_packed, 0, size_bytes)')} AS part")
-        .selectExpr("*", f"part * {spread.part_bytes}L AS start", f"start + {spread.part_bytes} AS end")
+        .selectExpr(
+            "*", f"part * {spread.part_bytes}L AS start", f"start + {spread.part_bytes} AS end"
+        )
         .repartition(spread.n_tasks)
     )
 
@@ -143,7 +145,9 @@ def _chunks_of(location: tuple, split: dict) -> Iterator[bytes]:
                 yield from line_chunks(file, split["end"])
     finally:
         now = filesystem.get_file_info(path)
-        if now.size != split["size_bytes"] or now.mtime.replace(tzinfo=None) != split["uploaded_at"]:
+        if now.size != split["size_bytes"] or now.mtime.replace(tzinfo=None) != split[
+            "uploaded_at"
+        ]:
             raise RuntimeError(f"{split['object_key']} {CHANGED}")
 
 
@@ -173,7 +177,7 @@ def _read_lines(splits: DataFrame, root: str) -> DataFrame:
     schema = T.StructType.fromDDL("upload_id bigint, line_no bigint, line_text string")
     in_parts = "opening" in splits.columns
     if in_parts:
-        schema.add(splits.schema.toNullable()["opening"])
+        schema.add("opening", "string")
 
     def as_batch(split: dict, first: int, lines: pa.Array, *opening: pa.Array) -> pa.RecordBatch:
         ids, numbers = np.full(len(lines), split["upload_id"]), np.arange(len(lines)) + first
@@ -186,7 +190,7 @@ def _read_lines(splits: DataFrame, root: str) -> DataFrame:
                 if in_parts:
                     yield as_batch(split, 0, pa.array([""]), batch["opening"].take([row]))
                 for lines in map(split_lines, _chunks_of(location, split)):
-                    rest = [pa.nulls(len(lines), batch["opening"].type)] if in_parts else []
+                    rest = [pa.nulls(len(lines), pa.string())] if in_parts else []
                     skipped = max((split.get("header_line") or 0) + 1 - line_no, 0)
                     yield as_batch(split, line_no, lines, *rest)[skipped:]
                     line_no += len(lines)

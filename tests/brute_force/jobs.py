@@ -51,7 +51,9 @@ def _json_types(values, numbers, as_text=(), path=()):
     data_type = _json_type(values, ["string"] if path in as_text else numbers)
     types, values = {path: data_type}, [value for value in values if value is not None]
     if data_type == "array":
-        types |= _json_types([v for items in values for v in items], numbers, as_text, (*path, None))
+        types |= _json_types(
+            [v for items in values for v in items], numbers, as_text, (*path, None)
+        )
     for name in {name for value in values for name in value} if data_type == "struct" else ():
         types |= _json_types([v.get(name) for v in values], numbers, as_text, (*path, name))
     return types
@@ -110,7 +112,8 @@ def mixed_formats_rows(tables):
         else:
             continue
         for record in records:
-            yield u.output_dir, "|".join(sorted(_listed(record, types))), PINNED, u.name, "ingest"
+            kept = {name: value for name, value in record.items() if name.lower() not in LINEAGE}
+            yield u.output_dir, "|".join(sorted(_listed(kept, types))), PINNED, u.name, "ingest"
 
 
 def csv_gzip_to_parquet(tables):

@@ -1,7 +1,9 @@
 """Column expressions, on chosen values and on thousands of random ones."""
 
+import math
 import posixpath
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import csv_cells, paths, times
 from quayside.functions.arrow_columns import CellTable, as_text
-from quayside.functions.cell_types import TYPES, first_type, fitting_types, typed_value
+from quayside.functions.cell_types import SURELY_FITS, TYPES, first_type, fitting_types, typed_value
 from quayside.functions.digests import bag_digest, row_digest
 from quayside.sources.csv_scan import CsvScan
 from quayside.sources.files import read_csv
@@ -116,11 +118,26 @@ def test_an_unknown_type_is_refused(spark):
 @pytest.mark.parametrize("data_type", TYPES)
 def test_every_cell_that_fits_a_type_can_be_stored_in_it(data_type):
     cells = [cell for cell in random_cells() if parsing.value_of(cell, data_type) is not None]
-    stored = CellTable(pa.array([[cell] for cell in cells])).column(0, data_type)
+    stored = CellTable(pa.array(cells, pa.binary())).column(0, data_type)
     expected = [parsing.spelled(parsing.value_of(cell, data_type)) for cell in cells]
     assert as_text(stored).to_pylist() == expected
 
 
+@pytest.mark.parametrize("data_type", TYPES)
+def test_the_usual_spellings_of_a_type_all_fit_it(data_type):
+    days = [f"2023-{month:02}-{day:02}" for month in range(14) for day in range(33)]
+    cells = [*random_cells(), *days, *(f"{day} 10:00:00" for day in days)]
+    usual = [cell for cell in cells if re.fullmatch(SURELY_FITS[data_type], cell, re.ASCII)]
+    assert usual and all(parsing.value_of(cell, data_type) is not None for cell in usual)
+
+
+def test_doubles_are_spelled_by_their_exact_binary_value():
+    chance = random.Random(1)
+    numbers = [0.0, -0.0, -1e-9, 0.0078125, 2.5e-6, 999999999.9999995, 1e300, math.inf, math.nan]
+    numbers += [chance.uniform(-1, 1) * 10 ** chance.randrange(-8, 12) for _ in range(20_000)]
+    assert as_text(pa.array([None, *numbers])).to_pylist() == [None, *(f"{n:.6f}" for n in numbers)]
+
+
 def test_a_scan_reads_a_file_as_sparks_reader_does(spark, tmp_path):
     text = (
         "k,K,,x y,p.q,day,time,flag,empty\n"

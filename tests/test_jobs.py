@@ -221,7 +221,9 @@ def test_a_large_parquet_file_is_checked_and_written_in_pieces(spark, tmp_path,
 def test_a_single_file_of_any_format_is_converted(spark, tmp_path, name, content):
     put_files(tmp_path, {name: content, "other.json": '{"n": 2}'})
     report = run_mixed_job(spark, "any", f"{tmp_path}/{name}", str(tmp_path), WHEN)
-    assert_same_rows(report.drop("schema_text", "truncated_columns"), [(name, "a_processed/", "written", 1, 1)])
+    assert_same_rows(
+        report.drop("schema_text", "truncated_columns"), [(name, "a_processed/", "written", 1, 1)]
+    )
     assert stored_rows(tmp_path / "a_processed") == [(1, WHEN, name, "any")]
 
 
@@ -303,7 +305,9 @@ def test_empty_and_new_fields_are_appended_without_touching_earlier_runs(deliver
 def test_types_widen_across_runs_also_in_a_field_that_came_later(deliver):
     deliver('{"id": 1, "bio": {}, "terms": null}')
     deliver('{"id": 2, "bio": {"size": 7, "home": {"zip": 1}}, "terms": [{"seat": 4}]}')
-    assert dict(deliver('{"id": 3, "bio": {"size": 7.5}}').select("bio.*").dtypes)["size"] == "double"
+    assert dict(
+        deliver('{"id": 3, "bio": {"size": 7.5}}').select("bio.*").dtypes
+    )["size"] == "double"
     persons = deliver('{"id": 4, "bio": {"size": "L", "home": "none"}}')
     assert_same_rows(
         persons.selectExpr("id", "bio.size", "bio.home", "terms[0].seat"),

@@ -86,6 +86,8 @@ def test_a_value_that_does_not_fit_is_null_and_spares_its_neighbours(spark):
         (['{"x": 1}', '"x"'], "string"),
         (['{"x": 1, "X": 2}'], "struct<X:bigint,x_:bigint>"),
         (["{}"], "string"),
+        (['[{"x": 1}]', '[{"x": 1}, {"X": 2}]'], "array<struct<X:bigint,x_:bigint>>"),
+        (['{"x": 1}} {"y": {', '{"x": 2}'], "struct<x:bigint>"),
     ],
 )
 def test_conflicting_types_widen(spark, values, expected):
