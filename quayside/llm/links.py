@@ -153,7 +153,10 @@ def _compared_links(members: DataFrame, pairs: DataFrame, compare: Callable) ->
     needed = pairs.select("cohort_a", "n_chunks_a").union(pairs.select("cohort_b", "n_chunks_b"))
     chunks = (
         members.join(saved(needed.toDF("cohort", "n_chunks").distinct()), "cohort")
-        .groupBy("cohort", F.expr("pmod(xxhash64(node), n_chunks) AS chunk"))
+        .withColumn("chunk", F.expr("pmod(xxhash64(node), n_chunks)"))
+        # Spark would otherwise leave a whole cohort in the task that joined it.
+        .repartition("cohort", "chunk")
+        .groupBy("cohort", "chunk")
         .agg(F.sort_array(F.collect_list(F.struct("node", "copies", "payload"))).alias("members"))
     )
     tiles = pairs
