@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quayside.llm.scratch import spread
 from quayside.llm.vectors import IS_FINITE, as_matrix, keyed_vectors
 
+_LIST_ROWS = 4096
 _QUERIES_AT_ONCE = 64
 _PAIRS_AT_ONCE = 1 << 12
 # Bounds come from matrix products until fewer than this share of the pairs is still in the race.
@@ -36,7 +37,7 @@ def top_inner_products(
     k: int = 5,
     scale: float = 256.0,
     exclude_self: bool = True,
-    block_rows: int = 4096,
+    block_rows: int = 32768,
 ) -> DataFrame:
     """Find each query's ``k`` best candidates. Both have ``vec_id`` and ``embedding``.
 
@@ -53,7 +54,10 @@ def top_inner_products(
         raise ValueError("k must be positive")
     sides = [keyed_vectors(vectors).where(IS_FINITE) for vectors in (queries, candidates)]
     totals = [df.agg(F.count("*"), F.max(F.size("embedding"))).first() for df in sides]
-    n_query_blocks, n_blocks = (max(math.ceil(n_rows / block_rows), 1) for n_rows, _ in totals)
+    (n_queries, _), (n_candidates, _) = totals
+    n_query_blocks = n_queries // block_rows + 1
+    for_all_cores = 4 * queries.sparkSession.sparkContext.defaultParallelism // n_query_blocks
+    n_blocks = max(n_candidates // block_rows, min(for_all_cores, n_candidates // _LIST_ROWS)) + 1
     width = max(longest or 1 for _, longest in totals)
 
     def search_block(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -100,22 +104,34 @@ def _sortable(scores: np.ndarray) -> tuple[pa.Array, pa.Array]:
 
 def best_in_block(queries: np.ndarray, candidates: np.ndarray, k: int):
     """Row numbers of queries and their ``k`` best candidates, ties to the first, and the scores."""
-    found = [(np.zeros(0, np.int64),) * 2]
-    if len(queries) and len(candidates):
-        queries, candidates = _in_exact_type(queries, candidates)
-        lists = SortedLists(candidates)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            asking, rows, _ = lists.aggregate(queries[start : start + _QUERIES_AT_ONCE], k)
-            found.append((start + asking, rows))
-    asking, rows = map(np.concatenate, zip(*found))
-    return asking, rows, _row_products(queries, asking, candidates, rows)
+    asking = rows = scores = np.zeros(0, np.int64)
+    if not len(queries) or not len(candidates):
+        return asking, rows, scores
+    queries, candidates = _in_exact_type(queries, candidates)
+    for first_row in range(0, len(candidates), _LIST_ROWS):
+        lists, found = SortedLists(candidates[first_row:][:_LIST_ROWS]), [(asking, rows)]
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            asked, winners, _ = lists.aggregate(queries[first:][:_QUERIES_AT_ONCE], k)
+            found.append((first + asked, first_row + winners))
+        asking, rows = map(np.concatenate, zip(*found))
+        scores = _row_products(queries, asking, candidates, rows)
+        order = _best_first(asking, scores)
+        best = order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
+        asking, rows, scores = asking[best], rows[best], scores[best]
+    return asking, rows, scores
+
+
+def _best_first(asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The order of pairs by query and falling score. Ties stay as they stand."""
+    order = np.argsort(-scores, kind="stable")
+    return order[np.argsort(asking[order], kind="stable")]
 
 
 class SortedLists:
     """The sorted lists of a block: each dimension descending, and negated for negative weights.
 
-    All lists are read in step, each round going half of the remaining way. What a round reveals is
-    the same for every query, so it is kept for those that follow.
+    All lists are read in step, each stride going half of the remaining way. What a stride reveals
+    is the same for every query, so it is kept for those that follow.
     """
 
     def __init__(self, candidates: np.ndarray):
@@ -126,7 +142,7 @@ class SortedLists:
         self.depths = [size - (size >> halvings) for halvings in range(1, size.bit_length() + 1)]
         self._read = np.zeros_like(signed)
         self._read_in = np.full(signed.shape, len(self.depths), np.int8)
-        self._n_rounds_read = 0
+        self._n_strides = 0
 
     def aggregate(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the pairs of query and winner, and how deep each query read the lists."""
@@ -136,7 +152,7 @@ class SortedLists:
         asking, rows = np.divmod(np.arange(len(queries) * size), size)
         winners, depths = [], np.zeros(len(queries), np.int64)
         for number, depth in enumerate(self.depths):
-            if number == self._n_rounds_read:
+            if number == self._n_strides:
                 self._read_on()
             if len(rows) > _DENSE_SHARE * len(queries) * size:
                 asking, rows = self._thin_out(number, weights, k, depths == 0)
@@ -152,14 +168,14 @@ class SortedLists:
         return *map(np.concatenate, zip(*winners)), depths
 
     def _read_on(self) -> None:
-        number = self._n_rounds_read
+        number = self._n_strides
         stretch = slice(self.depths[number - 1] if number else 0, self.depths[number])
         np.put_along_axis(self._read, self._rows[stretch], self._values[stretch], axis=0)
         np.put_along_axis(self._read_in, self._rows[stretch], number, axis=0)
-        self._n_rounds_read += 1
+        self._n_strides += 1
 
     def _worst_and_best(self, number: int, rows) -> tuple[np.ndarray, np.ndarray]:
-        """What is known after a round: an unread value lies between a list's end and its cursor."""
+        """What is known after a stride: an unread value is between a list's end and cursor."""
         seen, read = self._read_in[rows] <= number, self._read[rows]
         cursors = self._values[self.depths[number] - 1]
         return np.where(seen, read, self._values[-1]), np.where(seen, read, cursors)
@@ -175,9 +191,7 @@ class SortedLists:
         distinct, places = np.unique(rows, return_inverse=True)
         worst, best = self._worst_and_best(number, distinct)
         lower, upper = (_row_products(weights, asking, known, places) for known in (worst, best))
-        order = np.argsort(-lower, kind="stable")
-        order = order[np.argsort(asking[order], kind="stable")]
-        kth = order[np.searchsorted(asking, asking) + k - 1]
+        kth = _best_first(asking, lower)[np.searchsorted(asking, asking) + k - 1]
         stays = (upper > lower[kth]) | ((upper == lower[kth]) & (rows <= rows[kth]))
         return asking[stays], rows[stays]
 
