@@ -48,7 +48,7 @@ class TextSplits:
     n_tasks: int
 
     @classmethod
-    def survey(cls, uploads: DataFrame, root: str, spread: Spread) -> TextSplits:
+    def of(cls, uploads: DataFrame, root: str, spread: Spread) -> TextSplits:
         """Read every file once, to number its lines, find its header and see if it is sound."""
         splits, findings = _splits(uploads, spread), T.StructType.fromDDL(_FINDINGS)
         location, arrow_findings = storage.arrow_location(root), to_arrow_type(findings)
