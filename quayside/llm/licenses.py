@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.inputs import one_row_per_id
 from quayside.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from quayside.llm.scratch import saved, self_cleaning
+from quayside.llm.scratch import saved, self_cleaning, spread
 
 UNRECOGNIZED = "NOASSERTION"
 
@@ -44,7 +44,8 @@ def scan_licenses(
     passages = saved(_passages(files))
     matches = _best_templates(saved(passages.select("passage").distinct()), templates)
     matches = saved(matches.where(F.col("cosine") >= min_cosine))
-    own = _preferred(passages.join(matches, "passage").withColumn("found_in", F.col("path")), "path")
+    findings = passages.join(matches, "passage").withColumn("found_in", F.col("path"))
+    own = _preferred(findings, "path")
     described = saved(
         files.join(own, "path", "left").selectExpr(
             "path",
@@ -70,33 +71,32 @@ def scan_licenses(
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """What might be a notice: a sentence with a cue, a block of such lines, a whole licence file."""
+    """What might be a notice: a sentence with a cue, a block of such lines or a licence file."""
+    numbers = f"array_compact(transform(lines, (line, i) -> IF(line RLIKE '{_CUES}', i, NULL)))"
     cued = (
         files.selectExpr("path", "is_license_file", "lower(text) AS text")
         .where(F.col("is_license_file") | F.col("text").rlike(_CUES))
         .withColumn("lines", F.split("text", r"\R"))
-        .withColumn(
-            "cued", F.expr(f"array_compact(transform(lines, (l, i) -> IF(l RLIKE '{_CUES}', i, NULL)))")
-        )
+        .withColumn("cued", F.expr(numbers))
     )
     firsts = f"filter(cued, (n, i) -> coalesce(n - get(cued, i - 1) > {_LINES_BETWEEN_CUES}, true))"
     lasts = f"filter(cued, (n, i) -> coalesce(get(cued, i + 1) - n > {_LINES_BETWEEN_CUES}, true))"
-    blocks = f"zip_with({firsts}, {lasts}, (a, b) -> array_join(slice(lines, a + 1, b - a + 1), ' '))"
     sentences = r"flatten(transform(cued, n -> split(lines[n], '(?<=[.!?])\\s+(?![0-9])')))"
     found = f"""concat(
-        {blocks}, filter({sentences}, s -> s RLIKE '{_CUES}'), IF(is_license_file, array(text), array())
-    )"""
+        zip_with({firsts}, {lasts}, (a, b) -> array_join(slice(lines, a + 1, b - a + 1), ' ')),
+        filter({sentences}, sentence -> sentence RLIKE '{_CUES}'),
+        IF(is_license_file, array(text), array()))"""
     return cued.selectExpr("path", f"explode(array_distinct({found})) AS passage")
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term`` of each ``passage``, under its ``keys``."""
+    """The damped frequency ``tf`` of each hashed ``term`` of a ``passage``, under its ``keys``."""
     words = F.regexp_extract_all(F.lower("passage"), F.lit(r"[\p{L}\p{N}]+"), 0)
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     return (
         texts.withColumn("words", words)
         .selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
-        .groupBy(*keys, "term")
+        .groupBy(*keys, F.xxhash64("term").alias("term"))
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
 
@@ -110,8 +110,9 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     licenses, wordings = zip(*templates)
     known = pa.table({"template": range(len(licenses)), "license": licenses, "passage": wordings})
     known = _term_counts(passages.sparkSession.createDataFrame(known), "template", "license")
-    passages = passages.withColumn("digest", F.sha2("passage", 256))
-    terms = saved(_term_counts(passages, "digest"))
+    in_order = spread(passages, "passage").sortWithinPartitions("passage")
+    passages = saved(in_order.withColumn("passage_no", F.monotonically_increasing_id()))
+    terms = saved(_term_counts(spread(passages, "passage_no"), "passage_no"))
     n_texts = passages.count() + len(licenses)
     frequencies = terms.select("term").union(known.select("term")).groupBy("term").count()
     rarity = saved(frequencies.selectExpr("term", f"1 + ln({n_texts} / count) AS idf"))
@@ -122,19 +123,21 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
         return counts.join(rarity, "term").withColumn(name, weight / norm).drop("tf", "idf")
 
     cosines = (
-        unit_vectors(terms, "digest", "weight")
+        unit_vectors(terms, "passage_no", "weight")
         .join(F.broadcast(saved(unit_vectors(known, "template", "template_weight"))), "term")
-        .groupBy("digest", "template", "license")
+        .groupBy("passage_no", "template", "license")
         .agg(F.expr("round(sum(weight * template_weight), 9) AS cosine"))
     )
-    best = cosines.groupBy("digest").agg(
-        F.expr("min_by(license, struct(-cosine, license)) AS license"), F.max("cosine").alias("cosine")
+    best = cosines.groupBy("passage_no").agg(
+        F.expr("min_by(license, struct(-cosine, license)) AS license"),
+        F.max("cosine").alias("cosine"),
     )
-    return passages.join(best, "digest").select("passage", "license", "cosine")
+    return passages.join(best, "passage_no").select("passage", "license", "cosine")
 
 
 def _preferred(findings: DataFrame, key: str) -> DataFrame:
-    order = f"struct(license = '{UNRECOGNIZED}', license = '{RIGHTS_RESERVED}', -cosine, license, found_in)"
+    is_weak = f"license = '{UNRECOGNIZED}', license = '{RIGHTS_RESERVED}'"
+    order = f"struct({is_weak}, -cosine, license, found_in)"
     return findings.groupBy(key).agg(
         F.expr(f"min_by(struct(license, cosine, found_in), {order}) AS finding")
     )
@@ -143,11 +146,12 @@ def _preferred(findings: DataFrame, key: str) -> DataFrame:
 def _inherited(described: DataFrame) -> DataFrame:
     """For each directory with files, the finding of the nearest licence file in it or above."""
     license_files = described.where("is_license_file").selectExpr("directory AS ancestor", "own.*")
+    ancestor = "IF(depth = 0, '', substring_index(directory, '/', depth) || '/')"
     ancestors = (
         described.select("directory")
         .distinct()
         .withColumn("depth", F.expr("explode(sequence(0, regexp_count(directory, '/')))"))
-        .withColumn("ancestor", F.expr("IF(depth = 0, '', substring_index(directory, '/', depth) || '/')"))
+        .withColumn("ancestor", F.expr(ancestor))
     )
     return (
         ancestors.join(saved(_preferred(license_files, "ancestor")), "ancestor")
