@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside import storage
 from quayside.llm.batches import Batches, small_batches
 from quayside.llm.inputs import one_row_per_id, text_bytes
-from quayside.llm.scratch import saved
+from quayside.llm.scratch import saved, spread
 from quayside.llm.seekable import SeekableReader, SeekableWriter
 from quayside.llm.warc_records import page_record, parse_record, record_id
 from quayside.session import scratch_space
@@ -122,8 +122,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                         record, offset = parse_record(content, offset)
                         yield record
 
-    parts = read_index(spark, path).selectExpr("bundle", f"frame - frame % {_FRAMES_PER_READ} first")
-    return _spread(parts.distinct(), "bundle", "first").mapInArrow(
+    parts = read_index(spark, path).selectExpr(
+        "bundle", f"frame - frame % {_FRAMES_PER_READ} first"
+    )
+    return spread(parts.distinct()).mapInArrow(
         lambda batches: _batches(records(batches), RECORDS), from_arrow_schema(RECORDS)
     )
 
@@ -142,14 +144,14 @@ def fetch_records(wanted: DataFrame, path: str) -> DataFrame:
                     yield from (parse_record(content, place["offset"])[0] for place in in_frame)
 
     places = read_index(spark, path).join(wanted.select("record_id"), "record_id", "left_semi")
-    places = _spread(places, "bundle", F.expr(f"frame DIV {_FRAMES_PER_READ}"))
+    places = spread(places, "bundle", F.expr(f"frame DIV {_FRAMES_PER_READ}"))
     return places.sortWithinPartitions("bundle", "frame").mapInArrow(
         lambda batches: _batches(records(batches), RECORDS), from_arrow_schema(RECORDS)
     )
 
 
 def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
-    """Give each revisit the ``inherited`` columns of its response, and its page as ``refers_to``."""
+    """Give each revisit the ``inherited`` columns of the response whose page it ``refers_to``."""
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", *inherited
@@ -163,16 +165,13 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """``page_id`` and ``refers_to`` of the pages that repeat a payload. Only digests move."""
     large = pages.where(F.length("payload") >= min_bytes)
     digests = saved(large.selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest"))
-    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
+    firsts = digests.groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.count("*").alias("n")
+    )
     copies = digests.join(saved(firsts.where("n > 1")), "digest")
     return copies.where("page_id != refers_to").select("page_id", "refers_to")
 
 
-def _spread(df: DataFrame, *keys) -> DataFrame:
-    """Deal out small rows that each stand for much work, which Spark would put into one task."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
