@@ -71,6 +71,8 @@ def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
     """Convert all uploads. The returned report, a row per upload, is also kept with the output."""
     files, written = _convert(landing, output_root, run)
     outcomes = files.selectExpr(*_OUTCOME, "n_records AS rows_read")
+    bookkeeping = landing.uploads.where("format IS NULL").withColumn("status", F.lit("skipped"))
+    outcomes = outcomes.unionByName(bookkeeping.select(*_OUTCOME), allowMissingColumns=True)
     folders = written.folders.drop("rows_read", "n_parts")
     converted = outcomes.where("status = 'written'").join(folders, "output_dir")
     others = outcomes.where("status != 'written'").selectExpr("*", "0L AS rows_written")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions import csv_cells
 from quayside.functions.cell_types import first_type, fitting_types, typed_value
-from quayside.operators.checkpoints import measured
 from quayside.operators.lookup import Lookup
 from quayside.sources.landing import Landing, content_lines, line_block
 
@@ -23,25 +22,6 @@ def current_csv(spark: SparkSession, tables_dir: str) -> Landing:
     return Landing.from_tables(spark, tables_dir).of_format("csv").current()
 
 
-def with_heads(landing: Landing) -> DataFrame:
-    """The uploads with their header's ``text`` and the other columns of :func:`line_totals`."""
-    if landing.splits:
-        return landing.uploads.selectExpr("* EXCEPT (head)", "head.*")
-    selected = Lookup(landing.uploads, "upload_id")
-    lines = content_lines(landing.lines_of(selected))
-    files, late = measured(
-        selected.table.join(line_totals(lines), "upload_id", "left"),
-        last_header="max(IF(text IS NULL, header_line, NULL))",
-    )
-    if late["last_header"] is None:
-        return files
-    places = files.where("text IS NULL").selectExpr("upload_id", "header_line AS line_no")
-    lines = lines.where(F.col("line_no") <= late["last_header"])
-    texts = Lookup(places, "upload_id", "line_no").attach(lines, salt=None)
-    files = files.join(texts.selectExpr("upload_id", "text AS late_text"), "upload_id", "left")
-    return files.withColumn("text", F.coalesce("text", "late_text")).drop("late_text")
-
-
 def line_totals(lines: DataFrame) -> DataFrame:
     """``header_line``, ``last_line``, ``n_records``, ``n_bytes`` and an early header's ``text``.
 
@@ -88,30 +68,17 @@ class CsvScan:
         derived: Mapping[str, Column] | None = None,
     ):
         self.landing = landing
-        files = with_heads(landing)
         if detect_separator:
-            files = files.withColumn("separator", csv_cells.likely_separator("text"))
             self._layout = ["header_line", "separator"]
             self._split = csv_cells.split_cells_by("text", "separator")
         else:
             self._layout = ["header_line"]
             self._split = csv_cells.split_cells("text")
-        files = (
-            files.withColumn("cells", F.coalesce(self._split, F.array()))
-            .withColumn("cells", csv_cells.cell_texts("cells"))
-            .withColumn("header", csv_cells.lower_each("cells"))
-            .withColumns(
-                {
-                    "names": csv_cells.column_names("cells", "header"),
-                    "width": F.size("cells"),
-                    "n_records": F.expr("coalesce(n_records, 0)"),
-                    **(derived or {}),
-                }
-            )
-            .withColumn("lowered", csv_cells.lower_each("names"))
-            .drop("text", "cells", "header")
-        )
-        self._files = Lookup(files, "upload_id", n_records="sum(n_records)", n_bytes="sum(n_bytes)")
+        self._derived = derived or {}
+        if landing.splits:
+            self._files = self._described(landing.uploads.selectExpr("* EXCEPT (head)", "head.*"))
+        else:
+            self._files = self._described_by_lines(Lookup(landing.uploads, "upload_id"))
         self.n_files: int = self._files.totals["n_rows"]
         self.n_records: int = self._files.totals["n_records"]
         self.n_bytes: int = self._files.totals["n_bytes"]
@@ -188,6 +155,40 @@ class CsvScan:
             )
         )
 
+    def _described_by_lines(self, selected: Lookup) -> Lookup:
+        """Add up the selected files' lines, and look again only if some header comes late."""
+        lines = content_lines(self.landing.lines_of(selected))
+        heads = selected.table.join(line_totals(lines), "upload_id", "left")
+        files = self._described(heads)
+        if files.totals["last_header"] <= _OPENING_LINES:
+            return files
+        lines = lines.where(F.col("line_no") <= files.totals["last_header"])
+        headers = files.attach(lines, line_block(), ["header_line"]).where("line_no = header_line")
+        heads = files.table.select(*heads.drop("text").columns)
+        return self._described(heads.join(headers.select("upload_id", "text"), "upload_id", "left"))
+
+    def _described(self, heads: DataFrame) -> Lookup:
+        """Turn the ``text`` of each file's header into its column names."""
+        if "separator" in self._layout:
+            heads = heads.withColumn("separator", csv_cells.likely_separator("text"))
+        files = (
+            heads.withColumn("cells", F.coalesce(self._split, F.array()))
+            .withColumn("cells", csv_cells.cell_texts("cells"))
+            .withColumn("header", csv_cells.lower_each("cells"))
+            .withColumns(
+                {
+                    "names": csv_cells.column_names("cells", "header"),
+                    "width": F.size("cells"),
+                    "n_records": F.expr("coalesce(n_records, 0)"),
+                    **self._derived,
+                }
+            )
+            .withColumn("lowered", csv_cells.lower_each("names"))
+            .drop("text", "cells", "header")
+        )
+        totals = {"n_records": "sum(n_records)", "n_bytes": "sum(n_bytes)"}
+        return Lookup(files, "upload_id", last_header="max(header_line)", **totals)
+
     def _profile(self, records: DataFrame | None, aggregates: Mapping[str, Column]) -> DataFrame:
         """Aggregate the cells by file and position. Tasks shuffle their totals, never a cell."""
         return (

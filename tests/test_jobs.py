@@ -1,5 +1,6 @@
 """The jobs that take paths, on real files. All people in them are made up."""
 
+import gzip
 import json
 import logging
 from datetime import date, datetime, timezone
@@ -165,6 +166,8 @@ def test_every_format_is_converted_and_every_file_accounted_for(spark, tmp_path)
     put_files(tmp_path / "in", {"test_data.csv": STAFF, "kept.csv": STAFF}, modified=1e9)
     # The last two files are cut off on purpose.
     files = {
+        "_SUCCESS": "",
+        "_packed.csv.gz": gzip.compress(STAFF.encode()),
         "test_data.json": json.dumps(CONTACT, indent=2),
         "lines.txt": '{"v": 1, "o": {"t": ["a"]}}\n{"v": "x", "f": 1.5}\n{"v": 2.50, "f": 2}',
         "ARRAY.JSON": json.dumps([{"n": 1}, {"n": None}], indent=1),
@@ -177,6 +180,8 @@ def test_every_format_is_converted_and_every_file_accounted_for(spark, tmp_path)
         report.select("object_key", "status", "rows_read", "rows_written"),
         [
             ("test_data.csv", "superseded", 3, 0),
+            ("_SUCCESS", "skipped", None, 0),
+            ("_packed.csv.gz", "written", 3, 3),
             ("test_data.json", "written", 1, 1),
             ("lines.txt", "written", 3, 3),
             ("ARRAY.JSON", "written", 2, 2),

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from quayside.catalog import QUERIES
+from quayside.operators import lookup
 from quayside.operators.checkpoints import measured
 from quayside.operators.lineage import PINNED_RUN
 from quayside.operators.parts import MAX_PART_BYTES, Spread
 from quayside.plans.csv_job import convert_csv_uploads
-from quayside.sources import csv_scan
 from quayside.sources.csv_scan import CsvScan, DeclaredScan
 from quayside.sources.landing import Landing
 from tests.helpers import landing_of, plan_of, settings
@@ -62,9 +62,9 @@ def test_finding_headers_sorts_no_lines_and_reads_only_the_selected(landing, mon
         plans.append(plan_of(df))
         return measured(df, **aggregates)
 
-    monkeypatch.setattr(csv_scan, "measured", recording)
+    monkeypatch.setattr(lookup, "measured", recording)
     CsvScan(landing.of_feed("meters"))
-    before_first_shuffle = re.search(r"(\w+)\(keys=.*partial_count\(1\)(?s:.*)", plans[0])
+    before_first_shuffle = re.search(r"(\w+)\(keys=.*partial_count\(1\)(?s:.*)", plans[-1])
     assert before_first_shuffle[1] == "HashAggregate" and "Sort" not in before_first_shuffle[0]
     assert re.search("BroadcastHashJoin.*LeftSemi", before_first_shuffle[0])
 
