@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -114,3 +116,10 @@ def whole_groups(batches: Batches, key: str, budget: int, bytes_of: str | None =
         rest = rest[starts[first] :] if first else rest
     if rest is not None and rest.num_rows:
         yield rest
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep it for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)

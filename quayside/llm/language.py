@@ -15,9 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import byte_slices, changes, list_array, offsets_of, ranges
+from quayside.llm.batches import (
+    byte_slices,
+    changes,
+    list_array,
+    offsets_of,
+    ranges,
+    release_memory,
+)
 from quayside.llm.crf import Posterior
 from quayside.llm.inputs import uniform
+from quayside.llm.scratch import use_small_batches
 from quayside.llm.word_features import FEATURE_BITS, Features, Lexicon, Words
 
 UNDETERMINED = "und"
@@ -25,7 +33,7 @@ UNDETERMINED = "und"
 _LABEL_TYPE = (
     "lang_pred string, score double, spans array<struct<lang string, first_word int, n_words int>>"
 )
-_SLICE_BYTES_TIMES_LANGUAGES = 4 << 20
+_SLICE_BYTES_TIMES_LANGUAGES = 2 << 20
 _WORDS_PER_SPAN = 12
 _SPANS_PER_SEQUENCE = 4
 _STEP_SIZE = 0.3
@@ -56,6 +64,7 @@ class LanguageModel:
             for texts in batches:
                 parts = [self.label_batch(texts[rows]) for rows in byte_slices(texts, budget)]
                 yield pa.concat_arrays(parts)
+            release_memory()
 
         return label_texts(F.concat(text).cast("string"))
 
@@ -137,6 +146,7 @@ def fit_on_texts(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return ``doc_id`` and the fields of :meth:`LanguageModel.label`, for every row."""
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", model.label("text").alias("label")).select("doc_id", "label.*")
 
 
@@ -150,6 +160,7 @@ def in_known_language(
 
     ``languages`` narrows the choice. Texts that are null or have no letter always go.
     """
+    use_small_batches(docs.sparkSession)
     wanted = model.languages if languages is None else languages
     labelled = docs.select(F.struct("*").alias("doc"), model.label("text").alias("label"))
     accepted = F.col("label.lang_pred").isin(list(wanted)) & (F.col("label.score") >= min_score)

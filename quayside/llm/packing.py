@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import Batches, binary_array, ranges
+from quayside.llm.batches import Batches, binary_array, ranges, release_memory
 from quayside.llm.inputs import hash_range
 from quayside.llm.scratch import saved
 from quayside.llm.tokens import Encoder
@@ -50,6 +50,8 @@ def token_pieces(
             for ids, offsets in encoder.encode(batch["text"]):
                 yield _pieces(doc_ids, np.insert(ids, offsets[1:], end_id), offsets, capacity)
                 doc_ids = doc_ids[len(offsets) - 1 :]
+        del encoder
+        release_memory()
 
     texts = docs.selectExpr("BIGINT(doc_id) AS doc_id", "make_valid_utf8(STRING(text)) AS text")
     return texts.mapInArrow(

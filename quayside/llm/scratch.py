@@ -5,18 +5,29 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.session import scratch_space, work_dir
 from quayside.storage import literal
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python 8 MB at a time, unless its owner has chosen a size.
+
+    By default a batch of texts is many times that, and is held several times outside of the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8000000")
 
 
 def saved(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` now, into Parquet, and let Spark release the shuffles that led to it."""
     spark = df.sparkSession
     path = path or work_dir(spark, "table")
+    use_small_batches(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
