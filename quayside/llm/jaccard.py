@@ -29,6 +29,7 @@ from quayside.llm.inputs import keyed_texts, named, one_row_per_id
 from quayside.llm.links import TILE_SIDE, cohort_totals, count_links, list_candidates, side
 from quayside.llm.scratch import saved, self_cleaning
 from quayside.llm.shingles import shingle_sets
+from quayside.llm.sizing import join_by_id
 
 _SLICE_BYTES = 1 << 18
 _COLUMNS_AT_ONCE = 4096
@@ -77,8 +78,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5)
     """Keep, with all its columns, the first document of each component of :func:`jaccard_join`."""
     docs = one_row_per_id(docs, "doc_id", "text")
     surplus = jaccard_join(docs, percent, width).where("doc_id != component_id").select("doc_id")
-    kept = docs.join(surplus.hint("shuffle_hash"), "doc_id", "left_anti")
-    return kept.select(*map(named, docs.columns))
+    return join_by_id(docs, surplus, "left_anti").select(*map(named, docs.columns))
 
 
 @self_cleaning

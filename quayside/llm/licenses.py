@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.inputs import one_row_per_id
 from quayside.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from quayside.llm.scratch import saved, self_cleaning, spread
+from quayside.llm.scratch import saved, self_cleaning
+from quayside.llm.sizing import spread
 
 UNRECOGNIZED = "NOASSERTION"
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import Batches, flat_bytes, small_batches, word_bounds
 from quayside.llm.inputs import one_row_per_id, uniform
 from quayside.llm.scratch import saved, self_cleaning
+from quayside.llm.sizing import join_by_id
 from quayside.operators.lookup import Lookup, hash_salt
 from quayside.operators.ordering import Running, with_running
 
@@ -108,8 +109,8 @@ def mixed_documents(
     """Return each document, with all its columns, as often as :func:`plan_mix` takes it."""
     docs = one_row_per_id(docs, "doc_id", "text", "source")
     plan = plan_mix(measure_documents(docs), weights, budget_ratio, max_epochs, seed)
-    taken = plan.where("n_copies > 0").select("doc_id", "n_copies").hint("shuffle_hash")
-    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken, "doc_id")
+    taken = plan.where("n_copies > 0").select("doc_id", "n_copies")
+    rows = join_by_id(docs.select("doc_id", F.struct("*").alias("doc")), taken)
     return rows.withColumn("copy", F.expr("explode(sequence(1, n_copies))")).select("doc.*")
 
 

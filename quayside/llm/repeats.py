@@ -23,6 +23,7 @@ from quayside.llm.batches import Batches, flat_bytes, whole_groups
 from quayside.llm.inputs import keyed_texts, one_row_per_id, text_bytes
 from quayside.llm.run_index import RunIndex, terminated
 from quayside.llm.scratch import saved, self_cleaning
+from quayside.llm.sizing import join_by_id
 
 _SEGMENT_WINDOWS = 3800
 _CROWDED_WINDOWS = 128
@@ -191,7 +192,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id``, the whole row as ``doc``, its text as ``data`` and its ``spans``."""
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    return rows.join(spans.hint("shuffle_hash"), "doc_id", "left").withColumns(
+    return join_by_id(rows, spans, "left").withColumns(
         {"data": text_bytes("doc.text"), "spans": F.expr("coalesce(spans, array())")}
     )
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from quayside.llm.sizing import setting, sized_for
 from quayside.session import scratch_space, work_dir
 from quayside.storage import literal
 
@@ -28,27 +29,21 @@ def saved(df: DataFrame, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     path = path or work_dir(spark, "table")
     use_small_batches(spark)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(spark, _RELEASE_SHUFFLES, "true"), sized_for(df):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(literal(path))
 
 
 def self_cleaning(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator save its result and then delete the tables that it saved on the way."""
+    """Make an operator save its result and then delete the tables that it saved on the way.
+
+    Its shuffles get as many partitions as its input needs.
+    """
 
     @functools.wraps(operator)
     def run(df: DataFrame, *args, **kwargs) -> DataFrame:
         result_path = work_dir(df.sparkSession, operator.__name__.strip("_"))
-        with scratch_space(df.sparkSession):
+        with scratch_space(df.sparkSession), sized_for(df):
             return saved(operator(df, *args, **kwargs), result_path)
 
     return run
-
-
-def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal out small rows that each stand for much work, which Spark would put into one task."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.scratch import spread
+from quayside.llm.sizing import partitions_for, spread
 from quayside.llm.vectors import IS_FINITE, as_matrix, keyed_vectors
 
 _LIST_ROWS = 4096
@@ -68,8 +68,9 @@ def top_inner_products(
         columns = [ids[0][query_rows], ids[1][rows], *_sortable(scores)]
         return pa.table(columns, ["query_id", "vec_id", "score", "excess"])
 
-    asked = _in_blocks(sides[0], "query_block", n_query_blocks, "block", n_blocks)
-    offered = _in_blocks(sides[1], "block", n_blocks, "query_block", n_query_blocks)
+    n_tasks = partitions_for(candidates, at_least=n_query_blocks * n_blocks)
+    asked = _in_blocks(sides[0], "query_block", n_query_blocks, "block", n_blocks, n_tasks)
+    offered = _in_blocks(sides[1], "block", n_blocks, "query_block", n_query_blocks, n_tasks)
     found = asked.cogroup(offered).applyInArrow(
         search_block, "query_id bigint, vec_id bigint, score bigint, excess array<bigint>"
     )
@@ -80,7 +81,7 @@ def top_inner_products(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _in_blocks(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int):
+def _in_blocks(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int, n_tasks: int):
     """Put each vector into one block of its own side, and send it to each of the other's."""
     blocks = vectors.selectExpr(
         "vec_id AS vec_id",
@@ -88,7 +89,8 @@ def _in_blocks(vectors: DataFrame, own: str, n_own: int, other: str, n_other: in
         f"pmod(xxhash64(vec_id), {n_own}) AS {own}",
         f"explode(sequence(0L, {n_other - 1})) AS {other}",
     )
-    return spread(blocks, "query_block", "block").groupBy("query_block", "block")
+    pair = "query_block", "block"
+    return spread(blocks, *pair, n_partitions=n_tasks).groupBy(*pair)
 
 
 def _sortable(scores: np.ndarray) -> tuple[pa.Array, pa.Array]:

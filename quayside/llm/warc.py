@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside import storage
 from quayside.llm.batches import Batches, small_batches
 from quayside.llm.inputs import one_row_per_id, text_bytes
-from quayside.llm.scratch import saved, spread
+from quayside.llm.scratch import saved
 from quayside.llm.seekable import SeekableReader, SeekableWriter
+from quayside.llm.sizing import partitions_for, spread
 from quayside.llm.warc_records import page_record, parse_record, record_id
 from quayside.session import scratch_space
 
@@ -52,6 +53,7 @@ RECORDS = pa.schema(
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 512
 _FRAMES_PER_READ = 64
+_RECORDS_PER_TASK = 1 << 15
 
 
 def write_archive(
@@ -122,10 +124,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                         record, offset = parse_record(content, offset)
                         yield record
 
-    parts = read_index(spark, path).selectExpr(
-        "bundle", f"frame - frame % {_FRAMES_PER_READ} first"
-    )
-    return spread(parts.distinct()).mapInArrow(
+    index = read_index(spark, path)
+    parts = index.selectExpr("bundle", f"frame - frame % {_FRAMES_PER_READ} AS first").distinct()
+    n_tasks = partitions_for(index, at_least=index.count() // _RECORDS_PER_TASK)
+    return spread(parts, n_partitions=n_tasks).mapInArrow(
         lambda batches: _batches(records(batches), RECORDS), from_arrow_schema(RECORDS)
     )
 
