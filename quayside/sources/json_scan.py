@@ -24,7 +24,7 @@ from quayside.sources.line_order import LineOrder, in_line_order, with_position
 _PIECE = r'(?s)(?=.)\{?+(?:"(?:[^"\\]++|\\.?+)*+"?+|[^"{}]++)*+\}?+'
 _PIECES = rf"regexp_extract_all(concat(text, '\n'), r'{_PIECE}', 0)"
 _DEPTH_CHANGE = "CAST(startswith(piece, '{') AS INT) - CAST(endswith(piece, '}') AS INT)"
-_BRACES = r"""regexp_replace(text, r'(?s)"(?:[^"\\]++|\\.?+)*+"?+|[^"{}]++', '')"""
+_ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.?+)*+"?+|[^"{}\[\]]++'
 _WHITE_SPACE = r"' \t\r\n'"
 
 
@@ -49,7 +49,8 @@ class JsonScan:
 
         self._line_files = outlines.where("outline = 'lines'")
         spanning = outlines.where("outline = 'spanning'")
-        self._assembled = checkpointed(in_line_order(spanning, self._lines, _assemble))
+        assembled = in_line_order(spanning, self._lines, _assemble, ["is_array"])
+        self._assembled = checkpointed(assembled)
         self._assembled_files = Lookup(_spanning_layouts(self._assembled), "upload_id")
         self.files = outlines.table.join(
             self._assembled_files.table, "upload_id", "left"
@@ -80,11 +81,11 @@ class JsonScan:
 def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
     """Sort the uploads into JSON ``lines``, text whose records may be ``spanning``, and neither.
 
-    Text that starts with no bracket or leaves a brace open is ruled out here, so that a line cut
+    Text that starts with no bracket or leaves one open is ruled out here, so that a line cut
     off early in a large file does not turn all the rest into one record. So is text with more
     lines that open an object than lines after which one may come, as in damaged JSON Lines.
     """
-    has_loose_braces = "NOT is_object AND (contains(text, '{') OR contains(text, '}'))"
+    loose_brackets = f"IF(is_object, '', {_brackets_in('text', '{}[]')})"
     last_character = f"right(rtrim({_WHITE_SPACE}, text), 1)"
     found = (
         with_is_object(lines)
@@ -95,7 +96,7 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
             "octet_length(text) AS n_bytes",
             f"ascii(IF(text >= '!', text, ltrim({_WHITE_SPACE}, text))) AS opener",
             f"NOT is_object AND {last_character} IN ('[', ',', ':') AS expects_value",
-            f"IF({has_loose_braces}, {_BRACES}, '') AS braces",
+            f"{loose_brackets} AS brackets",
         )
         .groupBy("upload_id")
         .agg(
@@ -105,42 +106,77 @@ def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:
             F.expr("bool_and(is_object) AS all_objects"),
             F.expr("count_if(opener = ascii('{')) - count_if(expects_value) AS n_outermost"),
             F.expr("min_by(opener, IF(opener = 0, NULL, line_no)) AS opener"),
-            F.expr("sum(length(braces) - 2 * length(replace(braces, '{', ''))) AS balance"),
+            F.expr(f"sum({_left_open('{}')}) = 0 AND sum({_left_open('[]')}) = 0 AS balanced"),
         )
     )
     outline = """CASE
         WHEN is_binary THEN NULL
         WHEN all_objects IS NOT FALSE THEN 'lines'
-        WHEN opener IN (ascii('{'), ascii('[')) AND balance = 0 AND n_outermost <= 1 THEN 'spanning'
+        WHEN opener IN (ascii('{'), ascii('[')) AND balanced AND n_outermost <= 1 THEN 'spanning'
     END AS outline"""
     return (
         landing.uploads.join(found, "upload_id", "left")
         .join(landing.blobs.selectExpr("upload_id", "true AS is_binary"), "upload_id", "left")
-        .selectExpr(*landing.uploads.columns, "n_lines", "last_line", "n_bytes", outline)
+        .selectExpr(
+            *landing.uploads.columns,
+            "n_lines",
+            "last_line",
+            "n_bytes",
+            "opener = ascii('[') AS is_array",
+            outline,
+        )
     )
 
 
+def _brackets_in(text: str, wanted: str) -> str:
+    """SQL for the brackets of ``text`` outside of strings, unless it has none of those wanted."""
+    has_any = " OR ".join(f"contains({text}, '{bracket}')" for bracket in wanted)
+    return f"IF({has_any}, regexp_replace({text}, r'{_ALL_BUT_BRACKETS}', ''), '')"
+
+
+def _left_open(pair: str) -> str:
+    """SQL for how many more of one kind the column ``brackets`` opens than it closes."""
+    opening, closing = (f"length(replace(brackets, '{bracket}', ''))" for bracket in pair)
+    return f"{closing} - {opening}"
+
+
 def _assemble(lines: DataFrame, order: LineOrder) -> DataFrame:
     """One row per outermost pair of braces, with its ``text`` and a summary of the gap after it.
 
     Record 0 stands for the gap at the start of the file.
+
+    An object within a record needs a name, unless it lies in one of the record's arrays. Where
+    such objects outnumber the names, a brace was left open and the later records only seem to be
+    inside it. That record ``is_broken``, and their text is not gathered.
     """
-    pieces = lines.selectExpr("upload_id", "line_no", f"posexplode({_PIECES}) AS (piece_no, piece)")
-    depth = Running("sum", _DEPTH_CHANGE, exclusive=True)
-    pieces = order.reusable(order.with_running(pieces, ["piece_no"], depth=depth))
+    pieces = lines.selectExpr(
+        "upload_id", "line_no", "is_array", f"posexplode({_PIECES}) AS (piece_no, piece)"
+    ).withColumn("brackets", F.expr(_brackets_in("piece", "[]")))
+    pieces = pieces.selectExpr("* EXCEPT (brackets)", f"{_left_open('[]')} AS arrays_opened")
+    depths = {
+        "depth": Running("sum", _DEPTH_CHANGE, exclusive=True),
+        "n_arrays": Running("sum", "arrays_opened", exclusive=True),
+    }
+    pieces = order.reusable(order.with_running(pieces, ["piece_no"], **depths))
     record_no = Running("sum", "CAST(depth = 0 AND startswith(piece, '{') AS INT)")
-    inside = "depth > 0 OR startswith(piece, '{')"
+    needs_name = "depth > 0 AND startswith(piece, '{') AND n_arrays <= INT(is_array)"
+    gives_name = f"""endswith(rtrim({_WHITE_SPACE}, piece), ':')
+        AND n_arrays + arrays_opened <= INT(is_array)"""
+    n_unnamed = Running("sum", f"INT({needs_name}) - INT({gives_name})")
+    inside = "(depth > 0 OR startswith(piece, '{'))"
     records = (
-        order.with_running(pieces, ["piece_no"], record_no=record_no)
+        order.with_running(pieces, ["piece_no"], record_no=record_no, n_unnamed=n_unnamed)
         .selectExpr(
             "upload_id",
             "record_no",
-            f"IF({inside}, struct(line_no, piece_no, piece), NULL) AS part",
+            "n_unnamed > 0 AS is_broken",
+            f"IF({inside} AND NOT is_broken, struct(line_no, piece_no, piece), NULL) AS part",
             f"IF({inside}, '', translate(piece, {_WHITE_SPACE}, '')) AS gap",
         )
         .groupBy("upload_id", "record_no")
         .agg(
             F.expr("array_join(sort_array(collect_list(part)).piece, '') AS text"),
+            F.expr("bool_or(is_broken) AS is_broken"),
             F.expr("sum(length(gap)) AS gap_length"),
             F.expr("bool_or(gap = ',') AS has_comma"),
             F.expr("bool_or(endswith(gap, ']')) AS has_end"),
@@ -156,7 +192,7 @@ def _spanning_layouts(assembled: DataFrame) -> DataFrame:
     """
     found = assembled.groupBy("upload_id").agg(
         F.expr("max(record_no) AS n_records"),
-        F.expr("count_if(is_object) AS n_objects"),
+        F.expr("count_if(is_object AND NOT is_broken) AS n_objects"),
         F.expr("sum(gap_length) AS n_marks"),
         F.expr("bool_or(record_no = 0 AND gap_length > 0) AS opened"),
         F.expr("count_if(record_no > 0 AND has_comma AND NOT has_end) AS n_commas"),

@@ -12,6 +12,7 @@ from quayside.operators.lineage import PINNED_RUN
 from quayside.plans.mixed_job import convert_landing
 from quayside.reports.json_files import json_records
 from quayside.sources.json_scan import JsonScan
+from quayside.sources.landing import BLOCK_LINES
 from tests.brute_force import parsing
 from tests.helpers import assert_same_rows, landing_of, stored_rows
 
@@ -112,6 +113,18 @@ def test_damaged_json_lines_are_rejected_before_anything_is_gathered(spark, tmp_
     assert scan.files.first().layout is None and scan._assembled.isEmpty()
 
 
+@pytest.mark.parametrize("n_records", [50, BLOCK_LINES + 50])
+def test_a_damaged_array_is_rejected_without_gathering_its_records(spark, tmp_path, n_records):
+    # The first record is cut off on purpose, and stray braces close it at the end.
+    faults = [('{"id": 0,', "}"), ('{"bio": {"a": 1,', "}}"), ('{"terms": [', "}")]
+    sound = ",\n".join(['{"id": "[", "bio": {}, "terms": [{"a": {}}, {}]}'] * n_records)
+    files = [(f"{n}.json", f"[\n{cut}\n{sound}\n{end}]") for n, (cut, end) in enumerate(faults)]
+    scan = JsonScan(landing_of(spark, tmp_path, [*files, ("sound.json", f"[\n{sound}]")]))
+    expected = [("array", n_records), *[(None, None)] * len(faults)]
+    assert_same_rows(scan.files.select("layout", "n_records"), expected)
+    assert scan._assembled.where("length(text) > 100").isEmpty()
+
+
 def test_records_are_found_wherever_the_lines_break(spark, tmp_path):
     chance, spaces, contents = random.Random(5), ("", "", " ", "\n", "\n\n "), []
     for _ in range(150):
