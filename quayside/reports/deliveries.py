@@ -15,7 +15,7 @@ from quayside.operators.lookup import Lookup, hash_salt
 from quayside.operators.matching import uploads_read_by, with_converted_at
 from quayside.operators.ordering import first_per
 from quayside.reports.runs import FAILED_STATES
-from quayside.sources.events import csv_arrivals
+from quayside.sources.events import csv_arrivals, distinct_events
 from quayside.sources.landing import newest_per, read_uploads
 from quayside.sources.outputs import with_folder_summary
 from quayside.sources.tables import read_table
@@ -113,7 +113,8 @@ def trigger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latencies(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
     """Per feed, quantiles of the seconds from upload to conversion; ranks are within 0.01%."""
-    events = csv_arrivals(deliveries).select("event_id", "object_key", "event_time")
+    arrivals = csv_arrivals(distinct_events(deliveries))
+    events = arrivals.select("event_id", "object_key", "event_time")
     seconds = micros_between("event_time", "converted_at") / 1e6
     return (
         with_converted_at(events, runs.where("ended_at >= started_at"))

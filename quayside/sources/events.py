@@ -12,34 +12,35 @@ from quayside.operators.ordering import first_per
 def distinct_events(deliveries: DataFrame) -> DataFrame:
     """The first-received row of each ``event_id``, with its decoded ``object_key``.
 
-    A stream must be written in ``update`` mode, and then yields each event in just one batch.
+    For a stream, use :func:`with_first_sightings` and then :func:`new_events` on each batch.
     """
-    if deliveries.isStreaming:
-        events = _first_sightings(deliveries)
-    else:
-        events = first_per(deliveries, ["event_id"], ["received_at"])
-    return events.withColumn("object_key", decoded_key("encoded_key"))
+    return _with_key(first_per(deliveries, ["event_id"], ["received_at"]))
 
 
-def csv_arrivals(deliveries: DataFrame) -> DataFrame:
-    """The distinct events that announce a new CSV file."""
-    events = distinct_events(deliveries).where("event_name = 'created'")
-    return events.where(has_extension("object_key", ".csv"))
+def with_first_sightings(deliveries: DataFrame) -> DataFrame:
+    """A stream of deliveries, plus one row marked ``is_new`` when an ``event_id`` first appears.
 
+    No redelivery is too late, so there is no watermark, and the state holds nothing but the ids.
+    Deduplicating whole rows would keep any one of the copies in a batch, not the first-received.
+    """
+    sightings = deliveries.select("event_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    return deliveries.unionByName(sightings, allowMissingColumns=True)
 
-def _first_sightings(deliveries: DataFrame) -> DataFrame:
-    """Deduplicate a stream, without a watermark because no redelivery is too late.
 
-    ``dropDuplicates`` would keep any one of the copies in a batch, not the first-received. The
-    time of a batch is logged with its offsets and so is the same when the batch is replayed.
-    """
-    return (
-        deliveries.selectExpr("event_id", "struct(*) AS event", "current_timestamp() AS batch_time")
-        .groupBy("event_id")
-        .agg(
-            F.expr("min_by(event, event.received_at) AS event"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-        )
-        .where("is_new")
-        .select("event.*")
+def new_events(batch: DataFrame) -> DataFrame:
+    """The :func:`distinct_events` of a batch of :func:`with_first_sightings` that are new in it."""
+    delivery = F.struct(*batch.drop("is_new").columns)
+    # A mark has no ``received_at``, so it is never the row that is picked.
+    events = batch.groupBy("event_id").agg(
+        F.min_by(delivery, "received_at").alias("event"), F.bool_or("is_new").alias("is_new")
     )
+    return _with_key(events.where("is_new").select("event.*"))
+
+
+def csv_arrivals(events: DataFrame) -> DataFrame:
+    """Those of some distinct events that announce a new CSV file."""
+    return events.where("event_name = 'created'").where(has_extension("object_key", ".csv"))
+
+
+def _with_key(events: DataFrame) -> DataFrame:
+    return events.withColumn("object_key", decoded_key("encoded_key"))

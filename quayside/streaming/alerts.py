@@ -14,7 +14,7 @@ from quayside.functions.times import instant
 from quayside.operators.matching import with_converted_at
 from quayside.reports.deliveries import DEADLINE_MINUTES
 from quayside.session import work_dir
-from quayside.sources.events import csv_arrivals
+from quayside.sources.events import csv_arrivals, new_events, with_first_sightings
 from quayside.sources.tables import stream_table
 from quayside.streaming.batches import BatchTable, for_each_batch
 
@@ -47,11 +47,21 @@ class DeadlineMonitor:
     ) -> StreamingQuery:
         """Start, or resume, watching the two streams."""
         deadline = F.expr(f"event_time + INTERVAL {DEADLINE_MINUTES} MINUTES")
-        events = csv_arrivals(deliveries).withColumn("deadline", deadline).select(*_EVENT_COLUMNS)
-        both = events.unionByName(runs.select(*_RUN_COLUMNS), allowMissingColumns=True)
+        sighted = with_first_sightings(deliveries)
+        both = sighted.unionByName(runs.select(*_RUN_COLUMNS), allowMissingColumns=True)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            self._received.write(batch, batch_id)
+            # Events and runs are read apart, but the state of the stream must be updated once.
+            batch.persist()
+            try:
+                events = new_events(batch.where("event_id IS NOT NULL").select(*sighted.columns))
+                awaited = csv_arrivals(events).withColumn("deadline", deadline)
+                received = awaited.select(*_EVENT_COLUMNS).unionByName(
+                    batch.where("event_id IS NULL").select(*_RUN_COLUMNS), allowMissingColumns=True
+                )
+                self._received.write(received, batch_id)
+            finally:
+                batch.unpersist()
             self._waiting.write(self._decide(batch_id, streams_ended=False), batch_id)
 
         return for_each_batch(both, process, self._checkpoint, every)

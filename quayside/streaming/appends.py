@@ -32,7 +32,8 @@ READINGS = (
 )
 
 # A large backlog of deliveries is committed in steps, so that a stop loses little work.
-_FILES_PER_BATCH = 10_000
+_LINE_FILES_PER_BATCH = 10_000
+_UPLOAD_FILES_PER_BATCH = 100
 
 
 def append_feed(
@@ -71,7 +72,8 @@ def append_feed(
 
 def feed_append_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream all uploads, append the meter readings among them and return the dataset."""
-    root, uploads = work_dir(spark, "meters"), stream_table(spark, tables_dir, "uploads")
+    root = work_dir(spark, "meters")
+    uploads = stream_table(spark, tables_dir, "uploads", _UPLOAD_FILES_PER_BATCH)
     output, checkpoint = f"{root}/readings", f"{root}/checkpoint"
     query = append_feed(uploads, tables_dir, "meters", METER_SCHEMA, "read_at", output, checkpoint)
     query.awaitTermination()
@@ -96,6 +98,6 @@ def read_appended_persons(spark: SparkSession, output: str) -> DataFrame:
 def persons_append_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the JSON job over a stream of all delivered lines and return what it appended."""
     root = work_dir(spark, "delivered")
-    lines = stream_table(spark, tables_dir, "person_lines", _FILES_PER_BATCH)
+    lines = stream_table(spark, tables_dir, "person_lines", _LINE_FILES_PER_BATCH)
     append_persons(lines, f"{root}/persons", f"{root}/checkpoint").awaitTermination()
     return read_appended_persons(spark, f"{root}/persons")

@@ -10,7 +10,7 @@ from quayside.functions.paths import feed, output_dir
 from quayside.functions.times import hour_start
 from quayside.operators.lineage import JOB_NAME
 from quayside.session import work_dir
-from quayside.sources.events import csv_arrivals, distinct_events
+from quayside.sources.events import csv_arrivals, new_events, with_first_sightings
 from quayside.sources.tables import stream_table
 from quayside.streaming.batches import BatchTable, for_each_batch
 
@@ -31,14 +31,19 @@ def request_runs(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append one request to run the CSV job per announced file, however often it is announced."""
-    requests = csv_arrivals(deliveries).select(
-        "event_id",
-        F.lit(job_name).alias("job_name"),
-        F.expr("object_key AS input_path"),
-        output_dir("object_key").alias("output_dir"),
-        F.expr("received_at AS requested_at"),
-    )
-    return for_each_batch(requests, BatchTable(table_path, _REQUESTS).write, checkpoint, every)
+    table = BatchTable(table_path, _REQUESTS)
+
+    def store_requests(batch: DataFrame, batch_id: int) -> None:
+        requests = csv_arrivals(new_events(batch)).select(
+            "event_id",
+            F.lit(job_name).alias("job_name"),
+            F.expr("object_key AS input_path"),
+            output_dir("object_key").alias("output_dir"),
+            F.expr("received_at AS requested_at"),
+        )
+        table.write(requests, batch_id)
+
+    return for_each_batch(with_first_sightings(deliveries), store_requests, checkpoint, every)
 
 
 def read_requests(spark: SparkSession, table_path: str) -> DataFrame:
@@ -60,9 +65,9 @@ def count_arrivals(
     No hour is ever closed, so a notification that is days late still counts where it belongs.
     """
     table = BatchTable(table_path, _COUNTS)
-    created = distinct_events(deliveries).where("event_name = 'created' AND object_key IS NOT NULL")
 
-    def store_counts(events: DataFrame, batch_id: int) -> None:
+    def store_counts(batch: DataFrame, batch_id: int) -> None:
+        events = new_events(batch).where("event_name = 'created' AND object_key IS NOT NULL")
         hour = hour_start("event_time").alias("hour_start")
         counts = events.groupBy(feed("object_key").alias("feed"), hour).agg(
             F.expr("count(*) AS n_files"),
@@ -71,7 +76,7 @@ def count_arrivals(
         )
         table.write(counts, batch_id)
 
-    return for_each_batch(created, store_counts, checkpoint, every)
+    return for_each_batch(with_first_sightings(deliveries), store_counts, checkpoint, every)
 
 
 def read_arrival_counts(spark: SparkSession, table_path: str) -> DataFrame:

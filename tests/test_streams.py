@@ -146,6 +146,31 @@ def test_an_alert_is_raised_as_soon_as_the_runs_have_passed_its_deadline(spark,
     assert [alert.object_key for alert in monitor.alerts().collect()] == ["a.csv"]
 
 
+def test_the_state_holds_only_ids_and_the_first_received_copy_counts(spark, tmp_path):
+    times = [awkward.START.replace(hour=hour) for hour in (5, 3, 4)]
+    copies = [(7, "created", 1, f"{at.hour}.csv", 1, awkward.START, at) for at in times]
+    awkward.write_table(tmp_path, "upload_events", copies)
+    output, checkpoint = f"{tmp_path}/requests", f"{tmp_path}/checkpoint"
+    deliveries = stream_table(spark, str(tmp_path), "upload_events")
+    notifications.request_runs(deliveries, output, checkpoint).awaitTermination()
+    assert_same_rows(notifications.read_requests(spark, output)[["input_path"]], [["3.csv"]])
+    (entry,) = spark.read.format("statestore").load(checkpoint).collect()
+    assert [value for value in (*entry.key, *entry.value) if value is not None] == [7]
+
+
+def test_a_backlog_of_uploads_is_appended_in_steps(spark, tmp_path, monkeypatch):
+    tables = awkward.landing_rows([(f"meters/{n}.csv", f"meter_id\n{n}") for n in range(2)])
+    for number, upload in enumerate(tables.pop("uploads")):
+        awkward.write_table(tmp_path, "uploads", [upload], f"part-{number}")
+    for name, rows in tables.items():
+        awkward.write_table(tmp_path, name, rows)
+    monkeypatch.setattr(appends, "_UPLOAD_FILES_PER_BATCH", 1)
+    readings = appends.feed_append_stream(spark, str(tmp_path))
+    assert_same_rows(readings[["meter_id"]], [[0], [1]])
+    batches = {Path(file).parent.name for file in readings.inputFiles()}
+    assert batches == {"batch_id=0", "batch_id=1"}
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="upload_events"):
         stream_table(spark, str(tmp_path), "upload_events")
