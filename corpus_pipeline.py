@@ -8,19 +8,21 @@ least ``doc_id``, and an empty table gives an empty table.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.inputs import read_corpus
 from quayside.llm.jaccard import without_near_duplicates
 from quayside.llm.language import fit_language_model, in_known_language
 from quayside.llm.mixing import mixed_documents
 from quayside.llm.packing import pack_pieces, token_pieces, training_sequences
 from quayside.llm.queries import MIX, default_tokenizer
 from quayside.llm.repeats import without_repeats
+from quayside.llm.resuming import run_stages
 from quayside.llm.scratch import saved
 from quayside.session import build_session, scratch_space, work_dir
+from quayside.storage import exists
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,23 +87,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each saved in the shared folder and reread."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = work_dir(spark, name)
-        with scratch_space(spark):
-            docs = saved(stage(spark, docs, sf_dir), path)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, work_dir(spark, "pipeline"))
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
     parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--output-path", required=True, help="a new folder for the sequences")
+    parser.add_argument(
+        "--work-path", help="a folder that keeps each stage's result, so that a rerun continues"
+    )
     args = parser.parse_args(argv)
     spark = build_session("corpus-pipeline")
+    if exists(spark, args.output_path):
+        parser.error(f"{args.output_path} exists already")
     with scratch_space(spark):
-        training_sequences(run(spark, args.tables)).write.parquet(args.output_path)
+        work_path = args.work_path or work_dir(spark, "pipeline")
+        packed = run_stages(spark, STAGES, args.tables, work_path)
+        saved(training_sequences(packed), args.output_path)
 
 
 if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     main()
