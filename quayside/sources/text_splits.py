@@ -145,9 +145,8 @@ def _chunks_of(location: tuple, split: dict) -> Iterator[bytes]:
                 yield from line_chunks(file, split["end"])
     finally:
         now = filesystem.get_file_info(path)
-        if now.size != split["size_bytes"] or now.mtime.replace(tzinfo=None) != split[
-            "uploaded_at"
-        ]:
+        modified_at = now.mtime and now.mtime.replace(tzinfo=None)
+        if (now.size, modified_at) != (split["size_bytes"], split["uploaded_at"]):
             raise RuntimeError(f"{split['object_key']} {CHANGED}")
 
 
