@@ -1,35 +1,35 @@
-"""Near-duplicate embeddings through a pivot-permutation index (Chávez et al., 2008).
+"""All near-duplicate embeddings, through a pivot index that skips only what it can rule out.
 
-A vector is described by its nearest pivots, in order. Close vectors see the pivots in nearly the
-same order, so they meet in the inverted lists of their first pivots and share many of the rest.
-Candidates that share enough are verified by their cosine. A list is kept for every two pivots
-rather than for each one, which makes the lists a thousand times shorter at the same recall.
-
-A tight cluster would fill its lists with quadratically many candidates. So vectors that lie close
-to a *leader* enter the lists as one *family*, and the triangle inequality settles most pairs of
+A tight cluster has quadratically many links. So vectors that have the same nearest pivots as a
+*leader* and lie close to it form one *family*, and the triangle inequality settles most pairs of
 families as a whole (see :mod:`links`).
+
+Each family is in the list of its nearest pivot, and lists are cut into blocks. Two blocks are
+compared by one matrix product, unless the triangle inequality shows that they hold no link. The
+pivots therefore decide only how much work is done, never which links are found. Topics that lie
+apart do not meet, but among evenly spread vectors of many dimensions every two blocks do.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import Batches, list_array, ranges
+from quayside.llm.batches import Batches, list_array
 from quayside.llm.inputs import uniform
-from quayside.llm.links import TILE_SIDE, cohort_totals, count_links, list_candidates, side
+from quayside.llm.links import TILE_SIDE, cohort_totals, count_links, side
 from quayside.llm.scratch import saved, self_cleaning
+from quayside.llm.sizing import spread
 from quayside.llm.vectors import IS_FINITE, as_directions, keyed_vectors
 
 _MIN_PIVOTS = 2048
 _DISTANCES_AT_ONCE = 1 << 20
-_PAIRS_AT_ONCE = 1 << 14
+_FAMILY_PIVOTS = 3
+_TILE_SIDES_PER_BLOCK = 4
 # Far more than the rounding error of an angle, so that a bound never decides a close call.
 _ANGLE_MARGIN = 1e-6
 
@@ -39,38 +39,30 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
     max_pivots: int = 32768,
-    n_nearest: int = 32,
-    n_listed: int = 7,
-    min_shared: int = 11,
     seed: int = 0,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Link vectors (``vec_id``, ``embedding``) whose cosine is at least ``threshold``.
 
     Returns per vector ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to)
-    and ``kept``, true for that least id. No link is false. At the defaults, 96 to 99 % of the pairs
-    right at the threshold are found, and closer pairs almost always.
+    and ``kept``, true for that least id. No link is false and none is missed.
 
-    The pivots come from a sample that grows with the root of the rows, up to ``max_pivots``. Every
-    row is indexed: by its ``n_nearest`` pivots, of which the first ``n_listed`` choose its lists.
-    Candidates must share ``min_shared``.
+    The pivots come from a sample that grows with the root of the rows, up to ``max_pivots``. The
+    result depends neither on them nor on ``seed``.
 
     Vectors that are null, zero, empty or not finite throughout have no link. A shorter vector is
     filled up with zeros. Rows without an id are left out, and rows that share an id are one
     vector, the greatest of theirs.
     """
-    if not 2 <= n_listed <= n_nearest <= min(max_pivots, _MIN_PIVOTS) or max_pivots > 1 << 16:
-        raise ValueError("It must hold that 2 <= n_listed <= n_nearest <= max_pivots <= 65536")
+    if not _FAMILY_PIVOTS <= max_pivots <= 1 << 16:
+        raise ValueError(f"It must hold that {_FAMILY_PIVOTS} <= max_pivots <= 65536")
     vectors = keyed_vectors(vectors)
     usable = vectors.where(f"{IS_FINITE} AND exists(embedding, x -> x != 0)")
     reach = math.acos(threshold)
     pivots = _choose_pivots(usable, max_pivots, reach, seed)
     width = pivots.shape[1]
-    members = _families(_with_permutations(usable, pivots, n_nearest), reach, width)
-    suggested = list_candidates(
-        _list_entries(members, n_listed), partial(_probe_lists, min_shared), tile_side=tile_side
-    )
-    pairs = _family_pairs(members, suggested, reach, width, tile_side)
+    members = _families(_with_permutations(usable, pivots, _FAMILY_PIVOTS), reach, width)
+    pairs = _family_pairs(members, pivots, reach, tile_side)
 
     def verify(a: pa.StructArray, b: pa.StructArray, _) -> np.ndarray:
         one, other = (as_directions(chunk.field("payload"), width) for chunk in (a, b))
@@ -88,7 +80,7 @@ def near_duplicate_vectors(
 def _choose_pivots(vectors: DataFrame, max_pivots: int, reach: float, seed: int) -> np.ndarray:
     """Sampled directions, well apart, filled up with random ones.
 
-    Pivots inside one cluster would be ranked by noise, and its members would not find each other.
+    Pivots inside one cluster would be ranked by noise, and would split it into many families.
     """
     n_rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width, n_pivots = width or 1, min(max(16 * math.isqrt(n_rows), _MIN_PIVOTS), max_pivots)
@@ -138,7 +130,7 @@ def _with_angle(pairs: DataFrame, width: int) -> DataFrame:
 @self_cleaning
 def _families(described: DataFrame, reach: float, width: int) -> DataFrame:
     """Of the vectors with the same three nearest pivots, one leads those that are close to it."""
-    signature = F.expr("xxhash64(sort_array(slice(permutation, 1, 3)))")
+    signature = F.expr("xxhash64(sort_array(permutation))")
     described = saved(described.withColumn("signature", signature))
     leaders = described.groupBy("signature").agg(
         F.expr(
@@ -153,50 +145,103 @@ def _families(described: DataFrame, reach: float, width: int) -> DataFrame:
         "IF(follows, leader, vec_id) AS cohort",
         "IF(follows, angle, 0) AS radius",
         "embedding_a AS payload",
-        "permutation",
     )
 
 
-def _list_entries(members: DataFrame, n_listed: int) -> DataFrame:
-    """Enter each family once in every list that any of its members chooses."""
-    lists = ", ".join(
-        f"shiftleft(BIGINT(listed[{one}]), 32) + listed[{other}]"
-        for one, other in combinations(range(n_listed), 2)
+def _angles(embeddings: pa.Array, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(as_directions(embeddings, pivots.shape[1]) @ pivots.T, -1, 1))
+
+
+def _blocks(families: DataFrame, pivots: np.ndarray, reach: float, block_rows: int) -> DataFrame:
+    """The ``families`` of each ``list`` and ``block``, and the lists that are ``in_reach``."""
+    pivots = pivots[: families.count() // block_rows + 1].astype(float)
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    rows_at_once = _DISTANCES_AT_ONCE // len(pivots)
+
+    def choose_lists(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows_at_once):
+                rows = batch.slice(start, rows_at_once)
+                angles = _angles(rows["embedding"], pivots)
+                extent = pa.array(angles.min(axis=1) + rows["radius"].to_numpy())
+                rows = rows.append_column("list", pa.array(angles.argmin(axis=1)))
+                yield rows.append_column("extent", extent)
+
+    schema = f"{families.schema.toNullable().toDDL()}, list bigint, extent double"
+    listed = saved(families.mapInArrow(choose_lists, schema))
+    lists = saved(
+        listed.groupBy("list").agg(
+            F.max("extent").alias("extent"), F.expr(f"ceil(count(*) / {block_rows}) AS n_blocks")
+        )
     )
-    return (
-        members.withColumn("listed", F.expr(f"sort_array(slice(permutation, 1, {n_listed}))"))
-        .selectExpr(f"explode(array({lists})) AS list", "cohort AS family", "node", "permutation")
-        .groupBy("list", "family")
-        .agg(F.min_by("permutation", "node").alias("permutation"))
+    # No vector that is further from a pivot than this has a link into its list.
+    horizons = np.full(len(pivots), -np.inf)
+    for row in lists.collect():
+        horizons[row.list] = row.extent + reach + _ANGLE_MARGIN
+
+    def lists_in_reach(block: pa.StructArray) -> np.ndarray:
+        in_reach = np.zeros(len(pivots), bool)
+        for start in range(0, len(block), rows_at_once):
+            _, radii, leaders = block.slice(start, rows_at_once).flatten()
+            in_reach |= (_angles(leaders, pivots) - radii.to_numpy()[:, None] <= horizons).any(0)
+        return np.flatnonzero(in_reach)
+
+    def look_around(batches: Batches) -> Batches:
+        for batch in batches:
+            found = [lists_in_reach(block.values) for block in batch["families"]]
+            yield batch.append_column("in_reach", pa.array(found, pa.list_(pa.int64())))
+
+    dealt = listed.join(F.broadcast(lists.drop("extent")), "list").withColumn(
+        "block", F.expr("pmod(xxhash64(cohort), n_blocks)")
     )
+    blocks = (
+        spread(dealt, "list", "block")
+        .groupBy("list", "block")
+        .agg(F.collect_list(F.struct("cohort", "radius", "embedding")).alias("families"))
+    )
+    schema = f"{blocks.schema.toNullable().toDDL()}, in_reach array<bigint>"
+    return saved(blocks.mapInArrow(look_around, schema))
+
 
+def _close_families(blocks: DataFrame, reach: float, width: int) -> DataFrame:
+    """Once each, the pairs of families whose leaders are within ``reach`` plus their radii."""
 
-def _probe_lists(
-    min_shared: int, lists: np.ndarray, entries: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray]:
-    """Let each entry read the rest of its list, and keep those with enough pivots in common."""
-    permutations = entries["permutation"].flatten().to_numpy().reshape(len(lists), -1)
-    rows = np.arange(len(lists))
-    n_later = np.searchsorted(lists, lists, "right") - rows - 1
-    one, other = np.repeat(rows, n_later), ranges(rows + 1, n_later)
-    passes = np.zeros(len(one), bool)
-    for start in range(0, len(one), _PAIRS_AT_ONCE):
-        part = slice(start, start + _PAIRS_AT_ONCE)
-        both = np.sort(np.hstack([permutations[one[part]], permutations[other[part]]]), axis=1)
-        passes[part] = (both[:, 1:] == both[:, :-1]).sum(axis=1) >= min_shared
-    return one[passes], other[passes]
+    def compare_blocks(batches: Batches) -> Batches:
+        for batch in batches:
+            for a, b, is_same in zip(*batch.columns):
+                ids_a, radii_a, leaders_a = a.values.flatten()
+                ids_b, radii_b, leaders_b = b.values.flatten()
+                cosines = as_directions(leaders_a, width) @ as_directions(leaders_b, width).T
+                spans, radii_b = radii_a.to_numpy() + reach + _ANGLE_MARGIN, radii_b.to_numpy()
+                least = np.cos(np.minimum(spans + radii_b.max(), np.pi))
+                one, other = np.nonzero(cosines >= least[:, None])
+                near = cosines[one, other] >= np.cos(np.minimum(spans[one] + radii_b[other], np.pi))
+                if is_same.as_py():
+                    near &= one < other
+                yield pa.record_batch([ids_a.take(one[near]), ids_b.take(other[near])], ["a", "b"])
+
+    # A Cartesian product reads the saved blocks again, where a shuffle would store every pair.
+    tiles = side(blocks, "a").join(
+        side(blocks, "b").hint("shuffle_replicate_nl"),
+        F.expr("(list_a, block_a) <= (list_b, block_b) AND array_contains(in_reach_a, list_b)"),
+    )
+    return tiles.selectExpr(
+        "families_a", "families_b", "list_a = list_b AND block_a = block_b AS is_same"
+    ).mapInArrow(compare_blocks, "a bigint, b bigint")
 
 
 def _family_pairs(
-    members: DataFrame, suggested: DataFrame, reach: float, width: int, tile_side: int
+    members: DataFrame, pivots: np.ndarray, reach: float, tile_side: int
 ) -> DataFrame:
     """Bound the angles between two families by that between their leaders and their radii."""
     leaders = members.where("node = cohort").selectExpr("cohort", "payload AS embedding")
     families = saved(
         cohort_totals(members, tile_side, radius="max(radius)").join(leaders, "cohort")
     )
+    width, block_rows = pivots.shape[1], _TILE_SIDES_PER_BLOCK * tile_side
+    blocks = _blocks(families.select("cohort", "radius", "embedding"), pivots, reach, block_rows)
     with_itself = families.where("n_members > 1").select("cohort", "cohort")
-    pairs = suggested.union(with_itself).toDF("cohort_a", "cohort_b")
+    pairs = _close_families(blocks, reach, width).union(with_itself).toDF("cohort_a", "cohort_b")
     pairs = pairs.join(side(families, "a"), "cohort_a").join(side(families, "b"), "cohort_b")
     return (
         _with_angle(pairs, width)
