@@ -1,8 +1,7 @@
 """Finding the licence of every file of a tree: its own notice, else the nearest licence file above.
 
-Notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors of
-words and word pairs. Inheritance joins each directory's ancestors to the directories that hold a
-licence file. Everything is a DataFrame expression; no Python runs on the executors.
+Tasks compare notices and licence files with templates (see :mod:`license_matching`). Inheritance
+joins each directory's ancestors to the directories that hold a licence file.
 """
 
 from __future__ import annotations
@@ -10,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import Batches
 from quayside.llm.inputs import one_row_per_id
+from quayside.llm.license_matching import TemplateMatcher
 from quayside.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from quayside.llm.scratch import saved, self_cleaning
-from quayside.llm.sizing import spread
 
 UNRECOGNIZED = "NOASSERTION"
 
@@ -42,11 +42,8 @@ def scan_licenses(
     """
     files = one_row_per_id(files.selectExpr("path", "STRING(text) AS text"), "path", "text")
     files = files.withColumn("is_license_file", F.col("path").rlike(_LICENSE_FILE))
-    passages = saved(_passages(files))
-    matches = _best_templates(saved(passages.select("passage").distinct()), templates)
-    matches = saved(matches.where(F.col("cosine") >= min_cosine))
-    findings = passages.join(matches, "passage").withColumn("found_in", F.col("path"))
-    own = _preferred(findings, "path")
+    findings = saved(_findings(_passages(files), TemplateMatcher(templates, min_cosine)))
+    own = _preferred(findings.withColumn("found_in", F.col("path")), "path")
     described = saved(
         files.join(own, "path", "left").selectExpr(
             "path",
@@ -90,50 +87,23 @@ def _passages(files: DataFrame) -> DataFrame:
     return cued.selectExpr("path", f"explode(array_distinct({found})) AS passage")
 
 
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each hashed ``term`` of a ``passage``, under its ``keys``."""
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
-    return (
-        texts.withColumn("words", words)
-        .selectExpr(*keys, f"explode(concat(words, {pairs})) AS term")
-        .groupBy(*keys, F.xxhash64("term").alias("term"))
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
-    )
-
+def _findings(texts: DataFrame, matcher: TemplateMatcher) -> DataFrame:
+    """Given paths and texts, the ``path``, ``license`` and ``cosine`` of those with a notice."""
 
-def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """The closest ``license`` and its ``cosine`` for each distinct passage.
+    def match_texts(batches: Batches) -> Batches:
+        for batch in batches:
+            found = [
+                (path.as_py(), *finding)
+                for path, text in zip(*batch.columns)
+                if (finding := matcher.match(text.as_py()))
+            ]
+            if found:
+                yield pa.record_batch(list(zip(*found)), ["path", "license", "cosine"])
 
-    Document frequencies count distinct passages and templates, so that a notice which a million
-    files carry does not lose its weight. Only the templates' terms are broadcast.
-    """
-    licenses, wordings = zip(*templates)
-    known = pa.table({"template": range(len(licenses)), "license": licenses, "passage": wordings})
-    known = _term_counts(passages.sparkSession.createDataFrame(known), "template", "license")
-    in_order = spread(passages, "passage").sortWithinPartitions("passage")
-    passages = saved(in_order.withColumn("passage_no", F.monotonically_increasing_id()))
-    terms = saved(_term_counts(spread(passages, "passage_no"), "passage_no"))
-    n_texts = passages.count() + len(licenses)
-    frequencies = terms.select("term").union(known.select("term")).groupBy("term").count()
-    rarity = saved(frequencies.selectExpr("term", f"1 + ln({n_texts} / count) AS idf"))
-
-    def unit_vectors(counts: DataFrame, key: str, name: str) -> DataFrame:
-        weight = F.col("tf") * F.col("idf")
-        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-        return counts.join(rarity, "term").withColumn(name, weight / norm).drop("tf", "idf")
-
-    cosines = (
-        unit_vectors(terms, "passage_no", "weight")
-        .join(F.broadcast(saved(unit_vectors(known, "template", "template_weight"))), "term")
-        .groupBy("passage_no", "template", "license")
-        .agg(F.expr("round(sum(weight * template_weight), 9) AS cosine"))
-    )
-    best = cosines.groupBy("passage_no").agg(
-        F.expr("min_by(license, struct(-cosine, license)) AS license"),
-        F.max("cosine").alias("cosine"),
+    texts = texts.toDF("path", "text").where("text IS NOT NULL")
+    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
+        match_texts, "path string, license string, cosine double"
     )
-    return passages.join(best, "passage_no").select("passage", "license", "cosine")
 
 
 def _preferred(findings: DataFrame, key: str) -> DataFrame:

@@ -73,15 +73,16 @@ def test_the_cosine_is_that_of_tf_idf_vectors(spark):
 
     def vector(text):
         weights = {
-            term: (1 + math.log(n)) * (1 + math.log(4 / sum(term in other for other in corpus)))
+            term: (1 + math.log(n)) * (1 + math.log(2 / sum(term in other for other in corpus)))
             for term, n in terms(text).items()
+            if any(term in other for other in corpus)
         }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def cosine(one, other):
         return sum(weight * vector(other).get(term, 0) for term, weight in vector(one).items())
 
-    corpus = [terms(text) for text in [*texts, *dict(templates).values()]]
+    corpus = [terms(text) for text in dict(templates).values()]
     files = files_of(spark, [("LICENSE", texts[0]), ("own", texts[1]), ("x/heir", "")])
     found = {row.path: row for row in scan_licenses(files, templates, min_cosine=0).collect()}
     for path, text in [("x/heir", texts[0]), ("own", texts[1])]:
@@ -90,5 +91,30 @@ def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     assert found["x/heir"].found_in == "LICENSE"
 
 
+def findings_of(spark, texts, **options):
+    found = scan_licenses(files_of(spark, [(str(n), t) for n, t in enumerate(texts)]), **options)
+    return {texts[int(row.path)]: (row.license, row.cosine) for row in found.collect()}
+
+
+def test_reworded_notices_keep_their_licence_among_many_holders(spark):
+    # All holders are made up for the test.
+    holders = ", ".join(f"Holder{n} Name{n}" for n in range(50))
+    notices = {
+        "Copyright (c) 2019 Ines Dorn, licensed under the MIT License.": "MIT",
+        f"Copyright 2019 {holders}, licensed under the ISC License.": "ISC",
+        "This source code is licensed under the MIT license found in the\n"
+        "LICENSE file in the root directory of this source tree.": "MIT",
+        "Copyright 2021 Ines Dorn, all rights reserved.": RIGHTS_RESERVED,
+        "Copyright Ines Dorn, all rights reserved, licensed under the MIT License.": "MIT",
+        "Distributed under the MIT License.": "MIT",
+        HEADERS["BSD-3-Clause"].replace("the copyright holder", "Dorn Ltd."): "BSD-3-Clause",
+    }
+    crowd = [f"Copyright {n} Holder{n}, licensed under the MIT License." for n in range(20_000)]
+    alone, among = findings_of(spark, [*notices]), findings_of(spark, [*notices, *crowd])
+    assert {text: among[text][0] for text in notices} == notices
+    assert {text: among[text] for text in notices} == alone
+    assert {among[text][0] for text in crowd} == {"MIT"}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(files_of(spark, [])).collect() == []
