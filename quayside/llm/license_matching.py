@@ -18,7 +18,9 @@ from quayside.llm.license_templates import RIGHTS_RESERVED
 
 _WORD = re.compile(r"[^\W_]+")
 _LICENSING = re.compile("licen[cs]|(released|distributed) under")
+_GRANTING = re.compile("(licen[cs]ed|released|distributed|available) under|terms of")
 _WORDS_AROUND = 3
+_PAIRS_OF_A_NAME = 8
 _PAIRS_OF_A_QUOTE = 3
 _DIGITS = 9
 
@@ -73,6 +75,7 @@ class TemplateMatcher:
         """Per template, the terms of its licence's wordings that the fewest licences share.
 
         A version alone, such as "1.0" or "License v.", tells nothing unless there is no other term.
+        Where some of them recur in the licence's wordings, those are its name and alone count.
         """
         _, numbers = np.unique(self._licenses, return_inverse=True)
         belongs = np.arange(numbers.max() + 1)[:, None] == numbers
@@ -80,7 +83,8 @@ class TemplateMatcher:
         n_licenses = np.where(is_version, len(belongs) + 1, (belongs @ self._holds).sum(axis=0))
         n_licenses = np.where(self._holds, n_licenses, np.inf)
         rarest = self._holds & (n_licenses == n_licenses.min(axis=1, keepdims=True))
-        return (belongs @ rarest)[numbers]
+        names = rarest & ((belongs.astype(int) @ self._holds)[numbers] > 1)
+        return (belongs @ np.where(names.any(axis=1, keepdims=True), names, rarest))[numbers]
 
     def _terms(self, words: list[str]) -> tuple[np.ndarray, ...]:
         return tuple(
@@ -118,7 +122,8 @@ class TemplateMatcher:
         """The templates of which a stretch is a notice, with their cosines.
 
         A notice has a term that tells its licence from the others. Unlike "at the MIT" it speaks
-        of licensing, quotes the template or spells an identifier of several parts.
+        of licensing, quotes the template or spells an identifier of several parts. A name with
+        neither its version nor words of granting is only cited.
         """
         counts = self._counts(singles[start:end], pairs[start : end - 1])
         present = np.flatnonzero(counts)
@@ -135,7 +140,19 @@ class TemplateMatcher:
                 or (len(identifier) > 1 and f" {' '.join(identifier)} " in f" {around} ")
             )
 
-        return {n: float(cosines[n]) for n in np.flatnonzero(close) if is_licensing or is_quoted(n)}
+        def is_only_cited(template: int) -> bool:
+            version = next(filter(str.isdigit, _words(self._licenses[template])), None)
+            return (
+                version not in (None, *words[start:end])
+                and self._holds[template, own_pairs].sum() <= _PAIRS_OF_A_NAME
+                and not _GRANTING.search(around)
+            )
+
+        return {
+            template: float(cosines[template])
+            for template in np.flatnonzero(close)
+            if (is_licensing or is_quoted(template)) and not is_only_cited(template)
+        }
 
 
 def _words(text: str) -> list[str]:

@@ -1,7 +1,8 @@
 """Finding the licence of every file of a tree: its own notice, else the nearest licence file above.
 
-Tasks compare notices and licence files with templates (see :mod:`license_matching`). Inheritance
-joins each directory's ancestors to the directories that hold a licence file.
+Tasks compare the whole text of every file with the templates, across line breaks (see
+:mod:`license_matching`). Inheritance joins each directory's ancestors to the directories that hold
+a licence file.
 """
 
 from __future__ import annotations
@@ -20,10 +21,8 @@ from quayside.llm.scratch import saved, self_cleaning
 
 UNRECOGNIZED = "NOASSERTION"
 
-# Parts of words of which every notice has at least one, and the usual names of licence files.
-_CUES = "licen[cs]|copyright|rights|permi[st]|warrant|distribut|disclaim|released under"
+# The usual names of licence files.
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
-_LINES_BETWEEN_CUES = 4
 
 
 @self_cleaning
@@ -42,7 +41,7 @@ def scan_licenses(
     """
     files = one_row_per_id(files.selectExpr("path", "STRING(text) AS text"), "path", "text")
     files = files.withColumn("is_license_file", F.col("path").rlike(_LICENSE_FILE))
-    findings = saved(_findings(_passages(files), TemplateMatcher(templates, min_cosine)))
+    findings = saved(_findings(files, TemplateMatcher(templates, min_cosine)))
     own = _preferred(findings.withColumn("found_in", F.col("path")), "path")
     described = saved(
         files.join(own, "path", "left").selectExpr(
@@ -68,27 +67,8 @@ def scan_licenses(
     )
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """What might be a notice: a sentence with a cue, a block of such lines or a licence file."""
-    numbers = f"array_compact(transform(lines, (line, i) -> IF(line RLIKE '{_CUES}', i, NULL)))"
-    cued = (
-        files.selectExpr("path", "is_license_file", "lower(text) AS text")
-        .where(F.col("is_license_file") | F.col("text").rlike(_CUES))
-        .withColumn("lines", F.split("text", r"\R"))
-        .withColumn("cued", F.expr(numbers))
-    )
-    firsts = f"filter(cued, (n, i) -> coalesce(n - get(cued, i - 1) > {_LINES_BETWEEN_CUES}, true))"
-    lasts = f"filter(cued, (n, i) -> coalesce(get(cued, i + 1) - n > {_LINES_BETWEEN_CUES}, true))"
-    sentences = r"flatten(transform(cued, n -> split(lines[n], '(?<=[.!?])\\s+(?![0-9])')))"
-    found = f"""concat(
-        zip_with({firsts}, {lasts}, (a, b) -> array_join(slice(lines, a + 1, b - a + 1), ' ')),
-        filter({sentences}, sentence -> sentence RLIKE '{_CUES}'),
-        IF(is_license_file, array(text), array()))"""
-    return cued.selectExpr("path", f"explode(array_distinct({found})) AS passage")
-
-
-def _findings(texts: DataFrame, matcher: TemplateMatcher) -> DataFrame:
-    """Given paths and texts, the ``path``, ``license`` and ``cosine`` of those with a notice."""
+def _findings(files: DataFrame, matcher: TemplateMatcher) -> DataFrame:
+    """The ``path``, ``license`` and ``cosine`` of the files that hold a notice."""
 
     def match_texts(batches: Batches) -> Batches:
         for batch in batches:
@@ -100,7 +80,7 @@ def _findings(texts: DataFrame, matcher: TemplateMatcher) -> DataFrame:
             if found:
                 yield pa.record_batch(list(zip(*found)), ["path", "license", "cosine"])
 
-    texts = texts.toDF("path", "text").where("text IS NOT NULL")
+    texts = files.select("path", "text").where("text IS NOT NULL")
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
         match_texts, "path string, license string, cosine double"
     )

@@ -116,5 +116,40 @@ def test_reworded_notices_keep_their_licence_among_many_holders(spark):
     assert {among[text][0] for text in crowd} == {"MIT"}
 
 
+def test_wrapped_notices_and_bare_names_are_found_but_no_mere_mentions(spark):
+    filler = "plain words of the text " * 500
+    expected = {
+        "This work is licensed under\nCC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "# This work is licensed under\r\n#\r\n# CC BY-\r\n# ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under the GNU General Public License,\nversion 3.": "GPL-3.0",
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Available under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        f"{filler} CC BY-SA 4.0 {filler}": "CC-BY-SA-4.0",
+        "This work is licensed under": None,
+        "SPDX-License-Identifier: EPL-1.0": None,
+        "Prices rose by 4.0 percent.": None,
+        "They studied at the MIT.": None,
+        "Kaffee mit Milch": None,
+        "All rights have their limits.": None,
+    }
+    assert {text: name for text, (name, _) in findings_of(spark, [*expected]).items()} == expected
+
+
+def test_citing_a_licence_or_sharing_its_phrases_grants_nothing(spark):
+    # Both wordings are made up for the test.
+    texts = [
+        "These rules complement the GNU General Public License, which is meant for software.",
+        HEADERS["Apache-2.0"].replace("Apache", "Harbour").replace("apache", "harbour"),
+    ]
+    assert set(findings_of(spark, texts).values()) == {(None, None)}
+
+
+def test_own_templates_need_no_legal_words(spark):
+    templates = [("Tea", "Do as you please, but bring tea."), ("Cake", "Ask the baker first.")]
+    text = "x = 1\n# Do as you please,\n# but bring tea."
+    assert findings_of(spark, [text], templates=templates) == {text: ("Tea", 1.0)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(files_of(spark, [])).collect() == []
