@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import Batches, changes, list_array, offsets_of, ranges, small_batches
 from quayside.llm.inputs import keyed_texts, named, one_row_per_id
 from quayside.llm.links import TILE_SIDE, cohort_totals, count_links, list_candidates, side
-from quayside.llm.scratch import saved, self_cleaning
+from quayside.llm.scratch import saved, self_cleaning, without_broadcasts
 from quayside.llm.shingles import shingle_sets
 from quayside.llm.sizing import join_by_id
 
@@ -35,6 +35,7 @@ _SLICE_BYTES = 1 << 18
 _COLUMNS_AT_ONCE = 4096
 
 
+@without_broadcasts
 @self_cleaning
 def jaccard_join(
     docs: DataFrame, percent: int = 80, width: int = 5, tile_side: int = TILE_SIDE

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from quayside.sources.landing import Landing
 from tests import awkward
@@ -73,6 +73,19 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def record_written_plans(monkeypatch) -> list[str]:
+    """A list that gets the final adaptive plan of every table written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        writer._df.collect()
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def landing_of(spark, folder: Path, files) -> Landing:
     """A landing area, held in tables, of some ``(key, text or bytes or None)``."""
     for name, rows in awkward.landing_rows(files).items():
