@@ -22,7 +22,7 @@ from quayside.llm.anchors import window_anchors
 from quayside.llm.batches import Batches, flat_bytes, whole_groups
 from quayside.llm.inputs import keyed_texts, one_row_per_id, text_bytes
 from quayside.llm.run_index import RunIndex, terminated
-from quayside.llm.scratch import saved, self_cleaning
+from quayside.llm.scratch import saved, self_cleaning, without_broadcasts
 from quayside.llm.sizing import join_by_id
 
 _SEGMENT_WINDOWS = 3800
@@ -30,6 +30,7 @@ _CROWDED_WINDOWS = 128
 _INDEX_BYTES = 1 << 16
 
 
+@without_broadcasts
 @self_cleaning
 def repeated_spans(docs: DataFrame, min_length: int = 200, crowd: int = 64) -> DataFrame:
     """Find the bytes covered by a string of ``min_length`` bytes that also starts elsewhere.
