@@ -7,11 +7,15 @@ repetitive collection. A task builds its run-length index, streams the matching
 marks the long matches (see :mod:`run_index`). Hashes only route; bytes decide.
 
 An anchor that occurs very often would overfill its home. Its stretches are reduced to their
-distinct variants, and these are searched in the same way with whole windows as anchors.
+distinct variants, and those to their distinct parts, so that what many variants have in common
+is left only once. The parts are searched in the same way with whole windows as anchors.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+from os.path import commonprefix
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.barriers import once
 from quayside.llm.anchors import window_anchors
-from quayside.llm.batches import Batches, flat_bytes, whole_groups
+from quayside.llm.batches import Batches, flat_bytes, small_batches, whole_groups
 from quayside.llm.inputs import keyed_texts, one_row_per_id, text_bytes
 from quayside.llm.run_index import RunIndex, terminated
 from quayside.llm.scratch import saved, self_cleaning, without_broadcasts
@@ -28,6 +32,7 @@ from quayside.llm.sizing import join_by_id
 _SEGMENT_WINDOWS = 3800
 _CROWDED_WINDOWS = 128
 _INDEX_BYTES = 1 << 16
+_SLICE_BYTES = 1 << 20
 
 
 @without_broadcasts
@@ -87,26 +92,88 @@ def _matches(texts: DataFrame, min_length: int, anchor_length: int, crowd: int)
     crowded = stretches.where("crowded")
     if crowded.isEmpty():
         return found
-    # Two copies of a variant repeat exactly what any greater number does.
-    variants = (
-        crowded.groupBy("data")
+    if anchor_length < min_length:
+        parts = _split_variants(_variants(crowded), min_length, anchor_length)
+        distinct = saved(_variants(parts).select("key", "data"))
+        within = _at_every_copy(parts, _matches(distinct, min_length, min_length, crowd))
+    else:
+        within = _indexed_matches(_variants(crowded), min_length)
+    return found.union(_at_every_copy(crowded, within))
+
+
+def _variants(stretches: DataFrame) -> DataFrame:
+    """Each distinct stretch, once or twice: two copies repeat exactly what more would."""
+    return (
+        stretches.groupBy("data")
         .agg(F.min("home").alias("home"), F.count("*").alias("n_copies"))
         .withColumn("copy", F.expr("explode(IF(n_copies > 1, array(X'00', X'01'), array(X'00')))"))
-        .select(_variant_key(F.col("copy")).alias("key"), F.lit(0).alias("start"), "data", "home")
+        .withColumns({"key": _variant_key(F.col("copy")), "start": F.lit(0)})
+        .drop("copy")
     )
-    if anchor_length < min_length:
-        within = _matches(saved(variants.select("key", "data")), min_length, min_length, crowd)
-    else:
-        within = _indexed_matches(variants, min_length)
-    places = crowded.select("key", "start", _variant_key(F.lit(b"\0")).alias("variant"))
-    shifted = places.join(saved(_merged(within)).toDF("variant", "low", "high"), "variant")
-    return found.union(shifted.selectExpr("key", "start + low", "start + high"))
+
+
+def _at_every_copy(stretches: DataFrame, spans: DataFrame) -> DataFrame:
+    """Carry spans from the :func:`_variants` of ``stretches`` back to the texts that hold them."""
+    places = stretches.select("key", "start", _variant_key(F.lit(b"\0")).alias("variant"))
+    shifted = places.join(saved(_merged(spans)).toDF("variant", "low", "high"), "variant")
+    return shifted.selectExpr("key", "start + low", "start + high").toDF("key", "start", "end")
 
 
 def _variant_key(copy: Column) -> Column:
     return F.concat(F.substring(F.unhex(F.sha2("data", 256)), 1, 15), copy)
 
 
+@self_cleaning
+def _split_variants(variants: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
+    """Cut variants into parts that many of them share; each window is in exactly one part.
+
+    At the edge of a common passage every text has a variant of its own. Cut where they depart
+    from the anchor's usual variant, they all have the same part inside the passage. Periodic text
+    is cut after whole periods, which gives equal parts whatever its length.
+    """
+
+    def split(batches: Batches) -> Batches:
+        for batch in small_batches(batches, "data", _SLICE_BYTES):
+            pairs = zip(batch["data"].to_pylist(), batch["usual"].to_pylist())
+            parts = [
+                (row, start, data[start : end + min_length - 1])
+                for row, (data, usual) in enumerate(pairs)
+                for start, end in pairwise(_part_bounds(data, usual, min_length, anchor_length))
+            ]
+            rows, starts, pieces = map(list, zip(*parts))
+            yield pa.record_batch(
+                {
+                    "key": batch["key"].take(rows),
+                    "start": pa.array(starts, pa.int32()),
+                    "data": pa.array(pieces, pa.binary()),
+                    "home": batch["home"].take(rows),
+                }
+            )
+
+    variants = saved(variants)
+    usual = F.expr("max(struct(n_copies, length(data), data)).data AS usual")
+    compared = variants.join(saved(variants.groupBy("home").agg(usual)), "home")
+    return compared.select("key", "data", "home", "usual").mapInArrow(
+        split, "key binary, start int, data binary, home bigint"
+    )
+
+
+def _part_bounds(data: bytes, usual: bytes, min_length: int, anchor_length: int) -> list[int]:
+    """Divide the windows of ``data`` around the run that is periodic, or that ``usual`` has too."""
+    n_windows, middle = len(data) - min_length + 1, (len(data) - anchor_length) // 2
+    probe = data[middle : middle + anchor_length]
+    period = max(data.find(probe, middle + 1) - middle, 0)
+    other, there = (data, middle + period) if period else (usual, usual.find(probe))
+    if there < 0:
+        return [0, n_windows]
+    first = middle - len(commonprefix([data[:middle][::-1], other[:there][::-1]]))
+    last = middle + period + len(commonprefix([data[middle:], other[there:]])) - min_length
+    if first > last:
+        return [0, n_windows]
+    step = -(-_CROWDED_WINDOWS // period) * period if period else n_windows
+    return sorted({0, *range(first, last + 1, step), last + 1, n_windows})
+
+
 @self_cleaning
 def _shared_stretches(
     texts: DataFrame, min_length: int, anchor_length: int, crowd: int
@@ -122,6 +189,8 @@ def _shared_stretches(
     )
     anchors = saved(window_anchors(segments, min_length, anchor_length))
     anchors = anchors.withColumn("start", F.expr(f"first - first % {_SEGMENT_WINDOWS}"))
+    # The variants of a crowded anchor that is shorter than a window meet under that anchor.
+    crowded_home = "anchor" if anchor_length < min_length else "home"
     homes = saved(
         anchors.groupBy("anchor")
         .agg(
@@ -130,6 +199,7 @@ def _shared_stretches(
         )
         .where("n_seen > 1")
         .selectExpr("anchor", "home", f"n_seen > {crowd} AS crowded")
+        .withColumn("home", F.expr(f"IF(crowded, {crowded_home}, home)"))
     )
     along = Window.partitionBy("key", "start").orderBy("first")
     expected = F.lag(F.expr("struct(last + 1 AS first, home, crowded)")).over(along)

@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.llm import queries, run_index
+from quayside.llm import queries, repeats, run_index
+from quayside.llm.anchors import window_anchors
 from quayside.llm.batches import flat_bytes
 from quayside.llm.repeats import cut_repeats, without_repeats
 from quayside.llm.run_index import RunIndex, terminated
@@ -70,6 +71,42 @@ def test_exactly_the_covered_bytes_go(spark, length, crowd):
     assert found == brute_force.cut_repeats(dict(enumerate(texts)), length)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab", max_size=12), min_size=5, max_size=5), st.integers(0, 200))
+def test_parts_hold_every_window_once(pieces, n_repeats):
+    core = f"{pieces[0] * n_repeats:a<16}"
+    data, usual = (core.join(ends).encode() for ends in (pieces[1:3], pieces[3:]))
+    bounds = repeats._part_bounds(data, usual, 16, 8)
+    assert bounds == sorted(set(bounds)) and (bounds[0], bounds[-1]) == (0, len(data) - 15)
+
+
+@pytest.mark.parametrize(
+    "passages, limit",
+    [
+        # A sixteenth of the texts also share the hex digit next to the passage.
+        ([prose(random.Random(6), 80)] * 600, 600 // 8),
+        (["ho hum. " * n for n in range(30, 330)], 600),
+    ],
+    ids=["fixed", "periodic"],
+)
+def test_a_common_passage_is_not_searched_again_for_every_text(spark, monkeypatch, passages, limit):
+    commonest = {}
+
+    def counted_anchors(segments, window, anchor_length):
+        anchors = window_anchors(segments, window, anchor_length)
+        counts = anchors.groupBy("anchor").count()
+        commonest[anchor_length] = counts.selectExpr("max(count)").first()[0]
+        return anchors
+
+    monkeypatch.setattr(repeats, "window_anchors", counted_anchors)
+    chance = random.Random(7)
+    texts = [passage.join(chance.randbytes(80).hex() for _ in range(2)) for passage in passages]
+    rows = cut_repeats(documents(spark, texts)).collect()
+    found = {r.doc_id: (r.n_bytes, list(map(tuple, r.spans)), bytes(r.kept)) for r in rows}
+    assert found == brute_force.cut_repeats(dict(enumerate(texts)), 200)
+    assert commonest[100] >= len(texts) and commonest[200] < limit
+
+
 def test_documents_keep_whole_characters_and_their_other_columns(spark):
     shared = "a passage that both documents have"
     # The letters on either side of the passage differ in only one of their two bytes.
