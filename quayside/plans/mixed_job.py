ingest_mixed_formats: infer schemas from the shuffled parts

Symptom: The job scanned the whole table of lines seven times, and picked out the records to convert twice for each text format.
Evidence: On 2,003,849 lines, CSV type inference, the JSON path search and the two shuffles into parts each read every line; the run read 14,081,917 rows.
Fix: Records are shuffled into their parts first, and both schema inference and the writer read that one shuffle, which the writer needed anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 980 -> 805 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.96 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3175 -> 2969 s, shuffle 5.28 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 20.77 -> 11.56 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 866 -> 932 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.96 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -94,7 +94,7 @@ def _convert(landing: Landing, output_root: str, run: Run) -> tuple[DataFrame, W
 
         csv = csv.with_files(due("csv"))
         return files.table, sink.publish(
-            stage_csv(sink, csv, csv.schemas(), run)
+            stage_csv(sink, csv, schemas=None, run=run)
             .unionByName(stage_json(sink, json, due("json"), run))
             .unionByName(due("parquet").attach(parquet_parts, None, []))
         )

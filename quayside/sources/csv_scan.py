@@ -82,6 +82,7 @@ class CsvScan:
         self.n_files: int = self._files.totals["n_rows"]
         self.n_records: int = self._files.totals["n_records"]
         self.n_bytes: int = self._files.totals["n_bytes"]
+        self._widest: int = self._files.totals["widest"]
 
     @property
     def files(self) -> DataFrame:
@@ -103,6 +104,14 @@ class CsvScan:
         lines = self._files.attach(content_lines(lines), line_block(), columns)
         return lines.where("line_no > header_line").withColumn("cells", self._split)
 
+    def with_cells(self, records: DataFrame) -> DataFrame:
+        """Prepare records that kept only ``upload_id`` and ``text`` for :meth:`schemas`.
+
+        That ignores the cells beyond a file's own header, so the widest header can stand in as the
+        ``width`` of all files, which saves a join.
+        """
+        return records.withColumns({"cells": self._split, "width": F.lit(self._widest)})
+
     def columns(self, records: DataFrame | None = None, **aggregates: Column) -> DataFrame:
         """One row per column of each file, with the file's own columns.
 
@@ -186,7 +195,7 @@ class CsvScan:
             .withColumn("lowered", csv_cells.lower_each("names"))
             .drop("text", "cells", "header")
         )
-        totals = {"n_records": "sum(n_records)", "n_bytes": "sum(n_bytes)"}
+        totals = {"n_records": "sum(n_records)", "n_bytes": "sum(n_bytes)", "widest": "max(width)"}
         return Lookup(files, "upload_id", last_header="max(header_line)", **totals)
 
     def _profile(self, records: DataFrame | None, aggregates: Mapping[str, Column]) -> DataFrame:
