@@ -84,7 +84,8 @@ def convert_landing(landing: Landing, output_root: str, run: Run) -> DataFrame:
 
 
 def _convert(landing: Landing, output_root: str, run: Run) -> tuple[DataFrame, WrittenFolders]:
-    csv, json = CsvScan(landing.of_format("csv")), JsonScan(landing.of_format("json"))
+    csv = CsvScan(landing.of_format("csv"))
+    json = JsonScan(landing.of_format("json"), other_bytes=csv.n_bytes)
     with FolderSink(landing.uploads.sparkSession, output_root) as sink:
         parquet, parquet_parts = _tried_parquet(sink, landing.of_format("parquet"), run)
         files = _decide(csv.files, json.files, parquet)

@@ -27,20 +27,32 @@ _DEPTH_CHANGE = "CAST(startswith(piece, '{') AS INT) - CAST(endswith(piece, '}')
 _ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.?+)*+"?+|[^"{}\[\]]++'
 _WHITE_SPACE = r"' \t\r\n'"
 
+# A copy of the JSON lines saves two scans of the whole table. Writing it and reading it three
+# times costs about six scans of the copy, so it pays up to this share of the table's text.
+_MAX_COPIED_SHARE = 2 / 6
+
 
 class JsonScan:
     """The uploads of a landing selection, read as JSON.
 
     :attr:`files` has one row per upload, with the size ``n_bytes`` of its text, its ``layout``
     and ``n_records``. The last two are null for an unreadable file.
+
+    ``other_bytes`` is how much text of other files the table of lines is known to hold. If that is
+    most of it, the selected lines are copied out once, and all passes read the copy.
     """
 
-    def __init__(self, landing: Landing):
-        uploads = Lookup(landing.uploads, "upload_id")
-        lines = landing.lines_of(uploads)
-        if landing.splits is None and not uploads.fits(uploads.keys):
-            # Selecting takes a shuffle of all formats' lines, which later passes should not repeat.
-            lines = stored(uploads.attach(lines, line_block(), [], "left_semi"), "json-lines")
+    def __init__(self, landing: Landing, other_bytes: int = 0):
+        # An upload that states no size counts as an average one.
+        uploads = Lookup(landing.uploads, "upload_id", own_bytes="avg(size_bytes) * count(*)")
+        own_bytes = uploads.totals["own_bytes"]
+        is_small_share = 0 < own_bytes <= _MAX_COPIED_SHARE * (own_bytes + other_bytes)
+        if landing.splits is None and (is_small_share or not uploads.fits(uploads.keys)):
+            # Selecting reads or even shuffles all formats' lines, which no pass should repeat.
+            selected = uploads.attach(landing.lines, line_block(), [], "left_semi")
+            lines = stored(selected, "json-lines")
+        else:
+            lines = landing.lines_of(uploads)
         self._lines = content_lines(lines).select("upload_id", "line_no", "text")
         outlined = _outlines(landing.with_uploads(uploads.table), self._lines)
         outlines = Lookup(outlined, "upload_id", n_bytes="sum(n_bytes)")

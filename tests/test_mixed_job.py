@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators.lineage import PINNED_RUN
 from quayside.plans.mixed_job import convert_landing
+from quayside.sources.json_scan import JsonScan
 from tests import awkward
 from tests.helpers import (
     NO_BROADCASTS,
     assert_same_rows,
     landing_of,
     plan_of,
+    record_written_plans,
     settings,
     stored_rows,
 )
@@ -39,19 +42,42 @@ def checkpointed_plans(spark, monkeypatch):
         yield plans
 
 
-def scans_of_lines(*plans: str) -> int:
-    return sum(len(re.findall(r"FileScan .*/upload_lines\.parquet", plan)) for plan in plans)
+def scans_of_lines(plans: list[str]) -> int:
+    final = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+    return len(re.findall(r"FileScan .*/upload_lines\.parquet", final))
 
 
 def test_inference_and_writing_share_one_scan_per_format(spark, tmp_path, checkpointed_plans):
     convert_landing(landing_of(spark, tmp_path, FILES), f"{tmp_path}/out", PINNED_RUN)
     (writing,) = (plan for plan in checkpointed_plans if "bit_and" in plan)
-    assert scans_of_lines(writing) == 2
+    assert writing.count("FileScan") == 2
     assert len(re.findall(r"ReusedExchange \[upload_id\S+ part\S+ text", writing)) == 2
 
 
-@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
-def test_odd_lines_change_no_schema_and_no_count(spark, tmp_path, session):
+def test_a_little_json_is_picked_from_the_table_once(
+    spark, tmp_path, monkeypatch, checkpointed_plans
+):
+    written_plans = record_written_plans(monkeypatch)
+    convert_landing(landing_of(spark, tmp_path, FILES), f"{tmp_path}/out", PINNED_RUN)
+    # The other two scans are for CSV: one finds the headers, one the records.
+    assert scans_of_lines(checkpointed_plans + written_plans) == 3
+
+
+@pytest.mark.parametrize(
+    "size, other_bytes, is_copied", [(10, 1000, True), (1000, 10, False), (None, 1000, False)]
+)
+def test_json_is_copied_only_if_known_to_be_a_small_share(
+    spark, tmp_path, size, other_bytes, is_copied
+):
+    landing = landing_of(spark, tmp_path, FILES).of_format("json")
+    uploads = landing.uploads.withColumn("size_bytes", F.lit(size).cast("bigint"))
+    records = JsonScan(landing.with_uploads(uploads), other_bytes).records()
+    assert any("/upload_lines.parquet/" in path for path in records.inputFiles()) != is_copied
+    assert_same_rows(records.select("text"), [('{"id": 1}',), ('{"id": 2.5}',), ('{"id": 3}',)])
+
+
+@pytest.mark.parametrize("session, n_rows", [({}, 1), ({}, 500), (NO_BROADCASTS, 500)])
+def test_odd_lines_change_no_schema_and_no_count(spark, tmp_path, session, n_rows):
     # All of this is made up for the test, and cut.json is damaged on purpose.
     files = [
         ("narrow.csv", "n\n1,surplus,cells\n\n1\n1\n,x"),
@@ -61,7 +87,7 @@ def test_odd_lines_change_no_schema_and_no_count(spark, tmp_path, session):
         ("header.csv", "a,b"),
         ("empty.csv", None),
         ("nothing.json", None),
-        ("cut.csv", "n\n" + "\n".join(["7"] * 500)),
+        ("cut.csv", "n\n" + "\n".join(["7"] * n_rows)),
         ("cut.json", '{"id": 1}\n{"id":'),
     ]
     narrow, _, lines = (row[0] for row in awkward.landing_rows(files)["uploads"][:3])
@@ -81,7 +107,7 @@ def test_odd_lines_change_no_schema_and_no_count(spark, tmp_path, session):
             ("header.csv", "written", "a:string,b:string", 0, 0),
             ("empty.csv", "written", "", 0, 0),
             ("nothing.json", "written", "", 0, 0),
-            ("cut.csv", "written", "n:int", 500, 500),
+            ("cut.csv", "written", "n:int", n_rows, n_rows),
             ("cut.json", "failed", None, None, 0),
         ],
     )
