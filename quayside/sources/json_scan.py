@@ -10,6 +10,8 @@ together. A huge array is thus spread over the cluster like JSON Lines.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ _MAX_COPIED_SHARE = 2 / 6
 class JsonScan:
     """The uploads of a landing selection, read as JSON.
 
-    :attr:`files` has one row per upload, with the size ``n_bytes`` of its text, its ``layout``
-    and ``n_records``. The last two are null for an unreadable file.
+    :attr:`files` has one row per upload, with the size ``n_bytes`` of its text, its ``last_line``,
+    its ``layout`` and ``n_records``. The last two are null for an unreadable file.
 
     ``other_bytes`` is how much text of other files the table of lines is known to hold. If that is
     most of it, the selected lines are copied out once, and all passes read the copy.
@@ -71,23 +73,36 @@ class JsonScan:
             "IF(outline = 'lines', 'lines', layout) AS layout",
             "IF(outline = 'lines', coalesce(n_lines, 0), n_records) AS n_records",
             "n_bytes",
+            "last_line",
         )
 
-    def records(self, numbered: bool = False) -> DataFrame:
+    def with_files(self, files: Lookup) -> JsonScan:
+        """The same scan over some readable rows of :attr:`files`. It keeps the totals of all."""
+        scan = copy.copy(self)
+        scan.files = files.table
+        scan._line_files, scan._assembled_files = files.where("layout = 'lines'"), files
+        return scan
+
+    def records(self, *file_columns: str, numbered: bool = False) -> DataFrame:
         """``upload_id``, ``layout``, ``record_no`` and ``text`` of the readable files' records.
 
         ``record_no`` orders a file's records. It counts them from 1 only if they are
-        ``numbered``, which takes a shuffle.
+        ``numbered``, which takes a shuffle. ``file_columns`` are added from the table given to
+        :meth:`with_files`.
         """
         if numbered:
-            lines = in_line_order(self._line_files, self._lines, with_position)
+            lines = in_line_order(self._line_files, self._lines, with_position, file_columns)
         else:
-            lines = self._line_files.attach(self._lines, line_block(), [])
+            lines = self._line_files.attach(self._lines, line_block(), file_columns)
         number = "position" if numbered else "line_no"
-        assembled = self._assembled.where("is_object").select("upload_id", "record_no", "text")
+        assembled = self._assembled_files.attach(
+            self._assembled.where("is_object").select("upload_id", "record_no", "text"),
+            hash_salt("record_no"),
+            ["layout", *file_columns],
+        )
         return lines.selectExpr(
-            "upload_id", "'lines' AS layout", f"{number} AS record_no", "text"
-        ).unionByName(self._assembled_files.attach(assembled, hash_salt("record_no"), ["layout"]))
+            "upload_id", "'lines' AS layout", f"{number} AS record_no", "text", *file_columns
+        ).unionByName(assembled)
 
 
 def _outlines(landing: Landing, lines: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ FILES = [
     ("b.json", '{"id": 1}\n{"id": 2.5}'),
     ("c.json", '[\n{"id": 3}\n]'),
 ]
+SHARED_PARTS = r"ReusedExchange \[upload_id\S+ part\S+ text"
+
+
+def final_part(plan: str) -> str:
+    return plan.partition("\n+- == Initial Plan ==")[0]
 
 
 @pytest.fixture
@@ -34,7 +39,7 @@ def checkpointed_plans(spark, monkeypatch):
 
     def recording(df):
         kept = checkpoint(df)
-        plans.append(plan_of(df).partition("== Initial Plan ==")[0])
+        plans.append(final_part(plan_of(df)))
         return kept
 
     monkeypatch.setattr(frame, "checkpoint", recording)
@@ -43,15 +48,23 @@ def checkpointed_plans(spark, monkeypatch):
 
 
 def scans_of_lines(plans: list[str]) -> int:
-    final = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
-    return len(re.findall(r"FileScan .*/upload_lines\.parquet", final))
+    return len(re.findall(r"FileScan .*/upload_lines\.parquet", "".join(map(final_part, plans))))
 
 
 def test_inference_and_writing_share_one_scan_per_format(spark, tmp_path, checkpointed_plans):
     convert_landing(landing_of(spark, tmp_path, FILES), f"{tmp_path}/out", PINNED_RUN)
     (writing,) = (plan for plan in checkpointed_plans if "bit_and" in plan)
     assert writing.count("FileScan") == 2
-    assert len(re.findall(r"ReusedExchange \[upload_id\S+ part\S+ text", writing)) == 2
+    assert len(re.findall(SHARED_PARTS, writing)) == 2
+
+
+def test_records_are_joined_to_their_files_once(spark, tmp_path, checkpointed_plans):
+    with settings(spark, NO_BROADCASTS):
+        convert_landing(landing_of(spark, tmp_path, FILES), f"{tmp_path}/out", PINNED_RUN)
+    (writing,) = (plan for plan in checkpointed_plans if "bit_and" in plan)
+    # One join each for CSV records, JSON Lines and records that span lines.
+    assert len(re.findall(r"SortMergeJoin \[upload_id\S+ _salt", writing)) == 3
+    assert len(re.findall(SHARED_PARTS, writing)) == 2
 
 
 def test_a_little_json_is_picked_from_the_table_once(
